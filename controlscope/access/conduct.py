@@ -74,17 +74,17 @@ def dormant_accounts(
         .groupBy(login())
         .agg(F.max("ccs_date").alias("last_action"))
     )
+    active = users.where("usr_active").withColumn("login", fold("usr_login"))
     last_action = F.col("last_action")
     return (
-        users.where("usr_active")
-        .join(last_actions, fold("usr_login") == F.col("login"), "left")
+        lookup(active, last_actions, ["login"], small=False)
         .where(last_action.isNull() | (last_action < wall_clock(now - timedelta(days=days))))
         .select("usr_id", "usr_login", "usr_isadmin", "last_action")
     )
 
 
 def run_unauthorized_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists the actions taken by someone who is neither controller nor supervisor of the control."""
+    """Lists the actions by someone who is neither controller nor supervisor of the control."""
     tables = Tables(spark, data_dir)
     return unauthorized_actions(
         tables["ccs_actions"], tables["app_users"], tables["ccm_assignments"], tables["ccm_rules"]

@@ -43,7 +43,8 @@ def handovers(actions: DataFrame) -> DataFrame:
     )
     return (
         Sequences(signed, FINDING, order)
-        .steps.where(F.col("login") != F.col("next.login"))
+        .steps()
+        .where(F.col("login") != F.col("next.login"))
         .groupBy(F.col("login").alias("source"), F.col("next.login").alias("target"))
         .agg(F.count("*").alias("weight"))
     )

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.functions.actions import FINDING, REVIEW_ORDER, finding_columns, is_review
-from controlscope.functions.times import seconds_between
+from controlscope.functions.actions import (
+    FINDING,
+    REVIEW_ORDER,
+    finding_columns,
+    is_closing,
+    is_review,
+)
+from controlscope.functions.times import hours_between, seconds_between
 from controlscope.operators.sequences import Sequences
 from controlscope.sources.tables import Tables
 
@@ -38,7 +44,8 @@ def status_transitions(actions: DataFrame) -> DataFrame:
     seconds = F.sum(seconds_between(F.col("ccs_date"), F.col("next.ccs_date"))).cast("double")
     return (
         Sequences(reviews, ["schema_name", *FINDING], REVIEW_ORDER)
-        .steps.where(F.col("next").isNotNull())
+        .steps()
+        .where(F.col("next").isNotNull())
         .groupBy(
             "schema_name",
             F.col("ccs_status").alias("from_status"),
@@ -48,6 +55,25 @@ def status_transitions(actions: DataFrame) -> DataFrame:
     )
 
 
+def reopened_findings(actions: DataFrame) -> DataFrame:
+    """The findings that were closed and then taken up again: how often, when and how soon."""
+    reviews = actions.where(is_review()).select(
+        *finding_columns(), *REVIEW_ORDER, is_closing().alias("closes")
+    )
+    closed_for = hours_between(F.col("ccs_date"), F.col("next.ccs_date"))
+    return (
+        Sequences(reviews, FINDING, [*REVIEW_ORDER, "closes"])
+        .steps()
+        .where(F.col("closes") & ~F.col("next.closes"))
+        .groupBy(*FINDING)
+        .agg(
+            F.count("*").alias("reopenings"),
+            F.max("next.ccs_date").alias("last_reopened"),
+            F.min(closed_for).alias("shortest_closed_hours"),
+        )
+    )
+
+
 def run_finding_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns the action log into the periods during which each finding held one status."""
     return status_periods(Tables(spark, data_dir)["ccs_actions"])
@@ -56,3 +82,8 @@ def run_finding_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and times each company's moves between statuses."""
     return status_transitions(Tables(spark, data_dir)["ccs_actions"])
+
+
+def run_reopened_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the findings whose closing did not hold, which the backlog counts as closed."""
+    return reopened_findings(Tables(spark, data_dir)["ccs_actions"])

@@ -1,10 +1,11 @@
 """Distinct findings and reviewers from small summaries that merge into any total."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.functions.actions import YEAR_AND_COMPANY, finding_columns, has_login, login
 from controlscope.functions.text import row_text
+from controlscope.operators.skew import merge_lane
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.tables import Tables
 from controlscope.sources.workspace import output_folder
@@ -15,22 +16,29 @@ REGISTER_BITS = 14
 
 def summarize(actions: DataFrame) -> DataFrame:
     """Per database and company: the number of actions and sketches of findings and reviewers."""
-    return actions.groupBy(*YEAR_AND_COMPANY).agg(
+    lanes = actions.groupBy(*YEAR_AND_COMPANY, merge_lane()).agg(
         F.count("*").alias("actions"),
         F.hll_sketch_agg(row_text(*finding_columns()), REGISTER_BITS).alias("findings"),
         F.hll_sketch_agg(F.when(has_login(), login()), REGISTER_BITS).alias("reviewers"),
     )
+    return _merged(lanes.groupBy(*YEAR_AND_COMPANY))
 
 
 def estimate(summaries: DataFrame) -> DataFrame:
     """Estimates per database and company, per database and in all, with no action read again."""
-    return summaries.rollup(*YEAR_AND_COMPANY).agg(
-        F.sum("actions").alias("actions"),
-        F.hll_sketch_estimate(F.hll_union_agg("findings")).alias("approx_findings"),
-        F.hll_sketch_estimate(F.hll_union_agg("reviewers")).alias("approx_reviewers"),
+    return _merged(summaries.rollup(*YEAR_AND_COMPANY)).select(
+        *YEAR_AND_COMPANY,
+        "actions",
+        F.hll_sketch_estimate("findings").alias("approx_findings"),
+        F.hll_sketch_estimate("reviewers").alias("approx_reviewers"),
     )
 
 
+def _merged(summaries: GroupedData) -> DataFrame:
+    sketches = (F.hll_union_agg(name).alias(name) for name in ("findings", "reviewers"))
+    return summaries.agg(F.sum("actions").alias("actions"), *sketches)
+
+
 def run_approx_distinct_findings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

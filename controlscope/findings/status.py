@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.functions.actions import (
+    ANOMALY_CONFIRMED,
     FINDING,
+    JUSTIFIED,
     RECORD_AND_CONTROL,
     REVIEW_ORDER,
     YEAR_AND_COMPANY,
@@ -84,6 +86,27 @@ def latest_status_across_years(actions: DataFrame) -> DataFrame:
     )
 
 
+def control_yield(actions: DataFrame) -> DataFrame:
+    """Per company and control, over all years: its findings by the outcome of their last review.
+
+    ``confirmed_share`` is the part of the closed findings that were real anomalies. A control with
+    many findings and a share near zero mostly makes work.
+    """
+    outcome, confirmed = F.col("outcome"), F.col("confirmed")
+    return (
+        actions.groupBy(*finding_columns(), "schema_name")
+        .agg(_last_review(is_review())["ccs_status"].alias("outcome"))
+        .groupBy("schema_name", "ccs_ccm_code", "ccs_ccm_name")
+        .agg(
+            F.count("*").alias("findings"),
+            F.count_if(outcome.isNull()).alias("unreviewed"),
+            F.count_if(outcome == JUSTIFIED).alias("justified"),
+            F.count_if(outcome == ANOMALY_CONFIRMED).alias("confirmed"),
+        )
+        .withColumn("confirmed_share", F.try_divide(confirmed, confirmed + F.col("justified")))
+    )
+
+
 def run_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts findings by latest status per fiscal year and company, for management."""
     tables = Tables(spark, data_dir)
@@ -100,3 +123,8 @@ def run_status_changes_between_runs(
 def run_latest_status_across_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follows the findings that return year after year, which the yearly reports keep apart."""
     return latest_status_across_years(Tables(spark, data_dir)["ccs_actions"])
+
+
+def run_control_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows which controls find real anomalies and which only raise false alarms."""
+    return control_yield(Tables(spark, data_dir)["ccs_actions"])

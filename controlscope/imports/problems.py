@@ -35,7 +35,8 @@ def error_spike_days(
         .agg(F.count("*").alias("line_count"))
     )
     # The window holds one row per day.
-    before = Window.partitionBy("log_module").orderBy(F.unix_date("log_day")).rangeBetween(-days, -1)
+    calendar = Window.partitionBy("log_module").orderBy(F.unix_date("log_day"))
+    before = calendar.rangeBetween(-days, -1)
     lines = F.col("line_count")
     return daily.withColumn("prior_count", F.coalesce(F.sum(lines).over(before), F.lit(0))).where(
         (lines >= minimum) & (lines * days > F.col("prior_count") * factor)

@@ -36,7 +36,7 @@ def lookup(
     ``how`` is left, inner, left_semi or left_anti. A table within the broadcast limit is broadcast
     and ``rows`` are not shuffled at all. Beyond it both sides are shuffled, with the hot keys of
     ``rows`` salted. ``table`` is computed once more to measure it, so store a costly one first, or
-    pass an earlier verdict of ``fits_broadcast`` as ``small``.
+    pass as ``small`` either False or an earlier verdict of ``fits_broadcast``.
     """
     if small is None:
         small = fits_broadcast(table)
@@ -46,12 +46,19 @@ def lookup(
         return lookup(rows, table, ["_key"], how, small=small).drop("_key")
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    return salted_join(rows, table, list(keys), how, hot_keys(rows, keys))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys worth salting, with the number of salts. A stream has no sample."""
+    return {} if rows.isStreaming else hot_values(rows, F.xxhash64(*keys))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, int]
+) -> DataFrame:
+    """Spreads the rows of each hot key over its salts and copies its table rows to all of them."""
     key_hash = F.xxhash64(*keys)
-    hot = {} if rows.isStreaming else hot_values(rows, key_hash)
     if not hot:
         return rows.join(table, keys, how)
     if rows.select(keys).dtypes != table.select(keys).dtypes:

@@ -1,27 +1,91 @@
-"""Weighted PageRank with a guaranteed error for every node."""
+"""Weighted PageRank with a guaranteed error for every node.
 
-from pyspark.sql import DataFrame
+The scores are proportional to the masses that solve ``mass = 1 + damping * incoming mass``. That
+form needs no global sum between steps, since jumps and dead ends only rescale it, so many steps run
+as one job with one shuffle each. It also bounds the error: if a step moves no mass by more than r,
+every mass is within the fraction r of its limit.
+
+After each pass the steps are blended so as to cancel what still moves (reduced rank extrapolation;
+Sidi, "Vector extrapolation methods with applications to solution of large systems of equations and
+to PageRank computations", 2008), which about halves their number.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from controlscope.operators.joins import fits_broadcast, lookup
+from controlscope.operators.joins import hot_keys, lookup, salted_join
 from controlscope.sources.workspace import Scratch, materialize
 
-STEPS_PER_PASS = 10
+STEPS_PER_PASS = 8
+MASSES = [f"mass_{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """The stationary ``score`` of each ``node`` of (``source``, ``target``, ``weight``) edges."""
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """The ``score`` of each ``node`` of (``source``, ``target``, positive ``weight``) edges.
+
+    Scores sum to 1 and each is within the fraction ``tolerance`` of its stationary value.
+    """
     with Scratch(edges.sparkSession) as scratch:
-        nodes = scratch.store(edges.select(F.explode(F.array("source", "target")).alias("source")).distinct().withColumn("mass", F.lit(1.0)))
-        small = fits_broadcast(nodes)
-        outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-        moves = lookup(edges, outgoing, ["source"], small=small).select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
-        moves = scratch.store(moves.union(nodes.select("source", "source", F.lit(0.0))).hint("rebalance"))
-        state = nodes
+        moves = scratch.store(_moves(edges, damping))
+        hubs = hot_keys(moves, ["source"])
+        masses = moves.where("stays").select("source", F.lit(1.0).alias(MASSES[0]))
         while True:
-            for _ in range(STEPS_PER_PASS):
-                state = lookup(moves, state, ["source"], "inner", small=small).groupBy(F.col("target").alias("source")).agg((1 + F.sum(F.col("share") * F.col("mass"))).alias("mass"), F.max(F.when(F.col("share") == 0, F.col("mass"))).alias("before"))
-            state = scratch.store(state)
-            change, total = state.agg(F.max(F.col("mass") - F.col("before")), F.sum("mass")).first()
-            if change is None or change <= tolerance:
-                return materialize(state.select(F.col("source").alias("node"), (F.col("mass") / total).alias("score")))
+            steps = scratch.store(_take_steps(masses, moves, hubs))
+            mass, movement, total = _best_blend(steps)
+            # Dividing by the total can double the error of a single mass.
+            if movement <= tolerance / (2 + tolerance):
+                return materialize(steps.select("source", mass / total).toDF("node", "score"))
+            masses = steps.select("source", mass.alias(MASSES[0]))
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """The share of its source's mass that each edge carries, and one row per node that ``stays``.
+
+    The staying rows keep nodes without incoming edges in play, and carry the earlier masses along.
+    """
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    leaving = lookup(edges, outgoing, ["source"]).select("source", "target", share, F.lit(False))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    staying = nodes.select("node", "node", F.lit(0.0), F.lit(True))
+    return leaving.union(staying).toDF("source", "target", "share", "stays")
+
+
+def _take_steps(masses: DataFrame, moves: DataFrame, hubs: dict[int, int]) -> DataFrame:
+    """Each node's mass before and after every step of a pass."""
+    node, kept = F.col("target").alias("source"), []
+    for before, after in zip(MASSES, MASSES[1:]):
+        kept.append(F.max(F.when(F.col("stays"), F.col(before))).alias(before))
+        received = (1 + F.sum(F.col("share") * F.col(before))).alias(after)
+        # The masses leave each step partitioned as the next one needs them.
+        flows = salted_join(moves, masses.hint("shuffle_hash"), ["source"], "inner", hubs)
+        masses = flows.groupBy(node).agg(*kept, received)
+    return masses
+
+
+def _best_blend(steps: DataFrame) -> tuple[Column, float, float]:
+    """A mass to go on with, the most that a step moved any node's mass to get there, and its sum.
+
+    The blend is used only if it moves less in all than the last step, so that no pass is worse
+    than plain iteration, which always converges.
+    """
+    changes = [f"({after} - {before})" for before, after in zip(MASSES, MASSES[1:])]
+    sums = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a in changes for b in changes)
+    [(products,)] = steps.selectExpr(f"array({sums})").collect()
+    products = np.reshape(products, (STEPS_PER_PASS, STEPS_PER_PASS))
+    ridge = np.eye(STEPS_PER_PASS) * (1e-12 * np.trace(products) + 1e-30)
+    blend = np.linalg.solve(products + ridge, np.ones(STEPS_PER_PASS))
+
+    def blended(terms: list[str]) -> Column:
+        return sum(F.expr(term) * float(weight) for term, weight in zip(terms, blend / blend.sum()))
+
+    candidates = [(blended(MASSES[1:]), blended(changes)), (F.col(MASSES[-1]), F.expr(changes[-1]))]
+    measures = [
+        F.array(F.sum(F.abs(change)), F.max(F.abs(change)), F.sum(mass))
+        for mass, change in candidates
+    ]
+    [measured] = steps.agg(*measures).collect()
+    best = min(range(len(candidates)), key=lambda choice: measured[choice][0] or 0.0)
+    _, movement, total = measured[best]
+    return candidates[best][0], movement or 0.0, total or 1.0

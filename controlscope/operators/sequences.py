@@ -11,91 +11,111 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from controlscope.operators.ranking import window_over
 from controlscope.operators.skew import MIN_SIGHTINGS, SAMPLE_SEED, slice_count
 
 
 class Sequences:
     """The rows of each group of ``keys`` in ascending ``order``, nulls first.
 
-    ``steps`` has one row per distinct value of keys and order, with two more columns: ``copies``
-    counts the input rows it stands for, and ``next`` is a struct of the following step's order
-    columns, null at the end of the group. Null keys form groups like any others. ``rows`` is read
-    several times and must give the same rows each time.
+    Null keys form groups like any others. ``rows`` is read several times and must give the same
+    rows each time.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
+        self._rows = rows.select(*keys, *order)
+        self._is_grouped = bool(keys)
         self._group = F.struct(*keys) if keys else F.lit(0)
-        self._in_slice = window_over([*keys, "_slice"]).orderBy(*order)
-        rows = rows.select(*keys, *order)
-        cuts, self._most_cuts = self._choose_cuts(rows)
-        distinct = rows.groupBy(*keys, *order).agg(F.count("*").alias("copies"))
-        following = F.lead(F.struct(*order)).over(self._in_slice)
-        self._sliced = (
-            self._assign_slices(distinct, cuts)
-            .withColumn("next", F.coalesce(following, "_next_cut"))
-            .drop("_next_cut")
-        )
-        self.steps = self._sliced.drop("_slice")
+        self._position = F.struct(*order)
+        # Leading with a hash lets the sort skip comparing long, similar keys.
+        self._in_slice = Window.partitionBy("_hash", *keys, "_slice").orderBy(*order)
+
+        # The cuts are fixed here, so that every later reading of the rows is sliced alike.
+        cuts = self._sample_cuts()
+        chosen = cuts.toArrow()
+        self._cuts = rows.sparkSession.createDataFrame(chosen, cuts.schema).drop("repeats")
+        self._most_cuts = max((len(group) for group in chosen["_cuts"]), default=0)
+        self._has_mass_copies = any(chosen["repeats"].to_pylist())
+
+    def steps(self) -> DataFrame:
+        """One row per distinct value of keys and order, with two more columns.
+
+        ``copies`` counts the input rows that the step stands for. ``next`` is a struct of the
+        following step's order columns, null at the end of the group.
+        """
+        return self._sliced_steps("left").drop("_hash", "_slice")
 
     def running_totals(self, **amounts: Column) -> DataFrame:
         """``steps`` with, for each named non-null amount, its sum up to and including the step."""
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = self._sliced.withColumns(
+        totals = self._sliced_steps("left").withColumns(
             {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         )
-        if not self._most_cuts:
-            return totals.drop("_slice")
-        # One row per slice of a group that was cut: at most twice the number of cuts.
-        carried = F.broadcast(self._totals_before_slices(amounts))
+        if self._most_cuts:
+            # One row per slice of a group that was cut: at most twice the number of cuts.
+            carried = F.broadcast(self._totals_before_slices(amounts))
+            totals = (
+                totals.withColumn("_group", self._group)
+                .join(carried, ["_group", "_slice"], "left")
+                .withColumns({n: F.col(n) + F.coalesce(f"_carried.{n}", F.lit(0)) for n in amounts})
+            )
+        return totals.drop("_group", "_hash", "_slice", "_carried")
+
+    def _sample_cuts(self) -> DataFrame:
+        """Each large group's sorted cuts, about ``slice_count`` in all whatever the data.
+
+        ``repeats`` says that one row was picked twice: its copies alone would fill a slice.
+        """
+        sample_size = slice_count(self._rows.sparkSession) * MIN_SIGHTINGS
+        place = F.row_number().over(Window.partitionBy("_group").orderBy("position"))
+        cuts = F.sort_array(F.collect_set("position"))
         return (
-            totals.withColumn("_group", self._group)
-            .join(carried, ["_group", "_slice"], "left")
-            .withColumns({n: F.col(n) + F.coalesce(f"_carried.{n}", F.lit(0)) for n in amounts})
-            .drop("_group", "_slice", "_carried")
+            self._rows.sample(sample_size / max(self._rows.count(), sample_size), SAMPLE_SEED)
+            .select(self._group.alias("_group"), self._position.alias("position"))
+            .withColumn("place", place)
+            .where(F.col("place") % MIN_SIGHTINGS == 0)
+            .groupBy("_group")
+            .agg(cuts.alias("_cuts"), (F.count("*") > F.size(cuts)).alias("repeats"))
         )
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Each large group's sorted cuts, about ``slice_count`` in all, and the most any has."""
-        spark = rows.sparkSession
-        rate = min(1.0, slice_count(spark) * MIN_SIGHTINGS / max(rows.count(), 1))
-        place = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
-        cuts = (
-            rows.sample(rate, SAMPLE_SEED)
-            .select(self._group.alias("_group"), F.struct(*self._order).alias("_position"))
-            .withColumn("_place", place)
-            .where(F.col("_place") % MIN_SIGHTINGS == 0)
-            .groupBy("_group")
-            .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+    def _sliced_steps(self, how: str) -> DataFrame:
+        """The steps of all groups (``left``), or only of those that were cut (``inner``)."""
+        rows = self._assign_slices(how)
+        if not self._has_mass_copies:
+            # One shuffle then serves both the counting of copies and the windows.
+            rows = rows.repartition("_hash")
+        following = F.lead(self._position).over(self._in_slice)
+        return (
+            rows.groupBy(rows.columns)
+            .agg(F.count("*").alias("copies"))
+            .withColumn("next", F.coalesce(following, "_next_cut"))
+            .drop("_next_cut")
         )
-        # Fixed here, so that every later reading of the rows is sliced in the same way.
-        chosen = cuts.toArrow()
-        most = max((len(group) for group in chosen["_cuts"]), default=0)
-        return spark.createDataFrame(chosen, cuts.schema), most
 
-    def _assign_slices(self, rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    def _assign_slices(self, how: str) -> DataFrame:
         """Adds ``_slice``, the number of cuts at or before the row, and the cut after it.
 
-        ``_slice`` is null in groups without cuts. The binary search is unrolled into projections,
-        which keeps it in generated code.
+        The binary search is unrolled into projections, which keeps it in generated code. Never
+        filter on ``_slice``: pushing that filter down would inline every step into the next.
         """
-        position = F.struct(*self._order)
+        rows = self._rows.withColumns({"_group": self._group, "_slice": F.lit(0)})
+        if self._is_grouped:
+            rows = rows.join(F.broadcast(self._cuts), "_group", how)
+        else:
+            rows = rows.withColumn("_cuts", self._cuts.select("_cuts").scalar())
         passed = F.col("_slice")
-        rows = rows.withColumn("_group", self._group).join(F.broadcast(cuts), "_group", "left")
-        rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
         for bit in reversed(range(self._most_cuts.bit_length())):
-            further = passed + (1 << bit)
-            reached = F.try_element_at("_cuts", further) <= position
-            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
-        return rows.withColumn("_next_cut", F.get("_cuts", passed)).drop("_group", "_cuts")
+            reached = F.try_element_at("_cuts", passed + 2**bit) <= self._position
+            rows = rows.withColumn("_slice", passed + F.when(reached, 2**bit).otherwise(0))
+        return rows.withColumns(
+            {"_next_cut": F.get("_cuts", passed), "_hash": F.xxhash64("_group", passed)}
+        ).drop("_group", "_cuts")
 
     def _totals_before_slices(self, amounts: dict[str, Column]) -> DataFrame:
         in_group = Window.partitionBy("_group").orderBy("_slice")
         earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
         return (
-            self._sliced.where(F.col("_slice").isNotNull())
+            self._sliced_steps("inner")
             .groupBy(self._group.alias("_group"), "_slice")
             .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
             .select("_group", "_slice", carried.alias("_carried"))

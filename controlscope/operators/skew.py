@@ -1,4 +1,4 @@
-"""Finding the keys that are too frequent for one task."""
+"""Finding and spreading the keys that are too frequent for one task."""
 
 import math
 
@@ -9,6 +9,7 @@ SAMPLE_SEED = 17
 SAMPLE_RATE = 0.01
 # Fewer sightings than this say too little about a key's share to act on.
 MIN_SIGHTINGS = 20
+MERGE_LANES = 256
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -17,6 +18,11 @@ def slice_count(spark: SparkSession) -> int:
     return 2 * max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def merge_lane() -> Column:
+    """An extra grouping column for sketches, so that no task merges those of every partition."""
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
+
 def hot_values(rows: DataFrame, value: Column) -> dict:
     """The values that fill more than one slice, each with the number of slices it fills.
 

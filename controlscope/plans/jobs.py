@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from controlscope.reports.user_access import user_access_of
 from controlscope.settings import DEFAULT_SCOPE, REPORTING_TIME, Scope
 from controlscope.sources.databases import Database
 from controlscope.sources.tables import Tables
+from controlscope.sources.views import temporary_view
 from controlscope.staging.consolidation import stage_actions
 
 MODES = ("all", "explicit", "negate")
@@ -52,7 +54,7 @@ Job = Callable[[str], list[Output]]
 
 
 def choose_jobs(mode: str, switches: Iterable[str] = ()) -> list[str]:
-    """Every job (``all``), those whose switch is set (``explicit``), or the others (``negate``)."""
+    """Every job (``all``), those whose switch is set (``explicit``) or the rest (``negate``)."""
     switches = set(switches)
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -65,83 +67,92 @@ def choose_jobs(mode: str, switches: Iterable[str] = ()) -> list[str]:
     ]
 
 
-def make_jobs(
-    names: Iterable[str],
-    tables: Tables,
-    master: Database | None = None,
-    now: datetime = REPORTING_TIME,
-    scope: Scope = DEFAULT_SCOPE,
-) -> dict[str, Job]:
-    """The named jobs, in that order. Nothing is read until one of them runs.
-
-    Besides the jobs of a full run there are ``all_actions`` and ``latest_status``, which write
-    those reports alone and without leaving out invalid source tables.
-    """
-    spark = tables.spark
-
-    def csv(name: str, build: Callable[[], DataFrame], *subfolders: str) -> dict[str, Job]:
-        def job(folder: str) -> list[Output]:
-            records = extracts.export(build(), posixpath.join(folder, name, *subfolders))
-            return [Output(name, records.count())]
-
-        return {name: job}
-
-    def yearly(name: str, report: Callable[..., DataFrame]) -> dict[str, Job]:
-        def job(folder: str) -> list[Output]:
-            staged = stage_actions(tables["ccs_actions"], tables["companies"], scope)
-            rows = report(staged, tables["ccm_rules"], tables["ccm_statuses"])
-            output = yearly_report(spark, posixpath.join(folder, name))
-            output.replace_partitions(rows, scope.years)
-            counts = dict(output.read(scope.years).groupBy("fiscal_year").count().collect())
-            return [Output(f"{name}_{year}", counts.get(year, 0)) for year in scope.years]
-
-        return {name: job}
-
-    def dump(name: str, database: Database | None, allowed=None) -> dict[str, Job]:
-        def job(folder: str) -> list[Output]:
-            if database is None:
-                raise ValueError(f"{name} was given no database to dump")
-            bundle = Bundle(spark, posixpath.join(folder, name))
-            bundle.replace(database, allowed)
-            dumps = bundle.manifest().collect()
-            status = OK if all(entry.status == OK for entry in dumps) else FAILED
-            return [Output(name, sum(entry.row_count or 0 for entry in dumps), status)]
-
-        return {name: job}
-
-    def fiscal_years(folder: str) -> list[Output]:
+@dataclass(frozen=True)
+class ReportJobs:
+    """What a run reads. Each public method other than ``named`` is a job, named like its folder."""
+
+    tables: Tables
+    master: Database | None = None
+    now: datetime = REPORTING_TIME
+    scope: Scope = DEFAULT_SCOPE
+
+    def named(self, names: Iterable[str]) -> dict[str, Job]:
+        """Some jobs in the given order. Nothing is read until one of them runs."""
+        return {name: getattr(self, name) for name in names}
+
+    def fiscal_year_reports(self, folder: str) -> list[Output]:
+        """The three reports of every fiscal year, from the source tables that are valid."""
         return [
             Output(f"{output.report}_{output.fiscal_year}", output.row_count, output.status)
-            for output in write_fiscal_year_reports(tables, folder, scope)
+            for output in write_fiscal_year_reports(self.tables, folder, self.scope)
         ]
 
-    company = (extracts.YEAR, extracts.COMPANY)
-    table = (*company, extracts.COMPANY_TABLE)
-
-    def company_view() -> DataFrame:
-        return extracts.company_view(tables["ccs_actions"], tables["ccm_statuses"], *company)
-
-    def company_table() -> DataFrame:
-        return extracts.company_table(tables["ccs_actions"], *table)
-
-    def filtered_extract() -> DataFrame:
-        rows = tables.as_stored(extracts.FILTERED_TABLE)
-        return extracts.matching_rows(rows, extracts.FILTER_COLUMN, extracts.FILTER_VALUE)
-
-    def errors() -> DataFrame:
-        return recent_errors(tables["build_log"], tables["import_runs"], now)
-
-    jobs = {
-        "fiscal_year_reports": fiscal_years,
-        **yearly("all_actions", all_actions),
-        **yearly("latest_status", latest_status),
-        **csv("report_configuration", lambda: in_code_order(tables.as_stored("report_catalog"))),
-        **csv("recent_errors", errors),
-        **csv("user_access", lambda: user_access_of(tables)),
-        **csv("export_company_view", company_view),
-        **csv("export_company_table", company_table, extracts.folder_name(*table)),
-        **csv("export_filtered_extract", filtered_extract),
-        **dump("export_warehouse", warehouse_of(tables)),
-        **dump("export_master_tables", master, MASTER_TABLES),
-    }
-    return {name: jobs[name] for name in names}
+    def all_actions(self, folder: str) -> list[Output]:
+        """The control history alone and unvalidated. No part of a full run."""
+        return self._yearly(folder, "all_actions", all_actions)
+
+    def latest_status(self, folder: str) -> list[Output]:
+        """The latest-status report alone and unvalidated. No part of a full run."""
+        return self._yearly(folder, "latest_status", latest_status)
+
+    def report_configuration(self, folder: str) -> list[Output]:
+        """The report catalogue."""
+        catalog = self.tables.as_stored("report_catalog")
+        return _csv(folder, "report_configuration", in_code_order(catalog))
+
+    def recent_errors(self, folder: str) -> list[Output]:
+        """The error report."""
+        report = recent_errors(self.tables["build_log"], self.tables["import_runs"], self.now)
+        return _csv(folder, "recent_errors", report)
+
+    def user_access(self, folder: str) -> list[Output]:
+        """The access report."""
+        return _csv(folder, "user_access", user_access_of(self.tables))
+
+    def export_company_view(self, folder: str) -> list[Output]:
+        """The view over one company's actions."""
+        actions, statuses = self.tables["ccs_actions"], self.tables["ccm_statuses"]
+        with temporary_view(extracts.company_view(actions, statuses)) as view:
+            return _csv(folder, "export_company_view", self.tables.spark.table(view))
+
+    def export_company_table(self, folder: str) -> list[Output]:
+        """One company's action table."""
+        rows = extracts.company_table(self.tables["ccs_actions"])
+        table = extracts.folder_name(extracts.YEAR, extracts.COMPANY, extracts.COMPANY_TABLE)
+        return _csv(folder, "export_company_table", rows, table)
+
+    def export_filtered_extract(self, folder: str) -> list[Output]:
+        """The log lines of one module."""
+        rows = self.tables.as_stored(extracts.FILTERED_TABLE)
+        rows = extracts.matching_rows(rows, extracts.FILTER_COLUMN, extracts.FILTER_VALUE)
+        return _csv(folder, "export_filtered_extract", rows)
+
+    def export_warehouse(self, folder: str) -> list[Output]:
+        """Every table of the warehouse."""
+        return self._dump(folder, "export_warehouse", warehouse_of(self.tables), None)
+
+    def export_master_tables(self, folder: str) -> list[Output]:
+        """The allow-listed tables of the master database."""
+        return self._dump(folder, "export_master_tables", self.master, MASTER_TABLES)
+
+    def _yearly(self, folder: str, name: str, report: Callable[..., DataFrame]) -> list[Output]:
+        tables, years = self.tables, self.scope.years
+        staged = stage_actions(tables["ccs_actions"], tables["companies"], self.scope)
+        rows = report(staged, tables["ccm_rules"], tables["ccm_statuses"])
+        output = yearly_report(tables.spark, posixpath.join(folder, name))
+        output.replace_partitions(rows, years)
+        counts = dict(output.read(years).groupBy("fiscal_year").count().collect())
+        return [Output(f"{name}_{year}", counts.get(year, 0)) for year in years]
+
+    def _dump(
+        self, folder: str, name: str, database: Database, allowed: Iterable[str] | None
+    ) -> list[Output]:
+        bundle = Bundle(self.tables.spark, posixpath.join(folder, name))
+        bundle.replace(database, allowed)
+        dumps = bundle.manifest().collect()
+        status = OK if all(dump.status == OK for dump in dumps) else FAILED
+        return [Output(name, sum(dump.row_count or 0 for dump in dumps), status)]
+
+
+def _csv(folder: str, name: str, rows: DataFrame, *subfolders: str) -> list[Output]:
+    return [Output(name, extracts.export(rows, posixpath.join(folder, name, *subfolders)).count())]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from controlscope.functions.actions import finding_columns, finding_hash, is_placeholder
 from controlscope.functions.text import folded, qualified_name
+from controlscope.operators.skew import merge_lane
 from controlscope.sources.tables import Tables
 
-# Spark's frequent-items sketch is off by at most this many rows per counter's worth of input.
+# A count from Spark's frequent-items sketch is off by at most this factor * rows / counters.
 SKETCH_ERROR_FACTOR = 3.5
 
 
@@ -36,11 +37,14 @@ def frequent_keys(values: DataFrame, share: float = 0.005, margin: float = 0.001
     threshold = share - margin / 2
     candidates = math.ceil(1 / (share - margin))
     counters = max(candidates, math.ceil(SKETCH_ERROR_FACTOR / (margin / 2)))
-    top = F.call_function("approx_top_k", F.col("key_value"), F.lit(candidates), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     return (
         values.where(F.col("key_value") != "")
+        .groupBy("key_source", merge_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("key_source")
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select("key_source", F.inline("top").alias("key_value", "approx_count"), "total_rows")
         .where(F.col("approx_count") >= threshold * F.col("total_rows"))
     )

@@ -91,5 +91,5 @@ def discard(spark: SparkSession, path: str) -> bool:
         return False
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
-    _created.discard(path)
+    _created.difference_update([p for p in tuple(_created) if f"{p}/".startswith(f"{path}/")])
     return True

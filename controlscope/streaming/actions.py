@@ -124,9 +124,9 @@ class OverdueReviews:
 
     def read(self, now: datetime) -> DataFrame:
         """The findings overdue at ``now``. Reviews dated after it are not known yet."""
-        reviewed_at = F.col("reviewed_at")
+        known_review = F.when(F.col("reviewed_at") <= wall_clock(now), F.col("reviewed_at"))
         overdue = self._table.read().where(F.col("due_at") < wall_clock(now))
-        return overdue.withColumn("reviewed_at", F.when(reviewed_at <= wall_clock(now), reviewed_at))
+        return overdue.withColumn("reviewed_at", known_review)
 
 
 class ReviewSessions:

@@ -13,7 +13,7 @@ from controlscope.operators.joins import lookup
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.schemas import SCHEMAS
 from controlscope.streaming.runtime import CATCH_UP, Pace, start_query
-from controlscope.streaming.sinks import AppendedTable, KeyedTable
+from controlscope.streaming.sinks import COMPACT_AFTER, AppendedTable, KeyedTable
 
 UNDATED = "undated"
 
@@ -95,10 +95,12 @@ class ErrorFeed:
         return start_query(self._spark, writer, self._folder, pace)
 
     def take_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Stores a batch of lines and runs. Each table notes the batch, so a replay adds nothing."""
+        """Stores a batch of lines and runs. Both tables note it, so a replay adds nothing."""
         if self._runs.notes().get("batch", -1) < batch_id:
             runs = arrivals.where(F.col("htr_id").isNotNull()).select(*RUN_FIELDS)
             self._runs.append(runs, batch=batch_id)
+            if len(self._runs.folders()) > COMPACT_AFTER:
+                self._runs.replace(self._runs.read())
         if self._feed.notes().get("batch", -1) < batch_id:
             lines = arrivals.where(F.col("log_id").isNotNull()).select(*LINE_FIELDS)
             if self._feed.exists():

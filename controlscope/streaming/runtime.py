@@ -56,7 +56,8 @@ def start_query(
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", posixpath.join(folder, "progress"))
+    progress = posixpath.join(folder, "progress")
+    writer = writer.trigger(**trigger).option("checkpointLocation", progress)
 
     # A query copies the session's settings as it starts, so they are put back at once.
     with _starting:

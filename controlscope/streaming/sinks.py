@@ -12,6 +12,7 @@ from controlscope.sources.formats import PARQUET
 from controlscope.streaming.runtime import Pace, start_query
 
 WITHDRAWN = "_withdrawn"
+COMPACT_AFTER = 32
 
 
 class AppendedTable:
@@ -42,7 +43,11 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
     ):
         self._spark, self._folder = spark, folder
         self._keys, self._compact_after = list(keys), compact_after

@@ -1,7 +1,6 @@
 """A log kept as a small hot table of recent lines and a compressed archive per month."""
 
 import posixpath
-from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +14,11 @@ from controlscope.sources.workspace import output_folder
 
 HOT_DAYS = 8
 ARCHIVE_DAYS = 366
+MID_MONTH = 15
 
-MID_AND_END_OF_MONTH = (REPORTING_TIME.replace(day=15), REPORTING_TIME)
-
-EXPIRY_SCHEMA = "archive_month string, newest_date timestamp_ntz, rows_before bigint, expired boolean"
+EXPIRY_SCHEMA = """
+    archive_month string, newest_date timestamp_ntz, rows_before bigint, expired boolean
+"""
 
 
 class LogStore:
@@ -75,8 +75,8 @@ class LogStore:
 
     def lines(self) -> DataFrame:
         """Every stored line with its ``store`` and, if archived, its ``archive_month``."""
-        hot = self.hot.read()
-        lines = hot.withColumns({"store": F.lit("hot"), "archive_month": F.lit(None).cast("string")})
+        no_month = F.lit(None).cast("string")
+        lines = self.hot.read().withColumns({"store": F.lit("hot"), "archive_month": no_month})
         if self.archive.exists():
             lines = lines.unionByName(self.archive.read().withColumn("store", F.lit("archive")))
         return lines
@@ -101,16 +101,14 @@ def _older_than(now: datetime, days: int) -> Column:
 
 
 def run_compact_logs(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_times: Iterable[datetime] = MID_AND_END_OF_MONTH,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Takes the log into a store, compacts it as of each run time and returns all its lines."""
+    """Takes the log into a store, compacts it as of mid-month and of now, and returns it."""
     store = LogStore(spark, output_folder(spark, out_dir, "log_store"))
     store.catch_up(Tables(spark, data_dir)["build_log"])
-    for now in run_times:
-        store.compact(now)
+    if now.day > MID_MONTH:
+        store.compact(now.replace(day=MID_MONTH))
+    store.compact(now)
     return store.lines()
 
 
