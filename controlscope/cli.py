@@ -6,16 +6,21 @@ import inspect
 import logging
 import pkgutil
 import posixpath
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 import controlscope
+from controlscope.exports.extracts import export
 from controlscope.operators.tasks import FAILED
 from controlscope.plans.daily_upkeep import daily_upkeep
-from controlscope.plans.jobs import MODES, SWITCHES
+from controlscope.plans.jobs import MODES, SWITCHES, ReportJobs
 from controlscope.plans.report_run import publish_reports
+from controlscope.reports.custom import query_with_params
 from controlscope.settings import DEFAULT_SCOPE, Scope
 from controlscope.sources.databases import Database
 from controlscope.sources.datasets import Dataset
@@ -24,6 +29,7 @@ from controlscope.sources.versions import find_leftovers
 from controlscope.streaming.actions import LiveStaging, LiveStatus, OverdueReviews, ReviewSessions
 from controlscope.streaming.logs import ErrorFeed, HourlyCounts, LiveArchive
 from controlscope.streaming.runtime import Pace, read_arrivals
+from controlscope.upkeep.retention import POLICIES, Policy
 
 SHOWN_ROWS = 40
 
@@ -58,15 +64,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _report(options: argparse.Namespace) -> int:
-    tables = Tables(_session(), options.data)
     run = publish_reports(
-        tables,
+        _jobs(options, Tables(_session(), options.data)),
         options.out,
         options.mode,
         options.switches,
-        master=_master(options),
-        now=options.now,
-        scope=_scope(options),
         archive=options.archive,
         resume=options.resume,
     )
@@ -74,8 +76,8 @@ def _report(options: argparse.Namespace) -> int:
 
 
 def _upkeep(options: argparse.Namespace) -> int:
-    tables, master = Tables(_session(), options.data), _master(options)
-    return _show(daily_upkeep(tables, options.out, lambda _: master, options.now, _scope(options)))
+    tables, jobs_on = Tables(_session(), options.data), partial(_jobs, options)
+    return _show(daily_upkeep(tables, options.out, options.now, options.policies, jobs_on))
 
 
 def _query(options: argparse.Namespace) -> int:
@@ -91,6 +93,14 @@ def _query(options: argparse.Namespace) -> int:
     return _show(result.read())
 
 
+def _sql(options: argparse.Namespace) -> int:
+    tables = Tables(_session(), options.data)
+    parameters = {name: tables.as_stored(name) for name in options.tables} | dict(options.value)
+    text = options.file.read_text(encoding="utf-8")
+    export(query_with_params(tables.spark, text, parameters), options.out).show(SHOWN_ROWS)
+    return 0
+
+
 def _stream(options: argparse.Namespace) -> int:
     kind, names = STREAMS[options.name]
     tables = Tables(_session(), options.data)
@@ -124,8 +134,23 @@ def _scope(options: argparse.Namespace) -> Scope:
     return Scope(tuple(sorted(set(options.years))))
 
 
-def _master(options: argparse.Namespace) -> Database | None:
-    return Database.from_folder("master", _session(), options.master) if options.master else None
+def _jobs(options: argparse.Namespace, tables: Tables) -> ReportJobs:
+    folders = {"master": options.master, "warehouse": options.warehouse}
+    databases = {
+        name: Database.from_folder(name, tables.spark, folder)
+        for name, folder in folders.items()
+        if folder
+    }
+    return ReportJobs(
+        tables, now=options.now, scope=_scope(options), clock24=options.clock24, **databases
+    )
+
+
+def _policy(text: str) -> Policy:
+    parts = re.fullmatch(r"([^:]+):([^:]+):(\d+)", text)
+    if not parts:
+        raise argparse.ArgumentTypeError(f"{text!r} is not TABLE:COLUMN:MONTHS")
+    return Policy(parts[1], parts[2], int(parts[3]))
 
 
 def _show(result: DataFrame) -> int:
@@ -134,9 +159,10 @@ def _show(result: DataFrame) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder with <table>.parquet for each table")
-    common.add_argument("--out", required=True, help="folder to write to")
+    places = argparse.ArgumentParser(add_help=False)
+    places.add_argument("--data", required=True, help="folder with <table>.parquet for each table")
+    places.add_argument("--out", required=True, help="folder to write to")
+    common = argparse.ArgumentParser(add_help=False, parents=[places])
     common.add_argument("--years", type=int, nargs="+", default=DEFAULT_SCOPE.years)
     timed = argparse.ArgumentParser(add_help=False, parents=[common])
     timed.add_argument(
@@ -147,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     dumping = argparse.ArgumentParser(add_help=False, parents=[timed])
     dumping.add_argument("--master", help="the master database, as <schema>/<table> folders")
+    dumping.add_argument("--warehouse", help="likewise (default: the large tables of --data)")
+    dumping.add_argument("--clock24", action="store_true", help="print hours from 00 to 23")
 
     parser = argparse.ArgumentParser(prog="controlscope", description=controlscope.__doc__)
     commands = parser.add_subparsers(required=True)
@@ -162,11 +190,19 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--archive", action="store_true", help="keep earlier runs beside this one")
     report.add_argument("--resume", action="store_true", help="finish the last run in the folder")
 
-    command("upkeep", _upkeep, "archive logs, trim tables, then publish everything", dumping)
+    upkeep = command("upkeep", _upkeep, "archive logs, trim tables, then publish all", dumping)
+    upkeep.add_argument(
+        "--policies", nargs="+", type=_policy, default=POLICIES, metavar="TABLE:COLUMN:MONTHS"
+    )
 
     query = command("query", _query, "run one query and store its result", timed)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
 
+    sql = command("sql", _sql, "write the result of your own query as CSV", places)
+    sql.add_argument("file", type=Path)
+    sql.add_argument("--tables", nargs="+", default=(), help="used as IDENTIFIER(:<table>)")
+    sql.add_argument("--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"))
+
     stream = command("stream", _stream, "follow tables that are folders of arriving files", common)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='keep running, as in "1 minute"; else stop when done')

@@ -16,10 +16,16 @@ REGISTER_BITS = 14
 
 def summarize(actions: DataFrame) -> DataFrame:
     """Per database and company: the number of actions and sketches of findings and reviewers."""
-    lanes = actions.groupBy(*YEAR_AND_COMPANY, merge_lane()).agg(
+    identities = actions.select(
+        *YEAR_AND_COMPANY,
+        merge_lane(),
+        F.xxhash64(row_text(*finding_columns())).alias("finding"),
+        F.when(has_login(), F.xxhash64(login())).alias("reviewer"),
+    )
+    lanes = identities.groupBy(*YEAR_AND_COMPANY, "lane").agg(
         F.count("*").alias("actions"),
-        F.hll_sketch_agg(row_text(*finding_columns()), REGISTER_BITS).alias("findings"),
-        F.hll_sketch_agg(F.when(has_login(), login()), REGISTER_BITS).alias("reviewers"),
+        F.hll_sketch_agg("finding", REGISTER_BITS).alias("findings"),
+        F.hll_sketch_agg("reviewer", REGISTER_BITS).alias("reviewers"),
     )
     return _merged(lanes.groupBy(*YEAR_AND_COMPANY))
 

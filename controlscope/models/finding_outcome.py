@@ -48,7 +48,7 @@ def train(findings: DataFrame) -> PipelineModel:
         [(total,)] = examples.agg(F.sum("count")).collect()
         hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=HASH_BUCKETS)
         regression = LogisticRegression(
-            weightCol="count", regParam=SHRINKAGE / total, standardization=False, tol=1e-4
+            weightCol="count", regParam=SHRINKAGE / total, standardization=False, maxIter=20
         )
         return Pipeline(stages=[hasher, regression]).fit(examples)
 

@@ -1,17 +1,20 @@
 """Grouping people by working habits, to single out those who close without comment or evidence."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.functions.actions import has_login, is_closing, login
+from controlscope.operators.tasks import side_by_side
 from controlscope.sources.tables import Tables
 from controlscope.sources.workspace import materialize
 
 SHARES = ("close_share", "comment_share", "file_share")
 # K-means can settle on a poor split, so the best of several starts is kept.
-STARTS = 3
+STARTS = 4
 
 
 def working_habits(actions: DataFrame, min_actions: int = 10) -> DataFrame:
@@ -36,7 +39,8 @@ def with_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(habits)
-    fits = (KMeans(k=segments, seed=seed).fit(points) for seed in range(STARTS))
+    starts = {seed: partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(STARTS)}
+    fits = side_by_side(habits.sparkSession, starts).values()
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     diligence = [comment + file - close for close, comment, file in model.clusterCenters()]
     ranking = sorted(range(len(diligence)), key=diligence.__getitem__)

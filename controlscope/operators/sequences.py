@@ -30,11 +30,14 @@ class Sequences:
         self._in_slice = Window.partitionBy("_hash", *keys, "_slice").orderBy(*order)
 
         # The cuts are fixed here, so that every later reading of the rows is sliced alike.
-        cuts = self._sample_cuts()
-        chosen = cuts.toArrow()
-        self._cuts = rows.sparkSession.createDataFrame(chosen, cuts.schema).drop("repeats")
-        self._most_cuts = max((len(group) for group in chosen["_cuts"]), default=0)
-        self._has_mass_copies = any(chosen["repeats"].to_pylist())
+        self._cuts, self._most_cuts, self._has_mass_copies = None, 0, False
+        sample_size, size = slice_count(rows.sparkSession) * MIN_SIGHTINGS, rows.count()
+        if size > sample_size:
+            cuts = self._sample_cuts(sample_size / size)
+            chosen = cuts.toArrow()
+            self._cuts = rows.sparkSession.createDataFrame(chosen, cuts.schema).drop("repeats")
+            self._most_cuts = max((len(group) for group in chosen["_cuts"]), default=0)
+            self._has_mass_copies = any(chosen["repeats"].to_pylist())
 
     def steps(self) -> DataFrame:
         """One row per distinct value of keys and order, with two more columns.
@@ -60,16 +63,15 @@ class Sequences:
             )
         return totals.drop("_group", "_hash", "_slice", "_carried")
 
-    def _sample_cuts(self) -> DataFrame:
+    def _sample_cuts(self, rate: float) -> DataFrame:
         """Each large group's sorted cuts, about ``slice_count`` in all whatever the data.
 
         ``repeats`` says that one row was picked twice: its copies alone would fill a slice.
         """
-        sample_size = slice_count(self._rows.sparkSession) * MIN_SIGHTINGS
         place = F.row_number().over(Window.partitionBy("_group").orderBy("position"))
         cuts = F.sort_array(F.collect_set("position"))
         return (
-            self._rows.sample(sample_size / max(self._rows.count(), sample_size), SAMPLE_SEED)
+            self._rows.sample(rate, SAMPLE_SEED)
             .select(self._group.alias("_group"), self._position.alias("position"))
             .withColumn("place", place)
             .where(F.col("place") % MIN_SIGHTINGS == 0)
@@ -98,7 +100,9 @@ class Sequences:
         filter on ``_slice``: pushing that filter down would inline every step into the next.
         """
         rows = self._rows.withColumns({"_group": self._group, "_slice": F.lit(0)})
-        if self._is_grouped:
+        if not self._most_cuts:
+            rows = rows.withColumn("_cuts", F.array())
+        elif self._is_grouped:
             rows = rows.join(F.broadcast(self._cuts), "_group", how)
         else:
             rows = rows.withColumn("_cuts", self._cuts.select("_cuts").scalar())

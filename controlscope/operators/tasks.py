@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,13 +44,21 @@ def attempt(name: str, step: Callable[[], Any]) -> Outcome:
 def attempt_all(
     spark: SparkSession, steps: Mapping[str, Callable[[], Any]], workers: int = DEFAULT_WORKERS
 ) -> dict[str, Outcome]:
-    """Attempts every step, ``workers`` at a time, under the caller's job group and pool."""
+    """Attempts every step, ``workers`` at a time."""
+    attempts = {name: partial(attempt, name, step) for name, step in steps.items()}
+    return side_by_side(spark, attempts, workers)
+
+
+def side_by_side(
+    spark: SparkSession, steps: Mapping[Any, Callable[[], Any]], workers: int = DEFAULT_WORKERS
+) -> dict:
+    """Each step's result. The steps run under the caller's job group and scheduler pool."""
     if workers == 1:
-        return {name: attempt(name, step) for name, step in steps.items()}
+        return {name: step() for name, step in steps.items()}
     pool = ThreadPoolExecutor(workers)
     try:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(attempt), name, step)
+            name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
         return {name: future.result() for name, future in running.items()}

@@ -2,14 +2,15 @@
 
 import posixpath
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from controlscope.operators.tasks import attempt
+from controlscope.plans.jobs import ReportJobs
 from controlscope.plans.report_run import publish_reports
-from controlscope.settings import DEFAULT_SCOPE, REPORTING_TIME, Scope
-from controlscope.sources.databases import Database
+from controlscope.settings import REPORTING_TIME
 from controlscope.sources.tables import Tables, small_table
 from controlscope.upkeep.log_store import LogStore
 from controlscope.upkeep.retention import POLICIES, Policy, apply_retention
@@ -20,17 +21,16 @@ SUMMARY_SCHEMA = "step string, target string, rows_removed bigint, rows_after bi
 def daily_upkeep(
     tables: Tables,
     folder: str,
-    open_master: Callable[[Tables], Database | None],
     now: datetime = REPORTING_TIME,
-    scope: Scope = DEFAULT_SCOPE,
     policies: Sequence[Policy] = POLICIES,
+    jobs_on: Callable[[Tables], ReportJobs] = ReportJobs,
 ) -> DataFrame:
     """Does the day's upkeep with one ``now`` and returns a row per step and target.
 
     The log store, the trimmed tables and the reports go to ``logs``, ``trimmed`` and ``reports``
-    under ``folder``; the source is only read. The reports see the trimmed tables, and so does
-    ``open_master``, which supplies the master database to dump. A failed step is recorded and the
-    rest go on, reading a table untrimmed if its trim failed.
+    under ``folder``; the source is only read. ``jobs_on`` sets up the reports and is given the
+    trimmed tables. A failed step is recorded and the rest go on, reading a table untrimmed if its
+    trim failed.
     """
     tables.check_reachable()
     store = LogStore(tables.spark, posixpath.join(folder, "logs"))
@@ -54,7 +54,6 @@ def daily_upkeep(
     trimmed, trims = apply_retention(tables, policies, now, posixpath.join(folder, "trimmed"))
     summary += [("trim", t.table, t.rows_removed, t.rows_kept, t.status) for t in trims]
 
-    reports = posixpath.join(folder, "reports")
-    run = publish_reports(trimmed, reports, master=open_master(trimmed), now=now, scope=scope)
+    run = publish_reports(replace(jobs_on(trimmed), now=now), posixpath.join(folder, "reports"))
     summary += [("report", o.name, None, o.row_count, o.status) for o in run.outputs()]
     return small_table(tables.spark, summary, SUMMARY_SCHEMA)

@@ -75,6 +75,8 @@ class ReportJobs:
     master: Database | None = None
     now: datetime = REPORTING_TIME
     scope: Scope = DEFAULT_SCOPE
+    clock24: bool = False
+    warehouse: Database | None = None
 
     def named(self, names: Iterable[str]) -> dict[str, Job]:
         """Some jobs in the given order. Nothing is read until one of them runs."""
@@ -84,7 +86,7 @@ class ReportJobs:
         """The three reports of every fiscal year, from the source tables that are valid."""
         return [
             Output(f"{output.report}_{output.fiscal_year}", output.row_count, output.status)
-            for output in write_fiscal_year_reports(self.tables, folder, self.scope)
+            for output in write_fiscal_year_reports(self.tables, folder, self.scope, self.clock24)
         ]
 
     def all_actions(self, folder: str) -> list[Output]:
@@ -128,8 +130,9 @@ class ReportJobs:
         return _csv(folder, "export_filtered_extract", rows)
 
     def export_warehouse(self, folder: str) -> list[Output]:
-        """Every table of the warehouse."""
-        return self._dump(folder, "export_warehouse", warehouse_of(self.tables), None)
+        """Every table of the warehouse, which by default is made of the application's tables."""
+        warehouse = self.warehouse or warehouse_of(self.tables)
+        return self._dump(folder, "export_warehouse", warehouse, None)
 
     def export_master_tables(self, folder: str) -> list[Output]:
         """The allow-listed tables of the master database."""
@@ -138,7 +141,7 @@ class ReportJobs:
     def _yearly(self, folder: str, name: str, report: Callable[..., DataFrame]) -> list[Output]:
         tables, years = self.tables, self.scope.years
         staged = stage_actions(tables["ccs_actions"], tables["companies"], self.scope)
-        rows = report(staged, tables["ccm_rules"], tables["ccm_statuses"])
+        rows = report(staged, tables["ccm_rules"], tables["ccm_statuses"], self.clock24)
         output = yearly_report(tables.spark, posixpath.join(folder, name))
         output.replace_partitions(rows, years)
         counts = dict(output.read(years).groupBy("fiscal_year").count().collect())

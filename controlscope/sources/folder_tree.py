@@ -4,11 +4,17 @@ The layout is ``database_name=fy2022/schema_name=0042/table_name=T_FI00_CCS/``,
 only the action columns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.settings import DEFAULT_SCOPE, Scope
-from controlscope.sources.schemas import ACTION_COLUMNS, SCHEMAS, SOURCE_TABLE
+from controlscope.sources.schemas import (
+    ACTION_COLUMNS,
+    SCHEMAS,
+    SOURCE_TABLE,
+    SOURCE_TABLE_SCHEMA,
+    TABLE_TYPE,
+)
 
 
 def write_table_folders(actions: DataFrame, root: str) -> None:
@@ -26,6 +32,32 @@ def union_table_folders(spark: SparkSession, root: str, scope: Scope = DEFAULT_S
     other folders by name. The declared schema keeps a code such as ``0042`` as text.
     """
     tree = spark.read.schema(SCHEMAS["ccs_actions"]).parquet(root)
+    return tree.where(scope.covers_action_table()).select(*_place(), *ACTION_COLUMNS)
+
+
+def describe_table_folders(spark: SparkSession, root: str) -> DataFrame:
+    """A ``table_files`` catalog of any tables in a tree, with a row per file that holds rows.
+
+    With it, discovery, inventory and import coverage work where no catalog is kept. The tables may
+    have any columns, since none is read.
+    """
+    tree = spark.read.schema(SOURCE_TABLE_SCHEMA).parquet(root)
+    file = [f"_metadata.{fact}" for fact in ("file_path", "file_size", "file_modification_time")]
+    return (
+        tree.groupBy(*_place(), *file)
+        .count()
+        .select(
+            F.xxhash64("file_path").alias("file_id"),
+            *SOURCE_TABLE,
+            F.lit(TABLE_TYPE).alias("object_type"),
+            F.lit(False).alias("is_system"),
+            F.col("count").alias("row_count"),
+            F.col("file_size").alias("size_bytes"),
+            F.col("file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        )
+    )
+
+
+def _place() -> list[Column]:
     # Spark's folder names cannot tell empty text from null, and these names are never null.
-    names = [F.coalesce(name, F.lit("")).alias(name) for name in SOURCE_TABLE]
-    return tree.where(scope.covers_action_table()).select(*names, *ACTION_COLUMNS)
+    return [F.coalesce(name, F.lit("")).alias(name) for name in SOURCE_TABLE]

@@ -1,6 +1,10 @@
 """The declared columns of the audit application's tables."""
 
 SOURCE_TABLE = ("database_name", "schema_name", "table_name")
+SOURCE_TABLE_SCHEMA = "database_name string, schema_name string, table_name string"
+
+# The storage catalog's ``object_type`` for a table, as opposed to a view.
+TABLE_TYPE = "U"
 
 # The columns of one per-company action table.
 ACTION_COLUMNS = (

@@ -6,7 +6,7 @@ import pytest
 
 from controlscope.cli import find_queries, main
 from controlscope.plans.fiscal_year import write_fiscal_year_reports
-from controlscope.plans.jobs import SWITCH_OF_JOB, SWITCHES, Output, choose_jobs
+from controlscope.plans.jobs import SWITCH_OF_JOB, SWITCHES, Output, ReportJobs, choose_jobs
 from controlscope.plans.report_run import ReportRun, publish_reports
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.tables import Tables
@@ -34,7 +34,7 @@ def test_modes_choose_jobs_by_their_switches():
 )
 def test_a_wrong_start_writes_nothing(spark, odd_dir, tmp_path, source, mode, switches, error):
     with pytest.raises(error):
-        publish_reports(Tables(spark, odd_dir + source), str(tmp_path), mode, switches)
+        publish_reports(ReportJobs(Tables(spark, odd_dir + source)), str(tmp_path), mode, switches)
     assert not list(tmp_path.iterdir())
 
 
@@ -69,11 +69,11 @@ def test_a_stopped_run_is_finished_from_its_folder(spark, tmp_path):
 
 
 def test_skipped_jobs_and_archived_runs_keep_their_files(spark, odd_dir, tmp_path):
-    tables, folder = Tables(spark, odd_dir), str(tmp_path)
-    publish_reports(tables, folder, "explicit", ["configuration"])
+    jobs, folder = ReportJobs(Tables(spark, odd_dir)), str(tmp_path)
+    publish_reports(jobs, folder, "explicit", ["configuration"])
     before = data_files(tmp_path)
-    publish_reports(tables, folder, "negate", SWITCHES)
-    publish_reports(tables, folder, "explicit", ["configuration"], archive=True)
+    publish_reports(jobs, folder, "negate", SWITCHES)
+    publish_reports(jobs, folder, "explicit", ["configuration"], archive=True)
     assert before and before.items() < data_files(tmp_path).items()
     assert data_files(tmp_path / "20240331100000" / "report_configuration")
 
@@ -126,6 +126,15 @@ def test_the_query_command_stores_the_result(spark, odd_dir, tmp_path):
     assert set(values(stored, "fiscal_year")) == {2022}
 
 
+def test_the_sql_command_binds_tables_and_values(spark, odd_dir, tmp_path):
+    query = tmp_path / "query.sql"
+    query.write_text("SELECT cpy_label FROM IDENTIFIER(:companies) WHERE cpy_code = :code")
+    command = ["sql", str(query), "--data", odd_dir, "--out", str(tmp_path / "out")]
+    assert main([*command, "--tables", "companies", "--value", "code", "EU7B"]) == 0
+    [written] = data_files(tmp_path)
+    assert written.read_text() == '"cpy_label"\n"velquorin Sud"\n'
+
+
 def test_the_stream_command_works_off_what_has_arrived(spark, tmp_path):
     line = {"log_id": 1, "log_date": at("2024-03-01")}
     write_table(tmp_path / "build_log.parquet" / "first.parquet", "build_log", [line])

@@ -11,20 +11,35 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from controlscope.catalog.listing import discover_tables
 from controlscope.exports.database_copy import copy_database_table
 from controlscope.exports.extracts import export
 from controlscope.settings import Scope
 from controlscope.sources import files
-from controlscope.sources.databases import Database
+from controlscope.sources.databases import Database, stack_action_tables
 from controlscope.sources.datasets import Dataset
-from controlscope.sources.folder_tree import union_table_folders, write_table_folders
+from controlscope.sources.folder_tree import (
+    describe_table_folders,
+    union_table_folders,
+    write_table_folders,
+)
 from controlscope.sources.formats import COMPRESSED_CSV, CSV, Csv
 from controlscope.sources.jdbc import Connection, read_database_table
 from controlscope.sources.tables import small_table
 from controlscope.sources.versions import find_leftovers
 from controlscope.sources.workspace import Scratch, materialize, shared_folder
 from tests.odd_tables import TEXTS, TIMES
-from tests.support import action, at, bag, data_files, frame, rows_of, values, write_table
+from tests.support import (
+    action,
+    at,
+    bag,
+    configured,
+    data_files,
+    frame,
+    rows_of,
+    values,
+    write_table,
+)
 
 
 def yearly(spark, *years):
@@ -166,6 +181,36 @@ def test_a_folder_tree_is_read_with_exact_names_and_only_where_it_matches(spark,
     assert nothing.dtypes == found.dtypes and nothing.isEmpty()
 
 
+def test_a_folder_tree_can_serve_as_its_own_catalog(spark, tmp_path):
+    schema = tmp_path / "database_name=fy2022" / "schema_name=0042"
+    for name, count in {"A_CCS/0": 3, "A_CCS/1": 4, "EMPTY_CCS/0": 0}.items():
+        write_table(schema / f"table_name=T_{name}.parquet", "mailbox", [{"ebx_id": 1}] * count)
+    write_table(schema / "table_name=GL/0.parquet", "companies", [{"cpy_code": "1"}])
+    catalog = describe_table_folders(spark, str(tmp_path))
+    assert catalog.dtypes == frame(spark, "table_files").dtypes and catalog.count() == 3
+    found = discover_tables(catalog, frame(spark, "companies")).select("full_name", "row_count")
+    assert rows_of(found) == [("[fy2022].[0042].[T_A_CCS]", 7)]
+
+
+def test_action_tables_are_stacked_from_a_relational_database(spark):
+    url = "jdbc:derby:memory:fy2022"
+    session = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
+    texts = "key ccm_code ccm_name usr_login usr_name comment file".split()
+    columns = ", ".join(f"ccs_{name} VARCHAR(9)" for name in texts)
+    columns += ", ccs_id INT, ccs_date TIMESTAMP, ccs_status INT"
+    for table in ('"0042".T_A_CCS', '"0007"."txbyccs"', '"0007".T_CCS'):
+        session.createStatement().execute(f"CREATE TABLE {table} ({columns})")
+        session.createStatement().execute(f"INSERT INTO {table} (ccs_id, ccs_key) VALUES (1, 'é ')")
+    catalog = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+    with configured(spark, {"spark.sql.catalog.fy": catalog, "spark.sql.catalog.fy.url": url}):
+        year = Database.from_catalog("fy2022", spark, ["fy.`0042`", "fy.`0007`"])
+        stacked = stack_action_tables(spark, [year])
+    assert stacked.dtypes == stack_action_tables(spark, []).dtypes
+    assert bag(stacked, "schema_name", "table_name", "ccs_id", "ccs_key") == Counter(
+        [("0042", "T_A_CCS", 1, "é "), ("0007", "txbyccs", 1, "é ")]
+    )
+
+
 def test_a_database_is_listed_from_folders(spark, tmp_path):
     for path in ("dbo/Control.parquet", "dbo/__History/part-0.parquet", "old/tenant.parquet"):
         write_table(tmp_path / path, "companies", [{"cpy_code": "0042"}])
