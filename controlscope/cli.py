@@ -60,7 +60,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Runs one command and returns the exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    return options.command(options)
+    try:
+        return options.command(options)
+    except FileNotFoundError as error:
+        logging.error("%s", error)
+        return 1
 
 
 def _report(options: argparse.Namespace) -> int:
@@ -120,6 +124,12 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _current(options: argparse.Namespace) -> int:
+    for path in Dataset(_session(), options.folder).folders():
+        print(path)
+    return 0
+
+
 def _leftovers(options: argparse.Namespace) -> int:
     for path in find_leftovers(_session(), options.folder):
         print(path)
@@ -146,6 +156,13 @@ def _jobs(options: argparse.Namespace, tables: Tables) -> ReportJobs:
     )
 
 
+def _zoneless_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment.tzinfo:
+        raise argparse.ArgumentTypeError("the source's times have no zone, so give none")
+    return moment
+
+
 def _policy(text: str) -> Policy:
     parts = re.fullmatch(r"([^:]+):([^:]+):(\d+)", text)
     if not parts:
@@ -167,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     timed = argparse.ArgumentParser(add_help=False, parents=[common])
     timed.add_argument(
         "--now",
-        type=datetime.fromisoformat,
+        type=_zoneless_time,
         default=datetime.now().replace(microsecond=0),
         help="the source system's wall-clock time, as 2024-03-31T10:00 (default: the clock)",
     )
@@ -208,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='keep running, as in "1 minute"; else stop when done')
 
     command("list", _list, "name the queries")
+    command("current", _current, "print the current folders of one output").add_argument("folder")
     leftovers = command("leftovers", _leftovers, "print the superseded paths under a folder")
     leftovers.add_argument("folder")
     return parser

@@ -25,9 +25,8 @@ class IncrementalExport:
         fresh = source if exported is None else source.where(self._id > exported)
         [(highest,)] = fresh.agg(F.max(self._id)).collect()
         # Rows that reach a live source after this point belong to the next run.
-        settled = fresh.where(self._id <= F.lit(highest))
-        highest = exported if highest is None else highest
-        self.dataset.write_partition(settled, run, run=run, highest_id=highest)
+        settled = fresh.where(self._id <= F.lit(highest)).withColumn("export_run", F.lit(run))
+        self.dataset.append(settled, run=run, highest_id=exported if highest is None else highest)
         return run
 
     def read(self) -> DataFrame:

@@ -32,9 +32,12 @@ def summarize(actions: DataFrame) -> DataFrame:
 
 def estimate(summaries: DataFrame) -> DataFrame:
     """Estimates per database and company, per database and in all, with no action read again."""
-    return _merged(summaries.rollup(*YEAR_AND_COMPANY)).select(
+    levels = summaries
+    for total in (summaries.groupBy("database_name"), summaries.groupBy()):
+        levels = levels.unionByName(_merged(total), allowMissingColumns=True)
+    return levels.select(
         *YEAR_AND_COMPANY,
-        "actions",
+        F.coalesce("actions", F.lit(0)).alias("actions"),
         F.hll_sketch_estimate("findings").alias("approx_findings"),
         F.hll_sketch_estimate("reviewers").alias("approx_reviewers"),
     )

@@ -14,15 +14,10 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measures ``table`` uncompressed and says whether it is within the broadcast limit.
-
-    It stops at the first row that cannot fit any more, so a huge table is not read to its end.
-    """
+    """Measures ``table`` uncompressed and says whether it is within the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    fixed_bytes = 8 * (len(table.columns) + 2)
-    row_bytes = sum(_variable_bytes(table), F.lit(fixed_bytes).cast("long"))
-    enough = table.coalesce(1).limit(max(limit, 0) // fixed_bytes + 1)
-    [(total,)] = enough.agg(F.sum(row_bytes)).collect()
+    fixed_bytes = F.lit(8 * (len(table.columns) + 2)).cast("long")
+    [(total,)] = table.agg(F.sum(sum(_variable_bytes(table), fixed_bytes))).collect()
     return (total or 0) <= limit
 
 

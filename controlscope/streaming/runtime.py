@@ -44,8 +44,10 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the table's declared columns."""
+    # As a pattern, the path may also be a single file, which Spark otherwise refuses to stream.
+    parent, name = posixpath.split(folder.rstrip("/"))
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(parent, "{" + name + "}"))
 
 
 def start_query(

@@ -78,6 +78,21 @@ def test_skipped_jobs_and_archived_runs_keep_their_files(spark, odd_dir, tmp_pat
     assert data_files(tmp_path / "20240331100000" / "report_configuration")
 
 
+@pytest.mark.parametrize("archive", [False, True])
+def test_a_resumed_run_keeps_the_time_it_started_with(spark, tmp_path, archive):
+    def publish(now, resume):
+        jobs = ReportJobs(Tables(spark, str(tmp_path)), now=at(now))
+        out = str(tmp_path / "out")
+        return publish_reports(jobs, out, "negate", SWITCHES, archive=archive, resume=resume)
+
+    write_table(tmp_path / "import_runs.parquet", "import_runs", [])
+    first = publish("2024-03-31", resume=False)
+    line = {"log_id": 1, "log_date": at("2024-03-30"), "log_type": "ERROR"}
+    write_table(tmp_path / "build_log.parquet", "build_log", [line])
+    assert publish("2025-01-01", resume=True).folder == first.folder
+    assert [(r.status, r.row_count) for r in first.history()] == [("failed", None), ("ok", 1)]
+
+
 def test_a_failed_yearly_report_stops_no_other(spark, tmp_path):
     actions = [action(), action(table_name="T_BAD_CCS", ccs_date=None)]
     write_table(tmp_path / "ccs_actions.parquet", "ccs_actions", actions)
@@ -135,9 +150,10 @@ def test_the_sql_command_binds_tables_and_values(spark, odd_dir, tmp_path):
     assert written.read_text() == '"cpy_label"\n"velquorin Sud"\n'
 
 
-def test_the_stream_command_works_off_what_has_arrived(spark, tmp_path):
+@pytest.mark.parametrize("file", ["build_log.parquet/first.parquet", "build_log.parquet"])
+def test_the_stream_command_works_off_what_has_arrived(spark, tmp_path, file):
     line = {"log_id": 1, "log_date": at("2024-03-01")}
-    write_table(tmp_path / "build_log.parquet" / "first.parquet", "build_log", [line])
+    write_table(tmp_path / file, "build_log", [line])
     assert main(["stream", "archive", "--data", str(tmp_path), "--out", f"{tmp_path}/out"]) == 0
     assert values(LiveArchive(spark, f"{tmp_path}/out").read(), "bucket") == ["202403"]
 

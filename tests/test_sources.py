@@ -257,8 +257,15 @@ def test_a_database_table_is_copied_whole_and_unshifted(spark, database, tmp_pat
             (9_000_000_000, at("2023-03-26 02:30"), "z"),
         ]
     )
-    source = read_database_table(spark, database, 'odd "runs"', "id", ranges)
-    assert source.rdd.getNumPartitions() == ranges
+
+
+def test_ranges_are_even_however_the_ids_are_spread(spark, database):
+    ids = [-(2**63), *range(1000), *range(10**12, 10**12 + 7000, 7), 2**63 - 1]
+    small_table(spark, [(n,) for n in ids], "id bigint").write.jdbc(database.url, '"gaps"')
+    rows = read_database_table(spark, database, "gaps", "id", ranges=4)
+    per_task = bag(rows, F.spark_partition_id()).values()
+    assert values(rows, "id") == ids
+    assert len(per_task) == 4 and max(per_task) < 1.5 * len(ids) / 4
 
 
 def test_an_empty_database_table_keeps_its_columns(spark, database):
