@@ -23,6 +23,7 @@ from controlscope.functions.actions import (
 from controlscope.functions.text import digest
 from controlscope.functions.times import wall_clock
 from controlscope.operators.bursts import number_bursts, slot_number
+from controlscope.operators.skew import thin_copies
 from controlscope.settings import DEFAULT_SCOPE, Scope
 from controlscope.staging.consolidation import stage_actions
 from controlscope.streaming.runtime import CATCH_UP, Pace
@@ -49,8 +50,8 @@ class LiveStaging:
         staged = stage_actions(actions, companies, self._scope)
         # The company's label may be corrected between two deliveries of the same action.
         identity = digest(*map(F.col, staged.drop("company").columns))
-        once = staged.withColumn("_identity", identity).dropDuplicates(["_identity"])
-        return self._table.follow(once.drop("_identity"), pace)
+        thinned = thin_copies(staged.withColumn("_identity", identity), "_identity")
+        return self._table.follow(thinned.dropDuplicates(["_identity"]).drop("_identity"), pace)
 
     def read(self) -> DataFrame:
         """The staged actions, ready for the reports."""
