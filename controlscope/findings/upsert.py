@@ -1,19 +1,21 @@
 """A stored latest-status table that is kept current batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.functions.actions import RECORD_AND_CONTROL, is_placeholder
 from controlscope.functions.text import fold, qualified_name
+from controlscope.operators.joins import fits_broadcast
 from controlscope.operators.ranking import newest_rows
 from controlscope.sources.datasets import Dataset
+from controlscope.sources.workspace import Scratch
 
 
 class LatestStatusTable:
     """Each finding's newest actions, ties kept and identical rows stored once.
 
-    The table is divided by source database. A batch rewrites only the fiscal years it touches, so
-    closed years cost nothing.
+    The table is divided by source database, and a batch rewrites only the fiscal years it touches.
+    Within those, the findings that a small batch does not name are copied without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,13 +31,35 @@ class LatestStatusTable:
             "ccs_status",
             F.crc32("database_name").alias("database_hash"),
         )
-        touched = []
-        if self.dataset.exists():
-            touched = [part for (part,) in rows.select("database_hash").distinct().collect()]
-            rows = rows.unionByName(self.dataset.read(touched))
-        finding = ["full_name", *map(fold, RECORD_AND_CONTROL)]
-        self.dataset.replace_partitions(newest_rows(rows, finding, "ccs_date").distinct(), touched)
+        if not self.dataset.exists():
+            self.dataset.replace(_newest(rows))
+            return
+        with Scratch(actions.sparkSession) as scratch:
+            batch = scratch.store(rows)
+            touched = [part for (part,) in batch.select("database_hash").distinct().collect()]
+            self.dataset.replace_partitions(_merged(self.dataset.read(touched), batch), touched)
 
     def read(self) -> DataFrame:
         """The table as the last completed merge left it."""
         return self.dataset.read().drop("database_hash")
+
+
+def _finding() -> list[Column]:
+    return [F.col("full_name"), *map(fold, RECORD_AND_CONTROL)]
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return newest_rows(rows, _finding(), "ccs_date").distinct()
+
+
+def _merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    # A shared hash only sends one more finding through the ranking, which leaves it as it is.
+    finding_hash = F.xxhash64(*_finding())
+    named = batch.select(finding_hash.alias("named"))
+    if not fits_broadcast(named):
+        return _newest(stored.unionByName(batch))
+    contested, others = (
+        stored.join(F.broadcast(named), finding_hash == F.col("named"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    return others.unionByName(_newest(contested.unionByName(batch)))

@@ -52,12 +52,12 @@ class LogStore:
     def add_to_archive(self, lines: DataFrame) -> None:
         """Adds dated lines to their months, skipping those already there.
 
-        Only the ids of the months concerned are read, and no archived file is rewritten.
+        No archived file is rewritten, and ids are read only from those that could hold a line.
         """
         lines = lines.withColumn("archive_month", year_month(F.col("log_date")))
         if self.archive.partitions():
-            months = [month for (month,) in lines.select("archive_month").distinct().collect()]
-            archived = self.archive.read(months).select("log_id")
+            months, lowest = lines.agg(F.collect_set("archive_month"), F.min("log_id")).first()
+            archived = self.archive.read(months).where(F.col("log_id") >= F.lit(lowest))
             lines = lines.join(archived, "log_id", "left_anti").select(lines.columns)
         # A quiet month becomes one file and a runaway month is shared between tasks.
         self.archive.append(lines.hint("rebalance", "archive_month"))

@@ -13,9 +13,9 @@ from controlscope.reports.custom import Name, query_with_params
 from controlscope.reports.errors import recent_errors, run_recent_errors
 from controlscope.reports.publishing import yearly_report
 from controlscope.reports.snapshots import Snapshots
-from controlscope.reports.user_access import run_user_access, user_access
+from controlscope.reports.user_access import run_user_access, user_access, user_access_of
 from controlscope.settings import REPORTING_TIME, Scope
-from controlscope.sources.tables import small_table
+from controlscope.sources.tables import Tables, small_table
 from controlscope.staging.consolidation import stage_actions
 from tests.support import action, at, bag, configured, data_files, frame, plan_of, rows_of, values
 
@@ -150,8 +150,9 @@ def test_role_lists_repeat_unless_asked_not_to(spark, distinct, lists):
 
 def test_passwords_are_neither_read_nor_written(spark, odd_dir, tmp_path):
     with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
-        plan = plan_of(run_user_access(spark, odd_dir, str(tmp_path)))
+        plan = plan_of(user_access_of(Tables(spark, odd_dir)))
     assert "usr_pwdinit:boolean" in plan and "usr_pwd:string" not in plan
+    run_user_access(spark, odd_dir, str(tmp_path))
     assert {record["usr_pwd"] for record in records_in(tmp_path)} == {"***"}
 
 
