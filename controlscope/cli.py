@@ -115,7 +115,7 @@ def _stream(options: argparse.Namespace) -> int:
     else:
         job = kind(tables.spark, options.out)
     job.start(*inputs, pace=Pace(options.interval)).awaitTermination()
-    return 0
+    return _show(job.read(options.now) if kind is OverdueReviews else job.read())
 
 
 def _list(_: argparse.Namespace) -> int:
@@ -220,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--tables", nargs="+", default=(), help="used as IDENTIFIER(:<table>)")
     sql.add_argument("--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"))
 
-    stream = command("stream", _stream, "follow tables that are folders of arriving files", common)
+    stream = command("stream", _stream, "run a live job on the files as they arrive", timed)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='keep running, as in "1 minute"; else stop when done')
 

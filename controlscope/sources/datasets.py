@@ -1,6 +1,7 @@
 """Stored tables and reports whose every change takes effect whole or not at all."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +69,11 @@ class Dataset:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Makes ``rows`` the whole content. They may be computed from the old content."""
-        self._publish(rows, self._write(rows), self.partitions(), notes)
+        self._add(rows, partial(self._write, rows, []), None, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Adds ``rows`` without touching a stored file."""
-        self._publish(rows, self._write(rows), [], notes)
+        self._add(rows, partial(self._write, rows, []), [], notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition], **notes) -> None:
         """Empties the named partitions and adds ``rows``.
@@ -80,57 +81,63 @@ class Dataset:
         A named partition that gets no rows is still written, as a file without records.
         """
         names = [str(partition) for partition in partitions]
-        self._publish(rows, self._write(rows, even_if_empty=names), names, notes)
+        self._add(rows, partial(self._write, rows, names), names, notes)
 
     def write_partition(self, rows: DataFrame, partition: Partition, **notes) -> None:
         """Replaces one partition by ``rows``, in their order. They lack the partition column."""
-        with self._versions.draft() as draft:
-            written = {str(partition): self._write_folder(rows, draft, partition)}
-        labelled = rows.withColumn(self.partition_by, F.lit(partition))
-        self._publish(labelled, written, list(written), notes)
+        labelled, name = rows.withColumn(self.partition_by, F.lit(partition)), str(partition)
+        self._add(labelled, partial(self._write_one, rows, name), [name], notes)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Takes the named partitions out."""
-        self._publish(None, {}, [str(partition) for partition in partitions], {})
+        before, dropped = self._versions.current(), {str(partition) for partition in partitions}
+        kept = {name: part for name, part in before.parts.items() if name not in dropped}
+        self._versions.publish(Version(kept, before.notes), based_on=before)
 
     def _folders(self, version: Version, partitions: Iterable[Partition] | None) -> list[str]:
         names = version.parts if partitions is None else {str(value) for value in partitions}
         relative = [folder for name in sorted(names) for folder in version.parts.get(name, [])]
         return [self._versions.absolute(folder) for folder in relative]
 
-    def _write(self, rows: DataFrame, even_if_empty: Iterable[str] = ()) -> dict[str, str]:
-        writer = self.file_format.writer(self.file_format.storable(rows))
-        with self._versions.draft() as draft:
-            path = self._versions.absolute(draft)
-            if self.partition_by is None:
-                writer.save(path)
-                return {UNPARTITIONED: draft}
-            writer.partitionBy(self.partition_by).save(path)
-            names = files.list_names(self.spark, path, folders_only=True)
-            written = {name.split("=", 1)[1]: f"{draft}/{name}" for name in names if "=" in name}
-            for partition in set(even_if_empty) - set(written):
-                written[partition] = self._write_folder(rows.limit(0), draft, partition)
-            if not written:
-                files.discard(self.spark, path)
-            return written
-
-    def _write_folder(self, rows: DataFrame, draft: str, partition: Partition) -> str:
-        folder = f"{draft}/{self.partition_by}={partition}"
-        content = self.file_format.storable(rows.drop(self.partition_by))
-        self.file_format.writer(content).save(self._versions.absolute(folder))
-        return folder
-
-    def _publish(
-        self, rows: DataFrame | None, written: dict[str, str], dropped: list[str], notes: dict
+    def _add(
+        self,
+        rows: DataFrame,
+        write: Callable[[str], dict[str, str]],
+        replacing: list[str] | None,
+        notes: dict,
     ) -> None:
+        """Publishes what ``write`` puts into a draft, in place of some partitions or of all."""
         before = self._versions.current()
+        dropped = before.parts if replacing is None else replacing
         parts = {name: part for name, part in before.parts.items() if name not in dropped}
-        if rows is not None:
-            schema = self.file_format.storable(rows).schema.toNullable()
-            stored = StructType.fromJson(before.notes["schema"]) if parts else schema
-            if stored.simpleString() != schema.simpleString():
-                raise ValueError(f"cannot add {schema.simpleString()} to {stored.simpleString()}")
-            notes = {**notes, "schema": schema.jsonValue()}
-        for name, folder in written.items():
-            parts[name] = [*parts.get(name, []), folder]
-        self._versions.publish(Version(parts, {**before.notes, **notes}))
+        schema = self.file_format.storable(rows).schema.toNullable()
+        stored = StructType.fromJson(before.notes["schema"]) if parts else schema
+        if stored.simpleString() != schema.simpleString():
+            raise ValueError(f"cannot add {schema.simpleString()} to {stored.simpleString()}")
+
+        with self._versions.draft() as draft:
+            for name, folder in write(draft).items():
+                parts[name] = [*parts.get(name, []), folder]
+        notes = {**before.notes, **notes, "schema": schema.jsonValue()}
+        self._versions.publish(Version(parts, notes), based_on=before)
+
+    def _write(self, rows: DataFrame, even_if_empty: list[str], draft: str) -> dict[str, str]:
+        writer = self.file_format.writer(self.file_format.storable(rows))
+        path = self._versions.absolute(draft)
+        if self.partition_by is None:
+            writer.save(path)
+            return {UNPARTITIONED: draft}
+        writer.partitionBy(self.partition_by).save(path)
+        names = files.list_names(self.spark, path, folders_only=True)
+        written = {name.split("=", 1)[1]: f"{draft}/{name}" for name in names if "=" in name}
+        for name in set(even_if_empty) - set(written):
+            written |= self._write_one(rows.limit(0), name, draft)
+        if not written:
+            files.discard(self.spark, path)
+        return written
+
+    def _write_one(self, rows: DataFrame, name: str, draft: str) -> dict[str, str]:
+        folder = f"{draft}/{self.partition_by}={name}"
+        content = self.file_format.storable(rows.drop(self.partition_by))
+        self.file_format.writer(content).save(self._versions.absolute(folder))
+        return {name: folder}

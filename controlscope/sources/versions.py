@@ -61,10 +61,13 @@ class VersionedFolder:
             files.discard(self.spark, path)
             raise
 
-    def publish(self, version: Version) -> None:
-        """Makes ``version`` the current one."""
+    def publish(self, version: Version, based_on: Version | None = None) -> None:
+        """Makes ``version`` the current one, unless the one it is based on has been replaced."""
         entries = self._entries()
-        superseded = self._load(entries).folders_in_use() - version.folders_in_use()
+        current = self._load(entries)
+        if based_on not in (None, current):
+            raise RuntimeError(f"another writer has changed {self.folder} in the meantime")
+        superseded = current.folders_in_use() - version.folders_in_use()
         number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
         entry = self.absolute(f"{INDEX}/{number:012d}.json")
         files.create_atomically(self.spark, entry, json.dumps(asdict(version), indent=1))

@@ -29,6 +29,7 @@ def test_a_bundle_records_a_failed_table_and_keeps_no_stale_dump(spark, tmp_path
         ("db-dbo-../odd [name]", 2, 2, 2, 2, "ok"),
         ("db-dbo-empty", 0, 2, 0, 0, "ok"),
     ]
+    assert "PATH_NOT_FOUND" in bundle.errors()["db-dbo-broken"]
     assert values(bundle.read("db-dbo-../odd [name]"), "text") == ["é😀", None]
     assert {path.suffix for path in data_files(tmp_path)} == {".gz"}
     assert not list(tmp_path.rglob("db-dbo-stale"))
@@ -65,7 +66,7 @@ def test_a_failed_incremental_run_advances_nothing(spark, tmp_path):
 
 
 def test_damaged_records_are_set_aside_with_their_text(spark, tmp_path):
-    # The records after the second are damaged on purpose.
+    # Made up for this test: the records after the second are damaged on purpose.
     dump = tmp_path / "dump.csv"
     dump.write_bytes(
         b'"id","at","note"\n'

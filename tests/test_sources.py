@@ -26,7 +26,7 @@ from controlscope.sources.folder_tree import (
 from controlscope.sources.formats import COMPRESSED_CSV, CSV, Csv
 from controlscope.sources.jdbc import Connection, read_database_table
 from controlscope.sources.tables import small_table
-from controlscope.sources.versions import find_leftovers
+from controlscope.sources.versions import Version, VersionedFolder, find_leftovers
 from controlscope.sources.workspace import Scratch, materialize, shared_folder
 from tests.odd_tables import TEXTS, TIMES
 from tests.support import (
@@ -86,6 +86,15 @@ def test_rows_of_another_schema_are_refused(spark, tmp_path):
     assert rows_of(dataset.read()) == [(0,)]
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, tmp_path):
+    versions = VersionedFolder(spark, str(tmp_path))
+    outdated = versions.current()
+    Dataset(spark, str(tmp_path)).append(spark.range(1))
+    with pytest.raises(RuntimeError, match="another writer"):
+        versions.publish(Version(), based_on=outdated)
+    assert rows_of(Dataset(spark, str(tmp_path)).read()) == [(0,)]
+
+
 def test_files_of_an_earlier_run_are_listed_and_never_deleted(spark, tmp_path, monkeypatch):
     dataset = Dataset(spark, str(tmp_path / "report"), partition_by="year")
     dataset.replace(yearly(spark, 2021, 2022))
@@ -170,7 +179,7 @@ def test_a_folder_tree_is_read_with_exact_names_and_only_where_it_matches(spark,
     others = [action(table_name="T_CCS"), action(database_name="fy2020")]
     root = tmp_path / "tree"
     write_table_folders(frame(spark, "ccs_actions", wanted + others), str(root))
-    # Damaged on purpose: reading a table outside the scope would fail.
+    # Damage made up for this test: reading a table outside the scope would fail.
     for path in data_files(root / "database_name=fy2020", *root.rglob("table_name=T_CCS")):
         path.write_bytes(b"not parquet")
 
