@@ -83,7 +83,7 @@ class LiveStatus:
         newest = F.filter("statuses", lambda status: status["date"] == F.col("last_date"))
         listed = F.array_join(F.sort_array(newest["ccs_status"]).cast("array<string>"), ",")
         return (
-            self._table.read()
+            self._table.read(grouped_by=FINDING)
             .groupBy(*FINDING)
             .agg(
                 F.max("date").alias("last_date"),

@@ -64,14 +64,19 @@ class KeyedTable:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
         self.dataset.append(changes.withColumn("_batch", F.lit(batch_id).cast("long")))
         if len(self.dataset.folders()) > self._compact_after:
-            self.dataset.replace(self._current().select(*changes.columns, "_batch"))
+            stored = self.dataset.read()
+            self.dataset.replace(self._newest(stored).select(stored.columns))
 
-    def read(self) -> DataFrame:
-        """The table as the last completed batch left it."""
-        return self._current().drop(WITHDRAWN, "_batch")
+    def read(self, grouped_by: Sequence[str] = ()) -> DataFrame:
+        """The table as the last completed batch left it.
 
-    def _current(self) -> DataFrame:
+        A reader that goes on to group by some of the keys saves a shuffle by naming them.
+        """
         rows = self.dataset.read()
+        rows = rows.repartition(*grouped_by) if grouped_by else rows
+        return self._newest(rows).drop(WITHDRAWN, "_batch")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
         newest = rows.groupBy(self._keys).agg(*(F.max_by(v, "_batch").alias(v) for v in values))
         return newest.where(~F.col(WITHDRAWN))

@@ -140,7 +140,11 @@ def test_planted_incidents_are_recovered(spark):
                     "fk_htr_id": runs[n % len(runs)],
                 }
             )
-    systems = {1: "PX1", 2: "px1 ", 3: "QA7", 4: "PX1"}
+    for n in range(300):
+        planted["runaway import"].add(len(lines))
+        date = at("2024-03-01") + timedelta(hours=7 * n) if n else None
+        lines.append(lines[n % 60] | {"log_id": len(lines), "log_date": date, "fk_htr_id": 5})
+    systems = {1: "PX1", 2: "px1 ", 3: "QA7", 4: "PX1", 5: "PX1"}
     runs = [{"htr_id": run, "htr_idsyst_target": system} for run, system in systems.items()]
     found = defaultdict(set)
     result = error_incidents(frame(spark, "build_log", lines), frame(spark, "import_runs", runs))
