@@ -42,7 +42,8 @@ def unauthorized_actions(
         qualified_name().alias("full_name"), "ccs_id", login(), "ccs_date", *control_of_action()
     )
     refused = lookup(signed, granted, ["login", *CONTROL], "left_anti")
-    explained = lookup(lookup(refused, known_logins, ["login"]), known_controls, CONTROL)
+    explained = lookup(refused, known_logins, ["login"], skewed_like=signed)
+    explained = lookup(explained, known_controls, CONTROL, skewed_like=signed)
     reason = (
         F.when(F.col("has_user").isNull(), "unknown_user")
         .when(F.col("has_rule").isNull(), "no_rule")

@@ -29,23 +29,29 @@ def lookup(
     *,
     nulls_match: bool = False,
     small: bool | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Joins ``rows`` to ``table`` on equally named and typed ``keys``, however skewed ``rows`` is.
 
     ``how`` is left, inner, left_semi or left_anti. A table within the broadcast limit is broadcast
     and ``rows`` are not shuffled at all. Beyond it both sides are shuffled, with the hot keys of
-    ``rows`` salted. ``table`` is computed once more to measure it, so store a costly one first, or
-    pass as ``small`` either False or an earlier verdict of ``fits_broadcast``.
+    ``rows`` salted.
+
+    Measuring computes ``table`` once more; to spare that, pass as ``small`` either False or an
+    earlier verdict of ``fits_broadcast``. Finding the hot keys computes ``rows`` once more; where
+    they come out of a shuffle, pass its input, with the same keys, as ``skewed_like``.
     """
     if small is None:
         small = fits_broadcast(table)
+    sampled = rows if skewed_like is None else skewed_like
     if nulls_match:
         packed = F.struct(*keys)
-        rows, table = rows.withColumn("_key", packed), table.withColumn("_key", packed).drop(*keys)
-        return lookup(rows, table, ["_key"], how, small=small).drop("_key")
+        rows, table, sampled = (side.withColumn("_key", packed) for side in (rows, table, sampled))
+        joined = lookup(rows, table.drop(*keys), ["_key"], how, small=small, skewed_like=sampled)
+        return joined.drop("_key")
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, list(keys), how, hot_keys(rows, keys))
+    return salted_join(rows, table, list(keys), how, hot_keys(sampled, keys))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -31,7 +31,7 @@ def exact_quantiles(
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        lookup(numbered, sizes, keys, "inner", nulls_match=True)
+        lookup(numbered, sizes, keys, "inner", nulls_match=True, skewed_like=values)
         .groupBy(*keys, "_size")
         .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
         .drop("_size")

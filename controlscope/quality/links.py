@@ -62,17 +62,18 @@ def rule_lookup_audit(actions: DataFrame, rules: DataFrame) -> DataFrame:
     With none it is ``renamed`` if the company still has the code, else ``missing``.
     """
     company, code, name = CONTROL
-    named = actions.where(~is_placeholder()).groupBy(*control_of_action())
+    named = actions.where(~is_placeholder()).select(*control_of_action())
     matches = rules.groupBy(*control_of_rule()).agg(F.count("*").alias("matching_rules"))
     codes = rules.select(*control_of_rule()).select(company, code, F.lit(True).alias("has_code"))
-    counted = named.agg(F.count("*").alias("actions")).join(matches, list(CONTROL), "left")
+    counted = named.groupBy(*CONTROL).agg(F.count("*").alias("actions"))
+    matched = counted.join(matches, list(CONTROL), "left")
     verdict = (
         F.when(F.col("matching_rules") == 1, "ok")
         .when(F.col("matching_rules") > 1, "ambiguous")
         .when(F.col("has_code"), "renamed")
         .otherwise("missing")
     )
-    return lookup(counted, codes.distinct(), [company, code]).select(
+    return lookup(matched, codes.distinct(), [company, code], skewed_like=named).select(
         F.col(company).alias("schema_name"),
         F.col(code).alias("ccs_ccm_code"),
         F.col(name).alias("ccs_ccm_name"),

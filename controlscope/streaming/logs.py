@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from controlscope.functions.logs import is_problem
 from controlscope.functions.text import folded
 from controlscope.functions.times import year_month
-from controlscope.operators.joins import lookup
+from controlscope.operators.joins import fits_broadcast, lookup
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.schemas import SCHEMAS
 from controlscope.streaming.runtime import CATCH_UP, Pace, start_query
@@ -105,8 +105,7 @@ class ErrorFeed:
             lines = arrivals.where(F.col("log_id").isNotNull()).select(*LINE_FIELDS)
             if self._feed.exists():
                 lines = lines.unionByName(self._feed.read([WAITING]).select(*LINE_FIELDS))
-            known = self._runs.read().withColumn("fk_htr_id", F.col("htr_id"))
-            fed = lookup(lines, known, ["fk_htr_id"]).select(*LINE_FIELDS, *RUN_FIELDS, _state())
+            fed = _with_runs(lines, self._runs.read()).select(*LINE_FIELDS, *RUN_FIELDS, _state())
             self._feed.replace_partitions(fed, [WAITING], batch=batch_id)
 
     def read(self) -> DataFrame:
@@ -114,6 +113,15 @@ class ErrorFeed:
         return self._feed.read().drop("fk_htr_id", "state")
 
 
+def _with_runs(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    runs, key = runs.withColumn("fk_htr_id", F.col("htr_id")), ["fk_htr_id"]
+    small = fits_broadcast(runs)
+    if not small:
+        # A batch names few of all the runs there have been, and only those need shuffling.
+        runs = lookup(runs, lines.select(key).distinct(), key, "left_semi")
+    return lookup(lines, runs, key, small=small)
+
+
 def _state() -> Column:
     waits = F.col("fk_htr_id").isNotNull() & F.col("htr_id").isNull()
     return F.when(waits, WAITING).otherwise(SETTLED).alias("state")

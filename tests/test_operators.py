@@ -76,6 +76,14 @@ def test_salted_lookup_spreads_the_hot_key(spark, many_tasks):
         assert largest_task_share(lookup(rows, table, ["key"])) < 0.15
 
 
+def test_hot_keys_can_be_found_without_computing_the_rows(spark):
+    rows = skewed(spark)
+    costly = rows.where(F.raise_error("computed too early").isNull())
+    with without_broadcasts(spark):
+        joined = lookup(costly, rows.select("key").distinct(), ["key"], skewed_like=rows)
+        assert "_salt" in plan_of(joined)
+
+
 def test_salted_lookup_refuses_keys_that_would_hash_differently(spark):
     with without_broadcasts(spark), pytest.raises(TypeError):
         lookup(skewed(spark), small_table(spark, [(0,)], "key int"), ["key"])

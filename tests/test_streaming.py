@@ -1,6 +1,7 @@
 """The live jobs under late rows, redelivery, restarts and replayed batches."""
 
 from collections import Counter
+from contextlib import nullcontext
 from itertools import count
 
 import pytest
@@ -11,7 +12,7 @@ from controlscope.streaming.actions import LiveStaging, LiveStatus, OverdueRevie
 from controlscope.streaming.logs import ErrorFeed, HourlyCounts, LiveArchive
 from controlscope.streaming.runtime import STATE_SETTINGS, Pace, read_arrivals
 from controlscope.streaming.sinks import KeyedTable
-from tests.support import action, at, bag, frame, rows_of, values, write_table
+from tests.support import action, at, bag, frame, rows_of, values, without_broadcasts, write_table
 
 
 class Harness:
@@ -125,7 +126,13 @@ def test_each_line_is_archived_once(spark, tmp_path):
     assert sorted(rows_of(summary)) == [("202403", 2, 2, 1, 3, 2), ("undated", 1, 1, 2, 2, 0)]
 
 
-def test_lines_meet_their_runs_in_either_order(spark, tmp_path):
+@pytest.fixture(params=["few runs", "too many runs to broadcast"])
+def run_count(spark, request):
+    with nullcontext() if request.param == "few runs" else without_broadcasts(spark):
+        yield
+
+
+def test_lines_meet_their_runs_in_either_order(spark, tmp_path, run_count):
     def fed(job):
         return sorted(rows_of(job.read().select("log_id", "htr_id")))
 
