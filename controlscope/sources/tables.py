@@ -6,10 +6,10 @@ from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from controlscope.sources import files
-from controlscope.sources.schemas import SCHEMAS
+from controlscope.sources.schemas import SCHEMAS, SOURCE_TABLE
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,15 @@ class Tables:
         """The table with whatever columns its files have, declared or not."""
         if name in self.substitutes:
             return self.substitutes[name]
-        return self.spark.read.parquet(self.path(name))
+        stored = self.spark.read.parquet(self.path(name))
+        # From a folder named schema_name=0042, Spark would guess the number 42.
+        columns = [
+            StructField(column.name, StringType()) if column.name in SOURCE_TABLE else column
+            for column in stored.schema
+        ]
+        if columns == stored.schema.fields:
+            return stored
+        return self.spark.read.schema(StructType(columns)).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         """Where the table's files are."""

@@ -25,7 +25,7 @@ from controlscope.sources.folder_tree import (
 )
 from controlscope.sources.formats import COMPRESSED_CSV, CSV, Csv
 from controlscope.sources.jdbc import Connection, read_database_table
-from controlscope.sources.tables import small_table
+from controlscope.sources.tables import Tables, small_table
 from controlscope.sources.versions import Version, VersionedFolder, find_leftovers
 from controlscope.sources.workspace import Scratch, materialize, shared_folder
 from tests.odd_tables import TEXTS, TIMES
@@ -190,6 +190,14 @@ def test_a_folder_tree_is_read_with_exact_names_and_only_where_it_matches(spark,
     assert nothing.dtypes == found.dtypes and nothing.isEmpty()
 
 
+def test_a_folder_tree_can_be_the_action_table_and_keeps_its_zeros(spark, tmp_path):
+    actions = frame(spark, "ccs_actions", [action()])
+    write_table_folders(actions, str(tmp_path / "ccs_actions.parquet"))
+    tables = Tables(spark, str(tmp_path))
+    for rows in (tables["ccs_actions"], tables.as_stored("ccs_actions")):
+        assert bag(rows, *actions.columns) == bag(actions)
+
+
 def test_a_folder_tree_can_serve_as_its_own_catalog(spark, tmp_path):
     schema = tmp_path / "database_name=fy2022" / "schema_name=0042"
     for name, count in {"A_CCS/0": 3, "A_CCS/1": 4, "EMPTY_CCS/0": 0}.items():
