@@ -32,6 +32,19 @@ from controlscope.streaming.runtime import Pace, read_arrivals
 from controlscope.upkeep.retention import POLICIES, Policy
 
 SHOWN_ROWS = 40
+QUERY_PACKAGES = (
+    "access",
+    "catalog",
+    "exports",
+    "findings",
+    "imports",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "staging",
+    "upkeep",
+)
 
 # Each live job with the tables it reads as streams.
 STREAMS = {
@@ -46,11 +59,12 @@ STREAMS = {
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The package's ``run_<name>(spark, data_dir)`` functions by name."""
-    modules = pkgutil.walk_packages(controlscope.__path__, "controlscope.")
+    """The ``run_<name>(spark, data_dir)`` functions on the audit tables, by name."""
+    packages = (importlib.import_module(f"controlscope.{name}") for name in QUERY_PACKAGES)
     return {
         name.removeprefix("run_"): function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if name.startswith("run_")
     }
