@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,23 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 
 # What every text counts for on top of its length, so that a chunk's rows are bounded too.
 ROW_BYTES = 64
+# 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
+HASH_FACTOR = np.uint32(0x9E3779B1)
+
+
+class SparseRows(NamedTuple):
+    """Row ``i`` has the ``features`` and ``values`` from ``offsets[i]`` to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    def row_sums(self, entries: np.ndarray) -> np.ndarray:
+        """Sums one number, or one row of numbers, per entry within each row."""
+        sums = np.zeros((len(self.offsets) - 1, *entries.shape[1:]))
+        filled = np.diff(self.offsets) > 0
+        sums[filled] = np.add.reduceat(entries, self.offsets[:-1][filled])
+        return sums
 
 
 def map_texts(
@@ -38,6 +56,11 @@ def text_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def code_points(texts: list[str]) -> np.ndarray:
+    """The characters of the texts, one text after the other."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the end of the last."""
     changes = np.ones(len(values) + 1, bool)

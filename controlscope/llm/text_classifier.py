@@ -7,22 +7,28 @@ temperature (Guo et al., "On Calibration of Modern Neural Networks", 2017).
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from controlscope.llm.batches import ROW_BYTES, as_lists, map_texts, offsets_of, text_chunks
+from controlscope.llm.batches import (
+    HASH_FACTOR,
+    ROW_BYTES,
+    SparseRows,
+    as_lists,
+    code_points,
+    map_texts,
+    offsets_of,
+    text_chunks,
+)
 from controlscope.llm.corpus import balanced_sample, label_counts
 
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 # A text's place in its chunk and a feature then fit one 32-bit sort key.
 CHUNK_BYTES = ROW_BYTES << (30 - FEATURE_BITS)
-# 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
-HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -44,21 +50,6 @@ class Training:
     l2: float = 0.01
 
 
-class SparseRows(NamedTuple):
-    """Row ``i`` has the ``features`` and ``values`` from ``offsets[i]`` to ``offsets[i + 1]``."""
-
-    offsets: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
-
-    def row_sums(self, entries: np.ndarray) -> np.ndarray:
-        """Sums one number, or one row of numbers, per entry within each row."""
-        sums = np.zeros((len(self.offsets) - 1, *entries.shape[1:]))
-        filled = np.diff(self.offsets) > 0
-        sums[filled] = np.add.reduceat(entries, self.offsets[:-1][filled])
-        return sums
-
-
 @dataclass(frozen=True)
 class TextClassifier:
     """A fitted model. ``slots`` maps a feature to its row of ``weights``; row 0 is all zero."""
@@ -127,7 +118,7 @@ def fit_classifier(labelled: DataFrame, training: Training = Training()) -> Text
 def count_ngrams(texts: pa.Array, sizes: tuple[int, ...]) -> SparseRows:
     """How often each hashed n-gram occurs in each lower-cased text, padded with a space."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).clip(ord(" "))
+    characters = code_points(padded).clip(ord(" "))
     row_keys = np.arange(len(padded) + 1, dtype=np.uint32) << FEATURE_BITS
     rows = np.repeat(row_keys[:-1], list(map(len, padded)))
     keys, hashes = [], np.zeros(len(characters) + 1, np.uint32)
