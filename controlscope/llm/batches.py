@@ -7,11 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 # What every text counts for on top of its length, so that a chunk's rows are bounded too.
 ROW_BYTES = 64
 # 2^32 divided by the golden ratio, the usual factor of multiplicative hashing.
@@ -36,13 +38,22 @@ class SparseRows(NamedTuple):
 def map_texts(
     text: Column | str, prepare: Callable[[], ArrayFunction], result_type: str, chunk_bytes: int
 ) -> Column:
-    """One value per text, from the function that ``prepare`` builds once in each task."""
+    """One value per text, from the function that ``prepare`` builds once in each task.
+
+    Unless the session sets its own limit, Arrow batches are limited to ``BATCH_BYTES``: at Spark's
+    default, each batch of documents takes hundreds of megabytes outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or prepare()
             yield from map(compute, text_chunks(batch, chunk_bytes))
+        # The worker lives on for other tasks and should not stay at this one's peak.
+        del compute
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into filters on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
