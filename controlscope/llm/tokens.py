@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import unicodedata
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -14,13 +15,15 @@ from tokenizers import Tokenizer
 from controlscope.llm.batches import ArrayFunction, WordMemo, map_texts, offsets_of, text_chunks
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 # The library needs some hundred bytes of memory for each byte that it encodes at once.
 ENCODE_BYTES = 256 << 10
-# A word of letters and the punctuation after it.
-PLAIN_WORD = r"^(?P<letters>\p{L}+)(?P<marks>[.,;:!?]*)$"
+ID_LISTS = pa.list_(pa.uint32())
+# The small letters of the Latin, Greek and Cyrillic scripts, none of which affects its neighbours.
+SMALL_LETTERS = "".join(c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll")
+CLOSING_MARKS = ".,;:!?"
 # A tokenizer that minds case, spacing or what stands next to a word gives itself away on this.
-PROBE = "The  CAT sat,\n\tthen It's 42 Éclairs... (Really?) x_y, The end. "
+PROBE = "The  CAT sat,\n\tthen It's 42 Éclairs... (Really?) x_y, déjà Straße. The end. "
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,10 @@ def fastest_encoder(tokenizer: Tokenizer) -> ArrayFunction:
     distinct word is encoded once, which is about seven times faster and gives the same ids.
     """
     whole = partial(_encode_whole, tokenizer)
-    by_word = partial(_encode_by_word, WordMemo(whole))
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return whole
+    spellings = {ord(letter): _spelling(tokenizer, letter) for letter in SMALL_LETTERS}
+    by_word = partial(_encode_by_word, WordMemo(partial(_encode_words, tokenizer, spellings)))
     probe = pa.array([PROBE])
     return by_word if by_word(probe).equals(whole(probe)) else whole
 
@@ -84,20 +90,44 @@ def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
     chunks = (encode(chunk.to_pylist()) for chunk in text_chunks(texts, ENCODE_BYTES))
-    return pa.array([text.ids for chunk in chunks for text in chunk], pa.list_(pa.uint32()))
+    return pa.array([text.ids for chunk in chunks for text in chunk], ID_LISTS)
+
+
+def _spelling(tokenizer: Tokenizer, letter: str) -> str:
+    """A letter as the tokenizer's model gets to see it."""
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+    return "".join(piece for piece, _ in pieces)
+
+
+def _encode_words(tokenizer: Tokenizer, spellings: dict[int, str], words: pa.Array) -> pa.Array:
+    """Words of small letters need no splitting and go straight to the tokenizer's model."""
+    plain = pc.equal(pc.utf8_ltrim(words, SMALL_LETTERS), "").to_numpy(zero_copy_only=False)
+    texts = words.filter(plain).to_numpy(zero_copy_only=False)
+    spelled = (word if word.isascii() else word.translate(spellings) for word in texts)
+    tokens = map(tokenizer.model.tokenize, spelled)
+    direct = pa.array(([token.id for token in word] for word in tokens), ID_LISTS)
+    encoded = pa.concat_arrays([_encode_whole(tokenizer, words.filter(~plain)), direct])
+    return encoded.take(np.argsort(np.argsort(plain, kind="stable")))
 
 
 def _encode_by_word(encode: ArrayFunction, texts: pa.Array) -> pa.Array:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    letters, marks = pc.extract_regex(coded.dictionary, PLAIN_WORD).flatten()
-    heads, tails = pc.coalesce(pc.ascii_lower(letters), coded.dictionary), marks.fill_null("")
-    parts = encode(pa.concat_arrays([heads, tails]))
-    in_turn = np.arange(len(parts)).reshape(2, -1).T.ravel()
-    word_ids = _joined(parts.take(in_turn), np.full(len(heads), 2))
+    word_ids = _joined(encode(_letters_and_marks(coded.dictionary)), np.full(len(coded.dictionary), 2))
     return _joined(word_ids.take(coded.indices), words.value_lengths().to_numpy())
 
 
+def _letters_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts per word: ``The,`` gives ``the`` and ``,``. Marks part only from a small letter."""
+    stems = pc.ascii_rtrim(words, CLOSING_MARKS)
+    parting = pc.is_in(pc.utf8_slice_codeunits(stems, -1), pa.array(list(SMALL_LETTERS)))
+    heads = pc.binary_length(pc.if_else(parting, stems, words)).to_numpy()
+    lengths = np.column_stack([heads, pc.binary_length(words).to_numpy() - heads])
+    content = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    parts = as_binary(content, offsets_of(lengths.ravel())).view(pa.string())
+    return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
 def _joined(lists: pa.Array, group_sizes: np.ndarray) -> pa.Array:
     """Concatenates consecutive groups of lists."""
     offsets = offsets_of(lists.value_lengths().to_numpy())
