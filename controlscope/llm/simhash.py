@@ -109,9 +109,8 @@ def close_fingerprints(
     visits = code.with_anchors(visitors.repartition(tasks, "visitor"), "visitor", reach)
     met = lookup(visits, residents.hint("shuffle_hash"), ["anchor"], "inner", small=False)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("visitor")))
-    return met.where((F.col("fingerprint") < F.col("visitor")) & (distance <= max_distance)).drop(
-        "anchor"
-    )
+    close = (F.col("fingerprint") < F.col("visitor")) & (distance <= max_distance)
+    return met.where(close).select(*distinct.columns, "visitor")
 
 
 def simhash_components(
