@@ -27,7 +27,7 @@ def one_row_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
 
 
 def boxed(rows: DataFrame, key: str) -> DataFrame:
-    """``key`` and all columns as one struct ``row``, where no working column can clash with them."""
+    """``key`` and all columns as one struct ``row``, where no working column can clash."""
     return rows.select(key, F.struct("*").alias("row"))
 
 

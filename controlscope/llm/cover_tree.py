@@ -25,8 +25,9 @@ class CoverTree:
     """Nested levels of centres whose radii halve from level to level, down to single points.
 
     The children of a node are more than the level's radius apart, each point under the node is
-    within that radius of one of them, and the first is the node's own centre. Levels at which a node
-    would not split are skipped. If a point stands for a ball, ``extents`` gives the balls' radii.
+    within that radius of one of them, and the first is the node's own centre. Levels at which a
+    node would not split are skipped. If a point stands for a ball, ``extents`` gives the balls'
+    radii.
     """
 
     def __init__(self, points: np.ndarray, extents: np.ndarray | None = None):

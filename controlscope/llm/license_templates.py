@@ -65,5 +65,9 @@ TEMPLATES = (
         "header",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    ("Unlicense", "line", "This is free and unencumbered software released into the public domain."),
+    (
+        "Unlicense",
+        "line",
+        "This is free and unencumbered software released into the public domain.",
+    ),
 )

@@ -116,7 +116,7 @@ def _prepare(templates: DataFrame, scan: Scan) -> DataFrame:
 
 
 def _strides(known: DataFrame, scan: Scan) -> DataFrame:
-    """Per stride, of which there are at most 31: the ``fewest`` shingles sought and the ``bands``."""
+    """For each of at most 31 strides, the ``fewest`` shingles sought and the ``bands``."""
     shortest = known.groupBy("stride").agg(F.min(F.array_size("shingles"))).collect()
     rows = []
     for stride, fewest in shortest:
@@ -128,7 +128,7 @@ def _strides(known: DataFrame, scan: Scan) -> DataFrame:
 def _windows(
     texts: DataFrame, known: DataFrame, strides: DataFrame, scan: Scan, small: bool
 ) -> DataFrame:
-    """The windows that have enough ``shingles`` to match anything, with their places as ``hits``."""
+    """The windows with enough ``shingles`` to match anything, and their places as ``hits``."""
     sought = known.select(F.explode("shingles").alias("shingle"), "stride").distinct()
     hits = lookup(_shingles(texts, scan), sought, ["shingle"], "inner", small=small)
     step = F.floor(F.col("place") / F.col("stride"))
@@ -158,7 +158,7 @@ def _best_matches(matches: DataFrame, scan: Scan) -> DataFrame:
     """Each template's best window in each document, unless another template explains it better."""
     own = F.filter("hits", lambda hit: F.array_contains("wanted", hit.shingle))
     located = matches.withColumn("own", F.sort_array(own))
-    # The first place of each shingle, so that a notice that stands twice is not stretched over both.
+    # The first place of each shingle, so that a match does not span two occurrences.
     firsts = F.filter("own", lambda hit, i: F.array_position("own.shingle", hit.shingle) == i + 1)
     occurrence = F.struct(
         "containment",

@@ -48,8 +48,8 @@ log = logging.getLogger(__name__)
 class Search:
     """The ``count`` nearest vectors are wanted, and the share ``recall`` of them must be found.
 
-    The tree is fitted on at most ``sample_rows`` vectors, for leaves of about ``leaf_rows``, and the
-    width is calibrated on at most ``calibration_queries``. A task compares about ``shard_rows``
+    The tree is fitted on at most ``sample_rows`` vectors, for leaves of about ``leaf_rows``, and
+    the width is calibrated on at most ``calibration_queries``. A task compares about ``shard_rows``
     vectors with about ``block_queries`` queries at most.
     """
 
@@ -72,7 +72,7 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """The ``tree``, the stored ``rows`` with their ``leaf``, and the number of rows in each leaf."""
+    """The ``tree``, the stored ``rows`` with their ``leaf``, and the size of each leaf."""
 
     tree: KMeansTree
     rows: DataFrame
@@ -83,11 +83,11 @@ class TreeIndex:
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """For each query, as ``query_id``, its nearest ``vec_id`` by ``rank`` with the cosine ``score``.
+    """Each ``query_id`` with its nearest ``vec_id`` by ``rank``, and the cosine ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; a query never finds its own id. Ties go to the
-    smaller id, and a query gets all candidates if there are too few. A vector takes no part if it is
-    null, zero, has a null or non-finite component or is not of the commonest length. Ids follow
+    smaller id, and a query gets all candidates if there are too few. A vector takes no part if it
+    is null, zero, has a null or non-finite component or is not of the commonest length. Ids follow
     ``one_row_per_id``; other columns are ignored.
     """
     index = build_index(embeddings, search)
@@ -112,7 +112,7 @@ def build_index(embeddings: DataFrame, search: Search = Search()) -> TreeIndex |
     rows, turn = _of_length(rows, dimension), lot("tree", "vec_id")
     drawn = rows.where(turn < 2 * search.sample_rows / size).orderBy(turn).limit(search.sample_rows)
     sample = unit_rows(as_matrix(drawn.toArrow()["embedding"]))
-    leaf_points = min(search.leaf_rows, max(MIN_LEAF_POINTS, search.leaf_rows * len(sample) // size))
+    leaf_points = max(MIN_LEAF_POINTS, search.leaf_rows * len(sample) // size)
     tree = KMeansTree(sample, search.branching, leaf_points)
 
     @F.arrow_udf("int")

@@ -33,7 +33,7 @@ PIECES = (
 
 @dataclass(frozen=True)
 class Queues:
-    """The named sources, each a queue, behind queue 0 for all others; with their sizes in tokens."""
+    """The sources that have a queue, behind queue 0 for all others, and each queue's tokens."""
 
     sources: list[str]
     sizes: list[int]
@@ -58,10 +58,10 @@ def pack_documents(
     does not depend on how the input is partitioned.
 
     ``shares`` gives each ``source`` its part of every sequence, to within a few tokens, until it
-    runs out; sources that it does not name, and null, fill the sequences left after that. By default
-    each has its part of the whole corpus, so that all last to the end. Beyond the ``max_sources``
-    largest, they then take turns in one queue. Nothing is ever dropped: a null or empty text is its
-    end id alone. Ids follow ``one_row_per_id``; other columns are ignored.
+    runs out; sources that it does not name, and null, fill the sequences left after that. By
+    default each has its part of the whole corpus, so that all last to the end. Beyond the
+    ``max_sources`` largest, they then take turns in one queue. Nothing is ever dropped: a null or
+    empty text is its end id alone. Ids follow ``one_row_per_id``; other columns are ignored.
     """
     columns = [F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"]
     encoded = materialize(
@@ -97,7 +97,7 @@ def assemble_sequences(
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with the CRC-32 of their ids in place of the ids, as an index to verify against."""
+    """The pieces with the CRC-32 of their ids in place of the ids: an index to verify by."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
@@ -133,7 +133,7 @@ def _line_up(encoded: DataFrame, queues: Queues) -> DataFrame:
 
 
 def _lane_starts(lined_up: DataFrame) -> dict[tuple[int, int], int]:
-    """The tokens of its queue before each lane. There are ``slice_count`` lanes and one per queue."""
+    """The tokens of its queue before each lane. There are about ``slice_count`` lanes."""
     starts, reached = {}, {}
     for queue, lane, tokens in sorted(lined_up.groupBy("queue", "lane").sum("tokens").collect()):
         starts[queue, lane] = reached.get(queue, 0)

@@ -28,7 +28,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Each distinct message with an id, its own ``text`` and the hashes of its ``passages``.
 
     Passages are sentences, however they were wrapped, and lines. They compare by their letters and
-    digits in lower case. Each has its quote ``level``, 0 for own words, and its length as ``weight``.
+    digits in lower case. Each has its quote ``level``, 0 for own words, and its length as
+    ``weight``.
     """
     columns = ["conv_id", "turn", "role", "text"]
     distinct = messages.select(columns).distinct()
@@ -155,7 +156,8 @@ def _passages_at(level: Column) -> Column:
 def _follow_chains(replies: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``message`` with the ``head`` of its chain and its ``place`` there, by pointer doubling.
 
-    All messages still on their way look equally far up their chains, so no two look at the same one.
+    All messages still on their way look equally far up their chains, so no two look at the same
+    one.
     """
     answers = replies.where(F.col("parent").isNotNull()).groupBy("parent")
     links = answers.agg(F.min(F.struct("turn", "message"))["message"].alias("message"))

@@ -44,7 +44,7 @@ class Phase:
 
 
 class RoundRobin:
-    """Packs queues of ``sizes`` tokens into windows of ``width`` tokens, in the ratio of ``shares``.
+    """Packs queues of ``sizes`` tokens into windows of ``width``, in the ratio of ``shares``.
 
     When a queue runs dry the others divide its share, so every window but the last is full.
     """

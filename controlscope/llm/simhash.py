@@ -144,7 +144,7 @@ def simhash_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """The document with the least id of each of the ``simhash_components``, with all its columns."""
+    """The first document of each of the ``simhash_components``, with all its columns."""
     documents = one_row_per_id(documents, "doc_id", "text")
     members = simhash_components(documents, shingle_words, max_distance)
     later = materialize(members.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))

@@ -28,7 +28,7 @@ PROBE = "The  CAT sat,\n\tthen It's 42 Éclairs... (Really?) x_y, déjà Straße
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, the bytes that one of its ids needs, and the id that ends a text."""
+    """A tokenizer's definition, the bytes that an id needs, and the id that ends a text."""
 
     definition: str
     id_bytes: int
@@ -113,7 +113,8 @@ def _encode_words(tokenizer: Tokenizer, spellings: dict[int, str], words: pa.Arr
 def _encode_by_word(encode: ArrayFunction, texts: pa.Array) -> pa.Array:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    word_ids = _joined(encode(_letters_and_marks(coded.dictionary)), np.full(len(coded.dictionary), 2))
+    part_ids = encode(_letters_and_marks(coded.dictionary))
+    word_ids = _joined(part_ids, np.full(len(coded.dictionary), 2))
     return _joined(word_ids.take(coded.indices), words.value_lengths().to_numpy())
 
 

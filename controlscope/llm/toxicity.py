@@ -59,7 +59,7 @@ class Words(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, and logistic ``weights`` that turn a text's margins into a probability."""
+    """A machine for words, and logistic ``weights`` from a text's margins to a probability."""
 
     machine: KernelMachine
     weights: np.ndarray
@@ -74,7 +74,8 @@ class ToxicityModel:
 
     def _scores(self, margins: WordMemo, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        evidence = _evidence(words.text, margins(words.vocabulary).to_numpy()[words.word], len(texts))
+        each = margins(words.vocabulary).to_numpy()[words.word]
+        evidence = _evidence(words.text, each, len(texts))
         return pa.array(_sigmoid(evidence @ self.weights))
 
 
@@ -159,7 +160,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def label_sentences(words: Words, text: np.ndarray, toxic: np.ndarray) -> Sentences:
-    """Labels sentences, given as their ``words``, from each word's ``text`` and the texts' labels."""
+    """Labels sentences, given their ``words``, each word's ``text`` and the texts' labels."""
     suspicion = _suspicion(words, text, toxic)[words.word]
     telling = suspicion > np.log(len(words.vocabulary))
     telling[best_of_each(text, suspicion)] = True
@@ -169,10 +170,11 @@ def label_sentences(words: Words, text: np.ndarray, toxic: np.ndarray) -> Senten
 
 
 def _suspicion(words: Words, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log-likelihood ratio that a stem of it marks toxic texts against chance."""
+    """For each word, the log-likelihood ratio that one of its stems marks toxic texts."""
     # A word counts once between the same two neighbours, so that copied text proves nothing.
     size = len(words.vocabulary)
-    context = (np.roll(words.word, 1) * np.int64(size) + words.word) * size + np.roll(words.word, -1)
+    before, after = np.roll(words.word, 1), np.roll(words.word, -1)
+    context = (before * np.int64(size) + words.word) * size + after
     original = np.unique(context * 2 + toxic[text], return_index=True)[1]
     text, word = text[original], words.word[original]
     chance = toxic[text].mean()

@@ -40,7 +40,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def pair_cosines(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The cosine of ``left[i]`` and ``right[j]``, the same to the last bit wherever a pair occurs."""
+    """The cosine of ``left[i]`` and ``right[j]``, the same to the last bit wherever they meet."""
     cosines = np.empty(len(i))
     for start in range(0, len(i), PAIRS_AT_ONCE):
         part = slice(start, start + PAIRS_AT_ONCE)

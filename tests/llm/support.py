@@ -57,7 +57,7 @@ def least_reachable(nodes, links):
 
 
 def assert_native(spark, monkeypatch, build):
-    """Neither the result of ``build`` nor any table written on the way runs Python or a cross join."""
+    """Neither the result of ``build`` nor a table written on the way has Python or a cross join."""
     frames, plans = type(spark.range(0)), []
     write = frames.write.fget
 

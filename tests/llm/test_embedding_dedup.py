@@ -29,7 +29,9 @@ def test_levels_are_nested_separated_and_halve(dimension):
     tree = CoverTree(unit_rows(clustered(0, 300, dimension)))
     assert sorted(tree.depth_first()) == list(range(340))
     for node in np.flatnonzero(tree.radius > 1e-5):
-        children, level = tree.children(np.array([node])), 2 ** np.floor(np.log2(tree.radius[node] - 1e-6 / 4))
+        children, level = tree.children(np.array([node])), 2 ** np.floor(
+            np.log2(tree.radius[node] - 1e-6 / 4)
+        )
         apart = distance(cosine_matrix(tree.points[tree.centre[children]]))
         assert tree.centre[children[0]] == tree.centre[node]
         assert tree.radius[children].max() <= level + 1e-6

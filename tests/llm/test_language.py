@@ -8,7 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from controlscope.llm.language import fit_languages, identify_languages, keep_identified, run_language_id
+from controlscope.llm.language import (
+    fit_languages,
+    identify_languages,
+    keep_identified,
+    run_language_id,
+)
 from controlscope.llm.text_classifier import Training, best_temperature, count_ngrams, softmax
 from tests.llm.support import SYLLABLES, documents, prose
 from tests.support import bag, duck, rows_of
@@ -30,7 +35,9 @@ def test_ngrams_are_counted_within_each_text():
     offsets, _, counts = count_ngrams(pa.array(texts), (1, 3))
     for text, own in zip(texts, np.split(counts, offsets[1:])):
         padded = f" {text.lower()} ".replace("\n", " ")
-        grams = Counter(padded[n : n + size] for size in (1, 3) for n in range(len(padded) - size + 1))
+        grams = Counter(
+            padded[n : n + size] for size in (1, 3) for n in range(len(padded) - size + 1)
+        )
         assert sorted(own) == sorted(grams.values())
 
 
@@ -53,10 +60,14 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 def test_odd_rows_all_get_a_verdict_and_whole_texts_count(spark, model):
     long = f"{prose(0, 2000, 'fr')} {prose(0, 200_000, 'de')}"
     repeated = (None, prose("new", 20, "fr"))
-    table = documents(spark, [(0, None), (1, ""), (2, "12 ?!"), (3, long, "en"), repeated, repeated])
+    table = documents(
+        spark, [(0, None), (1, ""), (2, "12 ?!"), (3, long, "en"), repeated, repeated]
+    )
     table = table.withColumns({name: F.lit("own") for name in ("lang_pred", "score", "row")})
     verdicts = identify_languages(table, model).select("doc_id", "lang_pred", F.round("score"))
-    assert bag(verdicts) == Counter([*((n, "und", 0) for n in range(3)), (3, "de", 1), *[(None, "fr", 1)] * 2])
+    assert bag(verdicts) == Counter(
+        [*((n, "und", 0) for n in range(3)), (3, "de", 1), *[(None, "fr", 1)] * 2]
+    )
     kept = keep_identified(table, model)
     assert kept.columns == table.columns
     assert bag(kept, "lang", "score") == Counter({("en", "own"): 1, ("fr", "own"): 2})
@@ -68,13 +79,19 @@ def test_an_unknown_script_is_rejected(spark, model):
 
 def test_without_labels_every_language_is_undetermined(spark, model):
     table = documents(spark, [(1, "words")])
-    assert rows_of(identify_languages(table, fit_languages(table)).select("lang_pred", "score")) == [("und", 0)]
+    assert rows_of(
+        identify_languages(table, fit_languages(table)).select("lang_pred", "score")
+    ) == [("und", 0)]
     assert identify_languages(table.limit(0), model).isEmpty()
 
 
 def test_held_out_sample_documents_get_their_language_with_honest_scores(spark, sample_dir):
     languages = dict(duck(sample_dir).execute("SELECT doc_id, lang FROM documents").fetchall())
     rows = run_language_id(spark, sample_dir).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in languages}
-    accuracy, confidence = np.mean([(r.lang_pred == languages[r.doc_id], r.score) for r in rows if r.held_out], axis=0)
+    assert {r.doc_id: r.held_out for r in rows} == {
+        n: zlib.crc32(b"%d" % n) % 4 == 2 for n in languages
+    }
+    accuracy, confidence = np.mean(
+        [(r.lang_pred == languages[r.doc_id], r.score) for r in rows if r.held_out], axis=0
+    )
     assert accuracy >= 0.98 and abs(accuracy - confidence) <= 0.02

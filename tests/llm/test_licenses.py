@@ -54,12 +54,20 @@ def test_a_similar_version_gives_way_and_scattered_words_are_no_notice(spark):
     table = documents(spark, [(1, f"One two. {line} All rights reserved. {line}"), (2, scattered)])
     with without_broadcasts(spark):
         found = bag(find_licenses(table, standard_templates(spark)).drop("notice"))
-    assert found == Counter([(1, "GPL-3.0", 1.0, 2, 10), (1, "LicenseRef-Proprietary", 1.0, 11, 13)])
+    assert found == Counter(
+        [(1, "GPL-3.0", 1.0, 2, 10), (1, "LicenseRef-Proprietary", 1.0, 11, 13)]
+    )
 
 
 def test_odd_documents_and_templates(spark):
     notice = "Frei für alle Zwecke"
-    rows = [("own", None, notice), ("own", None, notice), ("tie", "", notice), ("a", "", None), ("b", "", "Frei")]
+    rows = [
+        ("own", None, notice),
+        ("own", None, notice),
+        ("tie", "", notice),
+        ("a", "", None),
+        ("b", "", "Frei"),
+    ]
     templates = small_table(spark, rows, "license string, notice string, text string")
     long = (3, f"{prose(0, 100_000)} {notice}")
     table = documents(spark, [(0, None), (1, ""), (2, "Frei"), long, long, (None, notice)])
@@ -72,7 +80,8 @@ def test_odd_documents_and_templates(spark):
 
 
 def test_every_notice_in_the_sample_is_found_without_python(spark, sample_dir, monkeypatch):
-    marked = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licensed under|MIT License|rights reserved')"
+    notices = "(?i)licensed under|MIT License|rights reserved"
+    marked = f"SELECT doc_id FROM documents WHERE regexp_matches(text, '{notices}')"
     found = set(rows_of(run_license_scan(spark, sample_dir).select("doc_id")))
     assert found == set(duck(sample_dir).execute(marked).fetchall())
     assert_native(spark, monkeypatch, lambda: run_license_scan(spark, sample_dir))

@@ -67,18 +67,41 @@ def test_passages_and_copies_go_however_often_they_occur(spark):
 def test_odd_documents_and_extra_columns(spark):
     lines = [prose(n, 6) for n in range(20_000)]
     long, backwards, chant = "\n".join(lines), "\n".join(["Own.", *lines[::-1]]), "la la la\n" * 5
-    rows = [(0, None), (1, ""), (2, long), (2, long), (3, backwards), (4, chant), (5, chant), (None, "x")]
-    table = documents(spark, rows).withColumns({n: F.lit("own") for n in ("lines", "row", "removed")})
+    rows = [
+        (0, None),
+        (1, ""),
+        (2, long),
+        (2, long),
+        (3, backwards),
+        (4, chant),
+        (5, chant),
+        (None, "x"),
+    ]
+    table = documents(spark, rows).withColumns(
+        {n: F.lit("own") for n in ("lines", "row", "removed")}
+    )
     result = remove_repeated_blocks(table)
     assert bag(result, "doc_id", "text", F.size("removed"), "lines") == Counter(
-        (*row, "own") for row in [(0, None, 0), (1, "", 0), (2, long, 0), (3, "Own.", 20_000), (4, chant, 0), (5, "", 5)]
+        (*row, "own") for row in [
+            (0, None, 0),
+            (1, "", 0),
+            (2, long, 0),
+            (3, "Own.", 20_000),
+            (4, chant, 0),
+            (5, "", 5),
+        ]
     )
     assert remove_repeated_blocks(table.limit(0)).isEmpty()
 
 
 def test_the_sample_loses_no_line_and_repeats_no_long_one(spark, sample_dir):
     def holders(texts):
-        return Counter(line for (text,) in texts for line in {tuple(own.split()) for own in text.split("\n")} if line)
+        return Counter(
+            line
+            for (text,) in texts
+            for line in {tuple(own.split()) for own in text.split("\n")}
+            if line
+        )
 
     before = holders(duck(sample_dir).execute("SELECT text FROM documents").fetchall())
     after = holders(rows_of(run_line_dedup(spark, sample_dir).select("text")))

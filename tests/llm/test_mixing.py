@@ -31,12 +31,16 @@ def fitted(spark, tokens, posteriors, mixture):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    return documents(spark, [(n, prose(n, 40, LANGUAGES[n % 5]), LANGUAGES[n % 5]) for n in range(1500)])
+    return documents(
+        spark, [(n, prose(n, 40, LANGUAGES[n % 5]), LANGUAGES[n % 5]) for n in range(1500)]
+    )
 
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    return fit_domains(corpus, spark.range(300).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")))
+    return fit_domains(
+        corpus, spark.range(300).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    )
 
 
 def test_soft_memberships_meet_targets_that_need_rates_at_both_bounds(spark):

@@ -72,14 +72,18 @@ def test_any_window_is_entered_with_the_deficits_of_a_sequential_round_robin():
         room = width
         for queue, share in enumerate(shares):
             assert schedule.given_before(queue, np.array([window]))[0] == given_so_far[queue]
-            tokens, deficits[queue] = divmod(deficits[queue] + Fraction(room * share, sum(shares[queue:])), 1)
+            tokens, deficits[queue] = divmod(
+                deficits[queue] + Fraction(room * share, sum(shares[queue:])), 1
+            )
             given_so_far[queue] += tokens
             room -= tokens
 
 
 @settings(deadline=None)
 @given(
-    queues=st.lists(st.tuples(st.integers(0, 60), st.sampled_from([0, 0.001, 1, 2.5, 7])), max_size=5),
+    queues=st.lists(
+        st.tuples(st.integers(0, 60), st.sampled_from([0, 0.001, 1, 2.5, 7])), max_size=5
+    ),
     width=st.integers(1, 20),
 )
 def test_every_token_gets_a_place_of_its_own(queues, width):
@@ -100,7 +104,9 @@ def test_the_arithmetic_holds_for_a_hundred_trillion_tokens():
 
 
 def test_sequences_hold_the_target_shares_until_a_source_runs_out(spark):
-    rows = [(n, prose(n, 60), None, ("hot", "hot", "rare", "unnamed", None)[n % 5]) for n in range(100)]
+    rows = [
+        (n, prose(n, 60), None, ("hot", "hot", "rare", "unnamed", None)[n % 5]) for n in range(100)
+    ]
     table, shares = documents(spark, rows), {"hot": 0.3, "rare": 0.7, "absent": 9}
     index = with_checksums(pack_documents(table, Vocabulary.load(), shares, 64))
     assert_packed(index, {n: text for n, text, *_ in rows}, 64)

@@ -21,9 +21,19 @@ def folder(spark, tmp_path):
 def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     clean = [(n, prose(n, 50, LANGUAGES[n % 4]), LANGUAGES[n % 4], "web") for n in range(200)]
     own, rewrapped = prose("own", 20), clean[0][1].upper().replace(" ", "\n", 3)
-    planted = [(200, None), (201, "404"), (202, f"{own}\n{clean[4][1]}"), (203, rewrapped), clean[1]]
-    extra = {name: F.lit("own") for name in ("score", "removed", "original", "row", "copies", "ids")}
-    docs = documents(spark, clean + planted).withColumns({"n_chars": F.length("text").cast("long"), **extra})
+    planted = [
+        (200, None),
+        (201, "404"),
+        (202, f"{own}\n{clean[4][1]}"),
+        (203, rewrapped),
+        clean[1],
+    ]
+    extra = {
+        name: F.lit("own") for name in ("score", "removed", "original", "row", "copies", "ids")
+    }
+    docs = documents(spark, clean + planted).withColumns(
+        {"n_chars": F.length("text").cast("long"), **extra}
+    )
     tables = [docs]
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, tables[-1], folder).write.parquet(f"{folder}/{name}")
@@ -32,7 +42,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
 
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     assert set(values(known, "doc_id")) == {*range(200), 202, 203}
-    assert rows_of(cut.where("doc_id = 202").select("text", "n_chars", "lang")) == [(own, len(own), "en")]
+    assert rows_of(cut.where("doc_id = 202").select("text", "n_chars", "lang")) == [
+        (own, len(own), "en")
+    ]
     assert values(distinct, "doc_id") == [*range(200), 202]
     assert mixed.where("lang = 'en'").count() > 40 and 0 < mixed.where("lang = 'de'").count() < 40
     assert values(pieces.where("start = 0"), "doc_id") == values(mixed, "doc_id")
@@ -44,6 +56,8 @@ def test_an_empty_corpus_gives_no_pieces(spark, folder):
 
 
 def test_the_command_line_stores_an_operators_result(spark, folder):
-    documents(spark, [(1, "Released under the MIT License.")]).write.parquet(f"{folder}/documents.parquet")
+    documents(spark, [(1, "Released under the MIT License.")]).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     main(["license_scan", "--data", folder, "--out", f"{folder}/found"])
     assert values(spark.read.parquet(f"{folder}/found"), "license") == ["MIT"]

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from controlscope.llm.quotations import (
@@ -33,13 +32,17 @@ def thread(spark, texts):
 def test_each_quote_level_is_traced_to_its_own_original(spark):
     parsed = parse_messages(thread(spark, THREAD))
     turns = dict(rows_of(parsed.select("message", "turn")))
-    links = {(turns[own], level, turns[source]) for own, level, source in rows_of(link_quotations(parsed))}
+    links = {
+        (turns[own], level, turns[source])
+        for own, level, source in rows_of(link_quotations(parsed))
+    }
     assert links == {(1, 1, 0), (2, 1, 0), (3, 1, 1), (3, 2, 0)}
 
 
 def test_replies_follow_what_they_quote_and_lose_the_quotes(spark):
     chats = build_conversations(thread(spark, THREAD))
-    assert sorted(rows_of(chats.select("first_turn", "quoted_links", "messages.turn", "messages.text"))) == [
+    shown = chats.select("first_turn", "quoted_links", "messages.turn", "messages.text")
+    assert sorted(rows_of(shown)) == [
         (0, 2, [0, 1, 3, 4], [THREAD[0], "Use a sourdough.", "That worked!", THREAD[4]]),
         (2, 1, [0, 2], [THREAD[0], "Is the oven hot?\nCheck it: a > b."]),
     ]
@@ -48,7 +51,13 @@ def test_replies_follow_what_they_quote_and_lose_the_quotes(spark):
 def test_a_long_chain_is_kept_whole_in_parts(spark):
     own = [prose(turn, 30_000 if turn == 7 else 12) for turn in range(700)]
     texts = [own[0], *(f"> {quoted}\n{text}" for quoted, text in zip(own, own[1:]))]
-    parts = sorted(rows_of(build_conversations(thread(spark, texts)).select("part", "messages.text", "quoted_links")))
+    parts = sorted(
+        rows_of(
+            build_conversations(thread(spark, texts)).select(
+                "part", "messages.text", "quoted_links"
+            )
+        )
+    )
     assert [text for _, part, _ in parts for text in part] == own
     assert [links for *_, links in parts] == [255, 256, 188]
 

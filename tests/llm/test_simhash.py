@@ -43,7 +43,9 @@ def test_anchors_find_each_close_pair_once(spark, check_bits, distance):
         unsigned.append(chance.choice(unsigned) ^ 1 << chance.randrange(64))
     values = sorted({value - 2**63 for value in unsigned})
     table = small_table(spark, zip(values), "fingerprint long")
-    expected = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    expected = [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
     assert sorted(rows_of(close_fingerprints(table, distance, HammingCode(check_bits)))) == expected
 
 
@@ -62,7 +64,9 @@ def test_chains_of_edits_mass_copies_and_odd_texts_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b c"), (2, "A B C"), (2, "A B C"), (5, None), (6, ""), (None, "no id")]
-    table = documents(spark, rows).withColumns({n: F.lit("own") for n in ("fingerprint", "row", "place")})
+    table = documents(spark, rows).withColumns(
+        {n: F.lit("own") for n in ("fingerprint", "row", "place")}
+    )
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert bag(kept, "doc_id", "fingerprint") == Counter([(2, "own"), (5, "own")])
@@ -70,7 +74,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    expected = groups(dict(duck(sample_dir).execute("SELECT doc_id, text FROM documents").fetchall()))
+    expected = groups(
+        dict(duck(sample_dir).execute("SELECT doc_id, text FROM documents").fetchall())
+    )
     assert bag(run_simhash_dedup(spark, sample_dir)) == Counter(
         (n, f"{value:016x}", least) for n, (value, least) in expected.items()
     )

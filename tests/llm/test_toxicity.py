@@ -35,7 +35,9 @@ def subsequences(word, kernel):
 def model(spark):
     clean = [(prose(n, 12), 0) for n in range(600)]
     toxic = [(f"{prose(n, 4)} {INSULTS[n % 4]} {prose(-n, 4)}", 1) for n in range(600, 760)]
-    return fit_toxicity(small_table(spark, [*clean, *toxic, (None, 1), ("", 0), ("x", None)], LABELLED))
+    return fit_toxicity(
+        small_table(spark, [*clean, *toxic, (None, 1), ("", 0), ("x", None)], LABELLED)
+    )
 
 
 def test_the_kernel_equals_listing_all_subsequences():
@@ -58,10 +60,23 @@ def test_words_lose_their_marks_and_spelled_out_ones_are_joined():
 
 
 def test_disguised_insults_are_caught_and_clean_text_is_not(spark, model):
-    disguises = ["GRUMKIP!", "g.r.u.m.k.i.p", "z o g l u m p", "vaxwiidd", "zog7lump", "skwxirmy", "grumkips"]
-    texts = [f"{prose(n, 30)} {word} {prose(-n, 30)}" for n, word in enumerate(disguises + [""] * 100, 1000)]
+    disguises = [
+        "GRUMKIP!",
+        "g.r.u.m.k.i.p",
+        "z o g l u m p",
+        "vaxwiidd",
+        "zog7lump",
+        "skwxirmy",
+        "grumkips",
+    ]
+    texts = [
+        f"{prose(n, 30)} {word} {prose(-n, 30)}"
+        for n, word in enumerate(disguises + [""] * 100, 1000)
+    ]
     scored = score_toxicity(documents(spark, enumerate(texts)), model)
-    assert [flag for _, flag in sorted(rows_of(scored.select("doc_id", "predicted")))] == [1] * 7 + [0] * 100
+    assert [
+        flag for _, flag in sorted(rows_of(scored.select("doc_id", "predicted")))
+    ] == [1] * 7 + [0] * 100
 
 
 def test_odd_rows_are_all_scored_and_the_end_of_a_long_text_counts(spark, model):
@@ -69,14 +84,18 @@ def test_odd_rows_are_all_scored_and_the_end_of_a_long_text_counts(spark, model)
     rows = [(0, None), (1, ""), (1, ""), (None, "th" * 50_000), (2, long), (3, f"{long} zoglump")]
     table = documents(spark, rows).withColumns({"score": F.lit("own"), "toxic": F.lit(1)})
     scored = score_toxicity(table, model).where(F.col("score").between(0, 1))
-    assert bag(scored, "doc_id", "predicted") == Counter([(0, 0), (1, 0), (1, 0), (None, 0), (2, 0), (3, 1)])
+    assert bag(scored, "doc_id", "predicted") == Counter(
+        [(0, 0), (1, 0), (1, 0), (None, 0), (2, 0), (3, 1)]
+    )
     assert score_toxicity(table.limit(0), model).isEmpty()
 
 
 @pytest.mark.parametrize("rows", [[], [("fine", 0)], [("fine", 0), ("?!", 1)]])
 def test_without_words_of_both_kinds_nothing_is_toxic(spark, rows):
     model = fit_toxicity(small_table(spark, rows, LABELLED))
-    assert rows_of(score_toxicity(documents(spark, [(1, "grumkip")]), model).select("score")) == [(0.0,)]
+    assert rows_of(
+        score_toxicity(documents(spark, [(1, "grumkip")]), model).select("score")
+    ) == [(0.0,)]
 
 
 def test_held_out_sample_documents_are_told_apart(spark, data_root):
