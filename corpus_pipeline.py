@@ -16,7 +16,7 @@ from controlscope.sources.workspace import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts that are null, have no letter or are in no learned language; fills null ``lang``."""
+    """Drops texts that are null, without letters or in no learned language; fills null ``lang``."""
     model = language.fit_languages(docs.where(~language.held_out()))
     return language.keep_identified(docs, model)
 
