@@ -116,41 +116,59 @@ def test_equal_habits_share_a_segment_and_the_careless_come_first(spark, tmp_pat
     assert dict(rows_of(segments)) == {"a": 0, "b": 0, "c": 1}
 
 
-def test_planted_incidents_are_recovered(spark):
-    # The messages are made up. Each cause has: wording, runs, start and minutes between lines.
-    causes = {
-        "outage over two runs": ("Timeout on {} after {} s", [1, 2], "2024-03-01 08:00", 2),
-        "the next day's outage": ("Timeout on {} after {} s", [4], "2024-03-02 08:00", 2),
-        "outage of another system": ("Timeout on {} after {} s", [3], "2024-03-01 08:00", 2),
-        "full disk meanwhile": ("No space for {}: {} MB\n  at write", [1], "2024-03-01 08:00", 2),
-        "slow drip": ("Retry of {} in {} ms", [3], "2024-03-01 00:00", 90),
-    }
-    lines, planted = [], defaultdict(set)
-    for cause, (wording, runs, start, minutes) in causes.items():
-        for n in range(12):
-            module = ("GL", "PO", "STAFF")[n % 3]
-            planted[cause].add(len(lines))
-            lines.append(
-                {
-                    "log_id": len(lines),
-                    "log_date": at(start) + timedelta(minutes=n * minutes),
-                    "log_module": module,
-                    "log_message": wording.format(module, n * 37),
-                    "log_type": "ERROR",
-                    "fk_htr_id": runs[n % len(runs)],
-                }
-            )
-    for n in range(300):
-        planted["runaway import"].add(len(lines))
-        date = at("2024-03-01") + timedelta(hours=7 * n) if n else None
-        lines.append(lines[n % 60] | {"log_id": len(lines), "log_date": date, "fk_htr_id": 5})
-    systems = {1: "PX1", 2: "px1 ", 3: "QA7", 4: "PX1", 5: "PX1"}
+def problem(number, date, message, module, run):
+    line = {"log_id": number, "log_date": date, "log_message": message, "log_module": module}
+    return line | {"log_type": "ERROR", "fk_htr_id": run}
+
+
+def incidents_of(spark, lines, systems):
     runs = [{"htr_id": run, "htr_idsyst_target": system} for run, system in systems.items()]
-    found = defaultdict(set)
     result = error_incidents(frame(spark, "build_log", lines), frame(spark, "import_runs", runs))
+    found = defaultdict(set)
     for log_id, incident in rows_of(result.select("log_id", "incident_id")):
         found[incident].add(log_id)
-    assert found == {min(ids): ids for ids in planted.values()}
+    return found
+
+
+def test_planted_incidents_are_recovered(spark):
+    # The messages are made up. A symptom has: wording, modules, runs, start, minutes between lines
+    # and the number of lines.
+    timeout, ledger = "Timeout on {} after {} s", ("GL", "PO", "STAFF")
+    causes = {
+        "outage over two runs": [(timeout, ledger, [1, 2], "2024-03-01 08:00", 2, 12)],
+        "the next day's outage": [(timeout, ledger, [4], "2024-03-02 08:00", 2, 12)],
+        "outage of another system": [(timeout, ledger, [3], "2024-03-01 08:00", 2, 12)],
+        "full disk meanwhile": [
+            ("No space for {}: {} MB\n  at write", ["SPOOL"], [1], "2024-03-01 08:00", 2, 12)
+        ],
+        "slow drip": [("Retry of {} in {} ms", ["MAIL"], [3], "2024-03-01 00:00", 90, 12)],
+        "two symptoms in one module": [
+            ("Index of {} is corrupt at page {}", ["STOCK"], [4], "2024-03-02 08:00", 2, 3),
+            ("Skipped {} rows {}", ["stock "], [4], "2024-03-02 08:10", 2, 3),
+        ],
+        "runaway import that a quiet run also feels": [
+            (timeout, ledger, [5], "2024-03-10", 10, 300),
+            ("Value cut off in {}, row {}", ledger, [5], "2024-03-10", 25, 120),
+            (timeout, ["PRICE"], [6], "2024-03-11", 1, 1),
+        ],
+    }
+    lines, planted = [], defaultdict(set)
+    for cause, symptoms in causes.items():
+        for wording, modules, runs, start, minutes, count in symptoms:
+            for n in range(count):
+                module, run = modules[n % len(modules)], runs[n % len(runs)]
+                date = at(start) + timedelta(minutes=n * minutes)
+                planted[cause].add(len(lines))
+                lines.append(problem(len(lines), date, wording.format(module, n * 37), module, run))
+    systems = {1: "PX1", 2: "px1 ", 3: "QA7", 4: "PX1", 5: "PX1", 6: "PX1"}
+    assert incidents_of(spark, lines, systems) == {min(ids): ids for ids in planted.values()}
+
+
+def test_unrelated_lines_stay_apart_however_many_their_run_has(spark):
+    start = at("2024-01-01")
+    busy = [problem(n, start + timedelta(days=n), "Lost", "GL", 0) for n in range(40)]
+    quiet = [problem(n, start, "Lost", "GL", n) for n in range(40, 45)]
+    assert incidents_of(spark, busy + quiet, {}) == {n: {n} for n in range(45)}
 
 
 def test_every_problem_line_is_in_exactly_one_incident(spark, odd_dir):
