@@ -1,6 +1,8 @@
 -- Each account with every risk that applies to it.
 WITH on_duty AS (
-    SELECT * FROM app_users SEMI JOIN ccm_assignments ON cus_xusr = usr_id AND cus_xpfc IN (1, 2)
+    SELECT * FROM app_users
+    WHERE usr_id IN (SELECT cus_xusr FROM ccm_assignments JOIN ccm_rules ON ccm_id = cus_xccm
+                     WHERE cus_xpfc IN (1, 2))
 )
 (SELECT usr_id, usr_login, 'shared_login' AS risk FROM app_users WHERE rtrim(usr_login, ' ') <> ''
  QUALIFY count(*) OVER (PARTITION BY lower(rtrim(usr_login, ' '))) > 1)

@@ -13,7 +13,11 @@ from controlscope.sources.tables import Tables
 
 
 def account_risks(
-    users: DataFrame, assignments: DataFrame, now: datetime, password_days: int = 365
+    users: DataFrame,
+    assignments: DataFrame,
+    rules: DataFrame,
+    now: datetime,
+    password_days: int = 365,
 ) -> DataFrame:
     """One row per account and ``risk`` that applies to it.
 
@@ -24,7 +28,8 @@ def account_risks(
     """
     accounts = users.withColumn("login", F.nullif(fold("usr_login"), F.lit("")))
     shared = accounts.groupBy("login").count().where(F.col("count") > 1)
-    on_duty = duties(assignments).select("usr_id", F.lit(True).alias("has_duties")).distinct()
+    held = lookup(duties(assignments), rules.select("ccm_id"), ["ccm_id"], "left_semi")
+    on_duty = held.select("usr_id", F.lit(True).alias("has_duties")).distinct()
 
     active, has_duties = F.col("usr_active").eqNullSafe(True), F.col("has_duties")
     changed = F.col("usr_pwddate")
@@ -47,4 +52,4 @@ def run_account_risks(
 ) -> DataFrame:
     """Lists shared logins, old passwords and duties held by the wrong kind of account."""
     tables = Tables(spark, data_dir)
-    return account_risks(tables["app_users"], tables["ccm_assignments"], now)
+    return account_risks(tables["app_users"], tables["ccm_assignments"], tables["ccm_rules"], now)
