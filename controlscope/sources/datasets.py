@@ -12,6 +12,8 @@ from controlscope.sources.formats import PARQUET, FileFormat
 from controlscope.sources.versions import Version, VersionedFolder
 
 UNPARTITIONED = "all"
+# A folder below this size is worth merging with others.
+SMALL_BYTES = 32 << 20
 
 Partition = str | int
 
@@ -54,18 +56,7 @@ class Dataset:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows. Files of partitions that are not asked for are not even listed."""
-        version = self._versions.current()
-        if "schema" not in version.notes:
-            raise FileNotFoundError(f"nothing has been written to {self._versions.folder}")
-        schema = StructType.fromJson(version.notes["schema"])
-        in_files = StructType([column for column in schema if column.name != self.partition_by])
-        reader = self.file_format.reader(self.spark).option("recursiveFileLookup", True)
-        rows = reader.schema(in_files).load(self._folders(version, partitions))
-        if self.partition_by is None:
-            return rows
-        value = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
-        value = value.cast(schema[self.partition_by].dataType)
-        return rows.withColumn(self.partition_by, value).to(schema)
+        return self._read(self._versions.current(), partitions)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Makes ``rows`` the whole content. They may be computed from the old content."""
@@ -88,11 +79,46 @@ class Dataset:
         labelled, name = rows.withColumn(self.partition_by, F.lit(partition)), str(partition)
         self._add(labelled, partial(self._write_one, rows, name), [name], notes)
 
-    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+    def drop_partitions(self, partitions: Iterable[Partition], **notes) -> None:
         """Takes the named partitions out."""
         before, dropped = self._versions.current(), {str(partition) for partition in partitions}
         kept = {name: part for name, part in before.parts.items() if name not in dropped}
-        self._versions.publish(Version(kept, before.notes), based_on=before)
+        self._versions.publish(Version(kept, before.notes | notes), based_on=before)
+
+    def merge_small_appends(self, limit: int) -> None:
+        """Rewrites a partition's last ``limit`` appends as one, wherever all of them are small.
+
+        Called after each append, it keeps the files in proportion to the data at a bounded cost.
+        """
+
+        def is_small(folder: str) -> bool:
+            return files.size_of(self.spark, self._versions.absolute(folder)) < SMALL_BYTES
+
+        before = self._versions.current()
+        tails = {name: part[-limit:] for name, part in before.parts.items() if len(part) >= limit}
+        tails = {name: tail for name, tail in tails.items() if all(map(is_small, tail))}
+        if not tails:
+            return
+        keys = [self.partition_by] if self.partition_by else []
+        rows = self._read(Version(tails, before.notes), None).hint("rebalance", *keys)
+        parts = before.parts | {name: before.parts[name][:-limit] for name in tails}
+        with self._versions.draft() as draft:
+            for name, folder in self._write(rows, [], draft).items():
+                parts[name].append(folder)
+        self._versions.publish(Version(parts, before.notes), based_on=before)
+
+    def _read(self, version: Version, partitions: Iterable[Partition] | None) -> DataFrame:
+        if "schema" not in version.notes:
+            raise FileNotFoundError(f"nothing has been written to {self._versions.folder}")
+        schema = StructType.fromJson(version.notes["schema"])
+        in_files = StructType([column for column in schema if column.name != self.partition_by])
+        reader = self.file_format.reader(self.spark).option("recursiveFileLookup", True)
+        rows = reader.schema(in_files).load(self._folders(version, partitions))
+        if self.partition_by is None:
+            return rows
+        value = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
+        value = value.cast(schema[self.partition_by].dataType)
+        return rows.withColumn(self.partition_by, value).to(schema)
 
     def _folders(self, version: Version, partitions: Iterable[Partition] | None) -> list[str]:
         names = version.parts if partitions is None else {str(value) for value in partitions}

@@ -5,6 +5,8 @@ This is the only module that deletes anything, and it deletes only what this pro
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,12 @@ def list_names(spark: SparkSession, folder: str, folders_only: bool = False) ->
     return sorted(e.getPath().getName() for e in entries if not folders_only or e.isDirectory())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether the two paths are the same place or one lies inside the other."""
 
@@ -77,13 +85,37 @@ def create_atomically(spark: SparkSession, path: str, text: str) -> None:
         discard(spark, pending)
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Gives a file or folder a new path, which must be free."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
+def unique_name(prefix: str) -> str:
+    """A name that no other file has."""
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+
 def new_path(parent: str, prefix: str) -> str:
     """An unused path in ``parent`` for this process to create, and later to discard."""
-    path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex[:16]}")
+    path = posixpath.join(parent, unique_name(prefix))
     _created.add(path)
     return path
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Yields a ``new_path`` and discards whatever is there when the block ends."""
+    path = new_path(parent, prefix)
+    try:
+        yield path
+    finally:
+        discard(spark, path)
+
+
 def discard(spark: SparkSession, path: str) -> bool:
     """Deletes ``path`` if this process created it, or the folder it is in; says whether it did."""
     parent, name = posixpath.split(path)

@@ -1,5 +1,6 @@
 """Working storage that outlives an executor: the folder named by ``spark.checkpoint.dir``."""
 
+import atexit
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from controlscope.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
+_working_tables: list[tuple[SparkSession, str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may go without the setting."""
@@ -49,8 +52,20 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Computes ``rows`` now into a table that stays in the shared folder, like a checkpoint."""
-    return _store(rows, files.new_path(shared_folder(rows.sparkSession), "table"))
+    """Computes ``rows`` now into a working table, on which a returned result may depend."""
+    path = files.new_path(shared_folder(rows.sparkSession), "table")
+    _working_tables.append((rows.sparkSession, path))
+    return _store(rows, path)
+
+
+@atexit.register
+def discard_working_tables() -> None:
+    """Removes what ``materialize`` wrote.
+
+    This happens when the process ends. One that lives long calls it once its results are stored.
+    """
+    while _working_tables:
+        files.discard(*_working_tables.pop())
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
