@@ -2,7 +2,6 @@
 
 import math
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,17 +40,3 @@ def hot_values(rows: DataFrame, value: Column) -> dict:
     sightings = dict(counts.orderBy(F.desc("count")).take(slices + 1))
     per_slice = sightings.pop(None, 0) / slices
     return {key: math.ceil(seen / per_slice) for key, seen in sightings.items() if seen > per_slice}
-
-
-def thin_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keeps one row per ``key`` of every few thousand rows, without a shuffle.
-
-    Deduplicating a stream has no step before its shuffle, so a row that is delivered a million
-    times would otherwise reach one task a million times.
-    """
-
-    def first_of_each(batches):
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return rows.mapInArrow(first_of_each, rows.schema)

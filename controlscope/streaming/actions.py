@@ -23,7 +23,7 @@ from controlscope.functions.actions import (
 from controlscope.functions.text import digest
 from controlscope.functions.times import wall_clock
 from controlscope.operators.bursts import number_bursts, slot_number
-from controlscope.operators.skew import thin_copies
+from controlscope.operators.joins import lookup
 from controlscope.settings import DEFAULT_SCOPE, Scope
 from controlscope.staging.consolidation import stage_actions
 from controlscope.streaming.runtime import CATCH_UP, Pace
@@ -32,7 +32,8 @@ from controlscope.streaming.sinks import WITHDRAWN, AppendedTable, KeyedTable
 STAGED_SCHEMA = """
     schema_name string, table_name string, company string, ccs_id bigint, ccs_key string,
     ccs_ccm_code string, ccs_ccm_name string, ccs_usr_login string, ccs_usr_name string,
-    ccs_date timestamp_ntz, ccs_status int, ccs_comment string, ccs_file string, fiscal_year int
+    ccs_date timestamp_ntz, ccs_status int, ccs_comment string, ccs_file string, fiscal_year int,
+    _identity binary
 """
 
 
@@ -46,16 +47,30 @@ class LiveStaging:
     def start(
         self, actions: DataFrame, companies: DataFrame, pace: Pace = CATCH_UP
     ) -> StreamingQuery:
-        """Starts staging. The state holds a 32-byte digest of each action, not its text."""
+        """Starts staging. Each action is stored with a digest by which it is known again."""
         staged = stage_actions(actions, companies, self._scope)
         # The company's label may be corrected between two deliveries of the same action.
         identity = digest(*map(F.col, staged.drop("company").columns))
-        thinned = thin_copies(staged.withColumn("_identity", identity), "_identity")
-        return self._table.follow(thinned.dropDuplicates(["_identity"]).drop("_identity"), pace)
+        return self._table.follow(staged.withColumn("_identity", identity), pace, self._unseen)
 
     def read(self) -> DataFrame:
         """The staged actions, ready for the reports."""
-        return self._table.read()
+        return self._table.read().drop("_identity")
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """The batch's distinct actions that are not stored yet.
+
+        Copies are merged before the shuffle. They share their date, so stored digests are read only
+        from files that reach the batch's dates, and only those that the batch has are shuffled.
+        """
+        date = F.col("ccs_date")
+        span = batch.agg(F.min(date), F.max(date), F.count_if(date.isNull()))
+        first, last, undated = span.first()
+        in_reach = date.between(wall_clock(first), wall_clock(last)) if first else F.lit(False)
+        stored = self._table.read().where(in_reach | date.isNull() if undated else in_reach)
+        arrived = batch.select("_identity").distinct()
+        seen = lookup(stored.select("_identity"), arrived, ["_identity"], "left_semi")
+        return batch.distinct().join(seen, "_identity", "left_anti").select(batch.columns)
 
 
 class LiveStatus:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from controlscope.functions.logs import is_problem
 from controlscope.functions.text import folded
 from controlscope.functions.times import year_month
-from controlscope.operators.joins import fits_broadcast, lookup
+from controlscope.operators.joins import lookup
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.schemas import SCHEMAS
 from controlscope.streaming.runtime import CATCH_UP, Pace, start_query
@@ -19,7 +19,11 @@ UNDATED = "undated"
 
 LINE_FIELDS = ("log_id", "log_date", "log_type", "fk_htr_id")
 RUN_FIELDS = ("htr_id", "htr_date_start", "htr_idsyst_target", "htr_warning")
-SETTLED, WAITING = "settled", "waiting"
+RUN_KEYS = ("htr_id", "fk_htr_id")
+SETTLED = "settled"
+# Run ids rise with time, so a batch names few spans of ids. Spans take turns in the buckets.
+RUN_SPAN = 1 << 16
+RUN_BUCKETS = 256
 
 
 class HourlyCounts:
@@ -46,12 +50,12 @@ class HourlyCounts:
 class LiveArchive:
     """Compressed monthly archives that fill as lines arrive, in place of a nightly roll-up."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = COMPACT_AFTER):
         schema = f"{SCHEMAS['build_log']}, bucket string"
-        self._table = AppendedTable(spark, folder, schema, "bucket")
+        self._table = AppendedTable(spark, folder, schema, "bucket", compact_after)
 
     def start(self, log: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Starts archiving. It needs neither state nor a shuffle."""
+        """Starts archiving. It needs no state."""
         bucket = F.coalesce(year_month(F.col("log_date")), F.lit(UNDATED))
         return self._table.follow(log.withColumn("bucket", bucket), pace)
 
@@ -78,13 +82,13 @@ class ErrorFeed:
     """Every problem line with its import run, while both arrive as streams in any order.
 
     Spark's outer join of two streams needs a time limit and keeps all lines of a run in one task's
-    state. Here a line is stored at once; if its run is not known yet it waits in a partition of its
-    own, and only that partition is rewritten as runs come in.
+    state. Here a line is stored at once; if its run is not known yet it waits in the bucket of that
+    run's id. A batch reads only the buckets it names and rewrites one only if a line there is met.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._runs = Dataset(spark, posixpath.join(folder, "runs"))
+        self._runs = Dataset(spark, posixpath.join(folder, "runs"), partition_by="bucket")
         self._feed = Dataset(spark, posixpath.join(folder, "table"), partition_by="state")
 
     def start(self, log: DataFrame, runs: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -96,32 +100,39 @@ class ErrorFeed:
 
     def take_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Stores a batch of lines and runs. Both tables note it, so a replay adds nothing."""
+        runs = arrivals.where(F.col("htr_id").isNotNull()).select(*RUN_FIELDS)
+        lines = arrivals.where(F.col("log_id").isNotNull()).select(*LINE_FIELDS)
+        of_runs, of_lines = arrivals.agg(*(F.collect_set(_bucket(key)) for key in RUN_KEYS)).first()
         if self._runs.notes().get("batch", -1) < batch_id:
-            runs = arrivals.where(F.col("htr_id").isNotNull()).select(*RUN_FIELDS)
-            self._runs.append(runs, batch=batch_id)
-            if len(self._runs.folders()) > COMPACT_AFTER:
-                self._runs.replace(self._runs.read())
+            bucketed = runs.withColumn("bucket", _bucket("htr_id"))
+            self._runs.append(bucketed.hint("rebalance", "bucket"), batch=batch_id)
         if self._feed.notes().get("batch", -1) < batch_id:
-            lines = arrivals.where(F.col("log_id").isNotNull()).select(*LINE_FIELDS)
-            if self._feed.exists():
-                lines = lines.unionByName(self._feed.read([WAITING]).select(*LINE_FIELDS))
-            fed = _with_runs(lines, self._runs.read()).select(*LINE_FIELDS, *RUN_FIELDS, _state())
-            self._feed.replace_partitions(fed, [WAITING], batch=batch_id)
+            if met := self._buckets_met(runs, of_runs):
+                lines = lines.unionByName(self._feed.read(met).select(*LINE_FIELDS))
+            known = self._runs.read([*of_lines, *met]).withColumn("fk_htr_id", F.col("htr_id"))
+            fed = lookup(lines, known, ["fk_htr_id"]).select(*LINE_FIELDS, *RUN_FIELDS, _state())
+            self._feed.replace_partitions(fed.hint("rebalance", "state"), met, batch=batch_id)
+        for table in (self._runs, self._feed):
+            table.merge_small_appends(COMPACT_AFTER)
 
     def read(self) -> DataFrame:
         """One row per problem line; the run's columns are null as long as it has not arrived."""
         return self._feed.read().drop("fk_htr_id", "state")
 
+    def _buckets_met(self, runs: DataFrame, buckets: list[str]) -> list[str]:
+        """Those of the ``buckets`` in which a line waits for one of the ``runs``."""
+        if not set(buckets) & set(self._feed.partitions()):
+            return []
+        arrived = runs.select(F.col("htr_id").alias("fk_htr_id"))
+        met = lookup(self._feed.read(buckets), arrived, ["fk_htr_id"], "left_semi")
+        return met.agg(F.collect_set("state")).first()[0]
+
 
-def _with_runs(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    runs, key = runs.withColumn("fk_htr_id", F.col("htr_id")), ["fk_htr_id"]
-    small = fits_broadcast(runs)
-    if not small:
-        # A batch names few of all the runs there have been, and only those need shuffling.
-        runs = lookup(runs, lines.select(key).distinct(), key, "left_semi")
-    return lookup(lines, runs, key, small=small)
+def _bucket(run_id: str) -> Column:
+    return F.pmod(F.floor(F.col(run_id) / RUN_SPAN), F.lit(RUN_BUCKETS)).cast("string")
 
 
 def _state() -> Column:
+    """The bucket in which a line waits, if it does."""
     waits = F.col("fk_htr_id").isNotNull() & F.col("htr_id").isNull()
-    return F.when(waits, WAITING).otherwise(SETTLED).alias("state")
+    return F.when(waits, _bucket("fk_htr_id")).otherwise(SETTLED).alias("state")

@@ -1,14 +1,14 @@
 """The two kinds of stored table that streams write to."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from controlscope.sources.datasets import Dataset
-from controlscope.sources.formats import PARQUET
+from controlscope.sources.tables import small_table
 from controlscope.streaming.runtime import Pace, start_query
 
 WITHDRAWN = "_withdrawn"
@@ -16,22 +16,45 @@ COMPACT_AFTER = 32
 
 
 class AppendedTable:
-    """Compressed Parquet, divided by one column, to which a stream adds each row exactly once."""
+    """Compressed Parquet, divided by one column, to which a stream adds each row exactly once.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str):
-        self._spark, self._folder = spark, folder
-        self._schema, self._partition_by = schema, partition_by
-        self._rows = posixpath.join(folder, "table")
+    A batch adds about one file to each partition it touches, and ``compact_after`` small additions
+    are merged into one.
+    """
 
-    def follow(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        """Starts appending a stream."""
-        writer = rows.writeStream.format("parquet").partitionBy(self._partition_by)
-        writer = writer.options(path=self._rows, compression=PARQUET.compression)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_by: str,
+        compact_after: int = COMPACT_AFTER,
+    ):
+        self._spark, self._folder = spark, folder
+        self._schema, self._compact_after = schema, compact_after
+        self.dataset = Dataset(spark, posixpath.join(folder, "table"), partition_by=partition_by)
+
+    def follow(
+        self, rows: DataFrame, pace: Pace, sift: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
+        """Starts appending a stream, or what ``sift`` leaves of each of its batches."""
+
+        def take_batch(batch: DataFrame, batch_id: int) -> None:
+            # The batch is noted in one step with its rows, so a replay adds nothing.
+            if self.dataset.notes().get("batch", -1) < batch_id:
+                added = sift(batch) if sift else batch
+                gathered = added.hint("rebalance", self.dataset.partition_by)
+                self.dataset.append(gathered, batch=batch_id)
+            self.dataset.merge_small_appends(self._compact_after)
+
+        writer = rows.writeStream.foreachBatch(take_batch)
         return start_query(self._spark, writer, self._folder, pace)
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
-        return self._spark.read.schema(self._schema).parquet(self._rows)
+        if not self.dataset.exists():
+            return small_table(self._spark, [], self._schema)
+        return self.dataset.read()
 
 
 class KeyedTable:

@@ -17,7 +17,6 @@ from controlscope.operators.quantiles import exact_quantiles
 from controlscope.operators.ranking import newest_rows
 from controlscope.operators.responses import first_responses
 from controlscope.operators.sequences import Sequences
-from controlscope.operators.skew import thin_copies
 from controlscope.operators.tasks import attempt_all
 from controlscope.sources.tables import small_table
 from controlscope.sources.workspace import Scratch
@@ -108,11 +107,6 @@ def test_one_newer_row_beats_a_mass_of_ties(spark):
     assert rows_of(newest_rows(rows, ["key"], "time").where("key = 0")) == [(500, 0, 1)]
 
 
-def test_thinning_keeps_every_key_and_few_copies(spark):
-    counts = bag(thin_copies(skewed(spark), "key"), "key")
-    assert len(counts) == 10_001 and counts[(0,)] == 16
-
-
 @pytest.mark.parametrize("mass_copies", [0, 3000])
 def test_sequences_equal_sorting_each_group(spark, mass_copies):
     chance = random.Random(1)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import nullcontext
+from functools import partial
 from itertools import count
 
 import pytest
@@ -12,7 +13,17 @@ from controlscope.streaming.actions import LiveStaging, LiveStatus, OverdueRevie
 from controlscope.streaming.logs import ErrorFeed, HourlyCounts, LiveArchive
 from controlscope.streaming.runtime import STATE_SETTINGS, Pace, read_arrivals
 from controlscope.streaming.sinks import KeyedTable
-from tests.support import action, at, bag, frame, rows_of, values, without_broadcasts, write_table
+from tests.support import (
+    action,
+    at,
+    bag,
+    data_files,
+    frame,
+    rows_of,
+    values,
+    without_broadcasts,
+    write_table,
+)
 
 
 class Harness:
@@ -146,6 +157,24 @@ def test_lines_meet_their_runs_in_either_order(spark, tmp_path, run_count):
     assert fed(replayed) == [(1, 7), (2, 8), (3, None), (4, None), (5, 8)]
 
 
+def test_waiting_lines_are_rewritten_only_when_their_run_comes(spark, tmp_path):
+    harness = Harness(spark, tmp_path, ErrorFeed, "build_log", "import_runs")
+    harness.deliver(line(1, fk_htr_id=9)).run()
+    waiting = data_files(tmp_path / "job" / "table")
+    harness.deliver(line(2, fk_htr_id=9)).deliver({"htr_id": 8}, table="import_runs").run()
+    assert waiting and waiting.items() < data_files(tmp_path / "job" / "table").items()
+    job = harness.deliver({"htr_id": 9}, table="import_runs").run()
+    assert values(job.read(), "htr_id") == [9, 9]
+
+
+def test_small_batches_do_not_pile_up_files(spark, tmp_path):
+    harness = Harness(spark, tmp_path, partial(LiveArchive, compact_after=3), "build_log")
+    for number in range(0, 16, 2):
+        harness.deliver(line(number, "2024-03-01"), line(number + 1))
+    assert values(harness.run().read(), "log_id") == list(range(16))
+    assert len(data_files(tmp_path / "job" / "table")) <= 4
+
+
 @pytest.mark.parametrize("compact_after", [1, 2, 10])
 def test_compaction_changes_nothing_that_is_read(spark, tmp_path, compact_after):
     batches = [
