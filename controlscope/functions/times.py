@@ -24,6 +24,12 @@ def months_before(moment: datetime, months: int) -> datetime:
     return moment.replace(year=year, month=month_index + 1, day=min(moment.day, last_day))
 
 
+def next_month(moment: datetime) -> datetime:
+    """The start of the following calendar month."""
+    year, month_index = divmod(moment.year * 12 + moment.month, 12)
+    return datetime(year, month_index + 1, 1)
+
+
 def stamp(moment: datetime) -> str:
     """``yyyyMMddHHmmss``, which sorts as text in time order."""
     return moment.strftime("%Y%m%d%H%M%S")

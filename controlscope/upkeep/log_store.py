@@ -2,11 +2,12 @@
 
 import posixpath
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.functions.times import wall_clock, year_month
+from controlscope.functions.times import next_month, wall_clock, year_month
 from controlscope.settings import REPORTING_TIME
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.tables import Tables, small_table
@@ -14,7 +15,6 @@ from controlscope.sources.workspace import output_folder
 
 HOT_DAYS = 8
 ARCHIVE_DAYS = 366
-MID_MONTH = 15
 
 EXPIRY_SCHEMA = """
     archive_month string, newest_date timestamp_ntz, rows_before bigint, expired boolean
@@ -31,13 +31,17 @@ class LogStore:
             spark, posixpath.join(folder, "archive"), partition_by="archive_month"
         )
 
-    def catch_up(self, log: DataFrame) -> None:
-        """Adds to the hot table the lines of ``log`` above every id that the store has taken."""
-        taken = self.hot.notes().get("highest_id")
-        fresh = log if taken is None else log.where(F.col("log_id") > taken)
-        [(highest,)] = fresh.agg(F.max("log_id")).collect()
-        if highest is not None or not self.hot.exists():
-            self.hot.append(fresh.where(F.col("log_id") <= F.lit(highest)), highest_id=highest)
+    def catch_up(self, log: DataFrame, now: datetime | None = None) -> None:
+        """Adds the lines of ``log`` that the store lacks, however late they come.
+
+        Lines that would have gone with an expired month stay out. Given ``now``, those that are due
+        go straight to the archive; all others go to the hot table.
+        """
+        fresh = self._missing(log.where(~self._has_expired()))
+        if now:
+            self.add_to_archive(fresh.where(_older_than(now, HOT_DAYS)))
+            fresh = fresh.where(~_older_than(now, HOT_DAYS))
+        self.hot.append(fresh)
 
     def compact(self, now: datetime, days: int = HOT_DAYS) -> None:
         """Moves the hot lines older than ``days`` to the archive. Undated lines stay hot.
@@ -50,10 +54,11 @@ class LogStore:
         self.hot.replace(lines.where(~due))
 
     def add_to_archive(self, lines: DataFrame) -> None:
-        """Adds dated lines to their months, skipping those already there.
+        """Adds dated lines to their months, skipping those already there or expired.
 
         No archived file is rewritten, and ids are read only from those that could hold a line.
         """
+        lines = lines.where(~self._has_expired())
         lines = lines.withColumn("archive_month", year_month(F.col("log_date")))
         if self.archive.partitions():
             months, lowest = lines.agg(F.collect_set("archive_month"), F.min("log_id")).first()
@@ -70,7 +75,9 @@ class LogStore:
             .agg(F.max("log_date"), F.count("*"), F.every(_older_than(now, days)).alias("expired"))
             .collect()
         )
-        self.archive.drop_partitions(month.archive_month for month in months if month.expired)
+        if expired := {name: newest for name, newest, _, is_expired in months if is_expired}:
+            horizon = min(now - timedelta(days=days), next_month(max(expired.values())))
+            self.archive.drop_partitions(expired, expired_before=horizon.isoformat())
         return small_table(self._spark, months, EXPIRY_SCHEMA)
 
     def lines(self) -> DataFrame:
@@ -94,6 +101,26 @@ class LogStore:
             )
         )
 
+    def _has_expired(self) -> Column:
+        horizon = self.archive.notes().get("expired_before")
+        return _older_than(datetime.fromisoformat(horizon), 0) if horizon else F.lit(False)
+
+    def _missing(self, log: DataFrame) -> DataFrame:
+        """The lines that are not stored. Ids are joined only in months whose checksums differ."""
+        parts = [part.read() for part in (self.hot, self.archive) if part.exists()]
+        if not parts:
+            return log
+        stored = reduce(DataFrame.union, (part.select("log_id", "log_date") for part in parts))
+        month = F.coalesce(year_month(F.col("log_date")), F.lit("undated"))
+
+        def checksums(lines: DataFrame) -> set:
+            sums = lines.groupBy(month).agg(F.count("*"), F.bit_xor(F.xxhash64("log_id")))
+            return set(sums.collect())
+
+        differs = month.isin([name for name, *_ in checksums(log) - checksums(stored)])
+        missing = log.where(differs).join(stored.where(differs), "log_id", "left_anti")
+        return missing.select(log.columns)
+
 
 def _older_than(now: datetime, days: int) -> Column:
     date = F.col("log_date")
@@ -103,11 +130,9 @@ def _older_than(now: datetime, days: int) -> Column:
 def run_compact_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = REPORTING_TIME
 ) -> DataFrame:
-    """Takes the log into a store, compacts it as of mid-month and of now, and returns it."""
+    """Takes the log's new lines into a store, archives those that are due and returns the store."""
     store = LogStore(spark, output_folder(spark, out_dir, "log_store"))
-    store.catch_up(Tables(spark, data_dir)["build_log"])
-    if now.day > MID_MONTH:
-        store.compact(now.replace(day=MID_MONTH))
+    store.catch_up(Tables(spark, data_dir)["build_log"], now)
     store.compact(now)
     return store.lines()
 

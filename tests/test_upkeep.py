@@ -7,7 +7,7 @@ import pytest
 from controlscope.settings import REPORTING_TIME
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.tables import Tables
-from controlscope.upkeep.log_store import LogStore
+from controlscope.upkeep.log_store import LogStore, run_expire_archives
 from controlscope.upkeep.retention import (
     MAILBOX_POLICY,
     POLICIES,
@@ -100,3 +100,21 @@ def test_months_expire_whole_and_stay_expired(spark, tmp_path):
     store.catch_up(log)
     assert values(store.expire(REPORTING_TIME), "expired") == [False]
     assert months_of(store) == ["202303", "202303"]
+
+
+@pytest.mark.parametrize("now", [None, REPORTING_TIME])
+def test_a_late_line_with_a_lower_id_is_taken_in(spark, tmp_path, now):
+    log = log_of(spark, "2024-01-01", "2024-01-02", None, "2024-03-30", "2024-03-30")
+    store = LogStore(spark, str(tmp_path))
+    store.catch_up(log.where("log_id IN (1, 3)"), now)
+    # January has as many lines as before, but not the same one.
+    store.catch_up(log.where("log_id != 1"), now)
+    store.catch_up(log, now)
+    assert values(store.lines(), "log_id") == [0, 1, 2, 3, 4]
+
+
+def test_expiring_again_expires_nothing(spark, odd_dir, tmp_path):
+    first = run_expire_archives(spark, odd_dir, str(tmp_path)).collect()
+    second = run_expire_archives(spark, odd_dir, str(tmp_path)).collect()
+    assert any(month.expired for month in first)
+    assert sorted(second) == sorted(month for month in first if not month.expired)
