@@ -2,9 +2,15 @@
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MAX_PREFIXES = 16
+DIGEST_BYTES = 32
 
 
 def fold(text: Column | str) -> Column:
@@ -25,6 +31,22 @@ def equals_text(text: Column | str, value: str) -> Column:
     return fold(text) == fold(F.lit(value))
 
 
+def starts_like(text: str, value: str) -> Column:
+    """A test that every spelling of ``value`` passes and that, unlike folding, a scan can apply.
+
+    It names the spellings of the first few ASCII characters.
+    """
+    prefixes = [""]
+    # An i before a combining dot may be the lower case of a single dotted capital.
+    for character in re.match(r"(?:(?!i\u0307)[ -~])*", value.rstrip(" ").lower())[0]:
+        # The Kelvin sign is the one other character that lower-cases to an ASCII letter.
+        spellings = {character, character.upper(), character.replace("k", "\N{KELVIN SIGN}")}
+        if len(prefixes) * len(spellings) > MAX_PREFIXES:
+            break
+        prefixes = [prefix + spelling for prefix in prefixes for spelling in sorted(spellings)]
+    return reduce(or_, map(F.col(text).startswith, prefixes))
+
+
 def is_one_of(text: Column | str, values: Iterable[str]) -> Column:
     """Whether the text is some spelling of one of ``values``."""
     return fold(text).isin([fold(F.lit(value)) for value in values])
@@ -59,6 +81,23 @@ def join_items(items: Column, separator: str = ", ") -> Column:
     return F.when(F.size(F.array_compact(items)) > 0, F.array_join(items, separator))
 
 
+def exact_text(column: T.StructField) -> Column:
+    """A column of any type as text that differs whenever the values do."""
+    value = F.col(quote_name(column.name))
+    if isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType):
+        micros = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        return F.to_json(value, {"timestampFormat": f"{micros}XXX", "timestampNTZFormat": micros})
+    if isinstance(column.dataType, T.TimestampType):
+        value = F.unix_micros(value)
+    return F.hex(value) if isinstance(column.dataType, T.BinaryType) else value.cast("string")
+
+
+def short_form(text: Column) -> Column:
+    """At most 32 bytes that stand for a text: the text itself if shorter, else its digest."""
+    is_short = F.octet_length(text) < DIGEST_BYTES
+    return F.when(is_short, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+
 def row_text(*values: Column) -> Column:
     """One text for several values that is equal only if all of them are, nulls included."""
     texts = [value.cast("string") for value in values]
