@@ -13,6 +13,7 @@ from controlscope.functions.actions import (
 from controlscope.functions.times import hours_between, seconds_between
 from controlscope.operators.sequences import Sequences
 from controlscope.sources.tables import Tables
+from controlscope.sources.workspace import materialize
 
 
 def status_periods(actions: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def status_periods(actions: DataFrame) -> DataFrame:
 
     A period lasts until the next one starts; the last period of a finding has no ``valid_to``.
     """
-    reviews = actions.where(is_review()).select(*finding_columns(), *REVIEW_ORDER)
+    reviews = materialize(actions.where(is_review()).select(*finding_columns(), *REVIEW_ORDER))
     ends_period = ~F.col("next.ccs_status").eqNullSafe(F.col("ccs_status"))
     ends = ends_period.cast("long")
     return (
