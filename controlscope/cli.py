@@ -16,14 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 import controlscope
 from controlscope.exports.extracts import export
+from controlscope.exports.requests import Request, export_requests
 from controlscope.operators.tasks import FAILED
 from controlscope.plans.daily_upkeep import daily_upkeep
+from controlscope.plans.from_catalog import report_from_catalog
 from controlscope.plans.jobs import MODES, SWITCHES, ReportJobs
 from controlscope.plans.report_run import publish_reports
+from controlscope.plans.shared_folder import publish_shared_folder
+from controlscope.quality.reconciliation import compare_versions
 from controlscope.reports.custom import query_with_params
 from controlscope.settings import DEFAULT_SCOPE, Scope
-from controlscope.sources.databases import Database
+from controlscope.sources.databases import Database, databases_in_catalog, databases_in_folder
 from controlscope.sources.datasets import Dataset
+from controlscope.sources.folder_tree import describe_table_folders
+from controlscope.sources.formats import CSV, Csv
 from controlscope.sources.tables import Tables
 from controlscope.sources.versions import find_leftovers
 from controlscope.streaming.actions import LiveStaging, LiveStatus, OverdueReviews, ReviewSessions
@@ -45,6 +51,8 @@ QUERY_PACKAGES = (
     "staging",
     "upkeep",
 )
+# Options of the query command, each passed on to the queries that have a parameter of its name.
+QUERY_OPTIONS = ("year", "company", "table", "column", "value", "policies")
 
 # Each live job with the tables it reads as streams.
 STREAMS = {
@@ -83,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(options: argparse.Namespace) -> int:
     run = publish_reports(
-        _jobs(options, Tables(_session(), options.data)),
+        _jobs(options, _tables(options)),
         options.out,
         options.mode,
         options.switches,
@@ -93,21 +101,52 @@ def _report(options: argparse.Namespace) -> int:
     return _show(run.summary())
 
 
+def _publish(options: argparse.Namespace) -> int:
+    settings = (_dialect(options), options.now, _scope(options))
+    return _show(publish_shared_folder(_tables(options), options.out, *settings))
+
+
+def _catalog(options: argparse.Namespace) -> int:
+    run = report_from_catalog(_databases(options), _tables(options), options.out, _scope(options))
+    return _show(run.failed_tables)
+
+
+def _extract(options: argparse.Namespace) -> int:
+    databases, dialect = _databases(options), _dialect(options)
+    return _show(export_requests(_session(), databases, options.requests, options.out, dialect))
+
+
+def _compare(options: argparse.Namespace) -> int:
+    old, new = (Tables(_session(), folder) for folder in (options.old, options.new))
+    result = Dataset(_session(), options.out)
+    result.replace(compare_versions(old, new, dict(options.key)))
+    return _show(result.read())
+
+
 def _upkeep(options: argparse.Namespace) -> int:
-    tables, jobs_on = Tables(_session(), options.data), partial(_jobs, options)
+    tables, jobs_on = _tables(options), partial(_jobs, options)
     return _show(daily_upkeep(tables, options.out, options.now, options.policies, jobs_on))
 
 
 def _query(options: argparse.Namespace) -> int:
     query = find_queries()[options.name]
+    parameters = inspect.signature(query).parameters.keys()
+    chosen = {
+        name: value for name in QUERY_OPTIONS if (value := getattr(options, name)) is not None
+    }
+    if _dialect(options) != CSV:
+        chosen["dialect"] = _dialect(options)
+    if unknown := chosen.keys() - parameters:
+        logging.error("%s takes no %s", options.name, ", ".join(sorted(unknown)))
+        return 1
     offered = {
         "now": options.now,
         "scope": _scope(options),
         "out_dir": posixpath.join(options.out, options.name),
     }
-    accepted = offered.keys() & inspect.signature(query).parameters.keys()
+    chosen |= {name: offered[name] for name in offered.keys() & parameters}
     result = Dataset(_session(), posixpath.join(options.out, "results", options.name))
-    result.replace(query(_session(), options.data, **{name: offered[name] for name in accepted}))
+    result.replace(query(_session(), options.data, **chosen))
     return _show(result.read())
 
 
@@ -115,7 +154,8 @@ def _sql(options: argparse.Namespace) -> int:
     tables = Tables(_session(), options.data)
     parameters = {name: tables.as_stored(name) for name in options.tables} | dict(options.value)
     text = options.file.read_text(encoding="utf-8")
-    export(query_with_params(tables.spark, text, parameters), options.out).show(SHOWN_ROWS)
+    rows = query_with_params(tables.spark, text, parameters)
+    export(rows, options.out, _dialect(options)).show(SHOWN_ROWS)
     return 0
 
 
@@ -158,6 +198,26 @@ def _scope(options: argparse.Namespace) -> Scope:
     return Scope(tuple(sorted(set(options.years))))
 
 
+def _dialect(options: argparse.Namespace) -> Csv:
+    return Csv(options.separator, options.encoding)
+
+
+def _tables(options: argparse.Namespace) -> Tables:
+    tables = Tables(_session(), options.data)
+    if tree := getattr(options, "imported", None):
+        return tables.substituting({"table_files": describe_table_folders(tables.spark, tree)})
+    return tables
+
+
+def _databases(options: argparse.Namespace) -> list[Database]:
+    if options.databases:
+        return databases_in_folder(_session(), options.databases)
+    found = (
+        databases_in_catalog(_session(), name, options.namespaces) for name in options.catalogs
+    )
+    return [database for databases in found for database in databases]
+
+
 def _jobs(options: argparse.Namespace, tables: Tables) -> ReportJobs:
     folders = {"master": options.master, "warehouse": options.warehouse}
     databases = {
@@ -184,6 +244,13 @@ def _policy(text: str) -> Policy:
     return Policy(parts[1], parts[2], int(parts[3]))
 
 
+def _request(text: str) -> Request:
+    parts = re.fullmatch(r"(\d+):([^:]+):([^:]+)(?::([^=]+)=(.*))?", text, re.DOTALL)
+    if not parts:
+        raise argparse.ArgumentTypeError(f"{text!r} is not YEAR:SCHEMA:NAME[:COLUMN=VALUE]")
+    return Request(int(parts[1]), parts[2], parts[3], parts[4], parts[5] or "")
+
+
 def _show(result: DataFrame) -> int:
     result.show(SHOWN_ROWS, truncate=60)
     return int("status" in result.columns and not result.where(result.status == FAILED).isEmpty())
@@ -202,7 +269,17 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now().replace(microsecond=0),
         help="the source system's wall-clock time, as 2024-03-31T10:00 (default: the clock)",
     )
-    dumping = argparse.ArgumentParser(add_help=False, parents=[timed])
+    dialect = argparse.ArgumentParser(add_help=False)
+    dialect.add_argument("--separator", default=CSV.separator, help="between the fields of a CSV")
+    dialect.add_argument("--encoding", default=CSV.encoding, help="of a CSV, such as ISO-8859-1")
+    source = argparse.ArgumentParser(add_help=False)
+    either = source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--catalogs", nargs="+", help="Spark catalogs that hold the databases")
+    either.add_argument("--databases", help="or a folder with <database>/<schema>/<table>")
+    source.add_argument("--namespaces", default="*", help="a pattern for the catalogs' namespaces")
+    reporting = argparse.ArgumentParser(add_help=False, parents=[timed])
+    reporting.add_argument("--imported", help="a tree of tables to measure in place of table_files")
+    dumping = argparse.ArgumentParser(add_help=False, parents=[reporting])
     dumping.add_argument("--master", help="the master database, as <schema>/<table> folders")
     dumping.add_argument("--warehouse", help="likewise (default: the large tables of --data)")
     dumping.add_argument("--clock24", action="store_true", help="print hours from 00 to 23")
@@ -221,15 +298,36 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--archive", action="store_true", help="keep earlier runs beside this one")
     report.add_argument("--resume", action="store_true", help="finish the last run in the folder")
 
+    command("publish", _publish, "put the standard reports at fixed paths", reporting, dialect)
+    command("catalog", _catalog, "write the action reports from live databases", common, source)
+
+    extract = command("extract", _extract, "dump any tables or views to CSV", source, dialect)
+    extract.add_argument(
+        "requests", nargs="+", type=_request, metavar="YEAR:SCHEMA:NAME[:COLUMN=VALUE]"
+    )
+    extract.add_argument("--out", required=True, help="folder to write to")
+
+    compare = command("compare", _compare, "list the rows that differ between two table folders")
+    compare.add_argument("old")
+    compare.add_argument("new")
+    compare.add_argument(
+        "--key", nargs=2, action="append", required=True, metavar=("TABLE", "COLUMN")
+    )
+    compare.add_argument("--out", required=True, help="folder to write to")
+
     upkeep = command("upkeep", _upkeep, "archive logs, trim tables, then publish all", dumping)
     upkeep.add_argument(
         "--policies", nargs="+", type=_policy, default=POLICIES, metavar="TABLE:COLUMN:MONTHS"
     )
 
-    query = command("query", _query, "run one query and store its result", timed)
+    query = command("query", _query, "run one query and store its result", timed, dialect)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
+    query.add_argument("--year", type=int, help="of an extract")
+    for name in ("company", "table", "column", "value"):
+        query.add_argument(f"--{name}", help="of an extract")
+    query.add_argument("--policies", nargs="+", type=_policy, metavar="TABLE:COLUMN:MONTHS")
 
-    sql = command("sql", _sql, "write the result of your own query as CSV", places)
+    sql = command("sql", _sql, "write the result of your own query as CSV", places, dialect)
     sql.add_argument("file", type=Path)
     sql.add_argument("--tables", nargs="+", default=(), help="used as IDENTIFIER(:<table>)")
     sql.add_argument("--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"))

@@ -5,17 +5,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from controlscope.operators.tasks import attempt
-from controlscope.plans.jobs import ReportJobs
+from controlscope.operators.tasks import OK, attempt
+from controlscope.plans.jobs import Output, ReportJobs
 from controlscope.plans.report_run import publish_reports
 from controlscope.settings import REPORTING_TIME
+from controlscope.sources import files
 from controlscope.sources.tables import Tables, small_table
+from controlscope.sources.versions import INDEX, find_leftovers
 from controlscope.upkeep.log_store import LogStore
 from controlscope.upkeep.retention import POLICIES, Policy, apply_retention
 
-SUMMARY_SCHEMA = "step string, target string, rows_removed bigint, rows_after bigint, status string"
+AWAITING_REMOVAL = "awaiting removal"
+
+SUMMARY_SCHEMA = """
+    step string, target string, rows_removed bigint, rows_after bigint, status string,
+    stale_rows bigint, stale_bytes bigint, stale_paths array<string>
+"""
 
 
 def daily_upkeep(
@@ -31,29 +38,56 @@ def daily_upkeep(
     under ``folder``; the source is only read. ``jobs_on`` sets up the reports and is given the
     trimmed tables. A failed step is recorded and the rest go on, reading a table untrimmed if its
     trim failed.
+
+    No run deletes what an earlier run wrote. Where a step leaves expired or superseded data on
+    storage, its status is ``awaiting removal`` and the ``stale_`` columns say how much and where.
+    Rows are counted in tables only, and a report job's files are listed with its first output.
     """
     tables.check_reachable()
     store = LogStore(tables.spark, posixpath.join(folder, "logs"))
 
+    def archived() -> int:
+        return store.archive.read().count() if store.archive.exists() else 0
+
     def compact() -> tuple[int, int]:
-        store.catch_up(tables["build_log"])
-        before = store.hot.read().count()
+        before = archived()
+        store.catch_up(tables["build_log"], now)
         store.compact(now)
-        after = store.hot.read().count()
-        return before - after, after
+        return archived() - before, store.hot.read().count()
 
     def expire() -> tuple[int, int]:
         dropped = sum(month.rows_before for month in store.expire(now).collect() if month.expired)
-        return dropped, store.archive.read().count()
+        return dropped, archived()
+
+    def verdict(status: str, *place: str) -> tuple:
+        return _with_stale_data(tables.spark, status, posixpath.join(folder, *place))
 
     summary = []
     for step, target, work in (("compact", "hot", compact), ("expire", "archive", expire)):
         outcome = attempt(step, work)
-        summary.append((step, target, *(outcome.value or (None, None)), outcome.status))
+        counts = outcome.value or (None, None)
+        summary.append((step, target, *counts, *verdict(outcome.status, "logs", target)))
 
     trimmed, trims = apply_retention(tables, policies, now, posixpath.join(folder, "trimmed"))
-    summary += [("trim", t.table, t.rows_removed, t.rows_kept, t.status) for t in trims]
+    for trim in trims:
+        counts = (trim.rows_removed, trim.rows_kept)
+        summary.append(("trim", trim.table, *counts, *verdict(trim.status, "trimmed", trim.table)))
 
     run = publish_reports(replace(jobs_on(trimmed), now=now), posixpath.join(folder, "reports"))
-    summary += [("report", o.name, None, o.row_count, o.status) for o in run.outputs()]
+    for job, record in run.results().items():
+        first, *others = record.outputs or [Output(job, None, record.status)]
+        stale = verdict(first.status, "reports", job)
+        summary.append(("report", first.name, None, first.row_count, *stale))
+        summary += [("report", o.name, None, o.row_count, o.status, 0, 0, []) for o in others]
     return small_table(tables.spark, summary, SUMMARY_SCHEMA)
+
+
+def _with_stale_data(spark: SparkSession, status: str, folder: str) -> tuple[str, int, int, list]:
+    """A step's status, and the table rows, bytes and paths under its folder that nothing needs."""
+    paths = [path for path in find_leftovers(spark, folder) if f"/{INDEX}/" not in path]
+    if not paths:
+        return status, 0, 0, []
+    reader = spark.read.schema("unread int").option("pathGlobFilter", "*.parquet")
+    rows = reader.parquet(*paths, recursiveFileLookup=True).count()
+    size = sum(files.size_of(spark, path) for path in paths)
+    return AWAITING_REMOVAL if status == OK else status, rows, size, paths

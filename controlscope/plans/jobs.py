@@ -136,6 +136,8 @@ class ReportJobs:
 
     def export_master_tables(self, folder: str) -> list[Output]:
         """The allow-listed tables of the master database."""
+        if self.master is None:
+            raise ValueError("no master database was given")
         return self._dump(folder, "export_master_tables", self.master, MASTER_TABLES)
 
     def _yearly(self, folder: str, name: str, report: Callable[..., DataFrame]) -> list[Output]:

@@ -12,7 +12,6 @@ from controlscope.functions.text import quote_name
 from controlscope.reports.publishing import single_report
 from controlscope.sources.tables import Tables
 from controlscope.sources.views import temporary_view
-from controlscope.sources.workspace import output_folder
 
 COUNT_MATCHES = """
     SELECT :table_name AS table_name, :column_name AS column_name, :value AS bound_value,
@@ -21,15 +20,6 @@ COUNT_MATCHES = """
     WHERE lower(rtrim(IDENTIFIER(:column))) = lower(rtrim(:value))
 """
 
-# (table, column, value). The last value is meant to match nothing: its quotes must stay data.
-SPOT_CHECKS = (
-    ("build_log", "log_module", "LFBK"),
-    ("build_log", "log_type", "ERROR"),
-    ("ccs_actions", "database_name", "fy2022"),
-    ("ccs_actions", "schema_name", "0042"),
-    ("ccs_actions", "ccs_usr_name", "x' OR '1'='1"),
-)
-
 
 @dataclass(frozen=True)
 class Name:
@@ -54,21 +44,16 @@ def query_with_params(spark: SparkSession, text: str, parameters: Mapping[str, A
         return spark.sql(text, args={name: bind(value) for name, value in parameters.items()})
 
 
-def run_query_with_params(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    text: str = COUNT_MATCHES,
-    choices: Iterable[tuple[str, str, str]] = SPOT_CHECKS,
+def write_custom_report(
+    tables: Tables, choices: Iterable[tuple[str, str, str]], folder: str, text: str = COUNT_MATCHES
 ) -> DataFrame:
-    """Runs one query for each choice of table, column and value, and writes the results."""
-    tables = Tables(spark, data_dir)
+    """Runs one query for each choice of table, column and value; returns the results as written."""
 
     def answer(table: str, column: str, value: str) -> DataFrame:
         names = {"table": tables[table], "column": Name(column)}
         values = {"table_name": table, "column_name": column, "value": value}
-        return query_with_params(spark, text, names | values)
+        return query_with_params(tables.spark, text, names | values)
 
-    report = reduce(DataFrame.unionByName, [answer(*choice) for choice in choices])
-    single_report(spark, output_folder(spark, out_dir, "custom_report")).replace(report)
-    return report
+    report = single_report(tables.spark, folder)
+    report.replace(reduce(DataFrame.unionByName, [answer(*choice) for choice in choices]))
+    return report.read()

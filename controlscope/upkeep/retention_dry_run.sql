@@ -1,4 +1,4 @@
--- What each retention policy would remove; the last names a column its table lacks.
+-- What each retention policy would remove.
 SELECT 'mailbox' AS table_name, 'ebx_creation' AS column_name,
        TIMESTAMP '2023-02-28 10:00:00' AS cutoff,
        count(*) FILTER (ebx_creation < TIMESTAMP '2023-02-28 10:00:00') AS rows_removed,
@@ -25,5 +25,3 @@ SELECT 'import_runs' AS table_name, 'htr_date_start' AS column_name,
            AS oldest_kept,
        'ok' AS status
 FROM import_runs
-UNION ALL
-SELECT 'import_runs', 'log_date', TIMESTAMP '2022-01-31 10:00:00', NULL, NULL, NULL, NULL, 'failed'

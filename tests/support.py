@@ -82,10 +82,10 @@ def values(result, column):
 
 
 def duck(folder):
-    """A DuckDB connection with a view for each source table."""
+    """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

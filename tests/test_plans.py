@@ -1,21 +1,48 @@
 """Choosing, running, resuming and accounting for the multi-step jobs."""
 
+import subprocess
+import sys
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from controlscope.cli import find_queries, main
+from controlscope.plans.daily_upkeep import daily_upkeep
 from controlscope.plans.fiscal_year import write_fiscal_year_reports
 from controlscope.plans.jobs import SWITCH_OF_JOB, SWITCHES, Output, ReportJobs, choose_jobs
 from controlscope.plans.report_run import ReportRun, publish_reports
+from controlscope.reports.actions import run_latest_status
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.tables import Tables
 from controlscope.streaming.logs import LiveArchive
 from controlscope.upkeep.log_store import LogStore
-from tests.support import action, at, data_files, duck, values, write_table
+from tests.support import (
+    action,
+    at,
+    data_files,
+    duck,
+    rows_of,
+    values,
+    without_broadcasts,
+    write_table,
+)
 
 NOW = ("--now", "2024-03-31T10:00")
 
+EARLIER_PROCESS = """
+import sys
+from pyspark.sql import SparkSession
+from controlscope.sources.workspace import materialize
+from controlscope.upkeep.log_store import run_compact_logs
+
+data, out, shared = sys.argv[1:]
+settings = {"spark.ui.enabled": "false", "spark.checkpoint.dir": shared}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+materialize(run_compact_logs(spark, data, out))
+spark.stop()
+"""
+
 
 def test_modes_choose_jobs_by_their_switches():
     assert choose_jobs("all", ["users"]) == list(SWITCH_OF_JOB)
@@ -105,6 +132,60 @@ def test_a_failed_yearly_report_stops_no_other(spark, tmp_path):
     assert values(rejected, "table_name") == ["[fy2022].[0042].[T_BAD_CCS]"]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_yearly_job_scans_its_source_once_and_leaves_no_table(
+    spark, odd_dir, tmp_path, broadcasts
+):
+    tables, scanned = Tables(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    actions, shared = tables["ccs_actions"], spark.conf.get("spark.checkpoint.dir")
+    watched = tables.substituting({"ccs_actions": actions.mapInArrow(counting, actions.schema)})
+    before = data_files(shared)
+    with nullcontext() if broadcasts else without_broadcasts(spark):
+        outputs = write_fiscal_year_reports(watched, str(tmp_path / "years"))
+        run_latest_status(spark, odd_dir, str(tmp_path / "status"))
+    assert {output.status for output in outputs} == {"ok"}
+    assert scanned.value == actions.count() and data_files(shared) == before
+
+
+def test_a_dump_without_its_database_is_recorded_as_failed(spark, odd_dir, tmp_path):
+    command = ["report", "explicit", "--switches", "master", "--data", odd_dir]
+    assert main([*command, "--out", str(tmp_path)]) == 1
+    [record] = ReportRun(spark, str(tmp_path)).history()
+    assert record.status == "failed" and "no master database" in record.error
+
+
+def test_upkeep_says_what_an_earlier_process_left_on_storage(spark, tmp_path):
+    dates = ["2023-04-01", "2023-04-02", "2024-01-01"]
+    lines = [{"log_id": n, "log_date": at(date)} for n, date in enumerate(dates)]
+    write_table(tmp_path / "build_log.parquet", "build_log", lines)
+    out, shared = tmp_path / "out", tmp_path / "shared"
+    command = [sys.executable, "-c", EARLIER_PROCESS, tmp_path, out / "logs", shared]
+    subprocess.run(command, check=True, timeout=300, cwd=Path(__file__).parent.parent)
+    assert not data_files(shared)
+
+    summary = daily_upkeep(Tables(spark, str(tmp_path)), str(out), at("2024-07-01"))
+    [expiry] = summary.where("step = 'expire'").collect()
+    [month] = expiry.stale_paths
+    assert (expiry.rows_removed, expiry.rows_after, expiry.status) == (2, 1, "awaiting removal")
+    assert month.endswith("=202304") and expiry.stale_rows == 2
+    assert expiry.stale_bytes == sum(path.stat().st_size for path in data_files(month))
+    assert summary.count() == 22
+
+
+def test_the_dry_run_command_previews_the_users_policies(spark, odd_dir, tmp_path):
+    command = ["query", "retention_dry_run", "--data", odd_dir, "--out", str(tmp_path), *NOW]
+    assert main(command) == 0
+    assert main([*command, "--policies", "mailbox:sent_at:1"]) == 1
+    stored = Dataset(spark, str(tmp_path / "results" / "retention_dry_run")).read()
+    assert rows_of(stored.select("column_name", "status")) == [("sent_at", "failed")]
+
+
 def test_the_upkeep_command_reports_from_trimmed_tables(spark, odd_dir, tmp_path):
     for name in ("Control", "tenant"):
         write_table(tmp_path / f"master/dbo/{name}.parquet", "companies", [{"cpy_code": "1"}])

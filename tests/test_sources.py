@@ -16,7 +16,7 @@ from controlscope.exports.database_copy import copy_database_table
 from controlscope.exports.extracts import export
 from controlscope.settings import Scope
 from controlscope.sources import files
-from controlscope.sources.databases import Database, stack_action_tables
+from controlscope.sources.databases import Database, databases_in_catalog
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.folder_tree import (
     describe_table_folders,
@@ -28,6 +28,7 @@ from controlscope.sources.jdbc import Connection, read_database_table
 from controlscope.sources.tables import Tables, small_table
 from controlscope.sources.versions import Version, VersionedFolder, find_leftovers
 from controlscope.sources.workspace import Scratch, materialize, shared_folder
+from controlscope.staging.gathering import gather_action_tables
 from tests.odd_tables import TEXTS, TIMES
 from tests.support import (
     action,
@@ -219,10 +220,10 @@ def test_action_tables_are_stacked_from_a_relational_database(spark):
         session.createStatement().execute(f"CREATE TABLE {table} ({columns})")
         session.createStatement().execute(f"INSERT INTO {table} (ccs_id, ccs_key) VALUES (1, 'é ')")
     catalog = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-    with configured(spark, {"spark.sql.catalog.fy": catalog, "spark.sql.catalog.fy.url": url}):
-        year = Database.from_catalog("fy2022", spark, ["fy.`0042`", "fy.`0007`"])
-        stacked = stack_action_tables(spark, [year])
-    assert stacked.dtypes == stack_action_tables(spark, []).dtypes
+    setting = "spark.sql.catalog.fy2022"
+    with configured(spark, {setting: catalog, f"{setting}.url": url}):
+        stacked, failures = gather_action_tables(spark, databases_in_catalog(spark, "fy2022", "0*"))
+    assert not failures and stacked.dtypes == gather_action_tables(spark, []).actions.dtypes
     assert bag(stacked, "schema_name", "table_name", "ccs_id", "ccs_key") == Counter(
         [("0042", "T_A_CCS", 1, "é "), ("0007", "txbyccs", 1, "é ")]
     )
@@ -242,7 +243,7 @@ def test_a_database_is_listed_from_the_catalog_without_its_views(spark):
     spark.sql("CREATE DATABASE listed")
     spark.range(2).write.saveAsTable("listed.things")
     spark.sql("CREATE VIEW listed.some_things AS SELECT * FROM listed.things")
-    [table] = Database.from_catalog("warehouse", spark, ["listed"]).tables()
+    [table] = databases_in_catalog(spark, "spark_catalog", "listed")[0].tables()
     assert (table.schema, table.name, table.read().count()) == ("listed", "things", 2)
 
 
