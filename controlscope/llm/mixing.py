@@ -40,14 +40,16 @@ class Mixture:
 
     A domain without a weight gets none, and weights of unknown domains are ignored. No document is
     drawn more than ``max_rate`` times. By default the total is that at which the scarcest domain
-    gives ``usage`` of all it could. Fitting ends when every domain is within ``tolerance`` of its
-    target, as a part of the total, or comes no closer.
+    gives ``usage`` of all it could, but no less than the part ``least_kept`` of the corpus. Fitting
+    ends when every domain is within ``tolerance`` of its target, as a part of the total, or comes
+    no closer.
     """
 
     weights: Mapping[str, float] = field(default_factory=STANDARD_WEIGHTS.copy)
     total_tokens: float | None = None
     max_rate: float = 1.0
     usage: float = 0.95
+    least_kept: float = 0.4
     tolerance: float = 1e-4
     max_steps: int = 64
 
@@ -60,7 +62,8 @@ class Mixture:
         if self.total_tokens is not None:
             return shares * self.total_tokens
         wanted = shares > 0
-        return shares * self.usage * self.max_rate * (supply[wanted] / shares[wanted]).min()
+        attainable = self.usage * self.max_rate * (supply[wanted] / shares[wanted]).min()
+        return shares * max(attainable, self.least_kept * supply.sum())
 
 
 def mixing_rates(

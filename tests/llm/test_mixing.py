@@ -58,6 +58,12 @@ def test_a_domain_that_is_too_scarce_gives_all_it_has(spark, caplog):
     assert rates == pytest.approx([0.25, 0.25, 1], abs=1e-4) and "instead of" in caplog.text
 
 
+def test_the_scarcest_domain_sets_the_total_unless_it_has_next_to_nothing():
+    mixture, domains = Mixture({"a": 1, "b": 1}), ("a", "b")
+    assert mixture.targets(domains, np.array([600, 400])) == pytest.approx([380, 380])
+    assert mixture.targets(domains, np.array([999, 1])) == pytest.approx([200, 200])
+
+
 def test_the_drawn_corpus_has_the_wanted_languages(corpus, model):
     mixture = Mixture({"en": 0.2, "de": 0.8, "unknown": 5}, max_rate=4)
     drawn = bag(mix_documents(corpus, model, mixture), "lang")
