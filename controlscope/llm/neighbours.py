@@ -31,6 +31,7 @@ from controlscope.llm.vectors import (
     pair_cosines,
     unit_rows,
 )
+from controlscope.operators.joins import fits_broadcast, lookup
 from controlscope.operators.ranking import first_rows
 from controlscope.sources.tables import small_table
 from controlscope.sources.workspace import materialize
@@ -184,14 +185,19 @@ def _search_shards(index: TreeIndex, queries: DataFrame, visits: int, search: Se
     places = zip(range(len(sizes)), first_shards.tolist(), shard_counts.tolist())
     layout = small_table(queries.sparkSession, places, "leaf int, first long, shards long")
     shard = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))
-    blocks = 1 + queries.count() // search.block_queries
-    candidates = index.rows.join(F.broadcast(layout), "leaf").select(
-        *index.rows.columns,
-        shard.alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    routed = materialize(queries.select("vec_id", "embedding", F.inline(route("embedding"))))
+    # A shard is copied once for each block of its own visitors, and not at all if it has none.
+    crowds = routed.groupBy("shard").agg(
+        F.ceil(F.count("*") / search.block_queries).alias("blocks")
+    )
+    sharded = index.rows.join(F.broadcast(layout), "leaf").withColumn("shard", shard)
+    small = fits_broadcast(crowds)
+    candidates = lookup(sharded, crowds, ["shard"], "inner", small=small).select(
+        *index.rows.columns, "shard", F.explode(F.sequence(F.lit(1), "blocks")).alias("block")
+    )
+    visitors = lookup(routed, crowds, ["shard"], "inner", small=small).select(
+        *routed.columns, (1 + F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).alias("block")
     )
-    block = F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block")
-    visitors = queries.select("vec_id", "embedding", block, F.inline(route("embedding")))
 
     def compare(own_visitors: pa.Table, own_candidates: pa.Table) -> pa.Table:
         return _compare(search.count, own_visitors, own_candidates)
