@@ -29,6 +29,8 @@ HASH_SEED = 42
 CHUNK_BYTES = 1 << 20
 # So many shingles of a text are hashed at a time.
 SHINGLE_STEP = 1 << 15
+# Comparing a visitor with so many residents costs about as much as the longer code's extra visits.
+FEW_RESIDENTS = 64
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,19 @@ class HammingCode:
 
     Two fingerprints differ no more on those bits than on all 64, so every length gives the same
     links. At a threshold of 2, five check bits make 156 visits per fingerprint to 2^26 anchors and
-    six make 651 to 2^57; the longer code pays from some billions of fingerprints on.
+    six make 651 to 2^57.
     """
 
-    check_bits: int = 5
+    check_bits: int
 
     covering_radius = 1
 
+    @classmethod
+    def for_size(cls, fingerprints: int) -> "HammingCode":
+        """The code with the fewest visits that leaves an anchor few residents on average."""
+        codes = map(cls, (5, 6))
+        return next(c for c in codes if fingerprints >> (c.length - c.check_bits) < FEW_RESIDENTS)
+
     @property
     def length(self) -> int:
         """How many bits the code covers."""
@@ -93,9 +101,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return map_texts(text, lambda: compute, "long", CHUNK_BYTES)
 
 
-def close_fingerprints(
-    distinct: DataFrame, max_distance: int, code: HammingCode = HammingCode()
-) -> DataFrame:
+def close_fingerprints(distinct: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:
     """Each pair of distinct values of ``fingerprint`` within ``max_distance`` bits, once.
 
     A pair is the row of the smaller value with the larger as ``visitor``. A fingerprint has a
@@ -114,10 +120,7 @@ def close_fingerprints(
 
 
 def simhash_components(
-    documents: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = 2,
-    code: HammingCode = HammingCode(),
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Each ``doc_id`` with its ``fingerprint`` and the least id that links reach, ``component_id``.
 
@@ -130,6 +133,7 @@ def simhash_components(
         texts.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    code = HammingCode.for_size(firsts.count())
     with Scratch(documents.sparkSession) as scratch:
         pairs = scratch.store(close_fingerprints(firsts, max_distance, code))
         edges = pairs.join(firsts.toDF("visitor", "target"), "visitor")

@@ -49,6 +49,10 @@ def test_anchors_find_each_close_pair_once(spark, check_bits, distance):
     assert sorted(rows_of(close_fingerprints(table, distance, HammingCode(check_bits)))) == expected
 
 
+def test_the_code_grows_with_the_corpus():
+    assert [HammingCode.for_size(size).length for size in (0, 10**9, 10**11)] == [31, 31, 63]
+
+
 def test_chains_of_edits_mass_copies_and_odd_texts_equal_brute_force(spark):
     words, texts = prose(0, 600).split(), []
     for edit in range(60):
