@@ -1,15 +1,20 @@
 """Deleting from each document the blocks of lines that an earlier document already holds.
 
 Documents that share a rare line are aligned by patience diff. Each holder of such a line is paired
-with its first holder only, so the pairs are no more than the lines. A frequent line, such as a
-footer, does not show that two documents overlap, but a whole passage does however often it occurs,
-so passages pair their holders too. Mass copies are therefore cut like rare ones.
+with its first holder only, so the pairs are no more than the lines. A frequent line such as "Yes."
+does not show that two documents overlap. So that no block is missed for being frequent, as in a
+mass of copies, the shortest runs of lines that would be deleted, *passages*, pair their holders
+too.
+
+A very long document is paired and aligned in overlapping sections, so that no pair costs its whole
+length.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +29,28 @@ from controlscope.operators.joins import lookup
 from controlscope.sources.workspace import Scratch, materialize
 
 CHUNK_BYTES = 1 << 20
-OUTLINE = ("numbers", "words", "lines", "passages")
+
+
+class Section(NamedTuple):
+    """The numbers, word counts and hashes of some lines with words, and their passages' hashes."""
+
+    numbers: list[int]
+    words: list[int]
+    lines: list[int]
+    passages: list[int]
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as overlap.
+    """Blocks of under ``block_words`` words may well be chance and stay.
 
-    A line is rare if at most ``rare_documents`` hold it. A passage is a run of lines with at least
-    ``passage_words`` words, or a whole document. Blocks of under ``block_words`` words may well be
-    chance and stay.
+    A section starts every ``section_lines`` lines, and a line is rare if at most ``rare_holders``
+    sections hold it. Those two decide what is aligned with what, not how large a block must be.
     """
 
-    rare_documents: int = 32
-    passage_words: int = 25
     block_words: int = 5
+    rare_holders: int = 32
+    section_lines: int = 1024
 
 
 def remove_repeated_blocks(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -66,32 +78,30 @@ def remove_repeated_blocks(documents: DataFrame, overlap: Overlap = Overlap()) -
 def repeated_lines(documents: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``doc_id`` that repeats an earlier document, with the line numbers to be ``removed``."""
     with Scratch(documents.sparkSession) as scratch:
-        outlined = documents.select("doc_id", _outline("text", overlap).alias("outline"))
-        outlines = scratch.store(outlined.select("doc_id", "outline.*"))
-        pairs = scratch.store(overlapping_pairs(outlines, overlap))
-        originals = outlines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("other"))
-        sides = lookup(pairs, originals, ["earlier"], "inner", small=False).join(outlines, "doc_id")
-        numbers = sides.select("doc_id", F.explode(_lines_in_blocks(overlap)).alias("number"))
-        removed = F.sort_array(F.collect_set("number")).alias("removed")
+        exploded = documents.select("doc_id", F.posexplode(_sections("text", overlap)))
+        named = exploded.select(F.struct("doc_id", "pos").alias("section"), "col.*")
+        sections = scratch.store(named)
+        pairs = scratch.store(overlapping_pairs(sections, overlap))
+        originals = sections.select("section", "lines").toDF("earlier", "other")
+        paired = lookup(pairs, originals, ["earlier"], "inner", small=False)
+        sides = paired.join(sections, "section")
+        numbers = sides.select("section.doc_id", F.explode(_lines_in_blocks(overlap)))
+        removed = F.sort_array(F.collect_set("col")).alias("removed")
         return materialize(numbers.groupBy("doc_id").agg(removed))
 
 
-def overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc_id`` with every ``earlier`` first holder of its rare lines and its passages."""
-
-    def clues(column: str) -> DataFrame:
-        clue = F.explode(F.array_distinct(column)).alias("clue")
-        return outlines.select("doc_id", clue, F.lit(column == "passages").alias("is_passage"))
-
-    held = clues("lines").unionByName(clues("passages"))
-    telling = F.col("is_passage") | (F.col("holders") <= overlap.rare_documents)
-    firsts = (
-        held.groupBy("clue", "is_passage")
-        .agg(F.min("doc_id").alias("earlier"), F.count("*").alias("holders"))
-        .where((F.col("holders") > 1) & telling)
+def overlapping_pairs(sections: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``section`` with every ``earlier`` first holder of its rare lines and its passages."""
+    clues = sections.select(
+        "section", "passages", F.posexplode(F.array_union("passages", "lines")).alias("at", "clue")
     )
-    pairs = lookup(held, firsts, ["clue", "is_passage"], "inner", small=False)
-    return pairs.where(F.col("earlier") < F.col("doc_id")).select("doc_id", "earlier").distinct()
+    held = clues.select("section", "clue", (F.col("at") < F.array_size("passages")).alias("whole"))
+    holders = F.count("*")
+    telling = (holders > 1) & ((holders <= overlap.rare_holders) | F.bool_or("whole"))
+    firsts = held.groupBy("clue").agg(F.min("section").alias("earlier"), telling.alias("telling"))
+    pairs = lookup(held, firsts.where("telling"), ["clue"], "inner", small=False)
+    is_later = F.col("earlier.doc_id") < F.col("section.doc_id")
+    return pairs.where(is_later).select("section", "earlier").distinct()
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,36 +110,41 @@ def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_blocks(documents).withColumn("lines_removed", F.array_size("removed"))
 
 
-def _outline(text: str, overlap: Overlap) -> Column:
-    """The number, word count and hash of each line that has words, and the passages' hashes."""
-
+def _sections(text: str, overlap: Overlap) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
-        rows = [_outline_of(text, overlap.passage_words) for text in texts.to_pylist()]
-        return pa.array(rows, pa.struct([(name, pa.list_(pa.int64())) for name in OUTLINE]))
+        rows = [list(_sections_of(text, overlap)) for text in texts.to_pylist()]
+        section = pa.struct([(name, pa.list_(pa.int64())) for name in Section._fields])
+        return pa.array(rows, pa.list_(section))
 
-    fields = ", ".join(f"{name}: array<long>" for name in OUTLINE)
-    return map_texts(text, lambda: compute, f"struct<{fields}>", CHUNK_BYTES)
+    fields = ", ".join(f"{name}: array<long>" for name in Section._fields)
+    return map_texts(text, lambda: compute, f"array<struct<{fields}>>", CHUNK_BYTES)
 
 
-def _outline_of(text: str, passage_words: int) -> tuple[list[int], ...]:
+def _sections_of(text: str, overlap: Overlap) -> Iterator[Section]:
+    """Sections that reach so far back that every passage lies wholly in one."""
     numbers, counts, hashes = [], [], []
     for number, line in enumerate(text.split("\n")):
         if words := line.split():
             numbers.append(number)
             counts.append(len(words))
             hashes.append(_hash(" ".join(words).encode()))
-    packed = np.array(hashes, "<i8")
-    passages = [_hash(packed[run].tobytes()) for run in _passages(counts, passage_words)]
-    return numbers, counts, hashes, passages
+    for start in range(0, len(hashes), overlap.section_lines):
+        own = slice(max(0, start - overlap.block_words), start + overlap.section_lines)
+        lines, runs = hashes[own], _passages(counts[own], overlap.block_words)
+        passages = {_hash_of_run(lines[first:end]) for first, end in runs}
+        yield Section(numbers[own], counts[own], lines, sorted(passages))
 
 
-def _passages(counts: list[int], passage_words: int) -> Iterator[slice]:
-    """From each line on, the shortest run with enough words; all lines if they have too few."""
+def _passages(counts: list[int], block_words: int) -> set[tuple[int, int]]:
+    """The shortest runs with enough words from and up to each line. They cover any longer run."""
     before = [0, *accumulate(counts)]
-    for start in range(len(counts)):
-        end = bisect_left(before, before[start] + passage_words, start + 1)
-        if end < len(before) or start == 0:
-            yield slice(start, end)
+    onwards = ((n, bisect_left(before, words + block_words)) for n, words in enumerate(before))
+    back = ((bisect_right(before, words - block_words) - 1, n) for n, words in enumerate(before))
+    return {(first, end) for first, end in chain(onwards, back) if 0 <= first < end < len(before)}
+
+
+def _hash_of_run(lines: list[int]) -> int:
+    return lines[0] if len(lines) == 1 else _hash(np.array(lines, "<i8").tobytes())
 
 
 def _hash(content: bytes) -> int:
@@ -137,7 +152,7 @@ def _hash(content: bytes) -> int:
 
 
 def _lines_in_blocks(overlap: Overlap) -> Column:
-    """The numbers of an outline's lines that lie in a long enough block of the ``other`` lines."""
+    """The numbers of a section's lines that lie in a long enough block of the ``other`` lines."""
 
     def removed(numbers: list, words: list, lines: list, other: list) -> list[int]:
         found = set()

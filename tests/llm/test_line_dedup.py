@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,26 +37,24 @@ def test_alignments_keep_the_order_and_blocks_cover_all_shared_lines(later, earl
     assert set().union(*blocks) == {place for place, line in enumerate(later) if line in earlier}
 
 
-def test_long_rare_lines_stay_only_in_their_first_document(spark):
-    chance, pool = random.Random(0), [prose(n, 8) for n in range(400)]
-    texts = [chance.choices(pool, k=chance.randint(1, 15)) for _ in range(120)]
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(rare_holders=2, section_lines=4)])
+def test_the_removed_lines_equal_trying_every_run(spark, overlap):
+    chance, pool = random.Random(0), [f"{n} {prose(n, n % 6)}" for n in range(40)]
+    texts = [chance.sample(pool, chance.randint(1, 15)) for _ in range(200)]
     expected, seen = [], set()
     for lines in texts:
-        expected.append("\n".join(line for line in lines if line not in seen))
-        seen.update(lines)
+        runs = {tuple(lines[first:end]) for first, end in combinations(range(len(lines) + 1), 2)}
+        blocks = [run for run in runs & seen if len(" ".join(run).split()) >= 5]
+        expected.append("\n".join(line for line in lines if line not in set().union(*blocks)))
+        seen |= runs
     with without_broadcasts(spark):
-        assert cleaned(spark, map("\n".join, texts)) == expected
+        assert cleaned(spark, map("\n".join, texts), overlap) == expected
 
 
-def test_short_and_frequent_lines_go_only_within_a_block(spark):
-    footer, shared = prose("footer", 9), prose("shared", 9)
-    texts = [
-        f"Yes.\n{prose(0, 9)}\n{shared}\n\nNo.\n{footer}",
-        f"Yes.\n{prose(1, 9)}\n\n {shared}\r\n\nNo.\n{footer}",
-        *(f"{prose(n, 9)}\n{footer}" for n in range(2, 6)),
-    ]
-    expected = [texts[0], f"Yes.\n{prose(1, 9)}\n", *texts[2:]]
-    assert cleaned(spark, texts, Overlap(rare_documents=3)) == expected
+def test_short_and_blank_lines_go_only_within_a_block(spark):
+    shared = prose("shared", 9)
+    texts = [f"Yes.\n{prose(0, 9)}\n{shared}\nNo.", f"Yes.\n{prose(1, 9)}\n\n {shared}\r\n\nNo."]
+    assert cleaned(spark, texts) == [texts[0], f"Yes.\n{prose(1, 9)}\n"]
 
 
 def test_passages_and_copies_go_however_often_they_occur(spark):
@@ -106,4 +106,4 @@ def test_the_sample_loses_no_line_and_repeats_no_long_one(spark, sample_dir):
     before = holders(duck(sample_dir).execute("SELECT text FROM documents").fetchall())
     after = holders(rows_of(run_line_dedup(spark, sample_dir).select("text")))
     assert before.keys() == after.keys()
-    assert {count for line, count in after.items() if len(line) >= 25} == {1}
+    assert {count for line, count in after.items() if len(line) >= 5} == {1}
