@@ -13,39 +13,41 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from controlscope.functions.text import row_text
 from controlscope.llm.corpus import read_table
-from controlscope.operators.joins import lookup
+from controlscope.operators.joins import fits_broadcast, lookup
 from controlscope.operators.sequences import Sequences
 from controlscope.sources.workspace import Scratch, materialize
 
 QUOTE_MARKS = r"[ \t]*+>[> \t]*+"
 # The line that announces a quote, such as "On Monday, Kim wrote:", in four languages.
-ATTRIBUTION = r"^(?=[^\n]*:[ \t]*\n\s*+>)[^\n]*(?:wrote|writes|schrieb|a écrit|escribió)[^\n]*+\n"
-SENTENCE_END = r"(?<=[.!?])\s+"
+ATTRIBUTION = r"^(?=.*+(?<=:)\n\s*+>).*(?:wrote|writes|schrieb|a écrit|escribió).*+\n"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Each distinct message with an id, its own ``text`` and the hashes of its ``passages``.
+    """Each message with a digest as its id, its own ``text`` and the hashes of its ``passages``.
 
-    Passages are sentences, however they were wrapped, and lines. They compare by their letters and
-    digits in lower case. Each has its quote ``level``, 0 for own words, and its length as
+    Passages are sentences, however they were wrapped, and lines. Case, spacing and punctuation
+    within a sentence do not count. Each has its quote ``level``, 0 for own words, and its length as
     ``weight``.
     """
+
+    def parsed(line: Column) -> Column:
+        marks = F.regexp_extract(line, f"^{QUOTE_MARKS}", 0)
+        level = F.regexp_count(marks, F.lit(">"))
+        # The plain replacement leaves the slower pattern little to do.
+        letters = F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), r"[^\p{L}\p{N}.!?]+", "")
+        return F.struct(level.alias("level"), letters.alias("letters"))
+
     columns = ["conv_id", "turn", "role", "text"]
-    distinct = messages.select(columns).distinct()
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    plain = distinct.select(
+    # Unlike a projection, a generator is never inlined, so each text is cleaned only once.
+    plain = messages.select(
         *columns[:3],
-        F.unhex(F.md5(F.to_json(F.struct(*columns)))).alias("message"),
+        F.unhex(F.md5(row_text(*map(F.col, columns)))).alias("message"),
         F.explode(F.array(F.regexp_replace(text, f"(?md){ATTRIBUTION}", ""))).alias("text"),
     )
-
-    def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, f"^{QUOTE_MARKS}", 0), F.lit(">"))
-        words = F.regexp_replace(line, f"^{QUOTE_MARKS}", "")
-        return F.struct(level.alias("level"), words.alias("words"))
-
-    own = F.btrim(F.regexp_replace("text", rf"(?md)^{QUOTE_MARKS}[^\n]*+\n*+", ""), F.lit(" \t\n"))
+    own = F.btrim(F.regexp_replace("text", rf"(?md)^{QUOTE_MARKS}.*+\n*+", ""), F.lit(" \t\n"))
     levels = F.transform(F.array_distinct("lines.level"), _passages_at)
     return plain.withColumn("lines", F.transform(F.split("text", "\n"), parsed)).select(
         *columns[:3], "message", own.alias("text"), F.flatten(levels).alias("passages")
@@ -74,21 +76,19 @@ def link_quotations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def order_replies(messages: DataFrame) -> DataFrame:
-    """Each ``message`` without quotes, with its ``parent``, its chain's ``head`` and its ``place``.
+def order_replies(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``message`` with its ``parent``, its chain's ``head`` and its ``place`` there.
 
     A message answers the source of its shallowest quote that can be traced, and else the message
     before it. The first answer to a message continues its chain and each later one starts a chain.
     """
-    with Scratch(messages.sparkSession) as scratch:
-        parsed = scratch.store(parse_messages(messages))
-        quoted = link_quotations(parsed).groupBy("message").agg(F.min_by("source", "level"))
-        steps = Sequences(parsed, ["conv_id"], ["turn", "message"]).steps()
-        preceding = steps.select("next.message", F.col("message").alias("previous")).dropna()
+    quoted = link_quotations(parsed).groupBy("message").agg(F.min_by("source", "level"))
+    steps = Sequences(parsed, ["conv_id"], ["turn", "message"]).steps()
+    with Scratch(parsed.sparkSession) as scratch:
         replies = scratch.store(
-            parsed.select("message", "turn")
+            steps.select("next.*", F.col("message").alias("previous"))
+            .dropna(subset="message")
             .join(quoted.toDF("message", "source"), "message", "left")
-            .join(preceding, "message", "left")
             .select(
                 "message",
                 "turn",
@@ -97,9 +97,14 @@ def order_replies(messages: DataFrame) -> DataFrame:
             )
         )
         chains = _follow_chains(replies, scratch)
-        return materialize(
-            parsed.drop("passages").join(replies.drop("turn"), "message").join(chains, "message")
+        ordered = (
+            parsed.select("message")
+            .distinct()
+            .join(replies.drop("turn"), "message", "left")
+            .join(chains, "message", "left")
+            .withColumn("head", F.coalesce("head", "message"))
         )
+        return materialize(ordered.fillna({"place": 0, "quotes_parent": False}))
 
 
 def build_conversations(messages: DataFrame, max_messages: int = 256) -> DataFrame:
@@ -113,14 +118,13 @@ def build_conversations(messages: DataFrame, max_messages: int = 256) -> DataFra
     content. A null text is empty, a null role stays null and a null thread is one thread. A quote
     that cannot be traced is removed all the same. Other columns are ignored.
     """
-    ordered = order_replies(messages)
-    said = F.struct("turn", "role", "text").alias("said")
-    branches = ordered.where(F.col("place") == 0).select(F.col("parent").alias("message"), "head")
-    answered = ordered.select("message", "conv_id", said)
-    context = lookup(branches.dropna(), answered, ["message"], "inner", small=False).select(
-        "conv_id", "head", F.lit(-1).alias("place"), "said", F.lit(False).alias("quotes_parent")
-    )
-    rows = ordered.select("conv_id", "head", "place", said, "quotes_parent").unionByName(context)
+    parsed = materialize(parse_messages(messages))
+    ordered = order_replies(parsed)
+    branches = ordered.where((F.col("place") == 0) & F.col("parent").isNotNull())
+    context = branches.select("parent", "head", F.lit(-1), F.lit(False))
+    places = ordered.select("message", "head", "place", "quotes_parent").union(context)
+    said = parsed.select("message", "conv_id", F.struct("turn", "role", "text").alias("said"))
+    rows = lookup(places, said.dropDuplicates(["message"]), ["message"], "inner", small=False)
     part = F.floor(F.greatest("place", F.lit(0)) / max_messages).alias("part")
     return (
         rows.groupBy("conv_id", "head", part)
@@ -141,10 +145,9 @@ def run_chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _passages_at(level: Column) -> Column:
     """The passages of the ``lines`` at one level. Lines at other levels end a paragraph."""
-    own = F.transform("lines", lambda line: F.when(line.level == level, line.words).otherwise(""))
-    sentences = F.split(F.array_join(own, "\n"), rf"{SENTENCE_END}|\n\s*\n")
-    joined = F.lower(F.array_join(F.concat(own, sentences), "\0"))
-    normalised = F.split(F.regexp_replace(joined, r"[^\p{L}\p{N}\x00]+", ""), "\0")
+    own = F.transform("lines", lambda line: F.when(line.level == level, line.letters).otherwise(""))
+    paragraphs = F.replace(F.array_join(own, "\n"), F.lit("\n\n"), F.lit("."))
+    normalised = F.concat(own, F.split(F.replace(paragraphs, F.lit("\n")), "[.!?]"))
 
     def passage(words: Column) -> Column:
         hashed, weight = F.xxhash64(words).alias("hash"), F.length(words).alias("weight")
@@ -154,26 +157,25 @@ def _passages_at(level: Column) -> Column:
 
 
 def _follow_chains(replies: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``message`` with the ``head`` of its chain and its ``place`` there, by pointer doubling.
+    """Each first answer with the ``head`` of its chain and its ``place``, by pointer doubling.
 
-    All messages still on their way look equally far up their chains, so no two look at the same
-    one.
+    All messages still on their way look equally far up their chains, so no two look at the same one
+    and no key is hot.
     """
-    answers = replies.where(F.col("parent").isNotNull()).groupBy("parent")
-    links = answers.agg(F.min(F.struct("turn", "message"))["message"].alias("message"))
-    chains = scratch.store(
-        replies.select("message")
-        .join(links, "message", "left")
-        .select(
-            "message",
-            F.coalesce("parent", "message").alias("head"),
-            F.col("parent").isNotNull().cast("long").alias("place"),
-        )
-    )
+    first = F.min(F.struct("turn", "message"))["message"].alias("message")
+    links = replies.groupBy(F.col("parent").alias("head")).agg(first)
+    chains = scratch.store(links.select("message", "head", F.lit(1).cast("long").alias("place")))
+    # The table keeps its size from pass to pass.
+    small = fits_broadcast(chains)
     for doublings in count():
         on_the_way = F.col("place") == 2**doublings
         if chains.where(on_the_way).isEmpty():
             return chains
-        further = chains.where(on_the_way).join(chains.toDF("head", "beyond", "more"), "head")
-        moved = further.select("message", "beyond", F.col("place") + F.col("more"))
+        above = chains.toDF("head", "beyond", "more")
+        further = chains.where(on_the_way).join(
+            F.broadcast(above) if small else above, "head", "left"
+        )
+        moved = further.select(
+            "message", F.coalesce("beyond", "head"), F.col("place") + F.coalesce("more", F.lit(0))
+        )
         chains = scratch.store(chains.where(~on_the_way).union(moved))
