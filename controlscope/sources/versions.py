@@ -2,8 +2,9 @@
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed job leaves
 nothing to read. Here every write goes to a new subfolder, and a small numbered file under
-``_versions`` then says which subfolders are current. A stop at any moment leaves the old version
-or the new one. One process at a time may write to a folder.
+``_versions`` then says which subfolders are current. A stop at any moment leaves the old version or
+the new one. One process at a time may write to a folder. For readers outside Spark, the text file
+``_CURRENT`` repeats the current subfolders, one per line.
 
 Superseded files are deleted if this process wrote them. Those of earlier runs are never touched;
 ``find_leftovers`` lists them for whoever manages the storage.
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 from controlscope.sources import files
 
 INDEX = "_versions"
+POINTER = "_CURRENT"
 DRAFT_PREFIX = "data"
 
 
@@ -71,6 +73,9 @@ class VersionedFolder:
         number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
         entry = self.absolute(f"{INDEX}/{number:012d}.json")
         files.create_atomically(self.spark, entry, json.dumps(asdict(version), indent=1))
+        if version.parts != current.parts:
+            lines = (f"{folder}\n" for _, part in sorted(version.parts.items()) for folder in part)
+            files.write_text(self.spark, self.absolute(POINTER), "".join(lines))
         for relative in [*superseded, *(f"{INDEX}/{name}" for name in entries[:-1])]:
             files.discard(self.spark, self.absolute(relative))
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from controlscope.cli import main
-from controlscope.exports.extracts import company_table, matching_rows
+from controlscope.exports.extracts import company_table, export, matching_rows
 from controlscope.exports.requests import Request, export_requests
 from controlscope.plans.from_catalog import report_from_catalog
 from controlscope.plans.shared_folder import publish_shared_folder
@@ -98,6 +98,13 @@ def test_a_report_is_replaced_at_its_path_whoever_wrote_it(spark, tmp_path):
     assert (shared / "notes.txt").read_text() == "mine"
 
 
+def test_a_plain_pointer_names_the_current_files(spark, tmp_path):
+    for count in (3, 2):
+        export(spark.range(count), str(tmp_path))
+    [current] = (tmp_path / "_CURRENT").read_text().splitlines()
+    assert sorted(record["id"] for record in records(tmp_path / current)) == ["0", "1"]
+
+
 def test_a_failed_report_keeps_its_last_edition(spark, tmp_path):
     write_table(tmp_path / "report_catalog.parquet", "report_catalog", [{"rpt_code": "R"}])
     last = tmp_path / "shared" / "report_error_message.csv"
