@@ -42,9 +42,10 @@ class AppendedTable:
         def take_batch(batch: DataFrame, batch_id: int) -> None:
             # The batch is noted in one step with its rows, so a replay adds nothing.
             if self.dataset.notes().get("batch", -1) < batch_id:
-                added = sift(batch) if sift else batch
+                added = sift(batch.persist()) if sift else batch
                 gathered = added.hint("rebalance", self.dataset.partition_by)
                 self.dataset.append(gathered, batch=batch_id)
+                batch.unpersist()
             self.dataset.merge_small_appends(self._compact_after)
 
         writer = rows.writeStream.foreachBatch(take_batch)
