@@ -68,9 +68,9 @@ def link_quotations(parsed: DataFrame) -> DataFrame:
     quotes = lookup(keyed.where(F.col("level") > 0), originals, ["hash"], "inner", small=False)
     return (
         quotes.where(F.col("origin") < F.struct("turn", "message"))
-        .repartition("message")
         .groupBy("message", "level", "origin")
         .agg(F.sum("weight").alias("weight"))
+        .repartition("message")
         .groupBy("message", "level")
         .agg(F.max(F.struct("weight", "origin"))["origin"]["message"].alias("source"))
     )
@@ -166,15 +166,13 @@ def _follow_chains(replies: DataFrame, scratch: Scratch) -> DataFrame:
     links = replies.groupBy(F.col("parent").alias("head")).agg(first)
     chains = scratch.store(links.select("message", "head", F.lit(1).cast("long").alias("place")))
     # The table keeps its size from pass to pass.
-    small = fits_broadcast(chains)
+    shipped = F.broadcast if fits_broadcast(chains) else lambda table: table
     for doublings in count():
         on_the_way = F.col("place") == 2**doublings
         if chains.where(on_the_way).isEmpty():
             return chains
-        above = chains.toDF("head", "beyond", "more")
-        further = chains.where(on_the_way).join(
-            F.broadcast(above) if small else above, "head", "left"
-        )
+        above = shipped(chains.toDF("head", "beyond", "more"))
+        further = chains.where(on_the_way).join(above, "head", "left")
         moved = further.select(
             "message", F.coalesce("beyond", "head"), F.col("place") + F.coalesce("more", F.lit(0))
         )
