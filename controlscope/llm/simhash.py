@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.llm.batches import map_texts
+from controlscope.llm.components import linked_groups
 from controlscope.llm.corpus import boxed, one_row_per_id, read_table
-from controlscope.operators.graphs import connected_components
 from controlscope.operators.joins import lookup
 from controlscope.sources.tables import small_table
-from controlscope.sources.workspace import Scratch, materialize
+from controlscope.sources.workspace import materialize
 
 HASH_SEED = 42
 CHUNK_BYTES = 1 << 20
@@ -133,11 +133,9 @@ def simhash_components(
         texts.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    code = HammingCode.for_size(firsts.count())
-    with Scratch(documents.sparkSession) as scratch:
-        pairs = scratch.store(close_fingerprints(firsts, max_distance, code))
-        edges = pairs.join(firsts.toDF("visitor", "target"), "visitor")
-        components = connected_components(edges.select(F.col("node").alias("source"), "target"))
+    pairs = close_fingerprints(firsts, max_distance, HammingCode.for_size(firsts.count()))
+    links = pairs.join(firsts.toDF("visitor", "target"), "visitor")
+    components = linked_groups(links.withColumnRenamed("node", "source"))
     classes = firsts.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
