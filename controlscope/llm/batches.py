@@ -40,6 +40,8 @@ def map_texts(
 ) -> Column:
     """One value per text, from the function that ``prepare`` builds once in each task.
 
+    Bytes that are no UTF-8 are read as replacement characters.
+
     Unless the session sets its own limit, Arrow batches are limited to ``BATCH_BYTES``: at Spark's
     default, each batch of documents takes hundreds of megabytes outside the executor's heap.
     """
@@ -56,7 +58,7 @@ def map_texts(
         pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into filters on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text))
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:

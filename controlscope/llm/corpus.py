@@ -58,4 +58,4 @@ def balanced_sample(labelled: DataFrame, counts: Mapping, max_rows: int) -> Data
     rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("label")]
     drawn = labelled.select("label", "text", (lot("sample", "text") / rate).alias("turn"))
     chosen = drawn.where(F.col("turn") < 1).distinct().orderBy("turn", "label").limit(max_rows)
-    return chosen.drop("turn")
+    return chosen.select("label", F.make_valid_utf8("text").alias("text"))

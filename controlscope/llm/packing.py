@@ -97,17 +97,15 @@ def assemble_sequences(
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with the CRC-32 of their ids in place of the ids: an index to verify by."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
-    )
+    """The pieces with the CRC-32 of their ids, by which a reader can verify them."""
+    of_document = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pieces.select(*of_document, "sequence_id", "offset", "source", "ids")
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes when every sequence mirrors the corpus's sources."""
     documents = read_table(spark, data_dir, "documents")
-    return with_checksums(pack_documents(documents, Vocabulary.load()))
+    return with_checksums(pack_documents(documents, Vocabulary.load())).drop("ids")
 
 
 def _measure_queues(

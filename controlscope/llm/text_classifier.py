@@ -198,7 +198,8 @@ def _document_frequencies(labelled: DataFrame, sizes: tuple[int, ...]) -> np.nda
         features = np.flatnonzero(seen)
         yield pa.record_batch({"feature": features, "texts": seen[features]})
 
-    partial = labelled.select("text").mapInArrow(count_partition, "feature long, texts long")
+    texts = labelled.select(F.make_valid_utf8("text").alias("text"))
+    partial = texts.mapInArrow(count_partition, "feature long, texts long")
     totals = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), FEATURES)
 

@@ -34,7 +34,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     docs = documents(spark, clean + planted).withColumns(
         {"n_chars": F.length("text").cast("long"), **extra}
     )
-    tables = [docs]
+    # Deliberately damaged: this text ends in a byte that is no UTF-8.
+    damaged = F.concat("text", F.lit(b"\xff").cast("string"))
+    tables = [docs.withColumn("text", F.when(docs.doc_id == 8, damaged).otherwise(docs.text))]
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, tables[-1], folder).write.parquet(f"{folder}/{name}")
         tables.append(spark.read.parquet(f"{folder}/{name}"))
