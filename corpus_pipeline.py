@@ -44,7 +44,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every token in a sequence and returns the pieces. A null text is its end id alone."""
+    """Gives each piece of token ids its place in a sequence. A null text is its end id alone."""
     return packing.with_checksums(packing.pack_documents(docs, Vocabulary.load()))
 
 
