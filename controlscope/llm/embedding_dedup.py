@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from controlscope.llm.components import least_connected, linked_groups
 from controlscope.llm.corpus import lot, read_table
 from controlscope.llm.cover_tree import RESOLUTION, CoverTree, close_pairs, distance
 from controlscope.llm.vectors import (
@@ -28,7 +29,6 @@ from controlscope.llm.vectors import (
     pair_cosines,
     unit_rows,
 )
-from controlscope.operators.graphs import connected_components
 from controlscope.operators.joins import lookup
 from controlscope.sources.workspace import Scratch, materialize
 
@@ -65,7 +65,7 @@ def near_duplicate_vectors(embeddings: DataFrame, linking: Linking = Linking())
         members, distinct = merge_copies(embeddings, scratch)
         schema = "node long, links long, root long"
         found = scratch.store(_traverse(distinct, linking, scratch, _counts_and_forest, schema))
-        roots = connected_components(found.select("node", "root").toDF("source", "target"))
+        roots = linked_groups(found.select("node", "root").toDF("source", "target"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         classes = (
             distinct.select("node", "copies")
@@ -131,9 +131,15 @@ def _traverse(
 ) -> DataFrame:
     """What ``summarise`` makes of the links of every pair of blocks that the crown cannot prune."""
     crown = _grow_crown(distinct, linking.crown_points)
-    blocks = scratch.store(_cut_blocks(_hang(distinct, crown), linking.block_rows, scratch))
-    pairs = _block_pairs(blocks, _near_cells(blocks, crown, linking.threshold))
+    hung = scratch.store(_hang(distinct, crown))
+    cells = scratch.store(_line_up(hung))
+    pairs = _block_pairs(cells, _near_cells(cells, crown, linking.threshold), linking.block_rows)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    # A place drawn within the cell spreads a crowded cell over its blocks without any sorting.
+    place = F.col("before") + F.pmod(F.xxhash64("node"), F.col("size"))
+    blocks = lookup(hung, cells.drop("extent"), ["space", "cell"], small=False).select(
+        *distinct.columns, F.floor(place / linking.block_rows).alias("block")
+    )
 
     def compare(rows: pa.Table) -> pa.Table:
         return summarise(_link(rows.sort_by("block"), linking.threshold))
@@ -171,19 +177,20 @@ def _hang(distinct: DataFrame, crown: np.ndarray) -> DataFrame:
     return distinct.withColumn("place", nearest("embedding")).select(*distinct.columns, "place.*")
 
 
-def _cut_blocks(hung: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Numbers the blocks of each space. The sort cuts a large space or cell across many tasks."""
-    ranged = scratch.store(hung).repartitionByRange("space", "cell", "node")
-    in_order = Window.partitionBy("part", "space").orderBy("cell", "node")
-    within = F.floor((F.row_number().over(in_order) - 1) / block_rows)
-    parted = scratch.store(ranged.withColumn("part", F.spark_partition_id().cast("long")))
-    return parted.withColumn("block", F.shiftleft("part", 32) + within).drop("part")
+def _line_up(hung: DataFrame) -> DataFrame:
+    """Each cell of each space with its ``extent``, its ``size`` and the vectors ``before`` it."""
+    cells = hung.groupBy("space", "cell").agg(
+        F.max("extent").alias("extent"), F.count("*").alias("size")
+    )
+    # The window holds at most one row per crown point.
+    reached = F.sum("size").over(Window.partitionBy("space").orderBy("cell"))
+    return cells.withColumn("before", reached - F.col("size"))
 
 
-def _near_cells(blocks: DataFrame, crown: np.ndarray, threshold: float) -> np.ndarray:
+def _near_cells(cells: DataFrame, crown: np.ndarray, threshold: float) -> np.ndarray:
     """Which two cells can hold linked vectors, by traversing the crown against itself."""
     extents = np.zeros(len(crown))
-    for cell, extent in blocks.groupBy("cell").max("extent").collect():
+    for cell, extent in cells.groupBy("cell").max("extent").collect():
         extents[cell] = extent + RESOLUTION
     tree, near = CoverTree(crown, extents), np.zeros((len(crown), len(crown)), bool)
     for first, second, _ in close_pairs(tree, tree, distance(threshold)):
@@ -191,20 +198,22 @@ def _near_cells(blocks: DataFrame, crown: np.ndarray, threshold: float) -> np.nd
     return near
 
 
-def _block_pairs(blocks: DataFrame, near: np.ndarray) -> DataFrame:
+def _block_pairs(cells: DataFrame, near: np.ndarray, block_rows: int) -> DataFrame:
     """The blocks ``low`` and ``high`` of each space that hold cells near each other."""
 
     @F.arrow_udf("array<long>")
     def cells_near(held: pa.Array) -> pa.Array:
-        reached = [np.flatnonzero(near[cells.values.to_numpy()].any(axis=0)) for cells in held]
+        reached = [np.flatnonzero(near[own.values.to_numpy()].any(axis=0)) for own in held]
         return pa.array(reached, pa.list_(pa.int64()))
 
-    contents = blocks.groupBy("space", "block").agg(F.collect_set("cell").alias("cells"))
-    seeking = contents.select("space", "block", F.explode(cells_near("cells")))
-    holding = contents.select("space", "block", F.explode("cells"))
-    met = seeking.toDF("space", "low", "cell").join(
-        holding.toDF("space", "high", "cell"), ["space", "cell"]
+    ends = (F.col("before"), F.col("before") + F.col("size") - 1)
+    spanned = F.explode(F.sequence(*(F.floor(end / block_rows) for end in ends)))
+    holding = cells.select("space", "cell", spanned.alias("high"))
+    contents = holding.groupBy("space", F.col("high").alias("low"))
+    seeking = contents.agg(F.collect_list("cell").alias("cells")).select(
+        "space", "low", F.explode(cells_near("cells")).alias("cell")
     )
+    met = seeking.join(holding, ["space", "cell"])
     return met.where(F.col("low") <= F.col("high")).drop("cell").distinct()
 
 
@@ -234,11 +243,6 @@ def _counts_and_forest(links: Links) -> pa.Table:
     nodes, copies = links.rows["node"].to_numpy(), links.rows["copies"].to_numpy()
     both_ways = [(links.first, links.second), (links.second, links.first)]
     counts = sum(np.bincount(own, copies[other], len(nodes)) for own, other in both_ways)
-    roots = np.arange(len(nodes))
-    while (roots[links.first] != roots[links.second]).any():
-        for own, other in both_ways:
-            np.minimum.at(roots, roots[own], roots[other])
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
+    roots = least_connected(links.first, links.second, len(nodes))
     table = pa.table({"node": nodes, "links": counts.astype(np.int64), "root": nodes[roots]})
     return table.filter(counts > 0)
