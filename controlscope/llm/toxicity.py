@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from controlscope.llm.batches import (
+    HASH_FACTOR,
     ArrayFunction,
     WordMemo,
     map_texts,
@@ -131,6 +132,7 @@ def learn(
     sentences = pc.split_pattern_regex(texts, SENTENCE_END)
     words = split_words(sentences.flatten())
     text = pc.list_parent_indices(sentences).to_numpy().astype(np.int32)[words.text]
+    pa.default_memory_pool().release_unused()
     if len(np.unique(toxic[text])) < 2:
         return None
     machine = fit_machine(label_sentences(words, text, toxic), training)
@@ -171,11 +173,7 @@ def label_sentences(words: Words, text: np.ndarray, toxic: np.ndarray) -> Senten
 
 def _suspicion(words: Words, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """For each word, the log-likelihood ratio that one of its stems marks toxic texts."""
-    # A word counts once between the same two neighbours, so that copied text proves nothing.
-    size = len(words.vocabulary)
-    before, after = np.roll(words.word, 1), np.roll(words.word, -1)
-    context = (before * np.int64(size) + words.word) * size + after
-    original = np.unique(context * 2 + toxic[text], return_index=True)[1]
+    size, original = len(words.vocabulary), _is_original(words.word, toxic[text])
     text, word = text[original], words.word[original]
     chance = toxic[text].mean()
     # Nine in ten of the clean texts that would hold a stem by chance do not hold a marking one.
@@ -186,11 +184,22 @@ def _suspicion(words: Words, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
         stem = stems.indices.to_numpy().astype(np.int64)
         pairs = np.sort(stem[word] * len(toxic) + text)
-        held, holder = np.divmod(pairs[run_bounds(pairs)[:-1]], len(toxic))
-        np.maximum(best, np.bincount(held, votes[holder], size)[stem], out=best)
+        pairs = pairs[run_bounds(pairs)[:-1]]
+        cast = votes[pairs % len(toxic)]
+        np.maximum(best, np.bincount(pairs // len(toxic), cast, size)[stem], out=best)
     return best
 
 
+def _is_original(word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Whether a word is the first of its class between its two neighbours. Copies prove nothing."""
+    context = toxic.astype(np.uint32)
+    for neighbour in (np.roll(word, 1), word, np.roll(word, -1)):
+        context = (context * HASH_FACTOR) ^ neighbour.view(np.uint32)
+    original = np.zeros(len(word), bool)
+    original[np.unique(context, return_index=True)[1]] = True
+    return original
+
+
 def _evidence(text: np.ndarray, margins: np.ndarray, text_count: int) -> np.ndarray:
     """For each text: its worst margin, how many of its words offend, damped, and a constant."""
     suspect = margins > -1
