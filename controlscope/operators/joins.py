@@ -1,5 +1,6 @@
 """Joining many rows to a table whose size is not known in advance."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from controlscope.operators.skew import hot_values
-from controlscope.sources.tables import small_table
 
 BROADCAST_SETTING = "spark.controlscope.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -63,26 +63,27 @@ def salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, int]
 ) -> DataFrame:
     """Spreads the rows of each hot key over its salts and copies its table rows to all of them."""
-    key_hash = F.xxhash64(*keys)
     if not hot:
         return rows.join(table, keys, how)
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"both sides must have the same types for {keys}")
-    # At most one row per slice, whatever the data.
-    salts = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hash bigint, _salts int"))
-    salt_count = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.withColumn("_hash", key_hash).join(salts, "_hash", "left")
-        return side.withColumn("_salt", salt).drop("_hash", "_salts")
-
+    salt_count = _salt_count(F.xxhash64(*keys), hot)
     # Unlike a random number, the partition id is the same when a lost task runs again, and unlike
     # a hash of the row it also separates identical copies.
-    spread = salted(rows, F.spark_partition_id() % salt_count)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salt_count(key_hash: Column, hot: dict[int, int]) -> Column:
+    """A key's salts, rounded up to a power of two so that a few set lookups cover all hot keys."""
+    by_count = defaultdict(list)
+    for value, salts in hot.items():
+        by_count[1 << (salts - 1).bit_length()].append(value)
+    counts = (F.when(key_hash.isin(values), count) for count, values in by_count.items())
+    return F.coalesce(*counts, F.lit(1))
+
+
 def _variable_bytes(table: DataFrame) -> list[Column]:
     variable = T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType
     return [
