@@ -218,12 +218,15 @@ def _block_pairs(cells: DataFrame, near: np.ndarray, block_rows: int) -> DataFra
 
 
 def _link(rows: pa.Table, threshold: float) -> Links:
-    """The links between the two blocks of ``rows``, or within the only one."""
+    """The links between the blocks ``low`` and ``high``, or within the one if they are the same."""
     vectors, blocks = as_matrix(rows["embedding"]), rows["block"].to_numpy()
     points, border = unit_rows(vectors), np.searchsorted(blocks, blocks[-1])
+    ends = [np.empty((2, 0), np.int32)]
+    if not border and rows["low"][0] != rows["high"][0]:
+        # No vector happened to draw a place in one of the two blocks.
+        return Links(rows, *ends[0])
     right = CoverTree(points[border:])
     left = CoverTree(points[:border]) if border else right
-    ends = [np.empty((2, 0), np.int32)]
     for first, second, cosines in close_pairs(left, right, distance(threshold)):
         second = second + border
         doubtful = np.abs(cosines - threshold) < ROUNDING

@@ -63,6 +63,12 @@ def test_links_and_groups_equal_brute_force(spark):
     assert bag(pairs) == Counter(between)
 
 
+def test_blocks_that_draw_no_vector_add_no_links(spark):
+    table = embeddings(spark, [[1.0, n / 1000] for n in range(30)])
+    result = near_duplicate_vectors(table, Linking(crown_points=1, block_rows=1))
+    assert bag(result, "n_links", "component_id") == {(29, 0): 30}
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     usable = [[1.0, 0.0], [3e200, 4e200], [3e-200, -4.000001e-200], [1.0] * 3, [2.0] * 3]
     table = embeddings(spark, [*usable, *UNUSABLE_VECTORS * 2])
