@@ -52,15 +52,21 @@ def map_texts(
         compute = None
         for batch in batches:
             compute = compute or prepare()
+            release_memory()
             yield from map(compute, text_chunks(batch, chunk_bytes))
-        # The worker lives on for other tasks and should not stay at this one's peak.
         del compute
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     # The mark keeps the optimizer from copying the call into filters on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text))
 
 
+def release_memory() -> None:
+    """Hands freed memory back to the system. A worker lives on and should not stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices of about ``chunk_bytes``. No text is cut; null becomes empty."""
     texts = texts.fill_null("")
@@ -111,11 +117,16 @@ class WordMemo:
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        self._words = coded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return self._values.take(coded.indices[known:])
+        # Only the asked words are hashed into a table; the far more known ones just probe it.
+        asked = words.cast(pa.string()).dictionary_encode()
+        found = pc.index_in(self._words, asked.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(asked.dictionary), -1)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = asked.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        return self._values.take(slots[asked.indices.to_numpy()])
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())

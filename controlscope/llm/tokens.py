@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from controlscope.llm.batches import ArrayFunction, WordMemo, map_texts, offsets_of, text_chunks
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 1536 << 10
 # The library needs some hundred bytes of memory for each byte that it encodes at once.
 ENCODE_BYTES = 256 << 10
 ID_LISTS = pa.list_(pa.uint32())

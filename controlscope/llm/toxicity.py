@@ -22,6 +22,7 @@ from controlscope.llm.batches import (
     map_texts,
     offsets_of,
     ranges,
+    release_memory,
     run_bounds,
 )
 from controlscope.llm.corpus import balanced_sample, in_fold, label_counts, read_table
@@ -132,7 +133,7 @@ def learn(
     sentences = pc.split_pattern_regex(texts, SENTENCE_END)
     words = split_words(sentences.flatten())
     text = pc.list_parent_indices(sentences).to_numpy().astype(np.int32)[words.text]
-    pa.default_memory_pool().release_unused()
+    release_memory()
     if len(np.unique(toxic[text])) < 2:
         return None
     machine = fit_machine(label_sentences(words, text, toxic), training)
