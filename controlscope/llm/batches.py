@@ -51,8 +51,9 @@ def map_texts(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
-            compute = compute or prepare()
-            release_memory()
+            if compute is None:
+                compute = prepare()
+                release_memory()
             yield from map(compute, text_chunks(batch, chunk_bytes))
         del compute
         release_memory()
