@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from controlscope.operators.joins import fits_broadcast
 from controlscope.operators.ranking import first_rows
 from controlscope.sources.tables import Tables
+from controlscope.sources.workspace import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,13 +19,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     """The rows that have a ``key``. Of several with one key, that with the least ``content`` stays.
 
-    Only the keys are shuffled unless one of them does repeat.
+    Where that ties, a hash of all columns decides, so every run keeps the same row. A row whose key
+    is its own is not shuffled unless the repeated keys are too many to broadcast.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if repeated.isEmpty():
         return rows
-    order = [F.asc_nulls_last(f"row.{name}") for name in content]
-    return first_rows(boxed(rows, key), [key], order, 1, "place").select("row.*")
+
+    def least_of(rivals: DataFrame) -> DataFrame:
+        order = [F.asc_nulls_last(f"row.{name}") for name in content]
+        all_columns = F.xxhash64(F.col("row").cast("string"))
+        return first_rows(rivals, [key], [*order, all_columns], 1, "place")
+
+    repeated, boxes = materialize(repeated), boxed(rows, key)
+    if not fits_broadcast(repeated):
+        return least_of(boxes).select("row.*")
+    alone, rivals = (boxes.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+    return alone.select("row").union(least_of(rivals).select("row")).select("row.*")
 
 
 def boxed(rows: DataFrame, key: str) -> DataFrame:
