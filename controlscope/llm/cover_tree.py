@@ -21,6 +21,22 @@ def distance(cosines):
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
+def net(points: np.ndarray, uncovered: np.ndarray, radius: float) -> np.ndarray:
+    """Of the places ``uncovered``, picks each whose point is beyond ``radius`` of earlier picks."""
+    least_cosine, centres = 1 - radius * radius / 2, []
+    while len(uncovered):
+        step, uncovered = uncovered[:NET_STEP], uncovered[NET_STEP:]
+        apart = points[step] @ points[step].T < least_cosine
+        picked = np.ones(len(step), bool)
+        for place in range(len(step)):
+            if picked[place]:
+                picked[place + 1 :] &= apart[place, place + 1 :]
+        centres.append(step[picked])
+        nearest = (points[uncovered] @ points[step[picked]].T).max(axis=1)
+        uncovered = uncovered[nearest < least_cosine]
+    return np.concatenate(centres)
+
+
 class CoverTree:
     """Nested levels of centres whose radii halve from level to level, down to single points.
 
@@ -62,27 +78,12 @@ class CoverTree:
         if farthest <= RESOLUTION:
             return [(member, np.array([member])) for member in members]
         level_radius = 2.0 ** np.floor(np.log2(farthest - RESOLUTION / 4))
-        centres = self._net(np.append(centre, members[members != centre]), level_radius)
+        centres = net(self.points, np.append(centre, members[members != centre]), level_radius)
         owners = (self.points[members] @ self.points[centres].T).argmax(axis=1)
         order = np.argsort(owners, kind="stable")
         runs = pairwise(run_bounds(owners[order]))
         return [(centres[owners[order[start]]], members[order[start:end]]) for start, end in runs]
 
-    def _net(self, uncovered: np.ndarray, radius: float) -> np.ndarray:
-        """Picks each point that no earlier pick covers."""
-        least_cosine, centres = 1 - radius * radius / 2, []
-        while len(uncovered):
-            step, uncovered = uncovered[:NET_STEP], uncovered[NET_STEP:]
-            apart = self.points[step] @ self.points[step].T < least_cosine
-            picked = np.ones(len(step), bool)
-            for place in range(len(step)):
-                if picked[place]:
-                    picked[place + 1 :] &= apart[place, place + 1 :]
-            centres.append(step[picked])
-            nearest = (self.points[uncovered] @ self.points[step[picked]].T).max(axis=1)
-            uncovered = uncovered[nearest < least_cosine]
-        return np.concatenate(centres)
-
 
 def close_pairs(
     left: CoverTree, right: CoverTree, reach: float

@@ -6,6 +6,9 @@ Within a label the vectors are lined up in the crown's order and cut into *block
 Traversing the crown against itself tells which blocks can hold close vectors; each such pair of
 blocks goes to one task, which builds their cover trees and traverses those.
 
+The vectors within half the linking distance of a crown point are a cell of their own, its *core*.
+By the triangle inequality they all link, so a mass of near copies is counted and not compared.
+
 The sample decides how much is pruned and never what is found. Where the vectors fill their space
 evenly, no exact method prunes much, and the work nears that of comparing all blocks of a label.
 """
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from controlscope.llm.components import least_connected, linked_groups
 from controlscope.llm.corpus import lot, read_table
-from controlscope.llm.cover_tree import RESOLUTION, CoverTree, close_pairs, distance
+from controlscope.llm.cover_tree import RESOLUTION, CoverTree, close_pairs, distance, net
 from controlscope.llm.vectors import (
     ROUNDING,
     as_matrix,
@@ -43,6 +46,20 @@ class Linking:
     crown_points: int = 1024
     block_rows: int = 1536
 
+    @property
+    def core_radius(self) -> float:
+        """Any two vectors that are closer than this to one point link with each other."""
+        return max(0.0, distance(self.threshold) / 2 - RESOLUTION)
+
+
+@dataclass(frozen=True)
+class Canopy:
+    """The point of each cell, the stored vectors ``hung`` from them, and the stored ``cells``."""
+
+    centres: np.ndarray
+    hung: DataFrame
+    cells: DataFrame
+
 
 @dataclass(frozen=True)
 class Links:
@@ -63,8 +80,10 @@ def near_duplicate_vectors(embeddings: DataFrame, linking: Linking = Linking())
     """
     with Scratch(embeddings.sparkSession) as scratch:
         members, distinct = merge_copies(embeddings, scratch)
+        canopy = _grow_canopy(distinct, linking.crown_points, linking.core_radius, scratch)
         schema = "node long, links long, root long"
-        found = scratch.store(_traverse(distinct, linking, scratch, _counts_and_forest, schema))
+        compared = _traverse(canopy, linking, _counts_and_forest, schema)
+        found = scratch.store(compared.unionByName(_within_cores(canopy)))
         roots = linked_groups(found.select("node", "root").toDF("source", "target"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         classes = (
@@ -93,7 +112,9 @@ def threshold_pairs(
     """
     with Scratch(embeddings.sparkSession) as scratch:
         members, distinct = merge_copies(embeddings, scratch)
-        pairs = _traverse(distinct, linking, scratch, _pairs, "node long, other long")
+        # Every pair is to be listed, so there are no cores.
+        canopy = _grow_canopy(distinct, linking.crown_points, 0.0, scratch)
+        pairs = _traverse(canopy, linking, _pairs, "node long, other long")
         return materialize(pairs), materialize(members)
 
 
@@ -122,23 +143,32 @@ def run_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def _grow_canopy(distinct: DataFrame, size: int, core_radius: float, scratch: Scratch) -> Canopy:
+    """Each crown point has two cells in a row: its core, then the rest."""
+    crown = _grow_crown(distinct, size, core_radius)
+    hung = scratch.store(_hang(distinct, crown, core_radius))
+    return Canopy(crown.repeat(2, axis=0), hung, scratch.store(_line_up(hung)))
+
+
+def _within_cores(canopy: Canopy) -> DataFrame:
+    """Each ``node`` of a core with its ``links`` to the others there; their first is ``root``."""
+    cores = canopy.cells.where("in_core").select("space", "cell", "all_copies", "root")
+    inside = lookup(canopy.hung.where("in_core"), cores, ["space", "cell"], small=False)
+    return inside.select("node", (F.col("all_copies") - F.col("copies")).alias("links"), "root")
+
+
 def _traverse(
-    distinct: DataFrame,
-    linking: Linking,
-    scratch: Scratch,
-    summarise: Callable[[Links], pa.Table],
-    schema: str,
+    canopy: Canopy, linking: Linking, summarise: Callable[[Links], pa.Table], schema: str
 ) -> DataFrame:
     """What ``summarise`` makes of the links of every pair of blocks that the crown cannot prune."""
-    crown = _grow_crown(distinct, linking.crown_points)
-    hung = scratch.store(_hang(distinct, crown))
-    cells = scratch.store(_line_up(hung))
-    pairs = _block_pairs(cells, _near_cells(cells, crown, linking.threshold), linking.block_rows)
+    cells = canopy.cells.select("space", "cell", "size", "before")
+    pairs = _block_pairs(cells, _near_cells(canopy, linking.threshold), linking.block_rows)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     # A place drawn within the cell spreads a crowded cell over its blocks without any sorting.
     place = F.col("before") + F.pmod(F.xxhash64("node"), F.col("size"))
-    blocks = lookup(hung, cells.drop("extent"), ["space", "cell"], small=False).select(
-        *distinct.columns, F.floor(place / linking.block_rows).alias("block")
+    block = F.floor(place / linking.block_rows).alias("block")
+    blocks = lookup(canopy.hung, cells, ["space", "cell"], small=False).select(
+        "space", "node", "copies", "embedding", "cell", "in_core", block
     )
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -151,50 +181,59 @@ def _traverse(
     )
 
 
-def _grow_crown(distinct: DataFrame, size: int) -> np.ndarray:
-    """Sampled points of the commonest length, in the order of their cover tree."""
+def _grow_crown(distinct: DataFrame, size: int, spacing: float) -> np.ndarray:
+    """Sampled points of the commonest length, ``spacing`` apart, in their cover tree's order."""
     sample = distinct.orderBy(lot("crown", "node")).limit(size).toArrow()["embedding"]
     if not len(sample):
         return np.ones((1, 1))
     lengths = sample.combine_chunks().value_lengths().to_numpy()
     points = unit_rows(as_matrix(sample.filter(lengths == np.bincount(lengths).argmax())))
+    points = points[net(points, np.arange(len(points)), spacing)]
     return points[CoverTree(points).depth_first()]
 
 
-def _hang(distinct: DataFrame, crown: np.ndarray) -> DataFrame:
-    """Adds each vector's ``cell`` and its ``extent`` from it. Other lengths all share cell 0."""
+def _hang(distinct: DataFrame, crown: np.ndarray, core_radius: float) -> DataFrame:
+    """Adds each vector's ``cell`` and its ``extent`` from it. Other lengths all share cell 1."""
 
-    @F.arrow_udf("struct<cell: long, extent: double>")
+    @F.arrow_udf("struct<cell: long, extent: double, in_core: boolean>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        cells, extents = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        fitting = np.flatnonzero(vectors.value_lengths().to_numpy() == crown.shape[1])
+        points, extents = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        fits = vectors.value_lengths().to_numpy() == crown.shape[1]
+        fitting = np.flatnonzero(fits)
         for start in range(0, len(fitting), ROWS_AT_ONCE):
             rows = fitting[start : start + ROWS_AT_ONCE]
             cosines = unit_rows(as_matrix(vectors.take(rows))) @ crown.T
-            cells[rows], extents[rows] = cosines.argmax(axis=1), distance(cosines.max(axis=1))
-        return pa.StructArray.from_arrays([cells, extents], ["cell", "extent"])
+            points[rows], extents[rows] = cosines.argmax(axis=1), distance(cosines.max(axis=1))
+        in_core = fits & (extents < core_radius)
+        columns = [2 * points + ~in_core, extents, in_core]
+        return pa.StructArray.from_arrays(columns, ["cell", "extent", "in_core"])
 
     return distinct.withColumn("place", nearest("embedding")).select(*distinct.columns, "place.*")
 
 
 def _line_up(hung: DataFrame) -> DataFrame:
     """Each cell of each space with its ``extent``, its ``size`` and the vectors ``before`` it."""
-    cells = hung.groupBy("space", "cell").agg(
-        F.max("extent").alias("extent"), F.count("*").alias("size")
+    cells = hung.groupBy("space", "cell", "in_core").agg(
+        F.max("extent").alias("extent"),
+        F.count("*").alias("size"),
+        F.sum("copies").alias("all_copies"),
+        F.min("node").alias("root"),
     )
-    # The window holds at most one row per crown point.
+    # The window holds at most two rows per crown point.
     reached = F.sum("size").over(Window.partitionBy("space").orderBy("cell"))
     return cells.withColumn("before", reached - F.col("size"))
 
 
-def _near_cells(cells: DataFrame, crown: np.ndarray, threshold: float) -> np.ndarray:
-    """Which two cells can hold linked vectors, by traversing the crown against itself."""
-    extents = np.zeros(len(crown))
-    for cell, extent in cells.groupBy("cell").max("extent").collect():
+def _near_cells(canopy: Canopy, threshold: float) -> np.ndarray:
+    """Which two cells must be compared, by traversing the crown against itself."""
+    extents = np.zeros(len(canopy.centres))
+    for cell, extent in canopy.cells.groupBy("cell").max("extent").collect():
         extents[cell] = extent + RESOLUTION
-    tree, near = CoverTree(crown, extents), np.zeros((len(crown), len(crown)), bool)
+    tree, near = CoverTree(canopy.centres, extents), np.zeros((len(extents), len(extents)), bool)
     for first, second, _ in close_pairs(tree, tree, distance(threshold)):
         near[first, second] = True
+    cores = np.arange(0, len(extents), 2)
+    near[cores, cores] = False
     return near
 
 
@@ -218,8 +257,12 @@ def _block_pairs(cells: DataFrame, near: np.ndarray, block_rows: int) -> DataFra
 
 
 def _link(rows: pa.Table, threshold: float) -> Links:
-    """The links between the blocks ``low`` and ``high``, or within the one if they are the same."""
+    """The links between the blocks ``low`` and ``high``, or within the one if they are the same.
+
+    Links within a core are left to ``_within_cores``.
+    """
     vectors, blocks = as_matrix(rows["embedding"]), rows["block"].to_numpy()
+    cells, in_core = rows["cell"].to_numpy(), rows["in_core"].to_numpy()
     points, border = unit_rows(vectors), np.searchsorted(blocks, blocks[-1])
     ends = [np.empty((2, 0), np.int32)]
     if not border and rows["low"][0] != rows["high"][0]:
@@ -231,7 +274,8 @@ def _link(rows: pa.Table, threshold: float) -> Links:
         second = second + border
         doubtful = np.abs(cosines - threshold) < ROUNDING
         cosines[doubtful] = pair_cosines(vectors, vectors, first[doubtful], second[doubtful])
-        linked = (cosines >= threshold) & (first < second)
+        counted = in_core[first] & (cells[first] == cells[second])
+        linked = (cosines >= threshold) & (first < second) & ~counted
         ends.append(np.array([first[linked], second[linked]], np.int32))
     return Links(rows, *np.hstack(ends))
 

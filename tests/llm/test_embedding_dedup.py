@@ -65,8 +65,20 @@ def test_links_and_groups_equal_brute_force(spark):
 
 def test_blocks_that_draw_no_vector_add_no_links(spark):
     table = embeddings(spark, [[1.0, n / 1000] for n in range(30)])
-    result = near_duplicate_vectors(table, Linking(crown_points=1, block_rows=1))
-    assert bag(result, "n_links", "component_id") == {(29, 0): 30}
+    linking = Linking(crown_points=1, block_rows=1)
+    assert bag(near_duplicate_vectors(table, linking), "n_links", "component_id") == {(29, 0): 30}
+    assert bag(threshold_pairs(table, linking)[0]) == Counter(combinations(range(30), 2))
+
+
+def test_a_mass_of_near_copies_is_counted_without_comparing_any_block(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("two blocks were compared")
+
+    monkeypatch.setattr("controlscope.llm.embedding_dedup._link", refuse)
+    vectors = 1 + np.random.default_rng(3).normal(scale=0.02, size=(2000, 16))
+    table = embeddings(spark, [*vectors, *vectors[:500]])
+    result = near_duplicate_vectors(table, Linking(block_rows=40))
+    assert bag(result, "n_links", "component_id") == {(2499, 0): 2500}
 
 
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
