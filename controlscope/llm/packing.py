@@ -1,9 +1,10 @@
 """Packing documents into training sequences that each hold the sources in set proportions.
 
 Every source is a queue of its documents' tokens, in an order drawn by lot, and deficit round-robin
-fills each sequence from all queues. A queue is cut into *lanes* in proportion to its size, so a
-large source occupies many tasks. Only the lanes' totals are gathered; from them a task knows where
-its lane starts, and which deficits the round-robin carries there.
+fills each sequence from all queues. The sources without a named share, however many, are the leaves
+of a tree of nested round-robins that Spark builds. A queue is cut into *lanes* in proportion to its
+size, so a large source occupies many tasks. A row at the head of each lane tells its task where the
+lane starts, from which follow the deficits that the round-robins carry there.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,13 +14,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from controlscope.llm.batches import offsets_of, run_bounds
+from controlscope.llm.batches import offsets_of
 from controlscope.llm.corpus import lot, one_row_per_id, read_table
-from controlscope.llm.round_robin import RoundRobin
+from controlscope.llm.round_robin import Fork, RoundRobin
 from controlscope.llm.tokens import Vocabulary, as_binary
+from controlscope.operators.joins import lookup
+from controlscope.operators.sequences import Sequences
 from controlscope.operators.skew import slice_count
 from controlscope.sources.workspace import materialize
 
@@ -33,7 +36,7 @@ PIECES = (
 
 @dataclass(frozen=True)
 class Queues:
-    """The sources that have a queue, behind queue 0 for all others, and each queue's tokens."""
+    """The named sources, behind queue 0 in which all others are nested, and each queue's tokens."""
 
     sources: list[str]
     sizes: list[int]
@@ -49,7 +52,6 @@ def pack_documents(
     vocabulary: Vocabulary,
     shares: Mapping[str, float] | None = None,
     sequence_tokens: int = SEQUENCE_TOKENS,
-    max_sources: int = 64,
 ) -> DataFrame:
     """Cuts every document into pieces and places them in sequences, all full but the last.
 
@@ -58,10 +60,12 @@ def pack_documents(
     does not depend on how the input is partitioned.
 
     ``shares`` gives each ``source`` its part of every sequence, to within a few tokens, until it
-    runs out; sources that it does not name, and null, fill the sequences left after that. By
-    default each has its part of the whole corpus, so that all last to the end. Beyond the
-    ``max_sources`` largest, they then take turns in one queue. Nothing is ever dropped: a null or
-    empty text is its end id alone. Ids follow ``one_row_per_id``; other columns are ignored.
+    runs out. Sources that it does not name, null among them, share the sequences left after that by
+    their sizes; by default every source thus has its part of the whole corpus in each sequence.
+
+    Nothing is ever dropped: a null or empty text is its end id alone, and a very long one spans as
+    many sequences as it needs. An empty table gives no pieces. Ids follow ``one_row_per_id``; other
+    columns are ignored.
     """
     columns = [F.col("doc_id").cast("long"), F.col("source").cast("string"), "text"]
     encoded = materialize(
@@ -69,15 +73,16 @@ def pack_documents(
         .select("doc_id", "source", vocabulary.encode("text").alias("ids"))
         .withColumn("tokens", (F.octet_length("ids") / vocabulary.id_bytes).cast("long"))
     )
-    queues = _measure_queues(encoded, shares, max_sources)
-    targets = queues.sizes if shares is None else [0, *map(shares.get, queues.sources)]
-    schedule = RoundRobin(queues.sizes, targets, sequence_tokens)
-    lined_up = _line_up(encoded, queues)
-    cut = partial(_cut_lanes, schedule, _lane_starts(lined_up), vocabulary.id_type)
+    totals = materialize(encoded.groupBy("source").agg(F.sum("tokens").alias("tokens")))
+    queues = _measure_queues(totals, shares or {})
+    schedule = RoundRobin(queues.sizes, [0, *(shares[s] for s in queues.sources)], sequence_tokens)
+    lined_up = _line_up(encoded, totals, sum(queues.sizes))
+    heads = _lane_heads(lined_up, _nest(totals.where(queues.number() == 0)))
     return (
-        lined_up.repartition("queue", "lane")
-        .sortWithinPartitions("queue", "place", "doc_id")
-        .mapInArrow(cut, PIECES)
+        lined_up.unionByName(heads.withColumn("queue", queues.number()), allowMissingColumns=True)
+        .repartition("source", "lane")
+        .sortWithinPartitions("source", "lane", "place", "doc_id")
+        .mapInArrow(partial(_cut_lanes, schedule, vocabulary.id_type), PIECES)
     )
 
 
@@ -108,52 +113,75 @@ def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(pack_documents(documents, Vocabulary.load())).drop("ids")
 
 
-def _measure_queues(
-    encoded: DataFrame, shares: Mapping[str, float] | None, max_sources: int
-) -> Queues:
+def _measure_queues(totals: DataFrame, shares: Mapping[str, float]) -> Queues:
     """Queues by rising share, so that the largest absorbs what the others round off."""
-    totals = encoded.groupBy("source").agg(F.sum("tokens").alias("tokens")).dropna()
-    if shares is None:
-        sizes = dict(totals.orderBy(F.desc("tokens"), "source").take(max_sources))
-    else:
-        sizes = dict(totals.where(F.col("source").isin(list(shares))).collect())
-    sources = sorted(sizes, key=lambda source: ((shares or sizes)[source], source))
-    [(total,)] = encoded.agg(F.sum("tokens")).collect()
-    return Queues(sources, [(total or 0) - sum(sizes.values()), *map(sizes.get, sources)])
+    name = F.when(F.col("source").isin(list(shares)), F.col("source"))
+    sizes = dict(totals.groupBy(name).sum("tokens").collect())
+    unnamed = sizes.pop(None, 0)
+    sources = sorted(sizes, key=lambda source: (shares[source], source))
+    return Queues(sources, [unnamed, *map(sizes.get, sources)])
+
+
+def _nest(totals: DataFrame) -> DataFrame:
+    """Each ``source`` with the ``forks`` that lead to it, in a tree that pairs similar sizes."""
+    depth = max(1, (totals.count() - 1).bit_length())
+    numbered = Sequences(totals, [], ["tokens", "source"]).running_totals(number=F.lit(1))
+    node = F.call_function("shiftright", F.col("number") - 1, F.col("level"))
+    steps = materialize(
+        numbered.withColumn("level", F.explode(F.lit(list(range(depth))))).select(
+            "source",
+            "tokens",
+            "level",
+            F.shiftright(node, 1).alias("fork"),
+            (node % 2 == 1).alias("is_second"),
+        )
+    )
+    sizes = steps.groupBy("level", "fork").agg(
+        F.sum("tokens").alias("both"),
+        F.sum(F.when(~F.col("is_second"), F.col("tokens"))).alias("first"),
+    )
+    own = F.when(F.col("is_second"), F.col("both") - F.col("first")).otherwise(F.col("first"))
+    step = F.struct("level", F.struct(own.alias("own"), "both", "is_second").alias("fork"))
+    forks = F.sort_array(F.collect_list(step), asc=False)["fork"].alias("forks")
+    return lookup(steps, sizes, ["level", "fork"], "inner").groupBy("source").agg(forks)
 
 
-def _line_up(encoded: DataFrame, queues: Queues) -> DataFrame:
-    """Adds each document's ``queue``, its ``place`` there and the ``lane`` that this falls in."""
-    slices, total = slice_count(encoded.sparkSession), sum(queues.sizes) or 1
-    lanes = F.lit([1 + size * slices // total for size in queues.sizes])
-    placed = encoded.withColumns({"queue": queues.number(), "place": lot("packing", "doc_id")})
-    return placed.withColumn("lane", F.floor(F.col("place") * lanes[F.col("queue")]))
+def _line_up(encoded: DataFrame, totals: DataFrame, total: int) -> DataFrame:
+    """Adds each document's ``place`` in its queue and the ``lane`` that this falls in."""
+    lanes = 1 + F.floor(F.col("tokens") * (slice_count(encoded.sparkSession) / (total or 1)))
+    # At most ``slice_count`` sources can have several lanes.
+    wide = totals.select("source", lanes.alias("lanes")).where(F.col("lanes") > 1)
+    place = lot("packing", "doc_id")
+    lane = F.floor(place * F.coalesce("lanes", F.lit(1)))
+    measured = lookup(encoded, wide, ["source"], nulls_match=True, small=True)
+    return measured.withColumns({"place": place, "lane": lane}).drop("lanes")
 
 
-def _lane_starts(lined_up: DataFrame) -> dict[tuple[int, int], int]:
-    """The tokens of its queue before each lane. There are about ``slice_count`` lanes."""
-    starts, reached = {}, {}
-    for queue, lane, tokens in sorted(lined_up.groupBy("queue", "lane").sum("tokens").collect()):
-        starts[queue, lane] = reached.get(queue, 0)
-        reached[queue] = starts[queue, lane] + tokens
-    return starts
+def _lane_heads(lined_up: DataFrame, nested: DataFrame) -> DataFrame:
+    """Each lane with the tokens of its queue ``before`` it, and the ``forks`` of a nested queue."""
+    lanes = lined_up.groupBy("source", "lane").agg(F.sum("tokens").alias("tokens"))
+    reached = F.sum("tokens").over(Window.partitionBy("source").orderBy("lane"))
+    heads = lanes.select("source", "lane", (reached - F.col("tokens")).alias("before"))
+    of_source = F.col("source").eqNullSafe(F.col("leaf"))
+    return heads.join(nested.toDF("leaf", "forks"), of_source, "left").drop("leaf")
 
 
 def _cut_lanes(
-    schedule: RoundRobin,
-    lane_starts: dict[tuple[int, int], int],
-    id_type: np.dtype,
-    batches: Iterator[pa.RecordBatch],
+    schedule: RoundRobin, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    reached = dict(lane_starts)
     for batch in batches:
-        queues, lanes = batch["queue"].to_numpy(), batch["lane"].to_numpy()
-        for first, end in pairwise(np.union1d(run_bounds(queues), run_bounds(lanes))):
-            run, lane = batch[first:end], (int(queues[first]), int(lanes[first]))
-            bounds = reached[lane] + offsets_of(run["tokens"].to_numpy())
-            reached[lane] = bounds[-1]
+        is_head = batch["before"].is_valid().to_numpy(zero_copy_only=False)
+        heads = np.flatnonzero(is_head)
+        for first, end in pairwise(np.unique([0, *heads, *heads + 1, len(batch)])):
+            run = batch[first:end]
+            if is_head[first]:
+                queue, reached = run["queue"][0].as_py(), run["before"][0].as_py()
+                forks = [Fork(**fork) for fork in run["forks"][0].as_py() or ()]
+                continue
+            bounds = reached + offsets_of(run["tokens"].to_numpy())
+            reached = bounds[-1]
             ids = np.frombuffer(b"".join(run["ids"].to_pylist()), id_type).astype(ID_TYPE)
-            yield _pieces(run, ids, bounds, schedule.turns(lane[0], bounds[0], bounds[-1]))
+            yield _pieces(run, ids, bounds, schedule.turns(queue, bounds[0], reached, forks))
 
 
 def _pieces(

@@ -5,11 +5,15 @@ Round Robin", 1996). A queue's quantum is its share of the room still free. It a
 deficit, gives as many whole tokens as the deficit allows and carries the rest to the next window.
 The last queue fills the window. As no deficit is ever lost, any number of windows are served just
 like one window of their joint size, so a task computes the state at its first window directly.
+
+A queue may itself be filled by a round-robin of two queues, and so on. Any number of queues thus
+keep deficits of their own, and each needs to know only the forks on the way down to it.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -43,6 +47,26 @@ class Phase:
             room, waiting = room - tokens, waiting - weight
 
 
+class Fork(NamedTuple):
+    """One of two queues that fill an outer queue in the ratio of their sizes, so that both last."""
+
+    own: int
+    both: int
+    is_second: bool
+
+    def serve(self, room: np.ndarray) -> np.ndarray:
+        """This queue's tokens among the first ``room`` of the outer queue."""
+        return _scaled(room, self.own, self._first_deficit(), self.both)
+
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """Where each of these tokens lies in the outer queue."""
+        return _scaled(tokens, self.both, self.both - 1 - self._first_deficit(), self.own)
+
+    def _first_deficit(self) -> int:
+        # Half a token for each, so that rounding favours neither side however deep the nesting.
+        return (self.both - self.is_second) // 2
+
+
 class RoundRobin:
     """Packs queues of ``sizes`` tokens into windows of ``width``, in the ratio of ``shares``.
 
@@ -51,13 +75,18 @@ class RoundRobin:
 
     def __init__(self, sizes: Sequence[int], shares: Sequence[float], width: int):
         self.width = width
-        self.window_count = -(-sum(sizes) // width)
+        self._sizes, self._total = list(sizes), sum(sizes)
         scale = WEIGHT_SCALE / (sum(shares) or 1)
         self._phases = list(_phases(sizes, [max(1, round(share * scale)) for share in shares]))
         self._starts = np.array([phase.start for phase in self._phases])
 
-    def given_before(self, queue: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens given before each window: by ``queue``, and by all queues ahead of it."""
+    def given_before(
+        self, queue: int, windows: np.ndarray, forks: Sequence[Fork] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens given before each window: by a queue, and by all queues ahead of it.
+
+        Here and below, the queue meant is the one that ``forks`` lead to from ``queue``.
+        """
         places = windows * self.width
         own, ahead = np.zeros((2, len(places)), np.int64)
         numbers = np.searchsorted(self._starts, places, side="right") - 1
@@ -66,33 +95,48 @@ class RoundRobin:
             served = zip(phase.given[: queue + 1], phase.serve(places[inside] - phase.start))
             *earlier, own[inside] = (given + tokens for given, (tokens, _) in served)
             ahead[inside] = sum(earlier)
+        for fork in forks:
+            room, own = own, fork.serve(own)
+            ahead += (room - own) * fork.is_second
         return own, ahead
 
-    def windows_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
-        """The window that takes each of these tokens of ``queue``, counted from 0."""
-        windows = np.zeros(len(tokens), np.int64)
-        for bit in reversed(range(self.window_count.bit_length())):
+    def windows_of(self, queue: int, tokens: np.ndarray, forks: Sequence[Fork] = ()) -> np.ndarray:
+        """The window that takes each of these tokens of a queue, counted from 0."""
+        for fork in reversed(forks):
+            tokens = fork.places(tokens)
+        windows = tokens // self.width
+        longest_delay = -(-(self._total - self._sizes[queue]) // self.width)
+        for bit in reversed(range(longest_delay.bit_length())):
             further = windows + (1 << bit)
             windows = np.where(self.given_before(queue, further)[0] <= tokens, further, windows)
         return windows
 
-    def turns(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The turns in which ``queue`` gives its tokens from ``start`` up to ``end``.
+    def turns(
+        self, queue: int, start: int, end: int, forks: Sequence[Fork] = ()
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The turns in which a queue gives its tokens from ``start`` up to ``end``.
 
         For each: the window, the turn's first token and where in the window that token goes.
         """
-        first, last = self.windows_of(queue, np.array([start, end - 1]))
+        first, last = self.windows_of(queue, np.array([start, end - 1]), forks)
         if last - first < end - start:
             windows = np.arange(first, last + 1)
         else:
             # A tiny share is served in few of the windows that it spans.
-            windows = np.unique(self.windows_of(queue, np.arange(start, end)))
-        own, ahead = self.given_before(queue, windows)
-        own_after, ahead_after = self.given_before(queue, windows + 1)
+            windows = np.unique(self.windows_of(queue, np.arange(start, end), forks))
+        own, ahead = self.given_before(queue, windows, forks)
+        own_after, ahead_after = self.given_before(queue, windows + 1, forks)
         served = own_after > own
         return windows[served], own[served], (ahead_after - ahead)[served]
 
 
+def _scaled(values: np.ndarray, factor: int, extra: int, divisor: int) -> np.ndarray:
+    """``(values * factor + extra) // divisor``, exact even where the product exceeds 64 bits."""
+    estimate = (values * (factor / divisor)).astype(np.int64)
+    # Both products may wrap around, but their difference is small.
+    return estimate + (values * factor - estimate * divisor + extra) // divisor
+
+
 def _phases(sizes: Sequence[int], weights: Sequence[int]) -> Iterator[Phase]:
     """At most one phase per queue, and a last one in which all are dry."""
     given, deficits = (0,) * len(sizes), (0.0,) * len(sizes)

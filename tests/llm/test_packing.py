@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from controlscope.llm.batches import WordMemo
 from controlscope.llm.packing import assemble_sequences, pack_documents, run_packing, with_checksums
-from controlscope.llm.round_robin import RoundRobin
+from controlscope.llm.round_robin import Fork, RoundRobin
 from controlscope.llm.tokens import Vocabulary, fastest_encoder
 from tests.llm.support import documents, prose
 from tests.support import bag, configured, duck, rows_of
@@ -103,6 +103,33 @@ def test_the_arithmetic_holds_for_a_hundred_trillion_tokens():
     assert after - before in (1228, 1229) and len(schedule.turns(0, 0, 1000)[0]) <= 1000
 
 
+@given(first=st.integers(1, 10**14), second=st.integers(1, 10**14), part=st.floats(0, 1))
+def test_a_fork_gives_each_place_to_exactly_one_of_its_queues(first, second, part):
+    both = first + second
+    place = int(part * (both - 1))
+    forks = (Fork(first, both, False), Fork(second, both, True))
+    served = [fork.serve(np.array([place, place + 1])) for fork in forks]
+    assert served[0][0] == (place * first + both // 2) // both
+    assert sum(served).tolist() == [place, place + 1]
+    for fork, (before, after) in zip(forks, served):
+        assert fork.places(np.arange(before, after)).tolist() == [place] * (after - before)
+
+
+@pytest.mark.parametrize("sources", [100, 1000])
+def test_each_of_many_sources_has_its_share_of_every_sequence(spark, sources):
+    names = [None, *map(str, range(1, sources)), *["hot"] * (sources // 2)]
+    rows = [(n, prose(n, 10 + n % 30), None, names[n % len(names)]) for n in range(1500)]
+    index = with_checksums(pack_documents(documents(spark, rows), Vocabulary.load())).drop("ids")
+    assert_packed(index, {n: text for n, text, *_ in rows}, 4096)
+    pieces = rows_of(index.select("sequence_id", "source", "length"))
+    total, held = sum(length for *_, length in pieces), defaultdict(Counter)
+    for sequence, source, length in pieces:
+        held[source][sequence] += length
+    for own in held.values():
+        misses = np.array([own[n] for n in range(total // 4096)]) - 4096 * own.total() / total
+        assert np.abs(misses).max() < 4 and np.abs(misses.cumsum()).max() < 3
+
+
 def test_sequences_hold_the_target_shares_until_a_source_runs_out(spark):
     rows = [
         (n, prose(n, 60), None, ("hot", "hot", "rare", "unnamed", None)[n % 5]) for n in range(100)
@@ -126,7 +153,7 @@ def test_odd_documents_are_packed_whole_and_assembled(spark):
     rows = [(n, text, None, str(n)) for n, text in texts.items()]
     table = documents(spark, [*rows, rows[-1], (5, "b"), (None, "no id")])
     table = table.withColumns({name: F.lit(1) for name in ("ids", "tokens", "lane", "start")})
-    pieces = pack_documents(table, Vocabulary.load(), max_sources=2)
+    pieces = pack_documents(table, Vocabulary.load())
     assert_packed(with_checksums(pieces), texts, 4096)
     sequences = dict(rows_of(assemble_sequences(pieces, pad_id=1).select("sequence_id", "ids")))
     for sequence, offset, ids in rows_of(pieces.select("sequence_id", "offset", "ids")):
