@@ -40,30 +40,31 @@ class Mixture:
 
     A domain without a weight gets none, and weights of unknown domains are ignored. No document is
     drawn more than ``max_rate`` times. By default the total is that at which the scarcest domain
-    gives ``usage`` of all it could, but no less than the part ``least_kept`` of the corpus. Fitting
-    ends when every domain is within ``tolerance`` of its target, as a part of the total, or comes
-    no closer.
+    gives ``usage`` of all it could, however little that leaves. Fitting ends when every domain is
+    within ``tolerance`` of its target, as a part of the total, or comes no closer.
     """
 
     weights: Mapping[str, float] = field(default_factory=STANDARD_WEIGHTS.copy)
     total_tokens: float | None = None
     max_rate: float = 1.0
     usage: float = 0.95
-    least_kept: float = 0.4
     tolerance: float = 1e-4
     max_steps: int = 64
 
+    def shares(self, domains: tuple[str, ...]) -> np.ndarray:
+        """The weights of these domains as parts of their sum."""
+        weights = np.array([self.weights.get(domain, 0.0) for domain in domains], float)
+        return weights / (weights.sum() or 1)
+
     def targets(self, domains: tuple[str, ...], supply: np.ndarray) -> np.ndarray:
-        """The tokens wanted of each domain. If none has a weight, the corpus stays as it is."""
-        weights = np.array([self.weights.get(domain, 0.0) for domain in domains]) * (supply > 0)
-        if not weights.any():
-            return supply
-        shares = weights / weights.sum()
-        if self.total_tokens is not None:
-            return shares * self.total_tokens
+        """The tokens wanted of each domain. One without any supply is asked for none."""
+        shares = self.shares(domains) * (supply > 0)
         wanted = shares > 0
-        attainable = self.usage * self.max_rate * (supply[wanted] / shares[wanted]).min()
-        return shares * max(attainable, self.least_kept * supply.sum())
+        if not wanted.any():
+            return shares
+        if self.total_tokens is not None:
+            return shares / shares.sum() * self.total_tokens
+        return shares * self.usage * self.max_rate * (supply[wanted] / shares[wanted]).min()
 
 
 def mixing_rates(
@@ -74,9 +75,11 @@ def mixing_rates(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``tokens``, ``posteriors`` by domain, ``rate`` and drawn ``copies``.
 
-    ``copies`` is the rate rounded up or down by a lot on the id. Tokens are words unless another
-    count is given. A text without tokens, or null, has rate 0. Without a model all others have
-    rate 1. Ids follow ``one_row_per_id``; other columns are ignored.
+    Every row also has the account that ``fit_rates`` gives. ``copies`` is the rate rounded up or
+    down by a lot on the id. Tokens are words unless another count is given, and a very long text is
+    classified and drawn whole. A text without tokens, or null, has rate 0. Without a model all
+    others have rate 1. An empty table gives no rows. Ids follow ``one_row_per_id``; other columns
+    are ignored.
     """
     domains = model.labels if model else ()
     posteriors = model.posteriors("text") if model else F.array().cast("array<double>")
@@ -84,10 +87,9 @@ def mixing_rates(
     members = one_row_per_id(documents, "doc_id", "text").select(
         "doc_id", tokens.alias("tokens"), posteriors.alias("posteriors")
     )
-    names = F.lit(list(domains)).cast("array<string>")
     return fit_rates(members, domains, mixture).withColumns(
         {
-            "posteriors": F.map_from_arrays(names, "posteriors"),
+            "posteriors": _by_domain(domains, F.col("posteriors")),
             "copies": F.floor(F.col("rate") + lot("mixing", "doc_id")).cast("int"),
         }
     )
@@ -96,29 +98,43 @@ def mixing_rates(
 def fit_rates(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> DataFrame:
     """Adds ``rate`` to rows that have ``tokens`` and an array of ``posteriors`` over ``domains``.
 
+    The rows also get the domains' ``target_shares`` and ``reached_shares``, which differ where no
+    rates can meet the targets, and ``converged``, which is false if ``max_steps`` ended the fit. If
+    no domain of the corpus has a weight, it stays as it is.
+
     The squared misses are weighed by the inverse of the domains' overlap and each rate's move by
     its tokens. The gradient then has Lipschitz constant 1, so whole steps never overshoot, and the
-    first lands on the targets unless it is clipped. Targets that no rates can meet are logged.
+    first lands on the targets unless it is clipped.
     """
     with Scratch(members.sparkSession) as scratch:
         rows = scratch.store(members).withColumn("rate", _project(F.lit(1.0), mixture.max_rate))
-        overlap = _overlap(rows, len(domains))
-        supply = overlap.sum(axis=1)
+        supply, overlap = _supply_and_overlap(rows, mixture.shares(domains))
         targets = mixture.targets(domains, supply)
-        metric = np.linalg.pinv(overlap + RIDGE * np.diag(supply))
+        steered = (supply > 0) & (mixture.shares(domains) @ supply > 0)
+        ridged = overlap + RIDGE * np.diag(overlap.sum(axis=1))
+        metric = np.linalg.pinv(ridged * np.outer(steered, steered))
         slack, totals = mixture.tolerance * targets.sum(), np.inf
-        for step in range(1, mixture.max_steps + 1):
+        for step in range(mixture.max_steps + 1):
             before, totals = totals, expected_totals(rows, len(domains))
-            if _within(totals - targets, slack) or _within(totals - before, slack / 100):
+            misses = (totals - targets) * steered
+            converged = _within(misses, slack) or _within(totals - before, slack / 100)
+            if converged or step == mixture.max_steps:
                 break
-            slopes = enumerate((metric @ (totals - targets)).tolist())
+            slopes = enumerate((metric @ misses).tolist())
             gradient = sum(F.col("posteriors")[domain] * slope for domain, slope in slopes)
             rows = rows.withColumn("rate", _project(F.col("rate") - gradient, mixture.max_rate))
-            if step % STEPS_PER_TABLE == 0:
+            if (step + 1) % STEPS_PER_TABLE == 0:
                 rows = scratch.store(rows)
-        if not _within(totals - targets, slack):
+        if not _within(misses, slack):
             log.warning("%s get %s tokens instead of %s", domains, totals.round(), targets.round())
-        return materialize(rows)
+        reached = totals / (totals.sum() or 1)
+        return materialize(rows).withColumns(
+            {
+                "target_shares": _by_domain(domains, F.lit(mixture.shares(domains).tolist())),
+                "reached_shares": _by_domain(domains, F.lit(reached.tolist())),
+                "converged": F.lit(converged),
+            }
+        )
 
 
 def expected_totals(rows: DataFrame, domain_count: int) -> np.ndarray:
@@ -173,10 +189,22 @@ def _within(differences: np.ndarray, slack: float) -> bool:
     return bool((np.abs(differences) <= slack).all())
 
 
-def _overlap(rows: DataFrame, domain_count: int) -> np.ndarray:
-    """For each two domains, the sum of tokens times both posteriors."""
-    amounts = [F.col("tokens") * F.col("posteriors")[domain] for domain in range(domain_count)]
-    return _domain_sums(rows, amounts, domain_count)
+def _by_domain(domains: tuple[str, ...], values: Column) -> Column:
+    names = F.lit(list(domains)).cast("array<string>")
+    return F.map_from_arrays(names, values.cast("array<double>"))
+
+
+def _supply_and_overlap(rows: DataFrame, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that each domain can give, and for each two the sum of tokens times posteriors.
+
+    What a document holds of a domain counts only if that is its likeliest or has its share there.
+    Fainter traces cannot be drawn without far more of other domains.
+    """
+    share = F.lit(shares.tolist()).cast("array<double>")[F.col("domain")]
+    counts = F.col("posterior") >= F.least(share, F.array_max("posteriors"))
+    both = [F.col("tokens") * F.col("posteriors")[domain] for domain in range(len(shares))]
+    sums = _domain_sums(rows, [F.col("tokens") * counts.cast("int"), *both], len(shares))
+    return sums[:, 0], sums[:, 1:]
 
 
 def _domain_sums(rows: DataFrame, amounts: list[Column], domain_count: int) -> np.ndarray:

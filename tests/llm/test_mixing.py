@@ -1,12 +1,14 @@
-"""Fitted rates against their targets and against the conditions of a least-squares optimum."""
+"""Fitted rates against their targets and against an exhaustive least-squares solver."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from controlscope.llm.mixing import (
+    RIDGE,
     STANDARD_WEIGHTS,
     Mixture,
     fit_domains,
@@ -22,13 +24,27 @@ from tests.support import bag, rows_of
 LANGUAGES = ("en", "en", "en", "de", "fr")
 
 
-def fitted(spark, tokens, posteriors, mixture):
+def fit(spark, tokens, posteriors, mixture):
     rows = zip(range(len(tokens)), tokens.tolist(), posteriors.tolist())
     members = small_table(spark, rows, "doc_id long, tokens long, posteriors array<double>")
-    result = fit_rates(members.repartition(3), tuple(mixture.weights), mixture)
+    return fit_rates(members.repartition(3), tuple(mixture.weights), mixture)
+
+
+def fitted(spark, tokens, posteriors, mixture):
+    result = fit(spark, tokens, posteriors, mixture)
     return np.array([rate for _, rate in sorted(rows_of(result.select("doc_id", "rate")))])
 
 
+def bounded_least_squares(matrix, wanted):
+    """The best rates in [0, 1], by trying every choice of rates to hold at a bound."""
+    candidates = []
+    for rates in map(np.array, product([0, 1, np.nan], repeat=matrix.shape[1])):
+        free = np.isnan(rates)
+        rates[free] = np.linalg.lstsq(matrix[:, free], wanted - matrix[:, ~free] @ rates[~free])[0]
+        candidates.append(rates.clip(0, 1))
+    return min(candidates, key=lambda rates: np.linalg.norm(matrix @ rates - wanted))
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     return documents(
@@ -58,10 +74,39 @@ def test_a_domain_that_is_too_scarce_gives_all_it_has(spark, caplog):
     assert rates == pytest.approx([0.25, 0.25, 1], abs=1e-4) and "instead of" in caplog.text
 
 
-def test_the_scarcest_domain_sets_the_total_unless_it_has_next_to_nothing():
+def test_targets_out_of_reach_get_the_totals_of_an_exhaustive_solver(spark):
+    chance = np.random.default_rng(1)
+    tokens = chance.integers(50, 500, 6)
+    posteriors = 0.8 * np.eye(3)[[0, 0, 0, 1, 1, 2]] + 0.2 * chance.dirichlet([1] * 3, 6)
+    given, targets = tokens * posteriors.T, np.array([0.2, 0.2, 0.6]) * tokens.sum()
+    overlap = given @ posteriors + RIDGE * np.diag(given.sum(axis=1))
+    root = np.linalg.inv(np.linalg.cholesky(overlap))
+    best = given @ bounded_least_squares(root @ given, root @ targets)
+    rates = fitted(spark, tokens, posteriors, Mixture({"a": 1, "b": 1, "c": 3}, tokens.sum()))
+    assert best[2] < targets[2] and given @ rates == pytest.approx(best, rel=1e-3)
+
+
+def test_the_scarcest_domain_sets_the_total_however_little_it_has():
     mixture, domains = Mixture({"a": 1, "b": 1}), ("a", "b")
     assert mixture.targets(domains, np.array([600, 400])) == pytest.approx([380, 380])
-    assert mixture.targets(domains, np.array([999, 1])) == pytest.approx([200, 200])
+    assert mixture.targets(domains, np.array([999, 1])) == pytest.approx([0.95, 0.95])
+
+
+def test_a_scarce_domain_gets_its_weight_although_other_documents_hold_traces_of_it(spark):
+    kinds = np.array([[0.99, 0.01, 0], [0.01, 0.99, 0], [0.01, 0.01, 0.98]])
+    tokens, posteriors = np.full(100, 50), kinds.repeat([88, 2, 10], axis=0)
+    rates = fitted(spark, tokens, posteriors, Mixture({"en": 3, "de": 1, "other": 0}))
+    totals = (rates * tokens) @ posteriors
+    assert totals / totals.sum() == pytest.approx([0.75, 0.25, 0], abs=2e-4)
+
+
+def test_a_miss_and_an_early_stop_show_in_the_result(spark):
+    tokens, posteriors = np.array([300, 100]), np.array([[0.999, 0, 0.001], [0, 0.999, 0.001]])
+    mixtures = (Mixture({"a": 1, "b": 1, "absent": 2}, max_steps=steps) for steps in (9, 0))
+    whole, stopped = (fit(spark, tokens, posteriors, mixture).first() for mixture in mixtures)
+    assert whole.target_shares == {"a": 0.25, "b": 0.25, "absent": 0.5} and whole.converged
+    assert whole.reached_shares == pytest.approx({"a": 0.5, "b": 0.5, "absent": 0}, abs=2e-3)
+    assert stopped.reached_shares["a"] > 0.74 and not stopped.converged
 
 
 def test_the_drawn_corpus_has_the_wanted_languages(corpus, model):
