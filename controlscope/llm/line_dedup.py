@@ -32,7 +32,10 @@ CHUNK_BYTES = 1 << 20
 
 
 class Section(NamedTuple):
-    """The numbers, word counts and hashes of some lines with words, and their passages' hashes."""
+    """The word counts and hashes of some lines with words, and their passages' hashes.
+
+    ``numbers`` has the number of the line with words before them, or -1, and then their own.
+    """
 
     numbers: list[int]
     words: list[int]
@@ -56,11 +59,12 @@ class Overlap:
 def remove_repeated_blocks(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents without their repeated blocks, whose line numbers are added as ``removed``.
 
+    A line goes exactly if it lies in a long enough run of lines that an earlier document holds too.
     The later of two documents is that with the larger ``doc_id``, so the first holder of a line
     never loses it. Lines end at a line feed, count from 0 and compare by their words; blank lines
-    go only with a block around them. Repeats within one document stay. A whole copy becomes empty
-    and a null text stays null. Ids follow ``one_row_per_id``. A column ``removed`` is replaced and
-    all others pass through.
+    go only between two lines that go. Repeats within one document stay. A whole copy becomes empty,
+    a null text stays null, and the length of a text changes nothing. An empty table gives no rows.
+    Ids follow ``one_row_per_id``. A column ``removed`` is replaced and all others pass through.
     """
     documents = one_row_per_id(documents, "doc_id", "text")
     marked = lookup(boxed(documents, "doc_id"), repeated_lines(documents, overlap), ["doc_id"])
@@ -85,9 +89,16 @@ def repeated_lines(documents: DataFrame, overlap: Overlap) -> DataFrame:
         originals = sections.select("section", "lines").toDF("earlier", "other")
         paired = lookup(pairs, originals, ["earlier"], "inner", small=False)
         sides = paired.join(sections, "section")
-        numbers = sides.select("section.doc_id", F.explode(_lines_in_blocks(overlap)))
-        removed = F.sort_array(F.collect_set("col")).alias("removed")
-        return materialize(numbers.groupBy("doc_id").agg(removed))
+        gone = sides.select("section.doc_id", F.explode(_lines_in_blocks(overlap)))
+        found = gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("col")).alias("gone"))
+
+        def with_blanks(line: Column, place: Column) -> Column:
+            joins_on = F.get("gone", place - 1).number == line.previous
+            start = F.when(joins_on, line.previous + 1).otherwise(line.number)
+            return F.sequence(start, line.number)
+
+        removed = F.flatten(F.transform("gone", with_blanks)).alias("removed")
+        return materialize(found.select("doc_id", removed))
 
 
 def overlapping_pairs(sections: DataFrame, overlap: Overlap) -> DataFrame:
@@ -122,7 +133,7 @@ def _sections(text: str, overlap: Overlap) -> Column:
 
 def _sections_of(text: str, overlap: Overlap) -> Iterator[Section]:
     """Sections that reach so far back that every passage lies wholly in one."""
-    numbers, counts, hashes = [], [], []
+    numbers, counts, hashes = [-1], [], []
     for number, line in enumerate(text.split("\n")):
         if words := line.split():
             numbers.append(number)
@@ -132,7 +143,7 @@ def _sections_of(text: str, overlap: Overlap) -> Iterator[Section]:
         own = slice(max(0, start - overlap.block_words), start + overlap.section_lines)
         lines, runs = hashes[own], _passages(counts[own], overlap.block_words)
         passages = {_hash_of_run(lines[first:end]) for first, end in runs}
-        yield Section(numbers[own], counts[own], lines, sorted(passages))
+        yield Section(numbers[own.start : own.stop + 1], counts[own], lines, sorted(passages))
 
 
 def _passages(counts: list[int], block_words: int) -> set[tuple[int, int]]:
@@ -152,18 +163,23 @@ def _hash(content: bytes) -> int:
 
 
 def _lines_in_blocks(overlap: Overlap) -> Column:
-    """The numbers of a section's lines that lie in a long enough block of the ``other`` lines."""
+    """The lines of a section that lie in a long enough block of the ``other`` lines.
+
+    Each is given by its ``number`` and that of the ``previous`` line with words.
+    """
 
-    def removed(numbers: list, words: list, lines: list, other: list) -> list[int]:
+    def removed(numbers: list, words: list, lines: list, other: list) -> list[tuple[int, int]]:
         found = set()
-        for block in common_blocks(lines, other):
+        passages = [range(*run) for run in _passages(words, overlap.block_words)]
+        for block in common_blocks(lines, other, passages):
             if sum(words[block.start : block.stop]) >= overlap.block_words:
-                found.update(range(numbers[block[0]], numbers[block[-1]] + 1))
-        return sorted(found)
+                found.update(block)
+        return [(numbers[place + 1], numbers[place]) for place in found]
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<number: int, previous: int>>")
     def align_pairs(*columns: pa.Array) -> pa.Array:
         rows = ([cell.values.to_numpy().tolist() for cell in row] for row in zip(*columns))
-        return pa.array([removed(*row) for row in rows], pa.list_(pa.int32()))
+        line = pa.struct([("number", pa.int32()), ("previous", pa.int32())])
+        return pa.array([removed(*row) for row in rows], pa.list_(line))
 
     return align_pairs("numbers", "words", "lines", "other")

@@ -2,7 +2,8 @@
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
+from functools import cache
 from itertools import pairwise
 
 Lines = Sequence[Hashable]
@@ -33,26 +34,38 @@ def align(later: Lines, earlier: Lines) -> dict[int, int]:
     return matches
 
 
-def common_blocks(later: Lines, earlier: Lines) -> list[range]:
-    """The runs of ``later`` that ``earlier`` also holds as runs, each as long as it can be.
+def common_blocks(later: Lines, earlier: Lines, sought: Iterable[range] = ()) -> list[range]:
+    """The runs of ``later`` that ``earlier`` also holds as runs, each as long as it can be there.
 
-    They grow from the aligned lines. An alignment cannot cross itself, so a block that was moved or
-    repeated grows from the first place of one of its lines in ``earlier`` instead.
+    They grow from the aligned lines. An alignment cannot cross itself and uses a line only once, so
+    it misses blocks that were moved or repeated. Each of the ``sought`` runs that no block covers,
+    by default each line, is therefore looked up whole and grows a block from its first place.
     """
-    aligned = align(later, earlier)
-    first_places = {line: place for place, line in reversed(list(enumerate(earlier)))}
-    blocks, end, shift = [], 0, 0
-    for place, line in enumerate(later):
-        inside = place < end and aligned.get(place, place + shift) == place + shift
-        if inside or line not in first_places:
-            continue
-        shift = aligned.get(place, first_places[line]) - place
-        start = end = place
+
+    def grown(start: int, shift: int) -> range:
+        end = start
         while min(start, start + shift) > 0 and later[start - 1] == earlier[start - 1 + shift]:
             start -= 1
         while end < min(len(later), len(earlier) - shift) and later[end] == earlier[end + shift]:
             end += 1
-        blocks.append(range(start, end))
+        reach[start:end] = (max(end, known) for known in reach[start:end])
+        return range(start, end)
+
+    @cache
+    def first_places(length: int) -> dict[tuple, int]:
+        starts = reversed(range(len(earlier) - length + 1))
+        return {tuple(earlier[start : start + length]): start for start in starts}
+
+    # For each place, the furthest end of a block that covers it.
+    blocks, reach = [], [0] * len(later)
+    for place, other_place in sorted(align(later, earlier).items()):
+        if not reach[place]:
+            blocks.append(grown(place, other_place - place))
+    for run in sought or (range(place, place + 1) for place in range(len(later))):
+        if reach[run.start] < run.stop:
+            other_place = first_places(len(run)).get(tuple(later[run.start : run.stop]))
+            if other_place is not None:
+                blocks.append(grown(run.start, other_place - run.start))
     return blocks
 
 

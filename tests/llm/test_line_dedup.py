@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given
@@ -51,6 +51,34 @@ def test_the_removed_lines_equal_trying_every_run(spark, overlap):
         assert cleaned(spark, map("\n".join, texts), overlap) == expected
 
 
+def without_repeats(texts):
+    """Each text without the lines in a run of five words that an earlier text holds."""
+    seen = set()
+    for text in texts:
+        lines = text.split("\n")
+        filled = [number for number, line in enumerate(lines) if line]
+        spans = (filled[first:end] for first, end in combinations(range(len(filled) + 1), 2))
+        runs = [(span, tuple(lines[number] for number in span)) for span in spans]
+        blocks = (span for span, run in runs if run in seen and len(" ".join(run).split()) >= 5)
+        gone = set().union(*blocks)
+        gone = gone.union(*(range(a, b) for a, b in pairwise(filled) if {a, b} <= gone))
+        seen.update(run for _, run in runs)
+        yield "\n".join(line for number, line in enumerate(lines) if number not in gone)
+
+
+@pytest.mark.parametrize("section_lines", [1, 3, 1024])
+def test_lines_that_recur_within_documents_are_tried_at_every_place(spark, section_lines):
+    chance, texts = random.Random(1), []
+    for family in range(150):
+        pool = ["", *(f"{family}.{n} {prose(n, n % 3)}" for n in range(4))]
+        texts += ["\n".join(chance.choices(pool, k=chance.randint(1, 14))) for _ in range(4)]
+    a, b = "a a a", "b b b"
+    texts += ["\n".join(lines) for lines in ([b, a, "filler", a, a, b, b], [a, b])]
+    expected = list(without_repeats(texts))
+    assert expected[-1] == ""
+    assert cleaned(spark, texts, Overlap(section_lines=section_lines)) == expected
+
+
 def test_short_and_blank_lines_go_only_within_a_block(spark):
     shared = prose("shared", 9)
     texts = [f"Yes.\n{prose(0, 9)}\n{shared}\nNo.", f"Yes.\n{prose(1, 9)}\n\n {shared}\r\n\nNo."]
