@@ -88,6 +88,13 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    """The values of each key, in their order."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    return {keys[start].item(): values[start:end] for start, end in pairwise(run_bounds(keys))}
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The start of each of consecutive runs with these lengths, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

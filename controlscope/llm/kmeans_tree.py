@@ -5,6 +5,7 @@ See Muja and Lowe, "Scalable Nearest Neighbor Algorithms for High Dimensional Da
 
 import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -12,31 +13,48 @@ LLOYD_PASSES = 10
 SEED = 7
 
 
+@dataclass(frozen=True)
 class KMeansTree:
-    """Splits ``sample`` by k-means, up to ``branching`` ways, until about ``leaf_points`` are left.
+    """Each node's centre, the number of its children, and the first of them or its leaf number.
 
     Leaves are numbered depth first, so neighbouring numbers lie close together.
     """
 
-    def __init__(self, sample: np.ndarray, branching: int, leaf_points: int):
+    centres: np.ndarray
+    counts: list[int]
+    firsts: list[int]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, branching: int, leaf_points: int) -> "KMeansTree":
+        """Splits by k-means, up to ``branching`` ways, until about ``leaf_points`` are left."""
         random = np.random.default_rng(SEED)
-        centres, self._children, self._leaf = [sample[0]], {}, {}
+        centres, shapes, leaves = [sample[0]], {}, 0
         pending = [(0, sample)]
         while pending:
             node, points = pending.pop()
             parts = _k_means(points, min(branching, round(len(points) / leaf_points)), random)
             if len(parts) < 2:
-                self._leaf[node] = len(self._leaf)
+                shapes[node], leaves = (0, leaves), leaves + 1
                 continue
-            self._children[node] = range(len(centres), len(centres) + len(parts))
+            shapes[node] = (len(parts), len(centres))
+            pending += enumerate((members for _, members in parts), len(centres))
             centres += [centre for centre, _ in parts]
-            pending += zip(self._children[node], (members for _, members in parts))
-        self._centres = np.array(centres)
+        return cls(np.array(centres), *map(list, zip(*map(shapes.get, range(len(centres))))))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes, dimension: int) -> "KMeansTree":
+        """The tree that ``to_bytes`` stored."""
+        nodes = np.frombuffer(stored).reshape(-1, dimension + 2)
+        return cls(nodes[:, :-2], *nodes[:, -2:].T.astype(int).tolist())
+
+    def to_bytes(self) -> bytes:
+        """The tree as one value of a table."""
+        return np.column_stack([self.centres, self.counts, self.firsts]).tobytes()
 
     @property
     def leaf_count(self) -> int:
         """How many leaves there are."""
-        return len(self._leaf)
+        return self.counts.count(0)
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
@@ -44,11 +62,11 @@ class KMeansTree:
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            if node in self._leaf:
-                leaves[rows] = self._leaf[node]
+            if not self.counts[node]:
+                leaves[rows] = self.firsts[node]
                 continue
             choices = (points[rows] @ self._child_centres(node).T).argmax(axis=1)
-            pending += [(self._children[node][c], rows[choices == c]) for c in np.unique(choices)]
+            pending += [(self.firsts[node] + c, rows[choices == c]) for c in np.unique(choices)]
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
@@ -60,15 +78,16 @@ class KMeansTree:
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
-            while node not in self._leaf:
+            while self.counts[node]:
                 remoteness = (self._child_centres(node) @ -query).tolist()
-                (_, node), *siblings = sorted(zip(remoteness, self._children[node]))
+                children = range(self.firsts[node], self.firsts[node] + self.counts[node])
+                (_, node), *siblings = sorted(zip(remoteness, children))
                 for sibling in siblings:
                     heapq.heappush(queue, sibling)
-            yield self._leaf[node]
+            yield self.firsts[node]
 
     def _child_centres(self, node: int) -> np.ndarray:
-        return self._centres[self._children[node].start : self._children[node].stop]
+        return self.centres[self.firsts[node] :][: self.counts[node]]
 
 
 def _k_means(

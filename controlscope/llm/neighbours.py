@@ -1,17 +1,19 @@
 """Approximate nearest neighbours by cosine, from a k-means tree with a calibrated search width.
 
-The tree is fitted on a bounded sample and then indexes every vector. Neighbouring leaves are packed
-into *shards* of about equal size, and a crowded leaf is dealt over several. A query travels once to
-each shard in which it visits leaves. How many leaves it visits is calibrated: some queries are
-answered by brute force over all vectors, and the search is widened until it finds enough of that.
+The top of the tree, its *crown*, is fitted on a bounded sample and then places every vector in one
+of its leaves, the *cells*. Neighbouring cells are packed into *shards* of about equal size, and a
+crowded cell is dealt over several. There the executors grow it on into a subtree, so leaves stay
+small however large the table is.
+
+A query travels once to each shard in which it visits cells, and meets only the vectors of the
+leaves that it visits. How many those are is calibrated: some queries are answered by brute force
+over all vectors, and the search is widened until it finds enough of that.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.llm.batches import offsets_of, ranges, run_bounds
+from controlscope.llm.batches import grouped, offsets_of, ranges
 from controlscope.llm.corpus import lot, read_table
 from controlscope.llm.kmeans_tree import KMeansTree
 from controlscope.llm.vectors import (
@@ -36,22 +38,27 @@ from controlscope.operators.ranking import first_rows
 from controlscope.sources.tables import small_table
 from controlscope.sources.workspace import materialize
 
-MATCHES = "query_id long, vec_id long, leaf int, score double"
+MATCHES = "vec_id long, shard long, cell int, leaf int, query_id long, score double"
 # So many cosines are held at a time.
-CELLS_AT_ONCE = 1 << 21
+COSINES_AT_ONCE = 1 << 21
 # Fewer sampled points than this make no useful centre.
 MIN_LEAF_POINTS = 8
+# A cell of more than so many leaves' rows grows a subtree.
+CROWDED_LEAVES = 4
 
 log = logging.getLogger(__name__)
 
+# The places of some queries and of the candidates that all of them are compared with.
+Meeting = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Search:
     """The ``count`` nearest vectors are wanted, and the share ``recall`` of them must be found.
 
-    The tree is fitted on at most ``sample_rows`` vectors, for leaves of about ``leaf_rows``, and
-    the width is calibrated on at most ``calibration_queries``. A task compares about ``shard_rows``
-    vectors with about ``block_queries`` queries at most.
+    The crown is fitted on at most ``sample_rows`` vectors, leaves hold about ``leaf_rows``, and the
+    width is calibrated on at most ``calibration_queries``. A task holds about ``shard_rows``
+    vectors and about ``block_queries`` queries at most.
     """
 
     count: int = 5
@@ -65,19 +72,23 @@ class Search:
 
 
 class Calibration(NamedTuple):
-    """The leaves to visit per query, and the recall that this had against brute force."""
+    """The cells and the leaves per subtree to visit, and their recall against brute force."""
 
     visits: int
+    subtree_visits: int
     recall: float
 
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """The ``tree``, the stored ``rows`` with their ``leaf``, and the size of each leaf."""
+    """The vectors of one length as ``rows`` with their ``shard``, ``cell`` and ``leaf`` within it.
+
+    One row of a crowded cell in each shard also carries the ``subtree``.
+    """
 
-    tree: KMeansTree
+    crown: KMeansTree
     rows: DataFrame
-    leaf_sizes: np.ndarray
+    cell_sizes: np.ndarray
     dimension: int
 
 
@@ -86,67 +97,94 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each ``query_id`` with its nearest ``vec_id`` by ``rank``, and the cosine ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``; a query never finds its own id. Ties go to the
-    smaller id, and a query gets all candidates if there are too few. A vector takes no part if it
-    is null, zero, has a null or non-finite component or is not of the commonest length. Ids follow
-    ``one_row_per_id``; other columns are ignored.
+    Both tables have ``vec_id`` and ``embedding``. A query is compared with the vectors of its own
+    length and never finds its own id. Ties go to the smaller id, and a query gets all candidates if
+    there are too few. A vector takes no part if it is null, zero or has a null or non-finite
+    component. If either table is empty, so is the result. Ids follow ``one_row_per_id``; other
+    columns are ignored.
     """
-    index = build_index(embeddings, search)
-    if index is None:
-        matches = small_table(embeddings.sparkSession, [], MATCHES)
-    else:
-        queries = _of_length(embedding_rows(queries), index.dimension)
-        calibration = calibrate(index, queries, search)
-        log.info("%s of %s leaves", calibration, index.tree.leaf_count)
-        matches = _search_shards(index, queries, calibration.visits, search)
+    queries, matches = embedding_rows(queries), small_table(embeddings.sparkSession, [], MATCHES)
+    for index in build_indexes(embeddings, search):
+        asking = _of_length(queries, index.dimension)
+        calibration = calibrate(index, asking, search)
+        log.info("%s of %s cells", calibration, index.crown.leaf_count)
+        matches = matches.union(search_index(index, asking, calibration, search))
     return _best(matches, search.count).select("query_id", "rank", "vec_id", "score")
 
 
-def build_index(embeddings: DataFrame, search: Search = Search()) -> TreeIndex | None:
-    """Indexes every vector that can take part; None if there is none."""
+def build_indexes(embeddings: DataFrame, search: Search = Search()) -> list[TreeIndex]:
+    """Indexes every vector that can take part, in one index for each length."""
     rows = embedding_rows(embeddings)
-    lengths = rows.where(has_direction()).groupBy(F.array_size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return None
-    dimension, size = commonest
-    rows, turn = _of_length(rows, dimension), lot("tree", "vec_id")
-    drawn = rows.where(turn < 2 * search.sample_rows / size).orderBy(turn).limit(search.sample_rows)
-    sample = unit_rows(as_matrix(drawn.toArrow()["embedding"]))
-    leaf_points = max(MIN_LEAF_POINTS, search.leaf_rows * len(sample) // size)
-    tree = KMeansTree(sample, search.branching, leaf_points)
-
-    @F.arrow_udf("int")
-    def leaf_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(unit_rows(as_matrix(vectors))))
-
-    indexed = materialize(rows.withColumn("leaf", leaf_of("embedding")))
-    sizes = np.zeros(tree.leaf_count, np.int64)
-    for leaf, count in indexed.groupBy("leaf").count().collect():
-        sizes[leaf] = count
-    return TreeIndex(tree, indexed, sizes, dimension)
+    lengths = rows.where(has_direction()).groupBy(F.array_size("embedding")).count().collect()
+    return [_build_index(rows, dimension, size, search) for dimension, size in sorted(lengths)]
 
 
 def calibrate(index: TreeIndex, queries: DataFrame, search: Search = Search()) -> Calibration:
-    """Widens the search until its recall is two standard errors above the target, or complete."""
+    """Widens the search until its recall is two standard errors above the target, or complete.
+
+    The subtrees may cause half of the misses that this allows, and the crown the rest.
+    """
     probes = queries.orderBy(lot("probe", "vec_id")).limit(search.calibration_queries).toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _compare(search.count, probes, pa.table(batch)).to_batches()
+            everyone = (np.arange(len(probes)), np.arange(len(batch)))
+            yield from _compare(search.count, probes, pa.table(batch), [everyone]).to_batches()
 
     truth = _best(index.rows.mapInArrow(brute_force, MATCHES), search.count).toArrow()
     if not len(truth):
-        return Calibration(index.tree.leaf_count, 1.0)
-    askers, leaves, needed = truth["query_id"].to_numpy(), truth["leaf"].to_numpy(), []
-    for probe, point in zip(probes["vec_id"].to_numpy(), unit_rows(as_matrix(probes["embedding"]))):
-        turns = np.argsort(list(index.tree.best_bins(point)))
-        needed += (turns[leaves[askers == probe]] + 1).tolist()
-    goal = min(1, search.recall + 2 * math.sqrt(search.recall * (1 - search.recall) / len(needed)))
-    visits = 1
-    while (recall := np.less_equal(needed, visits).mean()) < goal:
+        return Calibration(index.crown.leaf_count, search.shard_rows, 1.0)
+    points = dict(zip(probes["vec_id"].to_pylist(), unit_rows(as_matrix(probes["embedding"]))))
+    in_crown, cells = np.zeros(len(truth), int), truth["cell"].to_numpy()
+    for probe, own in grouped(truth["query_id"].to_numpy(), np.arange(len(truth))).items():
+        in_crown[own] = _turns(index.crown, points[probe])[cells[own]]
+    in_subtree = np.ones(len(truth), int)
+    if index.cell_sizes.max() > CROWDED_LEAVES * search.leaf_rows:
+        for place, turn in _subtree_turns(index, points, truth).collect():
+            in_subtree[place] = turn
+
+    goal = min(1, search.recall + 2 * math.sqrt(search.recall * (1 - search.recall) / len(truth)))
+    visits, subtree_visits = 1, int(np.quantile(in_subtree, (1 + goal) / 2, method="higher"))
+    while (recall := np.mean((in_crown <= visits) & (in_subtree <= subtree_visits))) < goal:
         visits = math.ceil(visits * 1.1)
-    return Calibration(min(visits, index.tree.leaf_count), float(recall))
+    return Calibration(min(visits, index.crown.leaf_count), subtree_visits, float(recall))
+
+
+def search_index(
+    index: TreeIndex, queries: DataFrame, calibration: Calibration, search: Search = Search()
+) -> DataFrame:
+    """Each query's best matches in each shard that it visits."""
+    crown, sizes = index.crown, index.cell_sizes
+    first_shards, shard_counts = _layout(sizes, search)
+
+    def stops(point: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        cells = _leaves_to_visit(crown, point, sizes, calibration.visits, search.count + 1)
+        shards = ranges(first_shards[cells], shard_counts[cells])
+        return list(grouped(shards, np.repeat(cells, shard_counts[cells])).items())
+
+    @F.arrow_udf("array<struct<shard: long, cells: array<int>>>")
+    def route(vectors: pa.Array) -> pa.Array:
+        stop = pa.struct([("shard", pa.int64()), ("cells", pa.list_(pa.int32()))])
+        return pa.array(map(stops, unit_rows(as_matrix(vectors))), pa.list_(stop))
+
+    routed = materialize(queries.select("vec_id", "embedding", F.inline(route("embedding"))))
+    # A shard is copied once for each block of its own visitors, and not at all if it has none.
+    blocks = F.ceil(F.count("*") / search.block_queries).alias("blocks")
+    crowds = routed.groupBy("shard").agg(blocks)
+    small = fits_broadcast(crowds)
+    candidates = lookup(index.rows, crowds, ["shard"], "inner", small=small).select(
+        *index.rows.columns, F.explode(F.sequence(F.lit(1), "blocks")).alias("block")
+    )
+    visitors = lookup(routed, crowds, ["shard"], "inner", small=small).select(
+        *routed.columns, (1 + F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).alias("block")
+    )
+
+    def compare(own_visitors: pa.Table, own_candidates: pa.Table) -> pa.Table:
+        meetings = _meetings(own_visitors, own_candidates, calibration.subtree_visits, search.count)
+        return _compare(search.count, own_visitors, own_candidates, meetings)
+
+    keys = ["shard", "block"]
+    return visitors.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInArrow(compare, MATCHES)
 
 
 def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,53 +201,80 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return first_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
 
 
-def _search_shards(index: TreeIndex, queries: DataFrame, visits: int, search: Search) -> DataFrame:
-    """Each query's best matches in each shard that it visits."""
-    tree, sizes = index.tree, index.leaf_sizes
-    first_shards = offsets_of(sizes)[:-1] // search.shard_rows
-    shard_counts = -(-sizes // search.shard_rows)
+def _layout(cell_sizes: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's first shard, and over how many it is dealt."""
+    return offsets_of(cell_sizes)[:-1] // search.shard_rows, -(-cell_sizes // search.shard_rows)
 
-    def stops(point: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        leaves = _leaves_to_visit(tree.best_bins(point), sizes, visits, search.count + 1)
-        shards = ranges(first_shards[leaves], shard_counts[leaves])
-        order = np.argsort(shards)
-        shards, leaves = shards[order], np.repeat(leaves, shard_counts[leaves])[order]
-        return [(shards[start], leaves[start:end]) for start, end in pairwise(run_bounds(shards))]
 
-    @F.arrow_udf("array<struct<shard: long, leaves: array<int>>>")
-    def route(vectors: pa.Array) -> pa.Array:
-        stop = pa.struct([("shard", pa.int64()), ("leaves", pa.list_(pa.int32()))])
-        return pa.array(map(stops, unit_rows(as_matrix(vectors))), pa.list_(stop))
+def _build_index(rows: DataFrame, dimension: int, size: int, search: Search) -> TreeIndex:
+    rows, turn = _of_length(rows, dimension), lot("tree", "vec_id")
+    drawn = rows.where(turn < 2 * search.sample_rows / size).orderBy(turn).limit(search.sample_rows)
+    sample = unit_rows(as_matrix(drawn.toArrow()["embedding"]))
+    leaf_points = max(MIN_LEAF_POINTS, search.leaf_rows * len(sample) // size)
+    crown = KMeansTree.fit(sample, search.branching, leaf_points)
 
-    # One row per leaf, and the leaves are fewer than the sampled rows.
-    places = zip(range(len(sizes)), first_shards.tolist(), shard_counts.tolist())
-    layout = small_table(queries.sparkSession, places, "leaf int, first long, shards long")
-    shard = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))
-    routed = materialize(queries.select("vec_id", "embedding", F.inline(route("embedding"))))
-    # A shard is copied once for each block of its own visitors, and not at all if it has none.
-    crowds = routed.groupBy("shard").agg(
-        F.ceil(F.count("*") / search.block_queries).alias("blocks")
-    )
-    sharded = index.rows.join(F.broadcast(layout), "leaf").withColumn("shard", shard)
-    small = fits_broadcast(crowds)
-    candidates = lookup(sharded, crowds, ["shard"], "inner", small=small).select(
-        *index.rows.columns, "shard", F.explode(F.sequence(F.lit(1), "blocks")).alias("block")
-    )
-    visitors = lookup(routed, crowds, ["shard"], "inner", small=small).select(
-        *routed.columns, (1 + F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).alias("block")
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(crown.leaves_of(unit_rows(as_matrix(vectors))))
+
+    def grow_subtree(part: pa.Table) -> pa.Table:
+        part = part.sort_by("vec_id")
+        points = unit_rows(as_matrix(part["embedding"]))
+        subtree = KMeansTree.fit(points, search.branching, search.leaf_rows)
+        part = part.append_column("leaf", pa.array(subtree.leaves_of(points)))
+        stored = pa.array([subtree.to_bytes(), *[None] * (len(part) - 1)])
+        return part.append_column("subtree", stored)
+
+    placed = materialize(rows.withColumn("cell", cell_of("embedding")))
+    sizes = np.zeros(crown.leaf_count, np.int64)
+    for cell, count in placed.groupBy("cell").count().collect():
+        sizes[cell] = count
+    is_crowded = sizes > CROWDED_LEAVES * search.leaf_rows
+    # One row per cell, and the cells are fewer than the sampled rows.
+    facts = (column.tolist() for column in (*_layout(sizes, search), is_crowded))
+    schema = "cell int, first long, shards long, crowded boolean"
+    layout = small_table(rows.sparkSession, zip(range(len(sizes)), *facts), schema)
+    shard = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))).alias("shard")
+    roomy, crowded = (
+        placed.join(F.broadcast(layout.where(which)), "cell").select(*placed.columns, shard)
+        for which in ("NOT crowded", "crowded")
     )
+    indexed = roomy.withColumns({"leaf": F.lit(0), "subtree": F.lit(None).cast("binary")})
+    if is_crowded.any():
+        grown = crowded.groupBy("shard", "cell").applyInArrow(grow_subtree, indexed.schema)
+        indexed = indexed.union(materialize(grown))
+    return TreeIndex(crown, indexed, sizes, dimension)
 
-    def compare(own_visitors: pa.Table, own_candidates: pa.Table) -> pa.Table:
-        return _compare(search.count, own_visitors, own_candidates)
 
-    keys = ["shard", "block"]
-    return visitors.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInArrow(compare, MATCHES)
+def _turns(tree: KMeansTree, point: np.ndarray) -> np.ndarray:
+    """For each leaf, the number of visits that it takes to reach it."""
+    return np.argsort(list(tree.best_bins(point))) + 1
+
 
+def _subtree_turns(index: TreeIndex, points: dict[int, np.ndarray], truth: pa.Table) -> DataFrame:
+    """The place of each true match that lies in a subtree, and the visits that it takes there."""
 
-def _leaves_to_visit(bins: Iterator[int], sizes: np.ndarray, visits: int, rows: int) -> np.ndarray:
+    def turn(subtree: bytes, query_id: int, leaf: int) -> int:
+        point = points[query_id]
+        return _turns(KMeansTree.from_bytes(subtree, len(point)), point)[leaf]
+
+    @F.arrow_udf("long")
+    def turns(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(turn, *(column.to_pylist() for column in columns)), pa.int64())
+
+    numbered = truth.append_column("place", pa.array(range(len(truth))))
+    matches = F.broadcast(index.rows.sparkSession.createDataFrame(numbered))
+    subtrees = index.rows.select("shard", "cell", "subtree").dropna()
+    found = subtrees.join(matches, ["shard", "cell"])
+    return found.select("place", turns("subtree", "query_id", "leaf"))
+
+
+def _leaves_to_visit(
+    tree: KMeansTree, point: np.ndarray, sizes: np.ndarray, visits: int, rows: int
+) -> np.ndarray:
     """The first ``visits`` leaves, and more until they hold ``rows`` vectors."""
     leaves = []
-    for leaf in bins:
+    for leaf in tree.best_bins(point):
         leaves.append(leaf)
         rows -= sizes[leaf]
         if len(leaves) >= visits and rows <= 0:
@@ -217,43 +282,58 @@ def _leaves_to_visit(bins: Iterator[int], sizes: np.ndarray, visits: int, rows:
     return np.array(leaves, np.int32)
 
 
-def _compare(count: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Each query's ``count`` best candidates: of its ``leaves`` if it names any, else of all."""
-    query_ids, ids, leaves = queries["vec_id"], candidates["vec_id"], candidates["leaf"]
+def _meetings(visitors: pa.Table, rows: pa.Table, visits: int, count: int) -> Iterator[Meeting]:
+    """The visitors and the rows of each leaf of a shard that is visited."""
+    named, leaves = visitors["cells"].combine_chunks(), rows["leaf"].to_numpy()
+    askers = grouped(named.flatten().to_numpy(), pc.list_parent_indices(named).to_numpy())
+    members = grouped(rows["cell"].to_numpy(), np.arange(len(rows)))
+    carriers = rows.filter(rows["subtree"].is_valid())
+    subtrees = dict(zip(carriers["cell"].to_pylist(), carriers["subtree"].to_pylist()))
+    points = unit_rows(as_matrix(visitors["embedding"]))
+    for cell in askers.keys() & members.keys():
+        asking, held = askers[cell], members[cell]
+        if cell not in subtrees:
+            yield asking, held
+            continue
+        tree = KMeansTree.from_bytes(subtrees[cell], points.shape[1])
+        sizes = np.bincount(leaves[held], minlength=tree.leaf_count)
+        tours = [_leaves_to_visit(tree, p, sizes, visits, count + 1) for p in points[asking]]
+        arriving = grouped(np.concatenate(tours), np.repeat(asking, list(map(len, tours))))
+        present = grouped(leaves[held], held)
+        yield from ((arriving[leaf], present[leaf]) for leaf in arriving.keys() & present.keys())
+
+
+def _compare(
+    count: int, queries: pa.Table, rows: pa.Table, meetings: Iterable[Meeting]
+) -> pa.Table:
+    """Each query's ``count`` best rows of those that it meets.
+
+    A matrix product per meeting gives a shortlist, which exact cosines rank so that ties are true.
+    """
+    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+
+    def leading(i: np.ndarray, j: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((ids[j], -scores, i))
+        kept = order[np.arange(len(i)) - np.searchsorted(i[order], i[order]) < count]
+        return i[kept], j[kept], scores[kept]
+
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(candidates):
-        step = max(1, CELLS_AT_ONCE // len(candidates))
-        nearest = partial(_nearest, count, as_matrix(candidates["embedding"]), candidates)
-        for start in range(0, len(queries), step):
-            i, j, scores = nearest(queries[start : start + step])
-            found.append((i + start, j, scores))
-    i, j, scores = map(np.concatenate, zip(*found))
-    columns = [query_ids.take(i), ids.take(j), leaves.take(j), scores]
-    return pa.table(columns, ["query_id", "vec_id", "leaf", "score"])
-
-
-def _nearest(
-    count: int, vectors: np.ndarray, candidates: pa.Table, queries: pa.Table
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shortlists by one matrix product, then ranks by exact cosines so that ties are true ties."""
-    points, ids = as_matrix(queries["embedding"]), candidates["vec_id"].to_numpy()
-    allowed = queries["vec_id"].to_numpy()[:, None] != ids
-    if "leaves" in queries.column_names:
-        allowed &= _visited(queries["leaves"].combine_chunks(), candidates["leaf"].to_numpy())
-    rough = np.where(allowed, unit_rows(points) @ unit_rows(vectors).T, -np.inf)
-    last = -min(count, len(ids))
-    bar = np.partition(rough, last, axis=1)[:, last, None] - ROUNDING
-    i, j = np.nonzero(allowed & (rough >= bar))
-    scores = pair_cosines(points, vectors, i, j)
-    order = np.lexsort((ids[j], -scores, i))
-    best = order[np.arange(len(i)) - np.searchsorted(i, i) < count]
-    return i[best], j[best], scores[best]
-
-
-def _visited(wanted: pa.Array, leaves: np.ndarray) -> np.ndarray:
-    """For each list of wanted leaves, whether it names each of ``leaves``."""
-    named = wanted.flatten().to_numpy()
-    known = np.union1d(named, leaves)
-    marks = np.zeros((len(wanted), len(known)), bool)
-    marks[pc.list_parent_indices(wanted).to_numpy(), np.searchsorted(known, named)] = True
-    return marks[:, np.searchsorted(known, leaves)]
+    if len(queries) and len(rows):
+        points, vectors = as_matrix(queries["embedding"]), as_matrix(rows["embedding"])
+        unit_points, unit_vectors = unit_rows(points), unit_rows(vectors)
+        best = np.full((len(queries), count), -2.0)
+        for asking, held in meetings:
+            for own in np.array_split(asking, 1 + len(asking) * len(held) // COSINES_AT_ONCE):
+                rough = _rough_cosines(unit_points[own], unit_vectors[held])
+                rough[query_ids[own, None] == ids[held]] = -np.inf
+                best[own] = np.partition(np.hstack([best[own], rough]), -count)[:, -count:]
+                i, j = np.nonzero(rough >= best[own, :1] - ROUNDING)
+                i, j = own[i], held[j]
+                found.append(leading(i, j, pair_cosines(points, vectors, i, j)))
+    i, j, scores = leading(*map(np.concatenate, zip(*found)))
+    matched = rows.select(["vec_id", "shard", "cell", "leaf"]).take(j)
+    return matched.append_column("query_id", [query_ids[i]]).append_column("score", [scores])
+
+
+def _rough_cosines(points: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return points @ vectors.T
