@@ -28,12 +28,9 @@ class RestoredTable:
         """
         columns = StructType.fromDDL(schema)
         as_text = StructType([StructField(n, StringType()) for n in [*columns.names, MALFORMED]])
-        records = (
-            dialect.reader(self._spark)
-            .options(enforceSchema=False, columnNameOfCorruptRecord=MALFORMED)
-            .schema(as_text)
-            .load(dump)
-        )
+        paths = [dump] if isinstance(dump, str) else dump
+        checks = {"enforceSchema": False, "columnNameOfCorruptRecord": MALFORMED}
+        records = dialect.load(self._spark, paths, as_text, **checks)
         damaged = F.col(MALFORMED).isNotNull()
         values = []
         for column in columns:

@@ -8,6 +8,7 @@ that has a date and a status.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from controlscope.functions.code_pages import encode
 from controlscope.functions.text import fold, folded, qualified_name
 
 # Status codes of the audit application.
@@ -59,7 +60,8 @@ def is_closing() -> Column:
 def finding_hash(full_name: Column, charset: str = "UTF-8") -> Column:
     """Hex SHA-1 of ``table:key:control name`` as spelled; null if any of the three is null.
 
-    The control code is no part of it, so different findings can share a hash.
+    The control code is no part of it, so different findings can share a hash. ``charset`` may be a
+    code page such as windows-1252, for hashes that match those made in the source system.
     """
     text = F.concat(full_name, F.lit(":"), "ccs_key", F.lit(":"), "ccs_ccm_name")
-    return F.sha1(F.encode(text, charset))
+    return F.sha1(encode(text, charset))

@@ -57,6 +57,11 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_text(text: str) -> str:
+    """``text`` as a Spark string literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def qualified_name() -> Column:
     """``[database_name].[schema_name].[table_name]``: a label, never used to address a table."""
     parts = F.concat_ws("].[", "database_name", "schema_name", "table_name")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def wall_clock(moment: datetime) -> Column:
-    """A zoneless timestamp literal, which Parquet scans can filter on."""
+    """A zoneless timestamp literal."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

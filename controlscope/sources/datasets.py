@@ -85,6 +85,10 @@ class Dataset:
         kept = {name: part for name, part in before.parts.items() if name not in dropped}
         self._versions.publish(Version(kept, before.notes | notes), based_on=before)
 
+    def annotate(self, **notes) -> None:
+        """Stores notes without any rows."""
+        self.drop_partitions([], **notes)
+
     def merge_small_appends(self, limit: int) -> None:
         """Rewrites a partition's last ``limit`` appends as one, wherever all of them are small.
 
@@ -112,8 +116,7 @@ class Dataset:
             raise FileNotFoundError(f"nothing has been written to {self._versions.folder}")
         schema = StructType.fromJson(version.notes["schema"])
         in_files = StructType([column for column in schema if column.name != self.partition_by])
-        reader = self.file_format.reader(self.spark).option("recursiveFileLookup", True)
-        rows = reader.schema(in_files).load(self._folders(version, partitions))
+        rows = self.file_format.load(self.spark, self._folders(version, partitions), in_files)
         if self.partition_by is None:
             return rows
         value = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
@@ -148,12 +151,11 @@ class Dataset:
         self._versions.publish(Version(parts, notes), based_on=before)
 
     def _write(self, rows: DataFrame, even_if_empty: list[str], draft: str) -> dict[str, str]:
-        writer = self.file_format.writer(self.file_format.storable(rows))
         path = self._versions.absolute(draft)
         if self.partition_by is None:
-            writer.save(path)
+            self.file_format.save(rows, path)
             return {UNPARTITIONED: draft}
-        writer.partitionBy(self.partition_by).save(path)
+        self.file_format.save(rows, path, self.partition_by)
         names = files.list_names(self.spark, path, folders_only=True)
         written = {name.split("=", 1)[1]: f"{draft}/{name}" for name in names if "=" in name}
         for name in set(even_if_empty) - set(written):
@@ -164,6 +166,5 @@ class Dataset:
 
     def _write_one(self, rows: DataFrame, name: str, draft: str) -> dict[str, str]:
         folder = f"{draft}/{self.partition_by}={name}"
-        content = self.file_format.storable(rows.drop(self.partition_by))
-        self.file_format.writer(content).save(self._versions.absolute(folder))
+        self.file_format.save(rows.drop(self.partition_by), self._versions.absolute(folder))
         return {name: folder}

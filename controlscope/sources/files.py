@@ -39,14 +39,15 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether the two paths are the same place or one lies inside the other."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from that one's root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
 
-    def qualified(path: str) -> str:
-        file_system, location = _locate(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    shorter, longer = sorted((qualified(first), qualified(second)), key=len)
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether the two paths are the same place or one lies inside the other."""
+    shorter, longer = sorted((f"{qualified(spark, path)}/" for path in (first, second)), key=len)
     return longer.startswith(shorter)
 
 

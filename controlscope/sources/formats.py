@@ -1,18 +1,24 @@
 """The file formats of stored results."""
 
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from controlscope.functions.text import quote_name
+from controlscope.functions.code_pages import CARRIER_ENCODING, code_page
+from controlscope.functions.text import quote_name, quote_text
+from controlscope.sources import files
 
 # A CSV file with line breaks inside values cannot be split between tasks, so files stay modest.
 CSV_RECORDS_PER_FILE = 1_000_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Parquet:
     """Typed, compressed storage that keeps every value exactly."""
 
@@ -22,13 +28,51 @@ class Parquet:
         """``rows`` with only types that the format can hold."""
         return rows
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer for storable rows."""
-        return rows.write.format("parquet").option("compression", self.compression)
+    def save(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        """Writes ``rows`` to a new folder."""
+        self._writer(rows, partition_by).save(path)
+
+    def load(self, spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        """The rows of all files in the folders. Nothing is read from the folders' names."""
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+        return _writer(rows, "parquet", partition_by).option("compression", self.compression)
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        """A reader for what ``writer`` wrote."""
-        return spark.read.format("parquet")
+
+@dataclass(frozen=True)
+class Bucketed(Parquet):
+    """Parquet in buckets by one column, on which joins, groups and windows then need no shuffle.
+
+    Every task writes a file for each bucket that it has rows of, so the rows should come
+    partitioned by the column. Spark takes buckets only from a catalog: each write and read declares
+    an external table for a moment, and leaves none behind.
+    """
+
+    column: str
+    buckets: int
+
+    def save(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        """Writes ``rows`` to a new folder."""
+        spark, column = rows.sparkSession, self.column
+        writer = self._writer(rows, partition_by).bucketBy(self.buckets, column).sortBy(column)
+        with _passing_table(spark) as name:
+            writer.saveAsTable(name, path=files.qualified(spark, path))
+
+    def load(self, spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        """The rows of all files in the folders, a bucket per task wherever that saves a shuffle."""
+        if not folders:
+            return super().load(spark, folders, schema)
+        paths = [files.qualified(spark, folder) for folder in folders]
+        parent = posixpath.commonprefix(paths).rpartition("/")[0]
+        pattern = parent + "/{" + ",".join(path[len(parent) + 1 :] for path in paths) + "}"
+        with _passing_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+                f"OPTIONS (path {quote_text(pattern)}, recursiveFileLookup true) "
+                f"CLUSTERED BY ({quote_name(self.column)}) INTO {self.buckets} BUCKETS"
+            )
+            return spark.table(name)
 
 
 @dataclass(frozen=True)
@@ -37,43 +81,59 @@ class Csv:
 
     Edge spaces, line breaks, backslashes and microseconds all survive a round trip. Null and empty
     text are written alike and both read back as null. Nested values are written as JSON and binary
-    ones as hex.
+    ones as hex. ``encoding`` may be any single-byte code page, such as windows-1252; each code
+    point that it lacks becomes one question mark.
     """
 
     separator: str = ","
     encoding: str = "UTF-8"
     compression: str = "none"
 
+    def __post_init__(self) -> None:
+        # An unusable encoding is refused before any job starts.
+        code_page(self.encoding)
+
     def storable(self, rows: DataFrame) -> DataFrame:
         """``rows`` with only types that the format can hold."""
         texts = {column.name: _as_text(column) for column in rows.schema}
         texts = {name: text for name, text in texts.items() if text is not None}
         return rows.withColumns(texts) if texts else rows
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer for storable rows."""
-        return (
-            rows.write.format("csv")
-            .option("zlib.compress.level", "BEST_SPEED")
-            .options(
-                **self._dialect(),
-                quoteAll=True,
-                compression=self.compression,
-                maxRecordsPerFile=CSV_RECORDS_PER_FILE,
-                timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-                timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-            )
+    def save(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        """Writes ``rows`` to a new folder."""
+        rows = self.storable(rows)
+        if page := code_page(self.encoding):
+            rows = _respelled(rows, page.to_carriers, page.carry)
+        _writer(rows, "csv", partition_by).option("zlib.compress.level", "BEST_SPEED").save(
+            path,
+            **self._dialect(),
+            quoteAll=True,
+            compression=self.compression,
+            maxRecordsPerFile=CSV_RECORDS_PER_FILE,
+            timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         )
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        """A reader for what ``writer`` wrote."""
-        return spark.read.format("csv").options(**self._dialect(), multiLine=True)
+    def load(
+        self,
+        spark: SparkSession,
+        folders: Sequence[str],
+        schema: T.StructType | None = None,
+        **options: str | bool,
+    ) -> DataFrame:
+        """The records of all files in the folders; without a schema, as text under their header."""
+        page, reader = code_page(self.encoding), spark.read.options(**self._dialect(), **options)
+        if page and schema:
+            schema = T.StructType([T.StructField(page.carry(c.name), c.dataType) for c in schema])
+        rows = reader.csv(list(folders), schema, multiLine=True, recursiveFileLookup=True)
+        return _respelled(rows, page.from_carriers, page.uncarry) if page else rows
 
     def _dialect(self) -> dict[str, str | bool]:
+        page = code_page(self.encoding)
         # Naming the record separator stops Spark from rewriting line breaks inside values.
         return {
-            "sep": self.separator,
-            "encoding": self.encoding,
+            "sep": page.carry(self.separator) if page else self.separator,
+            "encoding": CARRIER_ENCODING if page else self.encoding,
             "header": True,
             "escape": '"',
             "lineSep": "\n",
@@ -82,6 +142,31 @@ class Csv:
         }
 
 
+def _writer(rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.format(kind)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    name = f"spark_catalog.default.buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _respelled(
+    rows: DataFrame, of_value: Callable[[Column], Column], of_name: Callable[[str], str]
+) -> DataFrame:
+    def respelled(column: T.StructField) -> Column:
+        value = F.col(quote_name(column.name))
+        is_text = isinstance(column.dataType, T.StringType)
+        return (of_value(value) if is_text else value).alias(of_name(column.name))
+
+    return rows.select(list(map(respelled, rows.schema)))
+
+
 def _as_text(column: T.StructField) -> Column | None:
     if isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType):
         return F.to_json(quote_name(column.name))
@@ -97,3 +182,5 @@ FileFormat = Parquet | Csv
 PARQUET = Parquet()
 CSV = Csv()
 COMPRESSED_CSV = Csv(compression="gzip")
+# The system code page of Western Windows machines, which the reports' readers use.
+SYSTEM_CSV = Csv(encoding="windows-1252")

@@ -3,15 +3,32 @@
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from controlscope.sources import files
+from controlscope.sources.parquet_tables import read_all_columns
 from controlscope.sources.schemas import SCHEMAS, SOURCE_TABLE
 
 
+class TableSource(Protocol):
+    """Where the reports get the application's tables from: a folder, or live databases."""
+
+    spark: SparkSession
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """The table with its declared columns."""
+
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with whatever columns it has."""
+
+    def check_reachable(self) -> None:
+        """Raises ``FileNotFoundError`` unless at least one table can be seen."""
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in ``folder``, each a file or a folder of files called ``<name>.parquet``."""
@@ -27,18 +44,11 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def as_stored(self, name: str) -> DataFrame:
-        """The table with whatever columns its files have, declared or not."""
+        """The table with every column that any of its files has, declared or not."""
         if name in self.substitutes:
             return self.substitutes[name]
-        stored = self.spark.read.parquet(self.path(name))
         # From a folder named schema_name=0042, Spark would guess the number 42.
-        columns = [
-            StructField(column.name, StringType()) if column.name in SOURCE_TABLE else column
-            for column in stored.schema
-        ]
-        if columns == stored.schema.fields:
-            return stored
-        return self.spark.read.schema(StructType(columns)).parquet(self.path(name))
+        return read_all_columns(self.spark, self.path(name), texts=SOURCE_TABLE)
 
     def path(self, name: str) -> str:
         """Where the table's files are."""

@@ -20,6 +20,10 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.driver.memory", "4g")
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.rolling.enabled", "false")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Paris")
         .config("spark.sql.shuffle.partitions", "4")

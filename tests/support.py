@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import csv
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
@@ -110,6 +112,35 @@ def data_files(*folders):
     return {path: path.stat().st_mtime_ns for path in sorted(paths)}
 
 
+def records(folder, separator=",", encoding="utf-8"):
+    """Every CSV record under a folder, read without Spark."""
+    found = []
+    for path in data_files(folder):
+        with path.open(encoding=encoding, newline="") as file:
+            found += csv.DictReader(file, delimiter=separator)
+    return found
+
+
+def event_log(spark):
+    """The session's event log, complete up to its last job."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return next(Path(context.getConf().get("spark.eventLog.dir")).glob("local-*"))
+
+
+@contextmanager
+def watched(spark):
+    """Yields a counter that, after the block, holds the work that the event log shows for it."""
+    work, start = Counter(), event_log(spark).stat().st_size
+    yield work
+    with event_log(spark).open("rb") as log:
+        log.seek(start)
+        ends = (line for line in log if line.startswith(b'{"Event":"SparkListenerTaskEnd"'))
+        for metrics in (json.loads(line)["Task Metrics"] for line in ends):
+            work["rows read"] += metrics["Input Metrics"]["Records Read"]
+            work["rows shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
 def configured(spark, settings):
     """Changes session settings for a block."""
