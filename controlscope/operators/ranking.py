@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from controlscope.operators.joins import lookup
 from controlscope.operators.skew import hot_values
 
+# So many large groups are named one by one in a filter, which is the form that a scan can apply.
+SKIPPED_GROUPS = 32
+
 
 def window_over(keys: Sequence[Column | str]) -> WindowSpec:
     """A window per group. Leading with a hash lets the sort skip comparing long, similar keys."""
@@ -35,14 +38,32 @@ def newest_rows(rows: DataFrame, keys: Sequence[Column | str], time: str) -> Dat
     group_hash = F.xxhash64(*keys)
     instants = hot_values(rows, F.struct(group_hash.alias("group"), F.xxhash64(time).alias("time")))
     if not instants:
-        return _newest_by_rank(rows, keys, time)
+        return _newest_by_rank(rows, window_over(keys), time)
     crowded = group_hash.isin([instant.group for instant in instants])
-    ranked = _newest_by_rank(rows.where(~crowded), keys, time)
+    ranked = _newest_by_rank(rows.where(~crowded), window_over(keys), time)
     return ranked.unionByName(_newest_by_filter(rows.where(crowded), keys, time))
 
 
-def _newest_by_rank(rows: DataFrame, keys: Sequence[Column | str], time: str) -> DataFrame:
-    rank = F.rank().over(window_over(keys).orderBy(F.desc_nulls_last(time)))
+def newest_in_buckets(
+    rows: DataFrame, group_hash: str, keys: Sequence[Column | str], time: str, large: Sequence[int]
+) -> DataFrame:
+    """``newest_rows`` of a table that is bucketed by a hash of the keys. No row is shuffled.
+
+    ``large`` has the hashes of the groups that would overload their bucket's task, largest first.
+    That task skips their pages, and many tasks filter them against their newest time instead.
+    """
+    hashed, groups = F.col(group_hash), Window.partitionBy(group_hash, *keys)
+    if not large:
+        return _newest_by_rank(rows, groups, time)
+    others = rows.where(~hashed.isin(large[SKIPPED_GROUPS:]))
+    for value in large[:SKIPPED_GROUPS]:
+        others = others.where(hashed != value)
+    apart = _newest_by_filter(rows.where(hashed.isin(large)), keys, time)
+    return _newest_by_rank(others, groups, time).unionByName(apart)
+
+
+def _newest_by_rank(rows: DataFrame, groups: WindowSpec, time: str) -> DataFrame:
+    rank = F.rank().over(groups.orderBy(F.desc_nulls_last(time)))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 

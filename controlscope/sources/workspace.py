@@ -46,9 +46,13 @@ class Scratch:
     def __exit__(self, *_) -> None:
         files.discard(self._spark, self._folder)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Computes ``rows`` now and returns them as a stored table."""
-        return _store(rows, files.new_path(self._folder, "table"))
+    def new_folder(self) -> str:
+        """An unused path that goes with the other tables."""
+        return files.new_path(self._folder, "table")
+
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Computes ``rows`` now and returns them as a stored table, divided by these columns."""
+        return _store(rows, self.new_folder(), *partition_by)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,6 +72,6 @@ def discard_working_tables() -> None:
         files.discard(*_working_tables.pop())
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
