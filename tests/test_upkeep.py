@@ -2,13 +2,18 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from controlscope.functions.times import wall_clock
+from controlscope.reports.errors import recent_errors
 from controlscope.settings import REPORTING_TIME
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.tables import Tables
 from controlscope.upkeep.log_store import LogStore, run_expire_archives
 from controlscope.upkeep.retention import (
+    LOG_POLICY,
     MAILBOX_POLICY,
     POLICIES,
     Policy,
@@ -16,7 +21,7 @@ from controlscope.upkeep.retention import (
     run_retention_dry_run,
     trim_table,
 )
-from tests.support import at, data_files, frame, rows_of, values
+from tests.support import at, configured, data_files, frame, rows_of, values, watched, write_tables
 
 
 def log_of(spark, *dates):
@@ -35,6 +40,43 @@ def test_trimming_again_removes_nothing(spark, odd_dir, tmp_path):
     assert [(t.rows_removed, t.rows_kept) for t in second] == [(0, t.rows_kept) for t in first]
 
 
+def test_a_trim_counts_as_it_writes_and_recent_rows_are_then_found_fast(
+    spark, tmp_path, monkeypatch
+):
+    age = F.timestamp_add("DAY", -(F.col("id") % 500), wall_clock(REPORTING_TIME))
+    lines = spark.range(50_000).select(F.col("id").alias("log_id"), age.alias("log_date"))
+    log = frame(spark, "build_log").unionByName(lines.withColumn("log_type", F.lit("ERROR")), True)
+    tables = Tables(spark, f"{tmp_path}/data", {"build_log": log})
+    with monkeypatch.context() as patch:
+        for action in ("count", "collect"):
+            patch.setattr(type(log), action, None)
+        trimmed, trim = trim_table(tables, LOG_POLICY, REPORTING_TIME, f"{tmp_path}/out")
+    assert (trim.rows_before, trim.rows_removed, trim.rows_kept) == (50_000, 10_200, 39_800)
+
+    with watched(spark) as work:
+        stored = tables.substituting({"build_log": trimmed})["build_log"]
+        report = recent_errors(stored, frame(spark, "import_runs"), REPORTING_TIME, limit=5)
+    assert work["rows read"] == 3100
+    assert values(report, "log_id") == list(range(49_525, 49_530))
+    for path in data_files(tmp_path / "out"):
+        dates = pq.ParquetFile(path).read()["log_date"].to_pylist()
+        assert dates == sorted(dates)
+
+
+def test_a_mass_of_undated_rows_is_written_by_several_tasks(spark, tmp_path):
+    lines = spark.range(0, 8000, 1, 8).withColumn("log_date", F.lit(None).cast("timestamp_ntz"))
+    tables = Tables(spark, f"{tmp_path}/data", {"build_log": lines})
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        trimmed, trim = trim_table(tables, LOG_POLICY, REPORTING_TIME, f"{tmp_path}/out")
+    assert trim.rows_kept == 8000 and len(trimmed.inputFiles()) == 4
+
+
+def test_an_empty_table_is_trimmed_to_an_empty_table(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "data"), {"mailbox": frame(spark, "mailbox")})
+    _, trims = apply_retention(tables, POLICIES, REPORTING_TIME, f"{tmp_path}/out")
+    assert {(trim.rows_before, trim.rows_kept, trim.status) for trim in trims} == {(0, 0, "ok")}
+
+
 def test_an_unfit_policy_writes_nothing_and_stops_no_other(spark, odd_dir, tmp_path):
     policies = [Policy("import_runs", "log_date", 26), Policy("build_log", "log_id", 13)]
     tables, trims = apply_retention(
