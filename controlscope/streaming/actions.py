@@ -5,6 +5,9 @@ run stopped and ``read`` gives the result so far, which depends on neither batch
 order nor restarts.
 """
 
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +26,10 @@ from controlscope.functions.actions import (
 from controlscope.functions.text import digest
 from controlscope.functions.times import wall_clock
 from controlscope.operators.bursts import number_bursts, slot_number
-from controlscope.operators.joins import lookup
 from controlscope.settings import DEFAULT_SCOPE, Scope
 from controlscope.staging.consolidation import stage_actions
-from controlscope.streaming.runtime import CATCH_UP, Pace
+from controlscope.streaming.digests import BUCKET_ROWS, DigestIndex
+from controlscope.streaming.runtime import CATCH_UP, Pace, start_query
 from controlscope.streaming.sinks import WITHDRAWN, AppendedTable, KeyedTable
 
 STAGED_SCHEMA = """
@@ -38,40 +41,55 @@ STAGED_SCHEMA = """
 
 
 class LiveStaging:
-    """The staging table, holding each distinct action once however often it is delivered."""
+    """The staging table, holding each distinct action once however often it is delivered.
 
-    def __init__(self, spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE):
+    Actions are known again by their digests, which a ``DigestIndex`` keeps in buckets of about
+    ``bucket_rows`` at most. The index is made anew from the table if it is missing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        scope: Scope = DEFAULT_SCOPE,
+        bucket_rows: int = BUCKET_ROWS,
+    ):
+        self._spark, self._folder, self._scope = spark, folder, scope
         self._table = AppendedTable(spark, folder, STAGED_SCHEMA, "fiscal_year")
-        self._scope = scope
+        digests = posixpath.join(folder, "digests")
+        self.index = DigestIndex(spark, digests, "_identity", "ccs_date", bucket_rows)
 
     def start(
         self, actions: DataFrame, companies: DataFrame, pace: Pace = CATCH_UP
     ) -> StreamingQuery:
-        """Starts staging. Each action is stored with a digest by which it is known again."""
+        """Starts staging."""
         staged = stage_actions(actions, companies, self._scope)
+        writer = staged.writeStream.foreachBatch(self.take_batch)
+        return start_query(self._spark, writer, self._folder, pace)
+
+    def take_batch(self, staged: DataFrame, batch_id: int) -> None:
+        """Stores the unseen actions of a batch and then their digests.
+
+        After a stop in between, the replayed batch has the same unseen actions and adds only their
+        digests.
+        """
+        if not self.index.dataset.exists() and self._table.last_batch() >= 0:
+            self.index.add(self._table.read(), self._table.last_batch())
+        if self.index.last_batch() >= batch_id:
+            return
         # The company's label may be corrected between two deliveries of the same action.
         identity = digest(*map(F.col, staged.drop("company").columns))
-        return self._table.follow(staged.withColumn("_identity", identity), pace, self._unseen)
+        with (
+            _cached(staged.withColumn("_identity", identity)) as batch,
+            _cached(self.index.unseen(batch)) as unseen,
+        ):
+            self._table.append(unseen, batch_id)
+            self.index.add(unseen, batch_id)
 
     def read(self) -> DataFrame:
         """The staged actions, ready for the reports."""
         return self._table.read().drop("_identity")
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch's distinct actions that are not stored yet.
-
-        Copies are merged before the shuffle. They share their date, so stored digests are read only
-        from files that reach the batch's dates, and only those that the batch has are shuffled.
-        """
-        date = F.col("ccs_date")
-        span = batch.agg(F.min(date), F.max(date), F.count_if(date.isNull()))
-        first, last, undated = span.first()
-        in_reach = date.between(wall_clock(first), wall_clock(last)) if first else F.lit(False)
-        stored = self._table.read().where(in_reach | date.isNull() if undated else in_reach)
-        arrived = batch.select("_identity").distinct()
-        seen = lookup(stored.select("_identity"), arrived, ["_identity"], "left_semi")
-        return batch.distinct().join(seen, "_identity", "left_anti").select(batch.columns)
-
 
 class LiveStatus:
     """Every reviewed finding's current status.
@@ -183,3 +201,11 @@ class ReviewSessions:
             )
             .drop("burst")
         )
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,7 +1,7 @@
 """The two kinds of stored table that streams write to."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,23 +34,21 @@ class AppendedTable:
         self._schema, self._compact_after = schema, compact_after
         self.dataset = Dataset(spark, posixpath.join(folder, "table"), partition_by=partition_by)
 
-    def follow(
-        self, rows: DataFrame, pace: Pace, sift: Callable[[DataFrame], DataFrame] | None = None
-    ) -> StreamingQuery:
-        """Starts appending a stream, or what ``sift`` leaves of each of its batches."""
-
-        def take_batch(batch: DataFrame, batch_id: int) -> None:
-            # The batch is noted in one step with its rows, so a replay adds nothing.
-            if self.dataset.notes().get("batch", -1) < batch_id:
-                added = sift(batch.persist()) if sift else batch
-                gathered = added.hint("rebalance", self.dataset.partition_by)
-                self.dataset.append(gathered, batch=batch_id)
-                batch.unpersist()
-            self.dataset.merge_small_appends(self._compact_after)
-
-        writer = rows.writeStream.foreachBatch(take_batch)
+    def follow(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        """Starts appending a stream."""
+        writer = rows.writeStream.foreachBatch(self.append)
         return start_query(self._spark, writer, self._folder, pace)
 
+    def last_batch(self) -> int:
+        """The number of the latest batch that was appended; -1 if there was none."""
+        return self.dataset.notes().get("batch", -1)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Adds a batch. It is noted in one step with its rows, so a replay adds nothing."""
+        if self.last_batch() < batch_id:
+            self.dataset.append(batch.hint("rebalance", self.dataset.partition_by), batch=batch_id)
+        self.dataset.merge_small_appends(self._compact_after)
+
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
         if not self.dataset.exists():

@@ -6,10 +6,13 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from controlscope.settings import REPORTING_TIME
 from controlscope.sources.tables import small_table
+from controlscope.staging.consolidation import stage_actions
 from controlscope.streaming.actions import LiveStaging, LiveStatus, OverdueReviews, ReviewSessions
+from controlscope.streaming.digests import DigestIndex
 from controlscope.streaming.logs import ErrorFeed, HourlyCounts, LiveArchive
 from controlscope.streaming.runtime import STATE_SETTINGS, Pace, read_arrivals
 from controlscope.streaming.sinks import KeyedTable
@@ -21,6 +24,7 @@ from tests.support import (
     frame,
     rows_of,
     values,
+    watched,
     without_broadcasts,
     write_table,
 )
@@ -77,6 +81,47 @@ def test_each_distinct_action_is_staged_once(spark, tmp_path):
     )
 
 
+def numbered_actions(spark, first, last):
+    """Staged actions over a year, every third of them undated."""
+    one = stage_actions(frame(spark, "ccs_actions", [action()]), frame(spark, "companies"))
+    number, ids = F.col("ccs_id"), F.sequence(F.lit(first), F.lit(last).cast("long"))
+    date = F.when(number % 3 > 0, F.timestamp_add("DAY", number % 365, "ccs_date"))
+    return one.withColumn("ccs_id", F.explode(ids)).withColumn("ccs_date", date)
+
+
+def test_late_and_undated_rows_are_known_again_from_a_bounded_read(spark, tmp_path):
+    job = LiveStaging(spark, str(tmp_path), bucket_rows=500)
+    job.take_batch(numbered_actions(spark, 0, 2999), 0)
+    job.take_batch(numbered_actions(spark, 2000, 11_999), 1)
+    assert max(bag(job.index.dataset.read(), "bucket").values()) < 600
+
+    # An undated and the oldest action come again, beside a new one.
+    stragglers = numbered_actions(spark, 0, 1).union(numbered_actions(spark, 12_001, 12_001))
+    with watched(spark) as work:
+        job.take_batch(stragglers, 2)
+    assert work["rows read"] < 3 * 600
+    job.take_batch(numbered_actions(spark, 0, 12_001), 3)
+    assert values(job.read(), "ccs_id") == list(range(12_002))
+
+
+@pytest.mark.parametrize("stopped_batch", [0, 1])
+def test_a_stop_between_the_rows_and_their_digests_doubles_nothing(
+    spark, tmp_path, monkeypatch, stopped_batch
+):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    job = LiveStaging(spark, str(tmp_path))
+    for batch_id in range(3):
+        batch = numbered_actions(spark, 0, batch_id)
+        if batch_id == stopped_batch:
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(DigestIndex, "add", stop)
+                job.take_batch(batch, batch_id)
+        job.take_batch(batch, batch_id)
+    assert values(job.read(), "ccs_id") == [0, 1, 2] and job.index.dataset.read().count() == 3
+
+
 def test_a_late_review_counts_and_does_not_displace_a_newer_one(spark, tmp_path):
     harness = Harness(spark, tmp_path, LiveStatus, "ccs_actions")
     harness.deliver(action(ccs_status=10), action(ccs_status=10)).run()
