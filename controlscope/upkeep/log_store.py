@@ -88,6 +88,16 @@ class LogStore:
             lines = lines.unionByName(self.archive.read().withColumn("store", F.lit("archive")))
         return lines
 
+    def lines_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The lines from ``start`` up to ``end``, with their ``store``. No other month is read."""
+        first, last = (t.year * 100 + t.month for t in (start, end - timedelta(microseconds=1)))
+        lines = self.hot.read().withColumn("store", F.lit("hot"))
+        if months := [name for name in self.archive.partitions() if first <= int(name) <= last]:
+            archived = self.archive.read(months).drop("archive_month")
+            lines = lines.unionByName(archived.withColumn("store", F.lit("archive")))
+        date = F.col("log_date")
+        return lines.where((date >= wall_clock(start)) & (date < wall_clock(end)))
+
     def summary(self) -> DataFrame:
         """Per month and for the hot table, the figures that show a lost or doubled line."""
         return (
