@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 import controlscope
 from controlscope.exports.extracts import export
+from controlscope.exports.pseudonyms import run_pseudonymize_audit_data
 from controlscope.exports.requests import Request, export_requests
 from controlscope.operators.tasks import FAILED
+from controlscope.plans.daily_run import DailyRun, daily_run
 from controlscope.plans.daily_upkeep import daily_upkeep
 from controlscope.plans.from_catalog import report_from_catalog
 from controlscope.plans.jobs import MODES, SWITCHES, ReportJobs
+from controlscope.plans.live_tables import MASTER, WAREHOUSE, LiveTables
 from controlscope.plans.report_run import publish_reports
 from controlscope.plans.shared_folder import publish_shared_folder
 from controlscope.quality.reconciliation import compare_versions
@@ -29,15 +32,20 @@ from controlscope.settings import DEFAULT_SCOPE, Scope
 from controlscope.sources.databases import Database, databases_in_catalog, databases_in_folder
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.folder_tree import describe_table_folders
-from controlscope.sources.formats import CSV, Csv
-from controlscope.sources.tables import Tables
+from controlscope.sources.formats import CSV, SYSTEM_CSV, Csv
+from controlscope.sources.tables import Tables, TableSource
 from controlscope.sources.versions import find_leftovers
+from controlscope.staging.consolidation import stage_actions
+from controlscope.staging.table import StagingTable
 from controlscope.streaming.actions import LiveStaging, LiveStatus, OverdueReviews, ReviewSessions
 from controlscope.streaming.logs import ErrorFeed, HourlyCounts, LiveArchive
 from controlscope.streaming.runtime import Pace, read_arrivals
+from controlscope.upkeep.log_search import LogSearch, search_logs
+from controlscope.upkeep.log_store import LogStore
 from controlscope.upkeep.retention import POLICIES, Policy
 
 SHOWN_ROWS = 40
+REQUEST_FORM = "YEAR:SCHEMA:NAME[:COLUMN=VALUE]"
 QUERY_PACKAGES = (
     "access",
     "catalog",
@@ -52,7 +60,7 @@ QUERY_PACKAGES = (
     "upkeep",
 )
 # Options of the query command, each passed on to the queries that have a parameter of its name.
-QUERY_OPTIONS = ("year", "company", "table", "column", "value", "policies")
+QUERY_OPTIONS = ("year", "company", "table", "column", "value", "policies", "staging")
 
 # Each live job with the tables it reads as streams.
 STREAMS = {
@@ -84,14 +92,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         return options.command(options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ConnectionError) as error:
         logging.error("%s", error)
         return 1
 
 
 def _report(options: argparse.Namespace) -> int:
     run = publish_reports(
-        _jobs(options, _tables(options)),
+        _jobs(options, _source(options)),
         options.out,
         options.mode,
         options.switches,
@@ -103,14 +111,40 @@ def _report(options: argparse.Namespace) -> int:
 
 def _publish(options: argparse.Namespace) -> int:
     settings = (_dialect(options), options.now, _scope(options))
-    return _show(publish_shared_folder(_tables(options), options.out, *settings))
+    return _show(publish_shared_folder(_source(options), options.out, *settings))
 
 
 def _catalog(options: argparse.Namespace) -> int:
-    run = report_from_catalog(_databases(options), _tables(options), options.out, _scope(options))
+    live = _live(options)
+    dimensions = _tables(options) if options.data else live
+    run = report_from_catalog(live.databases, dimensions, options.out, live.scope)
     return _show(run.failed_tables)
 
 
+def _daily(options: argparse.Namespace) -> int:
+    run = DailyRun(options.now, options.policies, options.requests, dialect=_dialect(options))
+    return _show(daily_run(_live(options), options.out, run))
+
+
+def _stage(options: argparse.Namespace) -> int:
+    tables, staging = _source(options), StagingTable(_session(), options.out, options.buckets)
+    staged = stage_actions(tables["ccs_actions"], tables["companies"], _scope(options))
+    print(staging.append(staged) if options.append else staging.replace(staged), "actions staged")
+    return 0
+
+
+def _search(options: argparse.Namespace) -> int:
+    search = LogSearch(options.phrase, options.start, options.end, options.context)
+    found = search_logs(LogStore(_session(), options.store), search)
+    in_order = found.orderBy("fk_htr_id", "log_date", "log_id")
+    return _show(export(in_order, options.out, _dialect(options)))
+
+
+def _handover(options: argparse.Namespace) -> int:
+    secret = options.secret_file.read_text(encoding="utf-8").strip()
+    return _show(run_pseudonymize_audit_data(_session(), options.data, options.out, secret))
+
+
 def _extract(options: argparse.Namespace) -> int:
     databases, dialect = _databases(options), _dialect(options)
     return _show(export_requests(_session(), databases, options.requests, options.out, dialect))
@@ -134,6 +168,9 @@ def _query(options: argparse.Namespace) -> int:
     chosen = {
         name: value for name in QUERY_OPTIONS if (value := getattr(options, name)) is not None
     }
+    if "secret" in parameters:
+        logging.error("%s needs a secret, which the handover command takes", options.name)
+        return 1
     if _dialect(options) != CSV:
         chosen["dialect"] = _dialect(options)
     if unknown := chosen.keys() - parameters:
@@ -209,6 +246,16 @@ def _tables(options: argparse.Namespace) -> Tables:
     return tables
 
 
+def _live(options: argparse.Namespace) -> LiveTables:
+    return LiveTables(_session(), _databases(options), _scope(options))
+
+
+def _source(options: argparse.Namespace) -> TableSource:
+    if not (options.data or options.catalogs or options.databases):
+        raise FileNotFoundError("name the source by --data, --catalogs or --databases")
+    return _tables(options) if options.data else _live(options)
+
+
 def _databases(options: argparse.Namespace) -> list[Database]:
     if options.databases:
         return databases_in_folder(_session(), options.databases)
@@ -218,15 +265,21 @@ def _databases(options: argparse.Namespace) -> list[Database]:
     return [database for databases in found for database in databases]
 
 
-def _jobs(options: argparse.Namespace, tables: Tables) -> ReportJobs:
-    folders = {"master": options.master, "warehouse": options.warehouse}
-    databases = {
-        name: Database.from_folder(name, tables.spark, folder)
-        for name, folder in folders.items()
-        if folder
+def _jobs(options: argparse.Namespace, tables: TableSource) -> ReportJobs:
+    live = tables if isinstance(tables, LiveTables) else _live(options)
+    dumped = {
+        name: Database.from_folder(name, tables.spark, folder) if folder else live.database(name)
+        for name, folder in {MASTER: options.master, WAREHOUSE: options.warehouse}.items()
     }
     return ReportJobs(
-        tables, now=options.now, scope=_scope(options), clock24=options.clock24, **databases
+        tables,
+        now=options.now,
+        scope=live.scope,
+        clock24=options.clock24,
+        dialect=_dialect(options),
+        databases=live.databases,
+        requests=options.requests,
+        **dumped,
     )
 
 
@@ -256,30 +309,50 @@ def _show(result: DataFrame) -> int:
     return int("status" in result.columns and not result.where(result.status == FAILED).isEmpty())
 
 
+def _dialect_options(default: Csv) -> argparse.ArgumentParser:
+    dialect = argparse.ArgumentParser(add_help=False)
+    dialect.add_argument("--separator", default=default.separator, help="between a CSV's fields")
+    dialect.add_argument(
+        "--encoding", default=default.encoding, help="UTF-8, or a code page such as windows-1252"
+    )
+    return dialect
+
+
+def _database_options(required: bool) -> argparse.ArgumentParser:
+    source = argparse.ArgumentParser(add_help=False)
+    either = source.add_mutually_exclusive_group(required=required)
+    either.add_argument("--catalogs", nargs="+", default=(), help="Spark or JDBC catalogs")
+    either.add_argument("--databases", help="or a folder with <database>/<schema>/<table>")
+    source.add_argument("--namespaces", default="*", help="a pattern for the catalogs' namespaces")
+    return source
+
+
 def _parser() -> argparse.ArgumentParser:
-    places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--data", required=True, help="folder with <table>.parquet for each table")
-    places.add_argument("--out", required=True, help="folder to write to")
-    common = argparse.ArgumentParser(add_help=False, parents=[places])
-    common.add_argument("--years", type=int, nargs="+", default=DEFAULT_SCOPE.years)
-    timed = argparse.ArgumentParser(add_help=False, parents=[common])
+    def group(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False, parents=parents)
+
+    output, data, years, policies = group(), group(), group(), group()
+    output.add_argument("--out", required=True, help="folder to write to")
+    data.add_argument("--data", required=True, help="folder with <table>.parquet for each table")
+    years.add_argument("--years", type=int, nargs="+", default=DEFAULT_SCOPE.years)
+    policies.add_argument(
+        "--policies", nargs="+", type=_policy, default=POLICIES, metavar="TABLE:COLUMN:MONTHS"
+    )
+    timed = group(output, years)
     timed.add_argument(
         "--now",
         type=_zoneless_time,
         default=datetime.now().replace(microsecond=0),
         help="the source system's wall-clock time, as 2024-03-31T10:00 (default: the clock)",
     )
-    dialect = argparse.ArgumentParser(add_help=False)
-    dialect.add_argument("--separator", default=CSV.separator, help="between the fields of a CSV")
-    dialect.add_argument("--encoding", default=CSV.encoding, help="of a CSV, such as ISO-8859-1")
-    source = argparse.ArgumentParser(add_help=False)
-    either = source.add_mutually_exclusive_group(required=True)
-    either.add_argument("--catalogs", nargs="+", help="Spark catalogs that hold the databases")
-    either.add_argument("--databases", help="or a folder with <database>/<schema>/<table>")
-    source.add_argument("--namespaces", default="*", help="a pattern for the catalogs' namespaces")
-    reporting = argparse.ArgumentParser(add_help=False, parents=[timed])
+    dialect, live = _dialect_options(CSV), _database_options(required=True)
+    source = group(_database_options(required=False))
+    source.add_argument("--data", help="a folder of tables to use in place of the databases' own")
+    requests = group()
+    requests.add_argument("--requests", nargs="+", type=_request, default=(), metavar=REQUEST_FORM)
+    reporting = group(timed, dialect)
     reporting.add_argument("--imported", help="a tree of tables to measure in place of table_files")
-    dumping = argparse.ArgumentParser(add_help=False, parents=[reporting])
+    dumping = group(reporting, requests)
     dumping.add_argument("--master", help="the master database, as <schema>/<table> folders")
     dumping.add_argument("--warehouse", help="likewise (default: the large tables of --data)")
     dumping.add_argument("--clock24", action="store_true", help="print hours from 00 to 23")
@@ -292,47 +365,59 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    report = command("report", _report, "publish the reports, extracts and dumps", dumping)
+    report = command("report", _report, "publish the reports, extracts and dumps", dumping, source)
     report.add_argument("mode", choices=MODES)
     report.add_argument("--switches", nargs="+", choices=SWITCHES, default=())
     report.add_argument("--archive", action="store_true", help="keep earlier runs beside this one")
     report.add_argument("--resume", action="store_true", help="finish the last run in the folder")
 
-    command("publish", _publish, "put the standard reports at fixed paths", reporting, dialect)
-    command("catalog", _catalog, "write the action reports from live databases", common, source)
+    command("publish", _publish, "put the standard reports at fixed paths", reporting, source)
+    catalog = command("catalog", _catalog, "write only the action reports", output, years, live)
+    catalog.add_argument("--data", help="a folder with the companies, rules and statuses")
 
-    extract = command("extract", _extract, "dump any tables or views to CSV", source, dialect)
-    extract.add_argument(
-        "requests", nargs="+", type=_request, metavar="YEAR:SCHEMA:NAME[:COLUMN=VALUE]"
-    )
-    extract.add_argument("--out", required=True, help="folder to write to")
+    day = (timed, live, policies, requests, _dialect_options(SYSTEM_CSV))
+    command("daily", _daily, "trim live tables in place, then publish everything from them", *day)
+
+    stage = command("stage", _stage, "store the actions by finding", output, years, source)
+    stage.add_argument("--append", action="store_true", help="add them to the stored ones")
+    stage.add_argument("--buckets", type=int, help="the tasks that later reports run in")
+
+    extract = command("extract", _extract, "dump any tables or views to CSV", output, live, dialect)
+    extract.add_argument("requests", nargs="+", type=_request, metavar=REQUEST_FORM)
 
-    compare = command("compare", _compare, "list the rows that differ between two table folders")
+    search = command("search", _search, "find a phrase in the hot and archived log", output, dialect)
+    search.add_argument("phrase")
+    search.add_argument("--store", required=True, help="the log store, as OUT/logs of upkeep")
+    search.add_argument("--start", required=True, type=_zoneless_time, help="included")
+    search.add_argument("--end", required=True, type=_zoneless_time, help="excluded")
+    search.add_argument("--context", type=int, default=LogSearch.context, help="lines on each side")
+
+    handover = command("handover", _handover, "copy the tables under pseudonyms", data, output)
+    handover.add_argument("--secret-file", required=True, type=Path)
+
+    compare = command("compare", _compare, "list the rows in which two folders differ", output)
     compare.add_argument("old")
     compare.add_argument("new")
     compare.add_argument(
         "--key", nargs=2, action="append", required=True, metavar=("TABLE", "COLUMN")
     )
-    compare.add_argument("--out", required=True, help="folder to write to")
 
-    upkeep = command("upkeep", _upkeep, "archive logs, trim tables, then publish all", dumping)
-    upkeep.add_argument(
-        "--policies", nargs="+", type=_policy, default=POLICIES, metavar="TABLE:COLUMN:MONTHS"
-    )
+    upkept = (dumping, data, policies, _database_options(required=False))
+    command("upkeep", _upkeep, "archive logs, trim tables, then publish all", *upkept)
 
-    query = command("query", _query, "run one query and store its result", timed, dialect)
+    query = command("query", _query, "run one query and store its result", timed, data, dialect)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("--year", type=int, help="of an extract")
     for name in ("company", "table", "column", "value"):
         query.add_argument(f"--{name}", help="of an extract")
     query.add_argument("--policies", nargs="+", type=_policy, metavar="TABLE:COLUMN:MONTHS")
 
-    sql = command("sql", _sql, "write the result of your own query as CSV", places, dialect)
+    sql = command("sql", _sql, "write the result of your own query as CSV", data, output, dialect)
     sql.add_argument("file", type=Path)
     sql.add_argument("--tables", nargs="+", default=(), help="used as IDENTIFIER(:<table>)")
     sql.add_argument("--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"))
 
-    stream = command("stream", _stream, "run a live job on the files as they arrive", timed)
+    stream = command("stream", _stream, "run a live job on the files as they arrive", timed, data)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='keep running, as in "1 minute"; else stop when done')
 

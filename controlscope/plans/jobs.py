@@ -1,7 +1,7 @@
 """The jobs of a report run, and the switches that choose between them."""
 
 import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from controlscope.catalog.listing import MASTER_TABLES
 from controlscope.exports import extracts
 from controlscope.exports.dumps import Bundle, warehouse_of
+from controlscope.exports.requests import Request, export_requests
 from controlscope.operators.tasks import FAILED, OK
 from controlscope.plans.fiscal_year import write_fiscal_year_reports
 from controlscope.reports.actions import all_actions, latest_status
@@ -20,7 +21,8 @@ from controlscope.reports.publishing import yearly_report
 from controlscope.reports.user_access import user_access_of
 from controlscope.settings import DEFAULT_SCOPE, REPORTING_TIME, Scope
 from controlscope.sources.databases import Database
-from controlscope.sources.tables import Tables
+from controlscope.sources.formats import CSV, Csv
+from controlscope.sources.tables import TableSource
 from controlscope.sources.views import temporary_view
 from controlscope.staging.consolidation import stage_actions
 
@@ -39,6 +41,8 @@ SWITCH_OF_JOB = {
     "report_configuration": "configuration",
 }
 SWITCHES = tuple(dict.fromkeys(filter(None, SWITCH_OF_JOB.values())))
+# The job that takes the place of the three standing extracts when extracts are requested.
+REQUESTED_EXTRACTS = "export_business_extracts"
 
 
 class Output(NamedTuple):
@@ -69,24 +73,34 @@ def choose_jobs(mode: str, switches: Iterable[str] = ()) -> list[str]:
 
 @dataclass(frozen=True)
 class ReportJobs:
-    """What a run reads. Each public method other than ``named`` is a job, named like its folder."""
+    """What a run reads. Each public method other than ``named`` is a job, named like its folder.
 
-    tables: Tables
+    ``requests`` are for extracts from the fiscal years' ``databases``. Everything is written in
+    ``dialect``, and the findings' hashes are made in its encoding.
+    """
+
+    tables: TableSource
     master: Database | None = None
     now: datetime = REPORTING_TIME
     scope: Scope = DEFAULT_SCOPE
     clock24: bool = False
     warehouse: Database | None = None
+    dialect: Csv = CSV
+    databases: Sequence[Database] = ()
+    requests: Sequence[Request] = ()
 
     def named(self, names: Iterable[str]) -> dict[str, Job]:
         """Some jobs in the given order. Nothing is read until one of them runs."""
+        if self.requests:
+            names = [REQUESTED_EXTRACTS if SWITCH_OF_JOB.get(n) == "special" else n for n in names]
         return {name: getattr(self, name) for name in names}
 
     def fiscal_year_reports(self, folder: str) -> list[Output]:
         """The three reports of every fiscal year, from the source tables that are valid."""
+        settings = (self.scope, self.clock24, self.dialect)
         return [
             Output(f"{output.report}_{output.fiscal_year}", output.row_count, output.status)
-            for output in write_fiscal_year_reports(self.tables, folder, self.scope, self.clock24)
+            for output in write_fiscal_year_reports(self.tables, folder, *settings)
         ]
 
     def all_actions(self, folder: str) -> list[Output]:
@@ -100,34 +114,42 @@ class ReportJobs:
     def report_configuration(self, folder: str) -> list[Output]:
         """The report catalogue."""
         catalog = self.tables.as_stored("report_catalog")
-        return _csv(folder, "report_configuration", in_code_order(catalog))
+        return self._csv(folder, "report_configuration", in_code_order(catalog))
 
     def recent_errors(self, folder: str) -> list[Output]:
         """The error report."""
         report = recent_errors(self.tables["build_log"], self.tables["import_runs"], self.now)
-        return _csv(folder, "recent_errors", report)
+        return self._csv(folder, "recent_errors", report)
 
     def user_access(self, folder: str) -> list[Output]:
         """The access report."""
-        return _csv(folder, "user_access", user_access_of(self.tables))
+        return self._csv(folder, "user_access", user_access_of(self.tables))
 
     def export_company_view(self, folder: str) -> list[Output]:
         """The view over one company's actions."""
         actions, statuses = self.tables["ccs_actions"], self.tables["ccm_statuses"]
         with temporary_view(extracts.company_view(actions, statuses)) as view:
-            return _csv(folder, "export_company_view", self.tables.spark.table(view))
+            return self._csv(folder, "export_company_view", self.tables.spark.table(view))
 
     def export_company_table(self, folder: str) -> list[Output]:
         """One company's action table."""
         rows = extracts.company_table(self.tables["ccs_actions"])
         table = extracts.folder_name(extracts.YEAR, extracts.COMPANY, extracts.COMPANY_TABLE)
-        return _csv(folder, "export_company_table", rows, table)
+        return self._csv(folder, "export_company_table", rows, table)
 
     def export_filtered_extract(self, folder: str) -> list[Output]:
         """The log lines of one module."""
         rows = self.tables.as_stored(extracts.FILTERED_TABLE)
         rows = extracts.matching_rows(rows, extracts.FILTER_COLUMN, extracts.FILTER_VALUE)
-        return _csv(folder, "export_filtered_extract", rows)
+        return self._csv(folder, "export_filtered_extract", rows)
+
+    def export_business_extracts(self, folder: str) -> list[Output]:
+        """The requested tables and views."""
+        place = (posixpath.join(folder, REQUESTED_EXTRACTS), self.dialect)
+        account = export_requests(
+            self.tables.spark, self.databases, self.requests, *place, self.scope.database_prefix
+        )
+        return [Output(r.extract_name, r.row_count, r.status) for r in account.collect()]
 
     def export_warehouse(self, folder: str) -> list[Output]:
         """Every table of the warehouse, which by default is made of the application's tables."""
@@ -144,7 +166,7 @@ class ReportJobs:
         tables, years = self.tables, self.scope.years
         staged = stage_actions(tables["ccs_actions"], tables["companies"], self.scope)
         rows = report(staged, tables["ccm_rules"], tables["ccm_statuses"], self.clock24)
-        output = yearly_report(tables.spark, posixpath.join(folder, name))
+        output = yearly_report(tables.spark, posixpath.join(folder, name), self.dialect)
         output.replace_partitions(rows, years)
         counts = dict(output.read(years).groupBy("fiscal_year").count().collect())
         return [Output(f"{name}_{year}", counts.get(year, 0)) for year in years]
@@ -152,12 +174,12 @@ class ReportJobs:
     def _dump(
         self, folder: str, name: str, database: Database, allowed: Iterable[str] | None
     ) -> list[Output]:
-        bundle = Bundle(self.tables.spark, posixpath.join(folder, name))
+        bundle = Bundle(self.tables.spark, posixpath.join(folder, name), self.dialect)
         bundle.replace(database, allowed)
         dumps = bundle.manifest().collect()
         status = OK if all(dump.status == OK for dump in dumps) else FAILED
         return [Output(name, sum(dump.row_count or 0 for dump in dumps), status)]
 
-
-def _csv(folder: str, name: str, rows: DataFrame, *subfolders: str) -> list[Output]:
-    return [Output(name, extracts.export(rows, posixpath.join(folder, name, *subfolders)).count())]
+    def _csv(self, folder: str, name: str, rows: DataFrame, *subfolders: str) -> list[Output]:
+        written = extracts.export(rows, posixpath.join(folder, name, *subfolders), self.dialect)
+        return [Output(name, written.count())]

@@ -23,6 +23,9 @@ from controlscope.sources import files
 INDEX = "_versions"
 POINTER = "_CURRENT"
 DRAFT_PREFIX = "data"
+# Where a folder of reports at fixed paths has its replaced and its unfinished editions.
+EARLIER = "_earlier"
+DRAFTS = "_drafts"
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,10 @@ class VersionedFolder:
 
 
 def find_leftovers(spark: SparkSession, folder: str) -> list[str]:
-    """The leftovers of every versioned folder at or below ``folder``."""
+    """The leftovers of every versioned folder and every shared folder at or below ``folder``."""
     names = files.list_names(spark, folder, folders_only=True)
+    if posixpath.basename(folder.rstrip("/")) in (EARLIER, DRAFTS):
+        return [posixpath.join(folder, name) for name in names]
     if INDEX in names:
         return VersionedFolder(spark, folder).leftovers()
     return [path for name in names for path in find_leftovers(spark, posixpath.join(folder, name))]

@@ -1,7 +1,5 @@
 """Reports from catalogs, reports at fixed paths, and extracts on request."""
 
-import csv
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,18 +8,20 @@ from controlscope.cli import main
 from controlscope.exports.extracts import company_table, export, matching_rows
 from controlscope.exports.requests import Request, export_requests
 from controlscope.plans.from_catalog import report_from_catalog
-from controlscope.plans.shared_folder import publish_shared_folder
+from controlscope.plans.shared_folder import SharedFolder, publish_shared_folder
 from controlscope.reports.publishing import yearly_report
 from controlscope.sources.databases import databases_in_catalog, databases_in_folder
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.schemas import ACTION_COLUMNS
 from controlscope.sources.tables import Tables, small_table
+from controlscope.sources.versions import find_leftovers
 from tests.support import (
     action,
     configured,
     data_files,
     frame,
     plan_of,
+    records,
     rows_of,
     values,
     write_table,
@@ -29,15 +29,6 @@ from tests.support import (
 )
 
 
-def records(folder, separator=",", encoding="utf-8"):
-    """Every record under a folder, read without Spark."""
-    found = []
-    for path in data_files(folder):
-        with path.open(encoding=encoding, newline="") as file:
-            found += csv.DictReader(file, delimiter=separator)
-    return found
-
-
 def test_reports_are_made_from_a_catalogs_tables_under_their_own_spelling(spark, tmp_path):
     def register(table, name, rows):
         rows.write.saveAsTable(f"audited.{table}")
@@ -98,6 +89,14 @@ def test_a_report_is_replaced_at_its_path_whoever_wrote_it(spark, tmp_path):
     assert (shared / "notes.txt").read_text() == "mine"
 
 
+def test_every_replaced_edition_is_listed_as_a_leftover(spark, tmp_path):
+    for count in (1, 2, 3):
+        SharedFolder(spark, str(tmp_path)).write("report", spark.range(count))
+    editions = find_leftovers(spark, str(tmp_path))
+    assert sorted(len(records(edition)) for edition in editions) == [1, 2]
+    assert data_files(tmp_path) == data_files(*editions, tmp_path / "report.csv")
+
+
 def test_a_plain_pointer_names_the_current_files(spark, tmp_path):
     for count in (3, 2):
         export(spark.range(count), str(tmp_path))
