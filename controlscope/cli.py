@@ -385,7 +385,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, "dump any tables or views to CSV", output, live, dialect)
     extract.add_argument("requests", nargs="+", type=_request, metavar=REQUEST_FORM)
 
-    search = command("search", _search, "find a phrase in the hot and archived log", output, dialect)
+    search = command("search", _search, "find a phrase in a log store", output, dialect)
     search.add_argument("phrase")
     search.add_argument("--store", required=True, help="the log store, as OUT/logs of upkeep")
     search.add_argument("--start", required=True, type=_zoneless_time, help="included")

@@ -36,7 +36,9 @@ DISGUISES = {
         {"usr_id": "user", "usr_login": "login"},
         ("usr_sname", "usr_fname", "usr_pwd", "usr_email", "usr_virtualpath", "usr_physicalpath"),
     ),
-    "ccs_actions": Disguise({"ccs_usr_login": "login"}, ("ccs_usr_name", "ccs_comment", "ccs_file")),
+    "ccs_actions": Disguise(
+        {"ccs_usr_login": "login"}, ("ccs_usr_name", "ccs_comment", "ccs_file")
+    ),
     "ccm_assignments": Disguise({"cus_xusr": "user"}),
     "mailbox": Disguise({"ebx_xusr": "user"}, ("ebx_to", "ebx_subject", "ebx_body")),
 }
@@ -107,7 +109,7 @@ class Handover:
         return PARQUET.load(self._spark, folders, schema)
 
     def mentions(self) -> DataFrame:
-        """Each ``kind`` and ``pseudonym`` with a column per copy that says how often it is there."""
+        """Each ``kind`` and ``pseudonym`` with a column per copy that counts it there."""
         notes = self._versions.current().notes
         sightings = [
             self.read(name).select(F.lit(name), F.lit(kind), quote_name(column))

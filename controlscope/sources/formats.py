@@ -142,6 +142,13 @@ class Csv:
         }
 
 
+def fitting_buckets(rows: DataFrame) -> int:
+    """One per source file, but at least one per core and at most one per shuffle partition."""
+    spark = rows.sparkSession
+    wanted = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _writer(rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrameWriter:
     writer = rows.write.format(kind)
     return writer.partitionBy(*partition_by) if partition_by else writer

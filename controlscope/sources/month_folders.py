@@ -1,7 +1,7 @@
 """Dated tables laid out in a folder per month, so that a filter on recent rows opens few files.
 
-Spark cannot use Parquet's statistics for a timestamp without a zone, so sorting alone would spare it
-no row. It does skip files by their paths, such as ``month_of_log_date=202403/part-0.parquet``.
+Spark cannot use Parquet's statistics for a timestamp without a zone, so sorting alone would spare
+it no row. It does skip files by their paths, such as ``month_of_log_date=202403/part-0.parquet``.
 """
 
 import re
@@ -26,7 +26,7 @@ def month_folder(time: Column) -> Column:
 
 
 def later_than(rows: DataFrame, column: str, moment: datetime) -> DataFrame:
-    """The rows of any table that are dated after ``moment``. Folders of earlier months stay shut."""
+    """Any table's rows that are dated after ``moment``. Folders of earlier months stay shut."""
     later = F.col(quote_name(column)) > wall_clock(moment)
     try:
         path = rows.metadataColumn("_metadata").file_path

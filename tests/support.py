@@ -139,6 +139,7 @@ def watched(spark):
         for metrics in (json.loads(line)["Task Metrics"] for line in ends):
             work["rows read"] += metrics["Input Metrics"]["Records Read"]
             work["rows shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["bytes shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 @contextmanager
