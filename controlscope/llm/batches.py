@@ -35,18 +35,22 @@ class SparseRows(NamedTuple):
         return sums
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Limits the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    At Spark's default, each batch of documents takes hundreds of megabytes outside the executor's
+    heap. Entry points call this; the operators themselves change no setting.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
 def map_texts(
     text: Column | str, prepare: Callable[[], ArrayFunction], result_type: str, chunk_bytes: int
 ) -> Column:
     """One value per text, from the function that ``prepare`` builds once in each task.
 
     Bytes that are no UTF-8 are read as replacement characters.
-
-    Unless the session sets its own limit, Arrow batches are limited to ``BATCH_BYTES``: at Spark's
-    default, each batch of documents takes hundreds of megabytes outside the executor's heap.
     """
-    settings = SparkSession.active().conf
-    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
@@ -112,6 +116,12 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
 
 
+def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the ids between each two neighbouring offsets."""
+    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 class WordMemo:
     """Calls a costly function of words only on those it has not seen lately.
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.llm.batches import map_texts
+from controlscope.llm.batches import limit_text_batches, map_texts
 from controlscope.llm.corpus import boxed, one_row_per_id, read_table
 from controlscope.llm.patience import common_blocks
 from controlscope.operators.joins import lookup
@@ -117,6 +117,7 @@ def overlapping_pairs(sections: DataFrame, overlap: Overlap) -> DataFrame:
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the blocks that an earlier one holds, and the lines removed."""
+    limit_text_batches(spark)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_blocks(documents).withColumn("lines_removed", F.array_size("removed"))
 

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from controlscope.llm.batches import offsets_of
+from controlscope.llm.batches import as_binary, limit_text_batches, offsets_of
 from controlscope.llm.corpus import lot, one_row_per_id, read_table
 from controlscope.llm.round_robin import Fork, RoundRobin
-from controlscope.llm.tokens import Vocabulary, as_binary
+from controlscope.llm.tokens import Vocabulary
 from controlscope.operators.joins import lookup
 from controlscope.operators.sequences import Sequences
 from controlscope.operators.skew import slice_count
@@ -109,6 +109,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes when every sequence mirrors the corpus's sources."""
+    limit_text_batches(spark)
     documents = read_table(spark, data_dir, "documents")
     return with_checksums(pack_documents(documents, Vocabulary.load())).drop("ids")
 

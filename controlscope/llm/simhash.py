@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.llm.batches import map_texts
+from controlscope.llm.batches import limit_text_batches, map_texts
 from controlscope.llm.components import linked_groups
 from controlscope.llm.corpus import boxed, one_row_per_id, read_table
 from controlscope.operators.joins import lookup
@@ -155,6 +155,7 @@ def drop_near_duplicates(
 
 def run_simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
+    limit_text_batches(spark)
     members = simhash_components(read_table(spark, data_dir, "documents"))
     return members.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

@@ -12,7 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from controlscope.llm.batches import ArrayFunction, WordMemo, map_texts, offsets_of, text_chunks
+from controlscope.llm.batches import (
+    ArrayFunction,
+    WordMemo,
+    as_binary,
+    map_texts,
+    offsets_of,
+    text_chunks,
+)
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 CHUNK_BYTES = 1536 << 10
@@ -81,12 +88,6 @@ def fastest_encoder(tokenizer: Tokenizer) -> ArrayFunction:
     return by_word if by_word(probe).equals(whole(probe)) else whole
 
 
-def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes of the ids between each two neighbouring offsets."""
-    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
     chunks = (encode(chunk.to_pylist()) for chunk in text_chunks(texts, ENCODE_BYTES))
