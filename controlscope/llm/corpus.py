@@ -1,14 +1,15 @@
 """Reading corpus tables, and the rules on ids, folds and samples that the operators share."""
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.operators.joins import fits_broadcast
+from controlscope.operators.joins import fits_broadcast, lookup
 from controlscope.operators.ranking import first_rows
+from controlscope.sources.formats import Bucketed, fitting_buckets
 from controlscope.sources.tables import Tables
-from controlscope.sources.workspace import materialize
+from controlscope.sources.workspace import Scratch, materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +45,23 @@ def boxed(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.struct("*").alias("row"))
 
 
+class IdBuckets:
+    """Working tables in buckets by ``doc_id``: joining verdicts or checking ids moves no text."""
+
+    def __init__(self, scratch: Scratch, corpus: DataFrame):
+        self._scratch, self._layout = scratch, Bucketed("doc_id", fitting_buckets(corpus))
+
+    def deal(self, documents: DataFrame) -> DataFrame:
+        """Shuffles documents to their buckets. What is made from stored ones need not be dealt."""
+        return documents.hint("rebalance", self._layout.buckets, "doc_id")
+
+    def store(self, documents: DataFrame) -> DataFrame:
+        """Computes the documents now and returns them as a stored table."""
+        folder = self._scratch.new_folder()
+        self._layout.save(documents, folder)
+        return self._layout.load(documents.sparkSession, [folder], documents.schema)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for no id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -57,18 +75,35 @@ def lot(purpose: str, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *columns), 11) / float(1 << 53)
 
 
-def label_counts(labelled: DataFrame) -> dict:
-    """The number of rows with each ``label``, in label order: one entry per class."""
-    return dict(sorted(labelled.groupBy("label").count().collect()))
+class Examples(NamedTuple):
+    """A sample of ``label`` and ``text``, and how many of all texts have each label."""
+
+    rows: DataFrame
+    counts: dict
 
 
-def balanced_sample(labelled: DataFrame, counts: Mapping, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct (``label``, ``text``), about as many of each label.
+def draw_examples(
+    texts: DataFrame, label: Column, max_rows: int, labels: DataFrame | None = None
+) -> Examples:
+    """At most ``max_rows`` distinct labelled texts, about as many of each label.
 
-    ``counts`` are the ``label_counts``. The rows are thinned where they lie, before any shuffle.
+    ``label`` is made of the columns of ``texts``, and of those of ``labels`` for the same
+    ``doc_id``. No text takes part in that join, and none is shuffled unless it has been drawn.
     """
-    rates = [max_rows / len(counts) / count for count in counts.values()]
-    rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("label")]
-    drawn = labelled.select("label", "text", (lot("sample", "text") / rate).alias("turn"))
-    chosen = drawn.where(F.col("turn") < 1).distinct().orderBy("turn", "label").limit(max_rows)
-    return chosen.select("label", F.make_valid_utf8("text").alias("text"))
+    texts = texts.dropna(subset="text").withColumn("ticket", lot("sample", "text"))
+    if labels is None:
+        tagged = texts.select(label.alias("label"), "ticket", "text").dropna()
+    else:
+        joined = lookup(texts.drop("text"), labels, ["doc_id"], "inner")
+        tagged = materialize(joined.select(label.alias("label"), "ticket", "doc_id").dropna())
+    counts = dict(sorted(tagged.groupBy("label").count().collect()))
+    rates = (F.when(F.col("label") == own, max_rows / len(counts) / n) for own, n in counts.items())
+    turn = F.col("ticket") / F.coalesce(*rates, F.lit(1))
+    drawn = tagged.where(turn < 1)
+    if labels is None:
+        chosen = drawn.distinct().orderBy(turn, "label").limit(max_rows)
+    else:
+        firsts = drawn.groupBy("label", "ticket").agg(F.min("doc_id").alias("doc_id"))
+        ids = F.broadcast(firsts.orderBy(turn, "label").limit(max_rows))
+        chosen = texts.select("doc_id", "ticket", "text").join(ids, ["doc_id", "ticket"]).distinct()
+    return Examples(chosen.select("label", F.make_valid_utf8("text").alias("text")), counts)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from controlscope.llm.batches import limit_text_batches
 from controlscope.llm.corpus import boxed, in_fold, read_table
 from controlscope.llm.text_classifier import TextClassifier, Training, fit_classifier
 
@@ -11,7 +12,7 @@ UNDETERMINED = "und"
 
 def fit_languages(documents: DataFrame, training: Training = Training()) -> TextClassifier | None:
     """Learns ``lang`` from ``text``; None if no document has both."""
-    return fit_classifier(documents.select(F.col("lang").alias("label"), "text"), training)
+    return fit_classifier(documents.select("lang", "text").dropna(), F.col("lang"), training)
 
 
 def identify_languages(documents: DataFrame, model: TextClassifier | None) -> DataFrame:
@@ -19,7 +20,8 @@ def identify_languages(documents: DataFrame, model: TextClassifier | None) -> Da
 
     A text that is null or has no letter is ``und`` with score 0, and without a model every text is.
     A tie goes to the first language by name. Each row is judged alone, so repeated rows and rows
-    without an id all stay. Columns of these two names are replaced; all others pass through.
+    without an id all stay, and an empty table gives no rows. Columns of these two names are
+    replaced; all others pass through.
     """
     if model is None:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -52,6 +54,7 @@ def held_out() -> Column:
 
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model learned from three quarters of them."""
+    limit_text_batches(spark)
     documents = read_table(spark, data_dir, "documents")
     identified = identify_languages(documents, fit_languages(documents.where(~held_out())))
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

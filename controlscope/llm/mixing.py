@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.llm.batches import map_texts
+from controlscope.llm.batches import limit_text_batches, map_texts
 from controlscope.llm.corpus import boxed, lot, one_row_per_id, read_table
 from controlscope.llm.text_classifier import TextClassifier, Training, fit_classifier
 from controlscope.operators.joins import lookup
@@ -158,9 +158,9 @@ def fit_domains(documents: DataFrame, labels: DataFrame) -> TextClassifier | Non
     A good document belongs to its ``lang`` and a bad one to the noise.
     """
     reviews = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
-    reviewed = lookup(documents.select("doc_id", "lang", "text"), reviews, ["doc_id"], "inner")
+    texts = documents.select("doc_id", "lang", "text")
     domain = F.when(F.col("quality") == 0, NOISE).otherwise(F.col("lang"))
-    return fit_classifier(reviewed.select(domain.alias("label"), "text"), DOMAIN_TRAINING)
+    return fit_classifier(texts, domain, DOMAIN_TRAINING, reviews)
 
 
 def word_count(text: str) -> Column:
@@ -176,6 +176,7 @@ def word_count(text: str) -> Column:
 
 def run_domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's domains, rate and draw for the standard mixture."""
+    limit_text_batches(spark)
     documents = read_table(spark, data_dir, "documents")
     return mixing_rates(documents, fit_domains(documents, read_table(spark, data_dir, "labels")))
 

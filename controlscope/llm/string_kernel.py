@@ -23,10 +23,10 @@ from controlscope.llm.batches import (
     text_chunks,
 )
 
-FEATURE_BITS = 22
-FEATURES = 1 << FEATURE_BITS
 GAP_BITS = 4
 CHUNK_BYTES = 128 << 10
+# Stands for any inserted character. Texts lose their marks, so it matches nothing.
+STRAY = "*"
 
 
 @dataclass(frozen=True)
@@ -39,28 +39,36 @@ class SubsequenceKernel:
     sizes: tuple[int, ...] = (3, 4)
     max_gaps: int = 2
     decay: float = 0.7
+    hash_bits: int = 22
 
     def embed(self, words: pa.Array) -> SparseRows:
         """Each word's hashed subsequences, such that the kernel is the product of two rows."""
-        marked = [f" {word} " for word in words.to_pylist()]
+        marked = list(map(self.framed, words.to_pylist()))
         characters = code_points(marked)
         rows = np.repeat(np.arange(len(marked)), list(map(len, marked)))
-        keys = []
-        for places in self._patterns():
+        keys, bits = [], self.hash_bits
+        for places in self.patterns():
             starts = np.flatnonzero(rows[: -places[-1]] == rows[places[-1] :])
             hashes = np.uint32(0)
             for place in places:
                 hashes = (hashes + characters[place:][starts]) * HASH_FACTOR
-            entries = rows[starts] << FEATURE_BITS | hashes >> (32 - FEATURE_BITS)
+            entries = rows[starts] << bits | hashes >> (32 - bits)
             keys.append(entries << GAP_BITS | places[-1] + 1 - len(places))
         keys = np.sort(np.concatenate(keys))
         discounts = (self.decay ** np.arange(1 << GAP_BITS))[keys & (1 << GAP_BITS) - 1]
         firsts = run_bounds(keys >> GAP_BITS)[:-1]
         entries, values = keys[firsts] >> GAP_BITS, np.add.reduceat(discounts, firsts)
-        offsets = np.searchsorted(entries, np.arange(len(marked) + 1) << FEATURE_BITS)
-        raw = SparseRows(offsets, entries & FEATURES - 1, values)
-        lengths = np.sqrt(raw.row_sums(values * values))
-        return raw._replace(values=values / np.repeat(lengths, np.diff(offsets)))
+        offsets = np.searchsorted(entries, np.arange(len(marked) + 1) << bits)
+        raw = SparseRows(offsets, entries & (1 << bits) - 1, values)
+        return raw._replace(values=values / np.repeat(self.lengths(raw), np.diff(offsets)))
+
+    def framed(self, text: str) -> str:
+        """A word between the characters for its start and its end."""
+        return f" {text} "
+
+    def lengths(self, rows: SparseRows) -> np.ndarray:
+        """What each word's subsequences are divided by."""
+        return np.sqrt(rows.row_sums(rows.values * rows.values))
 
     def gram(self, words: pa.Array, others: pa.Array) -> np.ndarray:
         """The kernel of every word with every other one."""
@@ -76,7 +84,8 @@ class SubsequenceKernel:
             matrix[row] = np.bincount(owners[shared], products, len(others))
         return matrix
 
-    def _patterns(self) -> list[tuple[int, ...]]:
+    def patterns(self) -> list[tuple[int, ...]]:
+        """The places that the characters of a subsequence can have, counted from its first."""
         return [
             (0, *rest)
             for size in self.sizes
@@ -93,11 +102,15 @@ class KernelMachine:
     coefficients: np.ndarray
     bias: float
 
-    def margins(self, words: pa.Array) -> np.ndarray:
-        """The words' margins. The landmarks are summed first, so their number costs nothing."""
+    def weights(self) -> np.ndarray:
+        """The landmarks summed into one weight per subsequence, so their number costs nothing."""
         offsets, features, values = self.kernel.embed(self.landmarks)
         scaled = values * np.repeat(self.coefficients, np.diff(offsets))
-        weights = np.bincount(features, scaled, FEATURES)
+        return np.bincount(features, scaled, 1 << self.kernel.hash_bits)
+
+    def margins(self, words: pa.Array) -> np.ndarray:
+        """The words' margins."""
+        weights = self.weights()
         embedded = map(self.kernel.embed, text_chunks(words, CHUNK_BYTES))
         sums = [rows.row_sums(weights[rows.features] * rows.values) for rows in embedded]
         return np.concatenate([[], *sums]) + self.bias
@@ -146,7 +159,7 @@ def fit_machine(sentences: Sentences, training: SvmTraining = SvmTraining()) ->
         alike = negatives[np.argsort(-margins[negatives], kind="stable")]
         plain = clean_counts[positives] == 0
         disguised = _disguised(vocabulary.take(positives[plain]))
-        machine = _fit_words(
+        machine = fit_strings(
             pa.concat_arrays([vocabulary.take(positives), disguised, vocabulary.take(negatives)]),
             np.concatenate([counts, counts[plain] / 4, -clean_counts[negatives]]) * training.cost,
             vocabulary.take(np.union1d(common, alike[: training.landmarks - len(common)])),
@@ -172,10 +185,10 @@ def best_of_each(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
 def _disguised(words: pa.Array) -> pa.Array:
     """Each word with a stray character in its middle: virtual examples that widen its margin."""
     halves = ((word[: len(word) // 2], word[len(word) // 2 :]) for word in words.to_pylist())
-    return pa.array(map("*".join, halves), words.type)
+    return pa.array(map(STRAY.join, halves), words.type)
 
 
-def _fit_words(
+def fit_strings(
     words: pa.Array, signed_costs: np.ndarray, landmarks: pa.Array, kernel: SubsequenceKernel
 ) -> KernelMachine:
     """Maps the words to the landmarks' span (Williams and Seeger, 2001) and fits a linear SVM."""

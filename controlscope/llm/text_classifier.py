@@ -23,7 +23,7 @@ from controlscope.llm.batches import (
     offsets_of,
     text_chunks,
 )
-from controlscope.llm.corpus import balanced_sample, label_counts
+from controlscope.llm.corpus import draw_examples
 
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
@@ -35,7 +35,7 @@ CHUNK_BYTES = ROW_BYTES << (30 - FEATURE_BITS)
 class Training:
     """How a classifier is fitted.
 
-    Document frequencies are counted over all labelled rows. The weights and the temperature are
+    Document frequencies are counted over all given texts. The weights and the temperature are
     fitted on at most ``max_examples`` whole texts, of which every ``calibration_step``-th is kept
     for the temperature. ``alpha`` and ``beta`` set the per-feature learning rates.
     """
@@ -81,20 +81,22 @@ class TextClassifier:
         return as_lists(softmax(logits / self.temperature + self.log_priors))
 
 
-def fit_classifier(labelled: DataFrame, training: Training = Training()) -> TextClassifier | None:
-    """Learns ``label`` from ``text``. Rows that lack either are ignored; None if none is left."""
-    labelled = labelled.select(F.col("label").cast("string"), "text").dropna()
-    counts = label_counts(labelled)
-    if not counts:
+def fit_classifier(
+    texts: DataFrame,
+    label: Column,
+    training: Training = Training(),
+    labels: DataFrame | None = None,
+) -> TextClassifier | None:
+    """Learns ``label`` from ``text``, as ``draw_examples`` pairs them; None if no text has one."""
+    sample, counts = draw_examples(texts, label.cast("string"), training.max_examples, labels)
+    given, ngrams = _collect_examples(sample, training)
+    if not given:
         return None
-    labels, ngrams = _collect_examples(labelled, counts, training)
-    if not labels:
-        return None
-    frequencies = _document_frequencies(labelled, training.ngram_sizes)
-    idf = (1 + np.log((1 + sum(counts.values())) / (1 + frequencies))).astype(np.float32)
+    frequencies, total = np.split(_document_frequencies(texts, training.ngram_sizes), [FEATURES])
+    idf = (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
     rows = tf_idf(ngrams, idf)
 
-    names, classes, drawn = np.unique(labels, return_inverse=True, return_counts=True)
+    names, classes, drawn = np.unique(given, return_inverse=True, return_counts=True)
     step = training.calibration_step
     held_back = np.concatenate(
         [np.flatnonzero(classes == label)[step - 1 :: step] for label in range(len(names))]
@@ -189,24 +191,25 @@ def best_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return float(min(np.geomspace(1 / 16, 16, 161), key=loss))
 
 
-def _document_frequencies(labelled: DataFrame, sizes: tuple[int, ...]) -> np.ndarray:
+def _document_frequencies(rows: DataFrame, sizes: tuple[int, ...]) -> np.ndarray:
+    """The number of texts with each feature, and then of all texts."""
+
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(FEATURES, np.int64)
+        seen = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
+            seen[-1] += len(batch)
             for texts in text_chunks(batch["text"], CHUNK_BYTES):
-                seen += np.bincount(count_ngrams(texts, sizes).features, minlength=FEATURES)
+                seen[:-1] += np.bincount(count_ngrams(texts, sizes).features, minlength=FEATURES)
         features = np.flatnonzero(seen)
         yield pa.record_batch({"feature": features, "texts": seen[features]})
 
-    texts = labelled.select(F.make_valid_utf8("text").alias("text"))
+    texts = rows.dropna(subset="text").select(F.make_valid_utf8("text").alias("text"))
     partial = texts.mapInArrow(count_partition, "feature long, texts long")
     totals = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
-    return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), FEATURES)
+    return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), FEATURES + 1)
 
 
-def _collect_examples(
-    labelled: DataFrame, counts: dict, training: Training
-) -> tuple[list[str], SparseRows]:
+def _collect_examples(examples: DataFrame, training: Training) -> tuple[list[str], SparseRows]:
     """The sample's labels and n-gram counts, which are bounded however long a text is."""
 
     def ngram_counts(texts: pa.Array) -> pa.Array:
@@ -217,8 +220,7 @@ def _collect_examples(
     kind = "struct<features: array<int>, counts: array<float>>"
     ngrams = map_texts("text", lambda: ngram_counts, kind, CHUNK_BYTES)
     sample = (
-        balanced_sample(labelled, counts, training.max_examples)
-        .select("label", F.xxhash64("text").alias("place"), ngrams.alias("ngrams"))
+        examples.select("label", F.xxhash64("text").alias("place"), ngrams.alias("ngrams"))
         .select("label", "place", "ngrams.*")
         .toArrow()
         .sort_by([("place", "ascending"), ("label", "ascending")])

@@ -1,8 +1,12 @@
 """Scoring documents for toxicity with a string-kernel machine trained on labelled sentences.
 
 Labels may be given for sentences or for longer texts. Every sentence of a clean text is clean. In a
-toxic text, the toxic sentences are those with a word stem that toxic texts use far more than chance
-allows, or else the one that comes closest; its other sentences are not learned from.
+toxic text, the toxic sentences are those with a word stem or a pair of words that toxic texts use
+far more than chance allows, or else the one that comes closest; its other sentences are not learned
+from.
+
+The kernel sees a sentence at two scales: word by word, and in overlapping windows across the words.
+At each word, the worse of the two margins counts.
 """
 
 from dataclasses import dataclass
@@ -19,13 +23,14 @@ from controlscope.llm.batches import (
     HASH_FACTOR,
     ArrayFunction,
     WordMemo,
+    limit_text_batches,
     map_texts,
     offsets_of,
     ranges,
     release_memory,
     run_bounds,
 )
-from controlscope.llm.corpus import balanced_sample, in_fold, label_counts, read_table
+from controlscope.llm.corpus import draw_examples, in_fold, read_table
 from controlscope.llm.string_kernel import (
     KernelMachine,
     Sentences,
@@ -33,13 +38,14 @@ from controlscope.llm.string_kernel import (
     best_of_each,
     fit_machine,
 )
-from controlscope.operators.joins import lookup
+from controlscope.llm.window_kernel import WindowKernel, Windows, fit_window_machine
 
 CHUNK_BYTES = 4 << 20
 SENTENCE_END = r"[.!?]\s+|\n"
 STEM_LENGTHS = (4, 5, 6, 8)
 # So many lone characters in a row are also read as one word that was spelled out.
 SPELLED_OUT = 3
+PAIR_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,8 @@ class ToxicityTraining:
 
     max_texts: int = 8000
     max_characters: int = 32_000_000
-    svm: SvmTraining = SvmTraining()
+    words: SvmTraining = SvmTraining()
+    windows: SvmTraining = SvmTraining(WindowKernel(), landmarks=384, hard_words=1000)
 
 
 class Words(NamedTuple):
@@ -61,9 +68,10 @@ class Words(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, and logistic ``weights`` from a text's margins to a probability."""
+    """Machines for words and windows, and logistic ``weights`` from margins to a probability."""
 
     machine: KernelMachine
+    window_machine: KernelMachine
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
@@ -76,42 +84,47 @@ class ToxicityModel:
 
     def _scores(self, margins: WordMemo, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        each = margins(words.vocabulary).to_numpy()[words.word]
-        evidence = _evidence(words.text, each, len(texts))
+        width = self.window_machine.kernel.width
+        windows = Windows(words.vocabulary, words.word, words.text, width)
+        by_word = margins(words.vocabulary).to_numpy()[words.word]
+        evidence = _evidence(words.text, by_word, windows.margins(self.window_machine), len(texts))
         return pa.array(_sigmoid(evidence @ self.weights))
 
 
 def fit_toxicity(
-    labelled: DataFrame, training: ToxicityTraining = ToxicityTraining()
+    texts: DataFrame,
+    labels: DataFrame | None = None,
+    training: ToxicityTraining = ToxicityTraining(),
 ) -> ToxicityModel | None:
     """Learns ``toxic`` from ``text``; rows that lack either are ignored.
 
-    Gives None unless there are words in both toxic and clean texts.
+    ``toxic`` is a column of ``texts``, or of ``labels`` for the same ``doc_id``. Gives None unless
+    there are words in both toxic and clean texts.
     """
-    labelled = labelled.select(F.col("toxic").cast("boolean").alias("label"), "text").dropna()
-    counts = label_counts(labelled)
+    if labels is not None:
+        texts, labels = texts.select("doc_id", "text"), labels.select("doc_id", "toxic").distinct()
+    drawn, counts = draw_examples(texts, F.col("toxic").cast("boolean"), training.max_texts, labels)
     if len(counts) < 2:
         return None
     in_turn = Window.partitionBy("label").orderBy(F.xxhash64("text"))
     allowance = training.max_characters // 2
     sample = (
-        balanced_sample(labelled, counts, training.max_texts)
-        .where(F.length("text") <= allowance)
+        drawn.where(F.length("text") <= allowance)
         .withColumn("characters", F.sum(F.length("text")).over(in_turn))
         .where(F.col("characters") <= allowance)
         .toArrow()
         .sort_by([("label", "ascending"), ("characters", "ascending")])
     )
-    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    return learn(texts, toxic, counts[True] / sum(counts.values()), training.svm)
+    chosen, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return learn(chosen, toxic, counts[True] / sum(counts.values()), training)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Adds ``score``, the probability that the whole ``text`` is toxic, and ``predicted``, 0 or 1.
 
     A null or empty text gets the score of one without suspect words. Without a model every score is
-    0. Each row is judged alone, so repeated rows and rows without an id all stay. Columns of these
-    two names are replaced; all others pass through.
+    0. Each row is judged alone, so repeated rows and rows without an id all stay, and an empty
+    table gives no rows. Columns of these two names are replaced; all others pass through.
     """
     scored = documents.withColumn("score", model.score("text") if model else F.lit(0.0))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -119,15 +132,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model learned from four fifths of the labels."""
+    limit_text_batches(spark)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = in_fold(5, 0)
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(documents, fit_toxicity(lookup(documents, labels, ["doc_id"], "inner")))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(documents, fit_toxicity(documents, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def learn(
-    texts: pa.Array, toxic: np.ndarray, toxic_share: float, training: SvmTraining
+    texts: pa.Array, toxic: np.ndarray, toxic_share: float, training: ToxicityTraining
 ) -> ToxicityModel | None:
     """Fits the model to a sample, calibrated for a corpus with this share of toxic texts."""
     sentences = pc.split_pattern_regex(texts, SENTENCE_END)
@@ -136,10 +150,16 @@ def learn(
     release_memory()
     if len(np.unique(toxic[text])) < 2:
         return None
-    machine = fit_machine(label_sentences(words, text, toxic), training)
-    evidence = _evidence(text, machine.margins(words.vocabulary)[words.word], len(texts))
+    sentences, witnesses = label_sentences(words, text, toxic)
+    machine = fit_machine(sentences, training.words)
+    del sentences
+    windows = Windows(words.vocabulary, words.word, text, training.windows.kernel.width)
+    witnesses = witnesses[:: 1 + len(witnesses) // training.windows.hard_words]
+    window_machine = fit_window_machine(windows, witnesses, ~toxic[text], training.windows)
+    by_word = machine.margins(words.vocabulary).astype(np.float32)[words.word]
+    evidence = _evidence(text, by_word, windows.margins(window_machine), len(texts))
     importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (~toxic).mean())
-    return ToxicityModel(machine, _platt_scaling(evidence, toxic, importance))
+    return ToxicityModel(machine, window_machine, _platt_scaling(evidence, toxic, importance))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -162,33 +182,48 @@ def split_words(texts: pa.Array) -> Words:
     return Words(merged.dictionary, text, merged.indices.to_numpy()[word])
 
 
-def label_sentences(words: Words, text: np.ndarray, toxic: np.ndarray) -> Sentences:
-    """Labels sentences, given their ``words``, each word's ``text`` and the texts' labels."""
-    suspicion = _suspicion(words, text, toxic)[words.word]
+def label_sentences(
+    words: Words, text: np.ndarray, toxic: np.ndarray
+) -> tuple[Sentences, np.ndarray]:
+    """Labels sentences, given their ``words``, each word's ``text`` and the texts' labels.
+
+    Gives the sentences that single words can explain, and where each toxic one's insult starts.
+    """
+    by_stem, by_pair = _suspicion(words, text, toxic)
+    is_phrase = by_pair > np.maximum(by_stem, np.log(len(text), dtype=np.float32))
+    suspicion = np.where(is_phrase, by_pair, by_stem)
     telling = suspicion > np.log(len(words.vocabulary))
     telling[best_of_each(text, suspicion)] = True
-    used = ~toxic[text] | np.isin(words.text, words.text[telling])
-    columns = (words.text, words.word, toxic[text], suspicion)
-    return Sentences(words.vocabulary, *(column[used] for column in columns))
-
-
-def _suspicion(words: Words, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log-likelihood ratio that one of its stems marks toxic texts."""
-    size, original = len(words.vocabulary), _is_original(words.word, toxic[text])
-    text, word = text[original], words.word[original]
-    chance = toxic[text].mean()
+    marked = np.flatnonzero(telling & toxic[text])
+    witnesses = marked[best_of_each(words.text[marked], suspicion[marked])]
+    used = ~toxic[text] | np.isin(words.text, words.text[witnesses[~is_phrase[witnesses]]])
+    columns = (words.text, words.word, toxic[text], by_stem)
+    return Sentences(words.vocabulary, *(column[used] for column in columns)), witnesses
+
+
+def _suspicion(words: Words, text: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each word, the log-likelihood ratios that a stem or the pair there marks toxic texts."""
+    original = _is_original(words.word, toxic[text])
+    holder, word = text[original], words.word[original]
+    chance = toxic[holder].mean()
     # Nine in ten of the clean texts that would hold a stem by chance do not hold a marking one.
     marking = 1 - (1 - chance) / 10
     votes = np.where(toxic, np.log(marking / chance), np.log((1 - marking) / (1 - chance)))
-    best = np.full(size, -np.inf, np.float32)
+
+    def tally(keys: np.ndarray, size: int) -> np.ndarray:
+        held = keys.astype(np.int64) * len(toxic) + holder
+        held.sort()
+        held = held[run_bounds(held)[:-1]]
+        return np.bincount(held // len(toxic), votes[held % len(toxic)], size).astype(np.float32)
+
+    best = np.full(len(words.vocabulary), -np.inf, np.float32)
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
-        stem = stems.indices.to_numpy().astype(np.int64)
-        pairs = np.sort(stem[word] * len(toxic) + text)
-        pairs = pairs[run_bounds(pairs)[:-1]]
-        cast = votes[pairs % len(toxic)]
-        np.maximum(best, np.bincount(pairs // len(toxic), cast, size)[stem], out=best)
-    return best
+        stem = stems.indices.to_numpy()
+        np.maximum(best, tally(stem[word], len(best))[stem], out=best)
+    first, second = words.word.view(np.uint32), np.roll(words.word, -1).view(np.uint32)
+    pair = (first * HASH_FACTOR ^ second) * HASH_FACTOR >> (32 - PAIR_BITS)
+    return best[words.word], tally(pair[original], 1 << PAIR_BITS)[pair]
 
 
 def _is_original(word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -201,8 +236,11 @@ def _is_original(word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return original
 
 
-def _evidence(text: np.ndarray, margins: np.ndarray, text_count: int) -> np.ndarray:
+def _evidence(
+    text: np.ndarray, by_word: np.ndarray, by_window: np.ndarray, text_count: int
+) -> np.ndarray:
     """For each text: its worst margin, how many of its words offend, damped, and a constant."""
+    margins = np.maximum(by_word, by_window)
     suspect = margins > -1
     text, margins = text[suspect], margins[suspect].clip(max=1)
     worst = np.full(text_count, -1.0)

@@ -1,14 +1,18 @@
-"""Which row stands for an id that several rows claim."""
+"""Which row stands for an id that several rows claim, and which texts have to be shuffled."""
 
 from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
 
-from controlscope.llm.corpus import one_row_per_id
+from controlscope.llm.corpus import IdBuckets, draw_examples, one_row_per_id
+from controlscope.llm.line_dedup import remove_repeated_blocks
+from controlscope.llm.mixing import mix_documents
+from controlscope.llm.simhash import drop_near_duplicates
 from controlscope.sources.tables import small_table
+from controlscope.sources.workspace import Scratch, materialize
 from tests.llm.support import DOCUMENTS
-from tests.support import rows_of, without_broadcasts
+from tests.support import rows_of, watched, without_broadcasts
 
 ROWS = [
     (None, "no id", "en", "web"),
@@ -42,3 +46,31 @@ def test_one_repeated_id_moves_no_other_row(spark):
     )
     kept = one_row_per_id(table, "doc_id").withColumn("now", F.spark_partition_id())
     assert [doc_id for doc_id, home, now in rows_of(kept) if home != now] == [98]
+
+
+@pytest.fixture(scope="module")
+def heavy(spark):
+    """Two hundred made-up texts of 32 KB that no codec shrinks by more than half."""
+    text = "array_join(transform(sequence(1, 500), n -> sha2(concat_ws('-', id, n), 256)), '')"
+    return materialize(spark.range(200).selectExpr("id AS doc_id", f"{text} AS text"))
+
+
+def test_counting_and_drawing_examples_shuffle_only_the_drawn_texts(spark, heavy):
+    labels = heavy.select("doc_id", (F.col("doc_id") < 50).alias("rare"))
+    with without_broadcasts(spark), watched(spark) as work:
+        drawn, counts = draw_examples(heavy, F.col("rare"), 12, labels)
+        examples = sorted(rows_of(drawn))
+    assert counts == {False: 150, True: 50} and work["bytes shuffled"] < 14 * 32_000
+    joined = draw_examples(heavy.join(labels, "doc_id"), F.col("rare"), 12)
+    assert examples and examples == sorted(rows_of(joined.rows))
+
+
+def test_cleaning_moves_no_text_that_is_in_its_bucket(spark, heavy):
+    with without_broadcasts(spark), Scratch(spark) as scratch:
+        buckets = IdBuckets(scratch, heavy)
+        docs = buckets.store(buckets.deal(heavy))
+        with watched(spark) as work:
+            docs = buckets.store(remove_repeated_blocks(docs))
+            docs = buckets.store(drop_near_duplicates(docs))
+            docs = buckets.store(mix_documents(docs, None))
+        assert docs.count() == 200 and work["bytes shuffled"] < 200 * 32_000 / 6

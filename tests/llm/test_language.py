@@ -2,21 +2,29 @@
 
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from controlscope.llm.batches import BATCH_SETTING
 from controlscope.llm.language import (
     fit_languages,
     identify_languages,
     keep_identified,
     run_language_id,
 )
-from controlscope.llm.text_classifier import Training, best_temperature, count_ngrams, softmax
+from controlscope.llm.text_classifier import (
+    Training,
+    best_temperature,
+    count_ngrams,
+    softmax,
+    tf_idf,
+)
 from tests.llm.support import SYLLABLES, documents, prose
-from tests.support import bag, duck, rows_of
+from tests.support import bag, configured, duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +49,46 @@ def test_ngrams_are_counted_within_each_text():
         assert sorted(own) == sorted(grams.values())
 
 
+def test_the_classifier_equals_dense_tf_idf_with_plain_follow_the_leader(spark):
+    rows = [(n, prose(n, 6, lang), lang) for n in range(4) for lang in SYLLABLES]
+    training, table = Training(min_updates=60), documents(spark, rows)
+    langs, texts = zip(*rows_of(table.orderBy(F.xxhash64("text")).select("lang", "text")))
+    sparse = count_ngrams(pa.array([*texts, prose("new", 9, "de")]), training.ngram_sizes)
+    counts = np.zeros((13, len(set(sparse.features))))
+    owners = np.repeat(range(13), np.diff(sparse.offsets))
+    counts[owners, np.unique(sparse.features, return_inverse=True)[1]] = sparse.values
+    idf = 1 + np.log(13 / (1 + np.count_nonzero(counts[:12], axis=0)))
+    dense = (counts > 0) * (1 + np.log(counts.clip(1))) * idf
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+
+    pull, squares, weights = np.zeros((3, len(idf), 3))
+    for row in np.arange(60) % 12:
+        truth = np.array(sorted(SYLLABLES)) == langs[row]
+        slope = np.outer(dense[row], softmax(dense[row] @ weights) - truth)
+        pull += slope - (np.sqrt(squares + slope**2) - np.sqrt(squares)) / training.alpha * weights
+        squares += slope**2
+        inertia = (training.beta + np.sqrt(squares)) / training.alpha + training.l2
+        weights = -np.sign(pull) * (np.abs(pull) - training.l1).clip(0) / inertia
+
+    model = fit_languages(table, training)
+    assert model.logits(tf_idf(sparse, model.idf)) == pytest.approx(dense @ weights, abs=1e-3)
+    verdict = identify_languages(documents(spark, [(1, prose("new", 9, "de"))]), model).first()
+    assert verdict[-2:] == ("de", pytest.approx(softmax(dense[-1] @ weights).max(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = replace(model, weights=0 * model.weights, log_priors=0 * model.log_priors)
+    verdict = identify_languages(documents(spark, [(1, "words")]), undecided).first()
+    assert verdict[-2:] == ("de", pytest.approx(1 / 3))
+
+
+def test_building_a_column_changes_no_setting(spark, model):
+    with configured(spark, {BATCH_SETTING: 1}):
+        spark.conf.unset(BATCH_SETTING)
+        model.posteriors("text")
+        assert spark.conf.get(BATCH_SETTING, None) is None
+
+
 def test_the_temperature_undoes_overconfidence():
     chance = np.random.default_rng(0)
     logits = chance.normal(size=(5000, 3))

@@ -3,6 +3,7 @@
 The insults here are invented words in made-up prose.
 """
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -11,8 +12,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from controlscope.llm.string_kernel import SubsequenceKernel
+from controlscope.llm.string_kernel import SubsequenceKernel, fit_strings
 from controlscope.llm.toxicity import fit_toxicity, run_toxicity, score_toxicity, split_words
+from controlscope.llm.window_kernel import Windows
 from controlscope.sources.tables import small_table
 from tests.llm.support import documents, prose
 from tests.support import bag, duck, rows_of
@@ -53,6 +55,43 @@ def test_summed_landmarks_give_the_margins_of_the_kernel_expansion(model):
     assert machine.margins(words) == pytest.approx(expansion)
 
 
+def test_with_every_example_as_a_landmark_the_machine_is_the_exact_svm():
+    kernel, signs = SubsequenceKernel(), np.repeat([1, -1], [4, 30])
+    words = pa.array([*INSULTS, *sorted(set(prose(0, 99).split()))[:30]])
+    dual = np.outer(signs, signs) * (kernel.gram(words, words) + 1) + np.eye(len(words))
+    multipliers = np.zeros(len(words))
+    for place in np.tile(np.arange(len(words)), 500):
+        step = (1 - dual[place] @ multipliers) / dual[place, place]
+        multipliers[place] = max(0, multipliers[place] + step)
+    unseen = pa.array(["grumkips", "zog7lump", *prose(1, 9).split()])
+    exact = (kernel.gram(unseen, words) + 1) @ (signs * multipliers)
+    machine = fit_strings(words, signs, words, kernel)
+    assert machine.margins(unseen) == pytest.approx(exact, abs=1e-3)
+
+
+def test_sliding_sums_give_each_windows_kernel_expansion(model):
+    machine, texts = model.window_machine, ["gr um kip", "é", prose(0, 4200), "zoglump"]
+    words, width = split_words(pa.array(texts)), machine.kernel.width
+    cut = [re.sub("[.,]", "", text).split() for text in texts]
+    plain = [" ".join(["", *own[n : n + width]]) for own in cut for n in range(len(own))]
+    listed = pa.array([text.ljust(width)[:width] for text in plain])
+    windows = Windows(words.vocabulary, words.word, words.text, width)
+    expansion = machine.kernel.gram(listed, machine.landmarks) @ machine.coefficients + machine.bias
+    assert windows.take(np.arange(len(listed))) == listed
+    assert windows.margins(machine) == pytest.approx(expansion, abs=1e-4)
+
+
+def test_an_insult_of_two_harmless_words_is_caught(spark):
+    def around(number, words):
+        return f"{prose(number, 4)} {words} {prose(-number, 4)}. {prose(f'{number}+', 8)}"
+
+    phrases = ["wet", "sock", "sock wet", "wet", "wet sock"]
+    rows = [(around(n, phrases[n % 5]), int(n % 5 == 4)) for n in range(1300)]
+    model = fit_toxicity(small_table(spark, rows[:800], LABELLED))
+    scored = score_toxicity(small_table(spark, rows[800:], LABELLED), model)
+    assert bag(scored, "toxic", "predicted") == {(1, 1): 100, (0, 0): 400}
+
+
 def test_words_lose_their_marks_and_spelled_out_ones_are_joined():
     words = split_words(pa.array(["A b", "c - D e Big-wig!", "", "?"]))
     found = list(zip(words.text, words.vocabulary.take(words.word).to_pylist()))
@@ -68,6 +107,9 @@ def test_disguised_insults_are_caught_and_clean_text_is_not(spark, model):
         "zog7lump",
         "skwxirmy",
         "grumkips",
+        "gr um kip",
+        "zog lump",
+        "gxrxuxmxkxixp",
     ]
     texts = [
         f"{prose(n, 30)} {word} {prose(-n, 30)}"
@@ -76,7 +118,7 @@ def test_disguised_insults_are_caught_and_clean_text_is_not(spark, model):
     scored = score_toxicity(documents(spark, enumerate(texts)), model)
     assert [
         flag for _, flag in sorted(rows_of(scored.select("doc_id", "predicted")))
-    ] == [1] * 7 + [0] * 100
+    ] == [1] * len(disguises) + [0] * 100
 
 
 def test_odd_rows_are_all_scored_and_the_end_of_a_long_text_counts(spark, model):
