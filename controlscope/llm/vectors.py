@@ -1,16 +1,58 @@
 """Embeddings as rows of a table and as matrices inside a task."""
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from controlscope.llm.batches import grouped
 from controlscope.llm.corpus import one_row_per_id
 
 # A matrix product rounds a cosine differently from place to place, but by far less than this.
 ROUNDING = 1e-12
 PAIRS_AT_ONCE = 1 << 13
+# The difference of two integers within this reach of a grid's zero is still a long.
+GRID_REACH = 1 << 61
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Turns a component c into the long ``floor(scale * c) + zero``, for exact arithmetic.
+
+    A component that is null, not finite or beyond ``GRID_REACH`` steps is off the grid.
+    """
+
+    scale: int
+    zero: int = 0
+
+    def matrices(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length above 0, the places and the entries of the vectors wholly on the grid."""
+        lengths = vectors.value_lengths().fill_null(0).to_numpy()
+        for length, places in grouped(lengths[lengths > 0], np.flatnonzero(lengths)).items():
+            components = vectors.take(places).flatten().to_numpy(zero_copy_only=False)
+            matrix = components.astype(np.float64).reshape(-1, length)
+            if (fits := (np.abs(matrix) < GRID_REACH / self.scale).all(axis=1)).any():
+                yield places[fits], np.floor(matrix[fits] * self.scale).astype(np.int64) + self.zero
+
+    def map(self, compute: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
+        """What ``compute`` makes of each ``embedding`` in the ``matrices``; null for the others."""
+        kind = to_arrow_type(DataType.fromDDL(result_type))
+
+        def apply(vectors: pa.Array) -> pa.Array:
+            results, slots = [pa.nulls(1, kind)], np.zeros(len(vectors), np.int64)
+            for places, matrix in self.matrices(vectors):
+                slots[places] = sum(map(len, results)) + np.arange(len(places))
+                results.append(compute(matrix).cast(kind))
+            return pa.concat_arrays(results).take(slots)
+
+        # The mark keeps the optimizer from copying the call into filters on its result.
+        return F.arrow_udf(apply, result_type).asNondeterministic()("embedding")
 
 
 def embedding_rows(embeddings: DataFrame, *more: Column | str) -> DataFrame:
