@@ -6,27 +6,33 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from controlscope.llm.embedding_dedup import run_embedding_dedup
+from controlscope.llm.hard_negatives import run_hard_negatives
 from controlscope.llm.language import run_language_id
 from controlscope.llm.licenses import run_license_scan
 from controlscope.llm.line_dedup import run_line_dedup
+from controlscope.llm.lm_scoring import run_lm_scoring
 from controlscope.llm.mixing import run_domain_mixing
 from controlscope.llm.neighbours import run_nearest_neighbours
 from controlscope.llm.packing import run_packing
 from controlscope.llm.quotations import run_chat_formatting
 from controlscope.llm.simhash import run_simhash_dedup
 from controlscope.llm.toxicity import run_toxicity
+from controlscope.llm.whitening import run_whitening
 
 OPERATORS = {
     "chat_formatting": run_chat_formatting,
     "domain_mixing": run_domain_mixing,
     "embedding_dedup": run_embedding_dedup,
+    "hard_negatives": run_hard_negatives,
     "language_id": run_language_id,
     "license_scan": run_license_scan,
     "line_dedup": run_line_dedup,
+    "lm_scoring": run_lm_scoring,
     "nearest_neighbours": run_nearest_neighbours,
     "packing": run_packing,
     "simhash_dedup": run_simhash_dedup,
     "toxicity": run_toxicity,
+    "whitening": run_whitening,
 }
 
 
