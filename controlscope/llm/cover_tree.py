@@ -67,12 +67,13 @@ class CoverTree:
         """The nodes one level below these; a leaf stands for itself."""
         return ranges(self._first_child[nodes], self._child_count[nodes])
 
-    def depth_first(self) -> np.ndarray:
-        """The points in an order that keeps those under any node together."""
-        nodes = np.zeros(1, int)
+    def heads(self, radius: float) -> np.ndarray:
+        """For each point, the centre of the highest node above it that is within ``radius``."""
+        nodes = tops = np.zeros(1, int)
         while not self.is_leaf[nodes].all():
-            nodes = self.children(nodes)
-        return self.centre[nodes]
+            nodes, tops = self.children(nodes), np.repeat(tops, self._child_count[nodes])
+            tops = np.where(self.radius[tops] <= radius, tops, nodes)
+        return self.centre[tops][np.argsort(self.centre[nodes])]
 
     def _split(self, centre: int, members: np.ndarray, farthest: float) -> list[tuple]:
         if farthest <= RESOLUTION:

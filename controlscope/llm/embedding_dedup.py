@@ -1,29 +1,33 @@
 """Near-duplicate embeddings: exactly the pairs above a cosine, by dual traversal of cover trees.
 
-The tree has two storeys. Its *crown* is a cover tree of a bounded sample. Every vector hangs from
-its nearest crown point, its *cell*, and the cells' covering radii are measured over all vectors.
-Within a label the vectors are lined up in the crown's order and cut into *blocks* of bounded size.
-Traversing the crown against itself tells which blocks can hold close vectors; each such pair of
-blocks goes to one task, which builds their cover trees and traverses those.
-
-The vectors within half the linking distance of a crown point are a cell of their own, its *core*.
-By the triangle inequality they all link, so a mass of near copies is counted and not compared.
-
-The sample decides how much is pruned and never what is found. Where the vectors fill their space
-evenly, no exact method prunes much, and the work nears that of comparing all blocks of a label.
+The vectors of a label are sorted so that close ones tend to be neighbours, and each *block* of them
+grows a cover tree. Its highest nodes within twice the linking distance are *boughs*: balls with a
+measured covering radius and a bounded number of vectors. Only their centres and radii go on into
+the trees above, which are traversed against each other. Two boughs that are too far apart are
+pruned, and two so close that all their vectors link are counted without comparing any, which is how
+a mass of near copies is settled. The remaining pairs of boughs are a table, and vectors travel only
+for these.
+
+Order and sizes decide how much is pruned and never what is found. Where the vectors fill their
+space evenly, every bough is one vector, no exact method prunes much, and the work nears that of
+comparing all of a label's vectors in blocks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from controlscope.llm.batches import as_lists, grouped, run_bounds
 from controlscope.llm.components import least_connected, linked_groups
-from controlscope.llm.corpus import lot, read_table
-from controlscope.llm.cover_tree import RESOLUTION, CoverTree, close_pairs, distance, net
+from controlscope.llm.corpus import read_table
+from controlscope.llm.cover_tree import RESOLUTION, CoverTree, close_pairs, distance
 from controlscope.llm.vectors import (
     ROUNDING,
     as_matrix,
@@ -35,55 +39,53 @@ from controlscope.llm.vectors import (
 from controlscope.operators.joins import lookup
 from controlscope.sources.workspace import Scratch, materialize
 
-ROWS_AT_ONCE = 2048
+# A node's links and one node of its group, or else the ``other`` node of a pair.
+FINDINGS = "node long, links long, root long, other long"
+PLANES = 62
+SEED = 5
 
 
 @dataclass(frozen=True)
 class Linking:
-    """Vectors link at a cosine of ``threshold`` or more. The two sizes affect only the cost."""
+    """Vectors link at a cosine of ``threshold`` or more. The two sizes affect only the cost.
+
+    A tree has at most ``block_rows`` points, and a task gets two lots of about ``task_boughs``.
+    """
 
     threshold: float = 0.98
-    crown_points: int = 1024
     block_rows: int = 1536
+    task_boughs: int = 12_288
 
     @property
-    def core_radius(self) -> float:
-        """Any two vectors that are closer than this to one point link with each other."""
-        return max(0.0, distance(self.threshold) / 2 - RESOLUTION)
-
+    def reach(self) -> float:
+        """The distance within which unit vectors link."""
+        return distance(self.threshold)
 
-@dataclass(frozen=True)
-class Canopy:
-    """The point of each cell, the stored vectors ``hung`` from them, and the stored ``cells``."""
-
-    centres: np.ndarray
-    hung: DataFrame
-    cells: DataFrame
 
+class Links(NamedTuple):
+    """Links among one task's rows, as the places of their two ends."""
 
-@dataclass(frozen=True)
-class Links:
-    """The links within one task's ``rows``, as the places of their two ends."""
-
-    rows: pa.Table
     first: np.ndarray
     second: np.ndarray
 
 
+Summary = Callable[[pa.Table, Iterable[Links]], pa.Table]
+
+
 def near_duplicate_vectors(embeddings: DataFrame, linking: Linking = Linking()) -> DataFrame:
     """Each ``vec_id`` with ``n_links``, the least id that links reach, and whether that is its own.
 
     Only vectors of one length with equal, non-null ``label`` are compared. A vector that is null,
     zero or has a null or non-finite component links with nothing. Exact copies are merged first and
     a task reduces its links to counts and a forest, so no group is ever expanded into its pairs.
-    Ids follow ``one_row_per_id``; other columns are ignored.
+    An empty table gives no rows. Ids follow ``one_row_per_id``; other columns are ignored.
     """
     with Scratch(embeddings.sparkSession) as scratch:
         members, distinct = merge_copies(embeddings, scratch)
-        canopy = _grow_canopy(distinct, linking.crown_points, linking.core_radius, scratch)
-        schema = "node long, links long, root long"
-        compared = _traverse(canopy, linking, _counts_and_forest, schema)
-        found = scratch.store(compared.unionByName(_within_cores(canopy)))
+        hung = scratch.store(grow_boughs(distinct, linking))
+        above = scratch.store(traverse_boughs(hung, linking, count_whole=True))
+        compared = _compare_boughs(hung, above, linking, _counts_and_forest)
+        found = scratch.store(compared.drop("other").unionByName(_counted_links(hung, above)))
         roots = linked_groups(found.select("node", "root").toDF("source", "target"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         classes = (
@@ -112,9 +114,9 @@ def threshold_pairs(
     """
     with Scratch(embeddings.sparkSession) as scratch:
         members, distinct = merge_copies(embeddings, scratch)
-        # Every pair is to be listed, so there are no cores.
-        canopy = _grow_canopy(distinct, linking.crown_points, 0.0, scratch)
-        pairs = _traverse(canopy, linking, _pairs, "node long, other long")
+        hung = scratch.store(grow_boughs(distinct, linking))
+        above = scratch.store(traverse_boughs(hung, linking, count_whole=False))
+        pairs = _compare_boughs(hung, above, linking, _pairs).select("node", "other")
         return materialize(pairs), materialize(members)
 
 
@@ -138,158 +140,178 @@ def merge_copies(embeddings: DataFrame, scratch: Scratch) -> tuple[DataFrame, Da
     return scratch.store(members.drop("digest")), distinct.drop("digest").dropna(subset="space")
 
 
-def run_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every embedding's number of near duplicates and its group."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+def grow_boughs(distinct: DataFrame, linking: Linking) -> DataFrame:
+    """Adds each node's ``bough``, named by one of its nodes.
 
+    The row of that node also has the bough's ``centre`` and ``radius`` and ``all_copies``.
+    """
 
-def _grow_canopy(distinct: DataFrame, size: int, core_radius: float, scratch: Scratch) -> Canopy:
-    """Each crown point has two cells in a row: its core, then the rest."""
-    crown = _grow_crown(distinct, size, core_radius)
-    hung = scratch.store(_hang(distinct, crown, core_radius))
-    return Canopy(crown.repeat(2, axis=0), hung, scratch.store(_line_up(hung)))
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            borders = run_bounds(batch["space"].dictionary_encode().indices.to_numpy())
+            for first, end in pairwise(borders):
+                for block in _blocks(np.arange(first, end), linking.block_rows):
+                    yield _with_boughs(batch.take(block), 2 * linking.reach)
 
+    order = ["space", "side", F.col("embedding")[0], "node"]
+    added = "bough long, centre array<float>, radius double, all_copies long"
+    return (
+        distinct.withColumn("side", _side_of_planes())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .drop("side")
+        .mapInArrow(grow, f"{distinct.schema.toNullable().toDDL()}, {added}")
+    )
 
-def _within_cores(canopy: Canopy) -> DataFrame:
-    """Each ``node`` of a core with its ``links`` to the others there; their first is ``root``."""
-    cores = canopy.cells.where("in_core").select("space", "cell", "all_copies", "root")
-    inside = lookup(canopy.hung.where("in_core"), cores, ["space", "cell"], small=False)
-    return inside.select("node", (F.col("all_copies") - F.col("copies")).alias("links"), "root")
 
+def traverse_boughs(hung: DataFrame, linking: Linking, count_whole: bool) -> DataFrame:
+    """The pairs of boughs whose vectors must be compared, as ``node`` and ``other``.
 
-def _traverse(
-    canopy: Canopy, linking: Linking, summarise: Callable[[Links], pa.Table], schema: str
-) -> DataFrame:
-    """What ``summarise`` makes of the links of every pair of blocks that the crown cannot prune."""
-    cells = canopy.cells.select("space", "cell", "size", "before")
-    pairs = _block_pairs(cells, _near_cells(canopy, linking.threshold), linking.block_rows)
-    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    # A place drawn within the cell spreads a crowded cell over its blocks without any sorting.
-    place = F.col("before") + F.pmod(F.xxhash64("node"), F.col("size"))
-    block = F.floor(place / linking.block_rows).alias("block")
-    blocks = lookup(canopy.hung, cells, ["space", "cell"], small=False).select(
-        "space", "node", "copies", "embedding", "cell", "in_core", block
+    With ``count_whole``, a pair whose vectors all link instead adds to each bough's ``links`` the
+    copies in the other. Such rows have a ``root``, one bough of their group.
+    """
+    boughs = hung.where(F.col("node") == F.col("bough")).select(
+        "space", "node", "centre", "radius", F.col("all_copies").alias("copies")
+    )
+    lots = boughs.groupBy("space").agg(F.ceil(F.count("*") / linking.task_boughs).alias("lots"))
+    placed = lookup(boughs, lots, ["space"], "inner").select(
+        *boughs.columns,
+        (1 + F.pmod(F.xxhash64("node"), F.col("lots"))).alias("lot"),
+        F.explode(F.sequence(F.lit(1), "lots")).alias("met"),
     )
 
-    def compare(rows: pa.Table) -> pa.Table:
-        return summarise(_link(rows.sort_by("block"), linking.threshold))
+    def traverse(rows: pa.Table) -> pa.Table:
+        return _traverse(rows, linking, count_whole)
+
+    meeting = (F.least("lot", "met").alias("low"), F.greatest("lot", "met").alias("high"))
+    return placed.groupBy("space", *meeting).applyInArrow(traverse, FINDINGS)
 
-    return (
-        blocks.join(sides, ["space", "block"])
-        .groupBy("space", "low", "high")
-        .applyInArrow(compare, schema)
-    )
 
+def run_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates and its group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
-def _grow_crown(distinct: DataFrame, size: int, spacing: float) -> np.ndarray:
-    """Sampled points of the commonest length, ``spacing`` apart, in their cover tree's order."""
-    sample = distinct.orderBy(lot("crown", "node")).limit(size).toArrow()["embedding"]
-    if not len(sample):
-        return np.ones((1, 1))
-    lengths = sample.combine_chunks().value_lengths().to_numpy()
-    points = unit_rows(as_matrix(sample.filter(lengths == np.bincount(lengths).argmax())))
-    points = points[net(points, np.arange(len(points)), spacing)]
-    return points[CoverTree(points).depth_first()]
-
-
-def _hang(distinct: DataFrame, crown: np.ndarray, core_radius: float) -> DataFrame:
-    """Adds each vector's ``cell`` and its ``extent`` from it. Other lengths all share cell 1."""
-
-    @F.arrow_udf("struct<cell: long, extent: double, in_core: boolean>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        points, extents = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        fits = vectors.value_lengths().to_numpy() == crown.shape[1]
-        fitting = np.flatnonzero(fits)
-        for start in range(0, len(fitting), ROWS_AT_ONCE):
-            rows = fitting[start : start + ROWS_AT_ONCE]
-            cosines = unit_rows(as_matrix(vectors.take(rows))) @ crown.T
-            points[rows], extents[rows] = cosines.argmax(axis=1), distance(cosines.max(axis=1))
-        in_core = fits & (extents < core_radius)
-        columns = [2 * points + ~in_core, extents, in_core]
-        return pa.StructArray.from_arrays(columns, ["cell", "extent", "in_core"])
-
-    return distinct.withColumn("place", nearest("embedding")).select(*distinct.columns, "place.*")
-
-
-def _line_up(hung: DataFrame) -> DataFrame:
-    """Each cell of each space with its ``extent``, its ``size`` and the vectors ``before`` it."""
-    cells = hung.groupBy("space", "cell", "in_core").agg(
-        F.max("extent").alias("extent"),
-        F.count("*").alias("size"),
-        F.sum("copies").alias("all_copies"),
-        F.min("node").alias("root"),
+
+def _side_of_planes() -> Column:
+    """One bit for each of some fixed random planes: close vectors agree on most of them."""
+
+    @F.arrow_udf("long")
+    def side(vectors: pa.Array) -> pa.Array:
+        sides, lengths = np.zeros(len(vectors), np.int64), vectors.value_lengths().to_numpy()
+        for length, places in grouped(lengths, np.arange(len(vectors))).items():
+            normals = np.random.default_rng(SEED).normal(size=(length, PLANES))
+            sides[places] = (as_matrix(vectors.take(places)) @ normals > 0) @ 2 ** np.arange(PLANES)
+        return pa.array(sides)
+
+    return side("embedding")
+
+
+def _blocks(places: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(places, -(-len(places) // size)) if len(places) else []
+
+
+def _with_boughs(block: pa.RecordBatch, max_radius: float) -> pa.RecordBatch:
+    """A bough is centred on the mean of its vectors, which covers them most tightly."""
+    points = unit_rows(as_matrix(block["embedding"]))
+    heads = CoverTree(points).heads(min(max_radius, 1))
+    sums, radii = np.zeros(points.shape), np.zeros(len(points))
+    np.add.at(sums, heads, points)
+    centres = sums.astype(np.float32)
+    offsets = points - unit_rows(centres[heads].astype(float))
+    np.maximum.at(radii, heads, np.linalg.norm(offsets, axis=1))
+    added = {
+        "bough": block["node"].take(heads),
+        "centre": as_lists(centres).take(pa.array(heads, mask=heads != np.arange(len(heads)))),
+        "radius": radii,
+        "all_copies": np.bincount(heads, block["copies"].to_numpy(), len(heads)).astype(np.int64),
+    }
+    return pa.record_batch([*block.columns, *added.values()], [*block.column_names, *added])
+
+
+def _traverse(boughs: pa.Table, linking: Linking, count_whole: bool) -> pa.Table:
+    """Traverses the trees of two lots of boughs against each other, or of one against itself."""
+    centres, radii = unit_rows(as_matrix(boughs["centre"])), boughs["radius"].to_numpy()
+    side, open_pairs = pc.subtract(boughs["lot"], boughs["met"]).to_numpy(), []
+
+    def trees(chosen: np.ndarray) -> list[tuple[np.ndarray, CoverTree]]:
+        blocks = _blocks(np.flatnonzero(chosen), linking.block_rows)
+        return [(block, CoverTree(centres[block], radii[block])) for block in blocks]
+
+    def whole_links() -> Iterator[Links]:
+        within = combinations_with_replacement(trees(side == 0), 2)
+        for (a, left), (b, right) in [*within, *product(trees(side < 0), trees(side > 0))]:
+            for first, second, cosines in close_pairs(left, right, linking.reach):
+                first, second = a[first], b[second]
+                once = (first <= second) | (left is not right)
+                farthest = distance(cosines) + radii[first] + radii[second] + RESOLUTION
+                is_whole = count_whole & (farthest < linking.reach)
+                open_pairs.append(Links(first[once & ~is_whole], second[once & ~is_whole]))
+                yield Links(first[once & is_whole], second[once & is_whole])
+
+    counted = _counts_and_forest(boughs, whole_links())
+    return pa.concat_tables([counted, _pairs(boughs, open_pairs)])
+
+
+def _counted_links(hung: DataFrame, above: DataFrame) -> DataFrame:
+    """The ``links`` and the ``root`` that each node has through whole pairs of boughs."""
+    counted = above.dropna(subset="root").withColumnRenamed("node", "bough")
+    totals = counted.groupBy("bough").agg(
+        F.sum("links").alias("reached"), F.bool_or(F.col("other").isNotNull()).alias("closed")
     )
-    # The window holds at most two rows per crown point.
-    reached = F.sum("size").over(Window.partitionBy("space").orderBy("cell"))
-    return cells.withColumn("before", reached - F.col("size"))
-
-
-def _near_cells(canopy: Canopy, threshold: float) -> np.ndarray:
-    """Which two cells must be compared, by traversing the crown against itself."""
-    extents = np.zeros(len(canopy.centres))
-    for cell, extent in canopy.cells.groupBy("cell").max("extent").collect():
-        extents[cell] = extent + RESOLUTION
-    tree, near = CoverTree(canopy.centres, extents), np.zeros((len(extents), len(extents)), bool)
-    for first, second, _ in close_pairs(tree, tree, distance(threshold)):
-        near[first, second] = True
-    cores = np.arange(0, len(extents), 2)
-    near[cores, cores] = False
-    return near
-
-
-def _block_pairs(cells: DataFrame, near: np.ndarray, block_rows: int) -> DataFrame:
-    """The blocks ``low`` and ``high`` of each space that hold cells near each other."""
-
-    @F.arrow_udf("array<long>")
-    def cells_near(held: pa.Array) -> pa.Array:
-        reached = [np.flatnonzero(near[own.values.to_numpy()].any(axis=0)) for own in held]
-        return pa.array(reached, pa.list_(pa.int64()))
-
-    ends = (F.col("before"), F.col("before") + F.col("size") - 1)
-    spanned = F.explode(F.sequence(*(F.floor(end / block_rows) for end in ends)))
-    holding = cells.select("space", "cell", spanned.alias("high"))
-    contents = holding.groupBy("space", F.col("high").alias("low"))
-    seeking = contents.agg(F.collect_list("cell").alias("cells")).select(
-        "space", "low", F.explode(cells_near("cells")).alias("cell")
+    inside = F.when(F.col("closed"), F.col("copies")).otherwise(0)
+    through_bough = (
+        hung.select("node", "bough", "copies")
+        .join(totals, "bough")
+        .select("node", (F.col("reached") - inside).alias("links"), F.col("bough").alias("root"))
     )
-    met = seeking.join(holding, ["space", "cell"])
-    return met.where(F.col("low") <= F.col("high")).drop("cell").distinct()
+    among_boughs = counted.where(F.col("bough") != F.col("root")).select("bough", F.lit(0), "root")
+    return through_bough.where(F.col("links") > 0).union(among_boughs)
+
+
+def _compare_boughs(
+    hung: DataFrame, above: DataFrame, linking: Linking, summarise: Summary
+) -> DataFrame:
+    """What ``summarise`` makes of the links between the vectors of each open pair of boughs."""
+    pairs = above.where(F.col("root").isNull()).select(F.col("node").alias("one"), "other")
+    sides = pairs.withColumn("bough", F.explode(F.array_distinct(F.array("one", "other"))))
+    vectors = hung.select("bough", "node", "copies", "embedding")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        return summarise(rows, [_links(rows, linking.threshold)])
+
+    shipped = lookup(sides, vectors, ["bough"], "inner", small=False)
+    return shipped.groupBy("one", "other").applyInArrow(compare, FINDINGS)
+
+
+def _links(rows: pa.Table, threshold: float) -> Links:
+    """The links between two boughs, or within one."""
+    vectors, bough = as_matrix(rows["embedding"]), rows["bough"].to_numpy()
+    a, b = (np.flatnonzero(bough == rows[side][0].as_py()) for side in ("one", "other"))
+    cosines = unit_rows(vectors[a]) @ unit_rows(vectors[b]).T
+    i, j = np.nonzero(np.abs(cosines - threshold) < ROUNDING)
+    cosines[i, j] = pair_cosines(vectors, vectors, a[i], b[j])
+    linked = cosines >= threshold
+    i, j = np.nonzero(np.triu(linked, 1) if a[0] == b[0] else linked)
+    return Links(a[i], b[j])
+
+
+def _pairs(rows: pa.Table, links: Iterable[Links]) -> pa.Table:
+    low, high = np.sort(rows["node"].to_numpy()[np.hstack([np.empty((2, 0), int), *links])], axis=0)
+    unknown = pa.nulls(len(low), pa.int64())
+    return pa.table({"node": low, "links": unknown, "root": unknown, "other": high})
 
 
-def _link(rows: pa.Table, threshold: float) -> Links:
-    """The links between the blocks ``low`` and ``high``, or within the one if they are the same.
+def _counts_and_forest(rows: pa.Table, links: Iterable[Links]) -> pa.Table:
+    """For each linked node, the copies it links to and one node of its group in this task.
 
-    Links within a core are left to ``_within_cores``.
+    A node that links with itself counts its own copies, and says so by being its own ``other``.
     """
-    vectors, blocks = as_matrix(rows["embedding"]), rows["block"].to_numpy()
-    cells, in_core = rows["cell"].to_numpy(), rows["in_core"].to_numpy()
-    points, border = unit_rows(vectors), np.searchsorted(blocks, blocks[-1])
-    ends = [np.empty((2, 0), np.int32)]
-    if not border and rows["low"][0] != rows["high"][0]:
-        # No vector happened to draw a place in one of the two blocks.
-        return Links(rows, *ends[0])
-    right = CoverTree(points[border:])
-    left = CoverTree(points[:border]) if border else right
-    for first, second, cosines in close_pairs(left, right, distance(threshold)):
-        second = second + border
-        doubtful = np.abs(cosines - threshold) < ROUNDING
-        cosines[doubtful] = pair_cosines(vectors, vectors, first[doubtful], second[doubtful])
-        counted = in_core[first] & (cells[first] == cells[second])
-        linked = (cosines >= threshold) & (first < second) & ~counted
-        ends.append(np.array([first[linked], second[linked]], np.int32))
-    return Links(rows, *np.hstack(ends))
-
-
-def _pairs(links: Links) -> pa.Table:
-    ends = np.sort(links.rows["node"].to_numpy()[[links.first, links.second]], axis=0)
-    return pa.table({"node": ends[0], "other": ends[1]})
-
-
-def _counts_and_forest(links: Links) -> pa.Table:
-    """For each linked node, the copies it links to and one node of its group in this task."""
-    nodes, copies = links.rows["node"].to_numpy(), links.rows["copies"].to_numpy()
-    both_ways = [(links.first, links.second), (links.second, links.first)]
-    counts = sum(np.bincount(own, copies[other], len(nodes)) for own, other in both_ways)
-    roots = least_connected(links.first, links.second, len(nodes))
-    table = pa.table({"node": nodes, "links": counts.astype(np.int64), "root": nodes[roots]})
-    return table.filter(counts > 0)
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    counts, roots, closed = np.zeros(len(nodes)), np.arange(len(nodes)), np.zeros(len(nodes), bool)
+    for first, second in links:
+        closed[first[first == second]] = True
+        counts += np.bincount(first, copies[second], len(nodes))
+        counts += np.bincount(second, copies[first] * (first != second), len(nodes))
+        roots = least_connected(roots[first], roots[second], len(nodes))[roots]
+    columns = [nodes, counts.astype(np.int64), nodes[roots], pa.array(nodes, mask=~closed)]
+    return pa.table(columns, ["node", "links", "root", "other"]).filter(counts > 0)

@@ -4,16 +4,25 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from controlscope.llm.cover_tree import CoverTree, close_pairs, distance
-from controlscope.llm.embedding_dedup import Linking, near_duplicate_vectors, threshold_pairs
+from controlscope.llm.embedding_dedup import (
+    Linking,
+    grow_boughs,
+    merge_copies,
+    near_duplicate_vectors,
+    threshold_pairs,
+)
 from controlscope.llm.vectors import unit_rows
+from controlscope.sources.workspace import Scratch
 from tests.llm.support import UNUSABLE_VECTORS, cosine_matrix, embeddings, least_reachable
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, watched
 
-SMALL_BLOCKS = Linking(crown_points=24, block_rows=40)
+SMALL_BLOCKS = Linking(block_rows=40, task_boughs=24)
 
 
 def clustered(seed, count=600, dimension=6):
@@ -27,7 +36,8 @@ def clustered(seed, count=600, dimension=6):
 @pytest.mark.parametrize("dimension", [2, 6, 64])
 def test_levels_are_nested_separated_and_halve(dimension):
     tree = CoverTree(unit_rows(clustered(0, 300, dimension)))
-    assert sorted(tree.depth_first()) == list(range(340))
+    assert sorted(tree.centre[tree.is_leaf]) == list(range(340))
+    assert np.linalg.norm(tree.points - tree.points[tree.heads(0.3)], axis=1).max() <= 0.3
     for node in np.flatnonzero(tree.radius > 1e-5):
         children, level = tree.children(np.array([node])), 2 ** np.floor(
             np.log2(tree.radius[node] - 1e-6 / 4)
@@ -65,7 +75,7 @@ def test_links_and_groups_equal_brute_force(spark):
 
 def test_blocks_that_draw_no_vector_add_no_links(spark):
     table = embeddings(spark, [[1.0, n / 1000] for n in range(30)])
-    linking = Linking(crown_points=1, block_rows=1)
+    linking = Linking(block_rows=1, task_boughs=2)
     assert bag(near_duplicate_vectors(table, linking), "n_links", "component_id") == {(29, 0): 30}
     assert bag(threshold_pairs(table, linking)[0]) == Counter(combinations(range(30), 2))
 
@@ -74,13 +84,31 @@ def test_a_mass_of_near_copies_is_counted_without_comparing_any_block(spark, mon
     def refuse(*_):
         raise AssertionError("two blocks were compared")
 
-    monkeypatch.setattr("controlscope.llm.embedding_dedup._link", refuse)
+    monkeypatch.setattr("controlscope.llm.embedding_dedup._links", refuse)
     vectors = 1 + np.random.default_rng(3).normal(scale=0.02, size=(2000, 16))
     table = embeddings(spark, [*vectors, *vectors[:500]])
     result = near_duplicate_vectors(table, Linking(block_rows=40))
     assert bag(result, "n_links", "component_id") == {(2499, 0): 2500}
 
 
+def test_many_tight_clusters_cost_few_comparisons_and_a_linear_shuffle(spark, tmp_path):
+    chance, shuffled = np.random.default_rng(4), []
+    for clusters in (500, 2000):
+        vectors = np.tile(chance.normal(size=(clusters, 64)), (16, 1))
+        vectors += chance.normal(scale=0.05, size=vectors.shape)
+        columns = {"vec_id": range(len(vectors)), "embedding": list(vectors.astype("f4"))}
+        pq.write_table(pa.table(columns), tmp_path / f"{clusters}.parquet")
+        table = spark.read.parquet(f"{tmp_path}/{clusters}.parquet").withColumn("label", F.lit(0))
+        with watched(spark) as work:
+            found = bag(near_duplicate_vectors(table), "n_links", "component_id")
+        assert found == {(15, first): 16 for first in range(clusters)}
+        shuffled.append(work["rows shuffled"])
+    with Scratch(spark) as scratch:
+        _, distinct = merge_copies(table, scratch)
+        boughs = grow_boughs(distinct, Linking()).where("node = bough").count()
+    assert (boughs / len(vectors)) ** 2 < 0.1 and shuffled[1] < 5 * shuffled[0]
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     usable = [[1.0, 0.0], [3e200, 4e200], [3e-200, -4.000001e-200], [1.0] * 3, [2.0] * 3]
     table = embeddings(spark, [*usable, *UNUSABLE_VECTORS * 2])
