@@ -1,9 +1,42 @@
-"""The wordings that a license scan looks for unless it is given others."""
+"""The wordings that a license scan looks for unless it is given others.
 
-# The customary notices of common licenses, as (SPDX identifier, kind of notice, wording).
-TEMPLATES = (
-    ("AGPL-3.0", "line", "Licensed under the GNU Affero General Public License, version 3."),
-    ("Apache-2.0", "line", "Licensed under the Apache License, Version 2.0."),
+Words in braces tell a license from its siblings, so a match must have all of them.
+"""
+
+# The GNU licenses, as (SPDX identifier, name, version).
+GNU_LICENSES = (
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+)
+# The customary notices of any of them, by kind.
+GNU_NOTICES = {
+    "line": "Licensed under the {{{name}, version {version}}}.",
+    "header": "is free software: you can redistribute it and/or modify it under the terms of the "
+    "{{{name}}} as published by the Free Software Foundation, {{either version {version} of}} the "
+    "License, or (at your option) any later version.",
+}
+
+# The Creative Commons licenses of version 4.0, as (short form, name).
+COMMONS_LICENSES = (
+    ("BY", "Attribution"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-SA", "Attribution-ShareAlike"),
+)
+COMMONS_NOTICES = {
+    "line": "Licensed under {{CC {short} 4.0}}.",
+    "name": "Creative {{Commons {name} 4.0}} International",
+}
+
+# The customary notices of other common licenses, as (SPDX identifier, kind of notice, wording).
+OTHER_NOTICES = (
+    ("Apache-2.0", "line", "Licensed under the {Apache License, Version 2.0}."),
     (
         "Apache-2.0",
         "header",
@@ -24,31 +57,7 @@ TEMPLATES = (
         "nor the names of its contributors may be used to endorse or promote products derived from "
         "this software without specific prior written permission.",
     ),
-    ("CC-BY-4.0", "line", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "name", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "line", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "name", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-ND-4.0", "line", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-SA-4.0", "line", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "name", "Creative Commons Attribution-ShareAlike 4.0 International"),
     ("CC0-1.0", "name", "CC0 1.0 Universal"),
-    ("GPL-2.0", "line", "Licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "line", "Licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-2.0",
-        "header",
-        "This program is free software; you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation; either "
-        "version 2 of the License, or (at your option) any later version.",
-    ),
-    (
-        "GPL-3.0",
-        "header",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ),
-    ("LGPL-3.0", "line", "Licensed under the GNU Lesser General Public License, version 3."),
     ("LicenseRef-Proprietary", "line", "All rights reserved."),
     ("MIT", "line", "Released under the MIT License."),
     ("MIT", "other line", "Licensed under the MIT License."),
@@ -63,7 +72,7 @@ TEMPLATES = (
     (
         "MPL-2.0",
         "header",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
     ),
     (
         "Unlicense",
@@ -71,3 +80,22 @@ TEMPLATES = (
         "This is free and unencumbered software released into the public domain.",
     ),
 )
+# SPDX identifiers that are known by their tag alone.
+TAGGED_ONLY = ("0BSD", "BSL-1.0", "EPL-2.0", "EUPL-1.2", "ISC", "MIT-0", "MPL-1.1", "Zlib")
+
+NOTICES = (
+    *(
+        (identifier, kind, wording.format(name=name, version=version))
+        for identifier, name, version in GNU_LICENSES
+        for kind, wording in GNU_NOTICES.items()
+    ),
+    *(
+        (f"CC-{short}-4.0", kind, wording.format(short=short, name=name))
+        for short, name in COMMONS_LICENSES
+        for kind, wording in COMMONS_NOTICES.items()
+    ),
+    *OTHER_NOTICES,
+)
+IDENTIFIERS = sorted({*TAGGED_ONLY, *(identifier for identifier, _, _ in NOTICES)})
+TAGS = [(own, "tag", f"{{SPDX-License-Identifier: {own}}}") for own in IDENTIFIERS]
+TEMPLATES = (*NOTICES, *TAGS)

@@ -23,6 +23,7 @@ from controlscope.sources.tables import small_table
 from controlscope.sources.workspace import materialize
 
 WORD = r"[\p{L}\p{N}]+"
+REQUIRED = r"\{([^{}]*)\}"
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,13 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 def find_licenses(documents: DataFrame, templates: DataFrame, scan: Scan = Scan()) -> DataFrame:
     """One row per ``doc_id`` and template found, with its ``containment`` and where it stands.
 
-    Case and punctuation do not count. ``first_word`` and ``last_word`` number the words from 0; of
-    several occurrences the best and then the first is given. A partial match gives way to a better
-    one on the same words, as version 2 of a notice does to version 3; equal ones all stay. Texts
-    and templates that are null or shorter than a shingle match nothing. Ids follow
+    Case and punctuation do not count, and the shingles that a template has in braces must all be
+    there. ``first_word`` and ``last_word`` number the words from 0; of several occurrences the best
+    and then the first is given. A match gives way to one on the same words that is better, or as
+    good and longer; equal ones all stay.
+
+    Texts and templates that are null or shorter than a shingle match nothing, and a very long text
+    is scanned to its end. If either table is empty, so is the result. Ids follow
     ``one_row_per_id``; other columns are ignored.
     """
     known = materialize(_prepare(templates, scan))
@@ -75,12 +79,13 @@ def find_licenses(documents: DataFrame, templates: DataFrame, scan: Scan = Scan(
     contents = materialize(windows.select("stride", "shingles", "bands").distinct())
     keys = _bands(contents, scan, "stride", "shingles")
     retrieved = lookup(keys, index, ["band"], "inner", small=small).drop("band").distinct()
-    wanted = known.select("template", "license", "notice", F.col("shingles").alias("wanted"))
+    wanted = known.drop("stride").withColumnRenamed("shingles", "wanted")
     shared = F.array_size(F.array_intersect("shingles", "wanted"))
     verified = (
         lookup(retrieved, wanted, ["template"], "inner", small=small)
         .withColumn("containment", shared / F.array_size("wanted"))
         .where(F.col("containment") >= scan.containment)
+        .where(F.array_size(F.array_except("required", "shingles")) == 0)
     )
     matches = lookup(windows, materialize(verified), ["stride", "shingles"], "inner")
     return _best_matches(matches, scan)
@@ -106,12 +111,21 @@ def _shingles(texts: DataFrame, scan: Scan) -> DataFrame:
 
 
 def _prepare(templates: DataFrame, scan: Scan) -> DataFrame:
-    """Each ``template`` with its ``shingles`` and its ``stride``, a power of two."""
+    """Each template with its ``shingles``, those ``required``, and a power of two as stride."""
     named = templates.select("license", "notice", "text").distinct()
-    shingled = _shingles(named.withColumn("template", F.xxhash64(*named.columns)), scan)
-    stride = F.pow(F.lit(2), F.ceil(F.log2(F.floor(F.count("*") * scan.stretch))))
-    return shingled.groupBy("template", "license", "notice").agg(
-        F.collect_set("shingle").alias("shingles"), stride.cast("int").alias("stride")
+    parts = F.array_prepend(F.regexp_extract_all("text", F.lit(REQUIRED)), F.col("text"))
+    template = F.xxhash64(*named.columns).alias("template")
+    split = named.select(template, "license", "notice", F.posexplode(parts).alias("part", "text"))
+    is_whole = F.col("part") == 0
+    stride = F.pow(F.lit(2), F.ceil(F.log2(F.floor(F.count_if(is_whole) * scan.stretch))))
+    return (
+        _shingles(split, scan)
+        .groupBy("template", "license", "notice")
+        .agg(
+            F.collect_set("shingle").alias("shingles"),
+            F.collect_set(F.when(~is_whole, F.col("shingle"))).alias("required"),
+            stride.cast("int").alias("stride"),
+        )
     )
 
 
@@ -175,7 +189,10 @@ def _best_matches(matches: DataFrame, scan: Scan) -> DataFrame:
     def explains(better: Column, match: Column) -> Column:
         start, end = match.first_word, match.last_word
         common = F.least(end, better.last_word) - F.greatest(start, better.first_word)
-        return (better.containment > match.containment) & (2 * common >= end - start)
+        longer = better.last_word - better.first_word > end - start
+        as_good = better.containment == match.containment
+        wins = (better.containment > match.containment) | as_good & longer
+        return wins & (2 * common >= end - start)
 
     # A document has at most one match per template.
     found = F.collect_list(F.struct("license", "notice", "found.*")).alias("found")

@@ -19,10 +19,13 @@ def shingles(text):
     return list(zip(words, words[1:], words[2:]))
 
 
-def best_containment(text, template):
+def best_containment(text, template, span=None):
+    """Of the stretches of ``span`` shingles with all that the template has in braces."""
     own, wanted = shingles(text), set(shingles(template))
-    span = int(len(shingles(template)) * 1.25)
-    return max(len(wanted & set(own[n : n + span])) for n in range(len(own))) / len(wanted)
+    required = {shingle for part in re.findall("{(.*?)}", template) for shingle in shingles(part)}
+    span = span or int(len(shingles(template)) * 1.25)
+    windows = (set(own[n : n + span]) for n in range(len(own)))
+    return max((len(wanted & one) for one in windows if required <= one), default=0) / len(wanted)
 
 
 @pytest.mark.parametrize("size, stride", [(1, 1), (3, 4), (7, 8), (27, 64)])
@@ -43,11 +46,34 @@ def test_each_template_is_found_at_every_offset_and_damaged_ones_by_their_contai
             expected[len(rows), license_id, notice] = best_containment(text, template)
             rows.append((len(rows), text))
     result = find_licenses(documents(spark, rows), standard_templates(spark))
-    found = {row[:3]: row[3] for row in rows_of(result) if row[:3] in expected}
+    found = {row[:3]: row[3] for row in rows_of(result)}
     assert found == {key: share for key, share in expected.items() if share >= 0.8}
     assert any(share < 1 for share in found.values())
 
 
+def test_sibling_licenses_and_tags_each_give_only_their_own_name(spark):
+    header = (
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU {} Public License as published by the Free Software Foundation; either version "
+        "{} of the License, or (at your option) any later version."
+    )
+    notices = [
+        ("AGPL-3.0", header.format("Affero General", 3)),
+        ("GPL-2.0", header.format("General", 2)),
+        ("GPL-3.0", header.format("General", 3)),
+        ("LGPL-2.1", header.format("Lesser General", 2.1)),
+        ("LGPL-3.0", header.format("Lesser General", 3)),
+        ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("MIT-0", "# SPDX-License-Identifier: MIT-0"),
+        ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ]
+    unknown = [header.format("General", 1), header.format("Imaginary General", 3)]
+    table = documents(spark, enumerate([text for _, text in notices] + unknown))
+    found = find_licenses(table, standard_templates(spark)).select("doc_id", "license")
+    assert sorted(rows_of(found)) == list(enumerate(name for name, _ in notices))
+
+
 def test_a_similar_version_gives_way_and_scattered_words_are_no_notice(spark):
     line = "Licensed under the GNU General Public License, version 3."
     scattered = f" {prose(0, 40)} ".join(" ".join(shingle) for shingle in shingles(line))
