@@ -19,60 +19,71 @@ from controlscope.operators.joins import fits_broadcast, lookup
 from controlscope.operators.sequences import Sequences
 from controlscope.sources.workspace import Scratch, materialize
 
-QUOTE_MARKS = r"[ \t]*+>[> \t]*+"
-# The line that announces a quote, such as "On Monday, Kim wrote:", in four languages.
-ATTRIBUTION = r"^(?=.*+(?<=:)\n\s*+>).*(?:wrote|writes|schrieb|a écrit|escribió).*+\n"
+# A line that starts with ">=" compares and does not quote.
+MARK = r"[ \t]*+>(?!=)"
+# The lines that announce a quote, such as "On Monday, Kim wrote:", in four languages.
+ATTRIBUTION = rf"(?=.*+(?<=:)\n\s*+{MARK}).*(?:wrote|writes|schrieb|a écrit|escribió).*+\n"
+ANNOUNCEMENT = rf"(?:{ATTRIBUTION}(?:[ \t]*+\n)*+)*+"
+# The lines of one level, with what announces them and the empty lines after them.
+QUOTE = (
+    rf"{ANNOUNCEMENT}(?<marks>(?:{MARK})++).*+(?:\n(?!{ATTRIBUTION})\k<marks>(?!=|{MARK}).*+)*+\n*+"
+)
+CODE = r"[ \t]*+(?<fence>```|~~~)`*+[^`\n]*+\n(?s:.*?)(?:^[ \t]*+\k<fence>.*+|\z)"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Each message with a digest as its id, its own ``text`` and the hashes of its ``passages``.
+    """Each message with a digest as its id, and its text cut into ``blocks``.
 
-    Passages are sentences, however they were wrapped, and lines. Case, spacing and punctuation
-    within a sentence do not count. Each has its quote ``level``, 0 for own words, and its length as
-    ``weight``.
+    A block is fenced code, other own words, or quoted lines of one ``level``, which is 0 for the
+    first two. Its ``passages`` are its sentences, however they were wrapped, and its lines, each as
+    a ``hash`` with its length as ``weight``. Case, spacing and inner punctuation do not count.
     """
 
-    def parsed(line: Column) -> Column:
-        marks = F.regexp_extract(line, f"^{QUOTE_MARKS}", 0)
-        level = F.regexp_count(marks, F.lit(">"))
+    def parsed(block: Column) -> Column:
+        marks = F.regexp_extract(block, rf"(?d)\A{ANNOUNCEMENT}((?:{MARK})++)", 1)
+        said = F.regexp_replace(block, rf"(?d)\A(?={ATTRIBUTION}){ANNOUNCEMENT}", "")
         # The plain replacement leaves the slower pattern little to do.
-        letters = F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), r"[^\p{L}\p{N}.!?]+", "")
-        return F.struct(level.alias("level"), letters.alias("letters"))
+        bare = F.regexp_replace(F.replace(F.lower(said), F.lit(" ")), r"[^\p{L}\p{N}.!?\n]+", "")
+        return F.struct(
+            block.alias("text"),
+            F.regexp_count(marks, F.lit(">")).alias("level"),
+            F.transform(F.array(bare), _passages)[0].alias("passages"),
+        )
 
     columns = ["conv_id", "turn", "role", "text"]
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
-    # Unlike a projection, a generator is never inlined, so each text is cleaned only once.
-    plain = messages.select(
-        *columns[:3],
-        F.unhex(F.md5(row_text(*map(F.col, columns)))).alias("message"),
-        F.explode(F.array(F.regexp_replace(text, f"(?md){ATTRIBUTION}", ""))).alias("text"),
-    )
-    own = F.btrim(F.regexp_replace("text", rf"(?md)^{QUOTE_MARKS}.*+\n*+", ""), F.lit(" \t\n"))
-    levels = F.transform(F.array_distinct("lines.level"), _passages_at)
-    return plain.withColumn("lines", F.transform(F.split("text", "\n"), parsed)).select(
-        *columns[:3], "message", own.alias("text"), F.flatten(levels).alias("passages")
-    )
+    # No carriage return is left, so it can mark the borders.
+    bordered = F.regexp_replace(text, f"(?md)^(?:{CODE}|{QUOTE})", "\r$0\r")
+    blocks = F.transform(F.array_remove(F.split(bordered, "\r"), ""), parsed)
+    message = F.unhex(F.md5(row_text(*map(F.col, columns))))
+    return messages.select(*columns[:3], message.alias("message"), blocks.alias("blocks"))
 
 
 def link_quotations(parsed: DataFrame) -> DataFrame:
     """For each ``message`` and quote ``level``, the earlier message that it quotes, ``source``.
 
     A passage belongs to the first message of its thread that has it among its own words. The source
-    is the message to which most of the quoted text belongs, and of equals the latest.
+    is the message to which most of the quoted text belongs, and of equals the latest. ``traced``
+    has the numbers of the blocks with any passage that belongs to an earlier message.
     """
-    passages = parsed.select("conv_id", "turn", "message", F.inline("passages"))
+    levels = F.arrays_zip(F.col("blocks.level"), F.col("blocks.passages"))
+    blocks = parsed.select("conv_id", "turn", "message", F.posexplode(levels).alias("block", "own"))
+    passages = blocks.select(*blocks.columns[:4], "own.level", F.inline("own.passages"))
     # The thread is part of the key, and the null thread is one like any other.
     keyed = passages.withColumn("hash", F.xxhash64("conv_id", "hash")).drop("conv_id")
     first = F.min(F.struct("turn", "message")).alias("origin")
     originals = keyed.where(F.col("level") == 0).groupBy("hash").agg(first)
     quotes = lookup(keyed.where(F.col("level") > 0), originals, ["hash"], "inner", small=False)
+    heaviest = F.max(F.struct("weight", "origin"))
     return (
         quotes.where(F.col("origin") < F.struct("turn", "message"))
-        .groupBy("message", "level", "origin")
+        .groupBy("message", "level", "origin", "block")
         .agg(F.sum("weight").alias("weight"))
         .repartition("message")
+        .groupBy("message", "level", "origin")
+        .agg(F.sum("weight").alias("weight"), F.collect_list("block").alias("traced"))
         .groupBy("message", "level")
-        .agg(F.max(F.struct("weight", "origin"))["origin"]["message"].alias("source"))
+        .agg(heaviest["origin"]["message"].alias("source"), _all_traced())
     )
 
 
@@ -82,18 +93,20 @@ def order_replies(parsed: DataFrame) -> DataFrame:
     A message answers the source of its shallowest quote that can be traced, and else the message
     before it. The first answer to a message continues its chain and each later one starts a chain.
     """
-    quoted = link_quotations(parsed).groupBy("message").agg(F.min_by("source", "level"))
+    source = F.min_by("source", "level").alias("source")
+    quoted = link_quotations(parsed).groupBy("message").agg(source, _all_traced())
     steps = Sequences(parsed, ["conv_id"], ["turn", "message"]).steps()
     with Scratch(parsed.sparkSession) as scratch:
         replies = scratch.store(
             steps.select("next.*", F.col("message").alias("previous"))
             .dropna(subset="message")
-            .join(quoted.toDF("message", "source"), "message", "left")
+            .join(quoted, "message", "left")
             .select(
                 "message",
                 "turn",
                 F.coalesce("source", "previous").alias("parent"),
                 F.col("source").isNotNull().alias("quotes_parent"),
+                "traced",
             )
         )
         chains = _follow_chains(replies, scratch)
@@ -115,16 +128,16 @@ def build_conversations(messages: DataFrame, max_messages: int = 256) -> DataFra
     ``quoted_links`` counts the messages whose place a quote decided.
 
     Repeated rows count once. Null turns come first and tied turns are ordered by a hash of their
-    content. A null text is empty, a null role stays null and a null thread is one thread. A quote
-    that cannot be traced is removed all the same. Other columns are ignored.
+    content. A null text is empty, a null role stays null and a null thread is one thread. Only
+    quotes that are traced to an earlier message, or are blank, are removed: fenced code and all
+    other text stay whole, however long. An empty table gives no rows. Other columns are ignored.
     """
     parsed = materialize(parse_messages(messages))
     ordered = order_replies(parsed)
     branches = ordered.where((F.col("place") == 0) & F.col("parent").isNotNull())
     context = branches.select("parent", "head", F.lit(-1), F.lit(False))
     places = ordered.select("message", "head", "place", "quotes_parent").union(context)
-    said = parsed.select("message", "conv_id", F.struct("turn", "role", "text").alias("said"))
-    rows = lookup(places, said.dropDuplicates(["message"]), ["message"], "inner", small=False)
+    rows = lookup(places, _without_quotes(parsed, ordered), ["message"], "inner", small=False)
     part = F.floor(F.greatest("place", F.lit(0)) / max_messages).alias("part")
     return (
         rows.groupBy("conv_id", "head", part)
@@ -143,17 +156,35 @@ def run_chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_conversations(read_table(spark, data_dir, "conversations"))
 
 
-def _passages_at(level: Column) -> Column:
-    """The passages of the ``lines`` at one level. Lines at other levels end a paragraph."""
-    own = F.transform("lines", lambda line: F.when(line.level == level, line.letters).otherwise(""))
-    paragraphs = F.replace(F.array_join(own, "\n"), F.lit("\n\n"), F.lit("."))
-    normalised = F.concat(own, F.split(F.replace(paragraphs, F.lit("\n")), "[.!?]"))
+def _passages(letters: Column) -> Column:
+    """The hashed lines and sentences of a normalised block. An empty line ends a sentence."""
+    unwrapped = F.replace(F.replace(letters, F.lit("\n\n"), F.lit(".")), F.lit("\n"))
+    normalised = F.array_union(F.split(letters, "\n"), F.split(unwrapped, "[.!?]"))
 
     def passage(words: Column) -> Column:
-        hashed, weight = F.xxhash64(words).alias("hash"), F.length(words).alias("weight")
-        return F.struct(level.alias("level"), hashed, weight)
+        return F.struct(F.xxhash64(words).alias("hash"), F.length(words).alias("weight"))
+
+    return F.transform(F.array_remove(normalised, ""), passage)
+
 
-    return F.transform(F.array_remove(F.array_distinct(normalised), ""), passage)
+def _all_traced() -> Column:
+    return F.flatten(F.collect_list("traced")).alias("traced")
+
+
+def _without_quotes(parsed: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Each distinct ``message`` with its thread and what it ``said`` itself."""
+
+    def stays(block: Column, number: Column) -> Column:
+        is_traced = F.array_contains("traced", number).eqNullSafe(True)
+        return ~(is_traced | block.rlike(rf"(?d)\A{ANNOUNCEMENT}{MARK}[>\s]*+\z"))
+
+    text = F.btrim(F.array_join(F.filter("text", stays), ""), F.lit(" \t\n")).alias("text")
+    distinct = parsed.select("message", "conv_id", "turn", "role", "blocks.text")
+    return (
+        distinct.dropDuplicates(["message"])
+        .join(ordered.select("message", "traced"), "message")
+        .select("message", "conv_id", F.struct("turn", "role", text).alias("said"))
+    )
 
 
 def _follow_chains(replies: DataFrame, scratch: Scratch) -> DataFrame:

@@ -1,6 +1,8 @@
 """Linking quotes to their originals. All messages here are made up."""
 
+import random
 from collections import Counter
+from textwrap import fill, indent
 
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def test_each_quote_level_is_traced_to_its_own_original(spark):
     turns = dict(rows_of(parsed.select("message", "turn")))
     links = {
         (turns[own], level, turns[source])
-        for own, level, source in rows_of(link_quotations(parsed))
+        for own, level, source, _ in rows_of(link_quotations(parsed))
     }
     assert links == {(1, 1, 0), (2, 1, 0), (3, 1, 1), (3, 2, 0)}
 
@@ -44,10 +46,46 @@ def test_replies_follow_what_they_quote_and_lose_the_quotes(spark):
     shown = chats.select("first_turn", "quoted_links", "messages.turn", "messages.text")
     assert sorted(rows_of(shown)) == [
         (0, 2, [0, 1, 3, 4], [THREAD[0], "Use a sourdough.", "That worked!", THREAD[4]]),
-        (2, 1, [0, 2], [THREAD[0], "Is the oven hot?\nCheck it: a > b."]),
+        (2, 1, [0, 2], [THREAD[0], "Is the oven hot?\n> Never said by anyone.\nCheck it: a > b."]),
     ]
 
 
+def test_code_and_text_that_nobody_wrote_before_stay(spark):
+    code = "Try this:\n```python\n>>> 1 + 1\n> How many?\n```"
+    texts = [
+        "How many?\n1 + 1\n3 is needed",
+        f"> How many?\n>= 3 is needed\n{code}",
+        "A poet wrote:\n> Words from elsewhere.",
+        "> How many?\n" * 30_000 + "~~~\n> How many?",
+    ]
+    [(said,)] = rows_of(build_conversations(thread(spark, texts[:3])).select("messages.text"))
+    assert said == [texts[0], f">= 3 is needed\n{code}", texts[2]]
+    [(levels,)] = rows_of(parse_messages(thread(spark, texts[3:])).select("blocks.level"))
+    assert levels == [1, 0]
+
+
+def test_the_chats_equal_a_plainly_built_reply_tree(spark):
+    chance, rows, expected = random.Random(0), [], []
+    for conv_id in range(40):
+        own, chats = [f"{prose((conv_id, 0), 9)}."], [[0]]
+        texts = own.copy()
+        for turn in range(1, chance.randint(1, 14)):
+            parent = chance.choice([turn - 1, chance.randrange(turn)])
+            own.append(f"{prose((conv_id, turn), 9)}.")
+            shown = chance.choice([texts[parent], fill(own[parent].upper(), 25)])
+            quote = "Kim wrote:\n" + indent(shown, "> ", bool) + "\n\n"
+            texts.append(chance.choice([quote, "" if parent == turn - 1 else quote]) + own[turn])
+            if continued := [chat for chat in chats if chat[-1] == parent]:
+                continued[0].append(turn)
+            else:
+                chats.append([parent, turn])
+        rows += [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
+        expected += [(conv_id, chat, [own[turn] for turn in chat]) for chat in chats]
+    chats = build_conversations(small_table(spark, rows, SCHEMA).repartition(3))
+    found = rows_of(chats.select("conv_id", "messages.turn", "messages.text"))
+    assert sorted(found) == sorted(expected)
+
+
 def test_a_long_chain_is_kept_whole_in_parts(spark):
     own = [prose(turn, 30_000 if turn == 7 else 12) for turn in range(700)]
     texts = [own[0], *(f"> {quoted}\n{text}" for quoted, text in zip(own, own[1:]))]
@@ -80,7 +118,11 @@ def test_odd_messages_all_get_a_place(spark):
     clashing = {name: F.lit(0) for name in ("message", "head", "place", "lines", "passages")}
     chats = build_conversations(small_table(spark, rows, SCHEMA).withColumns(clashing))
     assert bag(chats, "conv_id", "quoted_links", F.array_join("messages.text", "|")) == Counter(
-        [(1, 0, "|Twice.|Later words."), (2, 0, ""), (None, 0, "Tied.|Tied.")]
+        [
+            (1, 0, "|> Later words.\nTwice.|Later words."),
+            (2, 0, "> Twice."),
+            (None, 0, "Tied.|Tied."),
+        ]
     )
 
 
