@@ -21,12 +21,15 @@ def folder(spark, tmp_path):
 def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     clean = [(n, prose(n, 50, LANGUAGES[n % 4]), LANGUAGES[n % 4], "web") for n in range(200)]
     own, rewrapped = prose("own", 20), clean[0][1].upper().replace(" ", "\n", 3)
+    long = "\n".join(prose(f"long {n}", 50, "fr") for n in range(2000))
     planted = [
         (200, None),
         (201, "404"),
         (202, f"{own}\n{clean[4][1]}"),
         (203, rewrapped),
         clean[1],
+        (12, f"z {clean[12][1]}", "en", "web"),
+        (204, f"{long}\n{clean[16][1]}"),
     ]
     extra = {
         name: F.lit("own") for name in ("score", "removed", "original", "row", "copies", "ids")
@@ -43,11 +46,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     _, known, cut, distinct, mixed, pieces = tables
 
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
-    assert set(values(known, "doc_id")) == {*range(200), 202, 203}
+    assert set(values(known, "doc_id")) == {*range(200), 202, 203, 204}
     assert rows_of(cut.where("doc_id = 202").select("text", "n_chars", "lang")) == [
         (own, len(own), "en")
     ]
-    assert values(distinct, "doc_id") == [*range(200), 202]
+    assert set(values(cut.where("doc_id IN (12, 204)"), "text")) == {clean[12][1], long}
+    assert values(distinct, "doc_id") == [*range(200), 202, 204]
     assert mixed.where("lang = 'en'").count() > 40 and 0 < mixed.where("lang = 'de'").count() < 40
     assert values(pieces.where("start = 0"), "doc_id") == values(mixed, "doc_id")
 
