@@ -2,27 +2,31 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns they were given,
-extra ones included. An empty table gives an empty table. From the second stage on, rows without a
-``doc_id`` are left out and rows with the same one count once.
+extra ones included. An empty table gives an empty table, and every stage reads a very long text to
+its end. From the second stage on, rows without a ``doc_id`` are left out, and of rows with the same
+one, that with the least text stays. Every stage limits the session's Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.llm import language, line_dedup, mixing, packing, simhash
-from controlscope.llm.corpus import read_table
+from controlscope.llm.batches import limit_text_batches
+from controlscope.llm.corpus import IdBuckets, read_table
 from controlscope.llm.tokens import Vocabulary
 from controlscope.sources.workspace import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are null, without letters or in no learned language; fills null ``lang``."""
+    limit_text_batches(spark)
     model = language.fit_languages(docs.where(~language.held_out()))
     return language.keep_identified(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts the blocks that an earlier document holds and recounts ``n_chars``; drops no text."""
+    limit_text_batches(spark)
     texts = docs.select("doc_id", "text", F.struct("*").alias("original"))
     updated = (
         F.col("original")
@@ -34,17 +38,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each SimHash group. Null and empty texts are one such group."""
+    limit_text_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws documents, each at most once, for the standard mixture. Texts without words go."""
+    limit_text_batches(spark)
     model = mixing.fit_domains(docs, read_table(spark, sf_dir, "labels"))
     return mixing.mix_documents(docs, model)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Gives each piece of token ids its place in a sequence. A null text is its end id alone."""
+    limit_text_batches(spark)
     return packing.with_checksums(packing.pack_documents(docs, Vocabulary.load()))
 
 
@@ -58,10 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is written as Parquet and read again."""
-    *cleaning, (_, last) = STAGES
+    """Applies the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The texts are shuffled once, into buckets by id. After that only verdicts on them travel.
+    """
+    (_, first), *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
+        buckets = IdBuckets(scratch, docs)
+        docs = buckets.store(buckets.deal(first(spark, docs, sf_dir)))
         for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            docs = buckets.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
