@@ -28,7 +28,7 @@ from controlscope.plans.report_run import publish_reports
 from controlscope.plans.shared_folder import publish_shared_folder
 from controlscope.quality.reconciliation import compare_versions
 from controlscope.reports.custom import query_with_params
-from controlscope.settings import DEFAULT_SCOPE, Scope
+from controlscope.settings import DEFAULT_SCOPE, SESSION_SETTINGS, Scope
 from controlscope.sources.databases import Database, databases_in_catalog, databases_in_folder
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.folder_tree import describe_table_folders
@@ -60,7 +60,8 @@ QUERY_PACKAGES = (
     "upkeep",
 )
 # Options of the query command, each passed on to the queries that have a parameter of its name.
-QUERY_OPTIONS = ("year", "company", "table", "column", "value", "policies", "staging")
+EXTRACT_OPTIONS = ("company", "table", "column", "value")
+QUERY_OPTIONS = ("year", *EXTRACT_OPTIONS, "policies", "staging", "hash_charset")
 
 # Each live job with the tables it reads as streams.
 STREAMS = {
@@ -110,7 +111,7 @@ def _report(options: argparse.Namespace) -> int:
 
 
 def _publish(options: argparse.Namespace) -> int:
-    settings = (_dialect(options), options.now, _scope(options))
+    settings = (_dialect(options), options.now, _scope(options), options.hash_charset)
     return _show(publish_shared_folder(_source(options), options.out, *settings))
 
 
@@ -228,7 +229,7 @@ def _leftovers(options: argparse.Namespace) -> int:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("controlscope").getOrCreate()
+    return SparkSession.builder.appName("controlscope").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _scope(options: argparse.Namespace) -> Scope:
@@ -277,6 +278,7 @@ def _jobs(options: argparse.Namespace, tables: TableSource) -> ReportJobs:
         scope=live.scope,
         clock24=options.clock24,
         dialect=_dialect(options),
+        hash_charset=options.hash_charset,
         databases=live.databases,
         requests=options.requests,
         **dumped,
@@ -352,6 +354,7 @@ def _parser() -> argparse.ArgumentParser:
     requests.add_argument("--requests", nargs="+", type=_request, default=(), metavar=REQUEST_FORM)
     reporting = group(timed, dialect)
     reporting.add_argument("--imported", help="a tree of tables to measure in place of table_files")
+    reporting.add_argument("--hash-charset", default="UTF-8", help="of the findings' hashes")
     dumping = group(reporting, requests)
     dumping.add_argument("--master", help="the master database, as <schema>/<table> folders")
     dumping.add_argument("--warehouse", help="likewise (default: the large tables of --data)")
@@ -408,8 +411,10 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run one query and store its result", timed, data, dialect)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("--year", type=int, help="of an extract")
-    for name in ("company", "table", "column", "value"):
+    for name in EXTRACT_OPTIONS:
         query.add_argument(f"--{name}", help="of an extract")
+    query.add_argument("--staging", help="a folder that the stage command filled")
+    query.add_argument("--hash-charset", help="of the findings' hashes")
     query.add_argument("--policies", nargs="+", type=_policy, metavar="TABLE:COLUMN:MONTHS")
 
     sql = command("sql", _sql, "write the result of your own query as CSV", data, output, dialect)

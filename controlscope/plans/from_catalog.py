@@ -14,7 +14,7 @@ from controlscope.settings import DEFAULT_SCOPE, Scope
 from controlscope.sources.databases import Database
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.schemas import SOURCE_TABLE_SCHEMA
-from controlscope.sources.tables import Tables, small_table
+from controlscope.sources.tables import TableSource, small_table
 from controlscope.staging.consolidation import stage_actions
 from controlscope.staging.gathering import gather_action_tables
 
@@ -29,7 +29,10 @@ class CatalogRun(NamedTuple):
 
 
 def report_from_catalog(
-    databases: Iterable[Database], dimensions: Tables, folder: str, scope: Scope = DEFAULT_SCOPE
+    databases: Iterable[Database],
+    dimensions: TableSource,
+    folder: str,
+    scope: Scope = DEFAULT_SCOPE,
 ) -> CatalogRun:
     """Stages the databases' action tables and replaces each year's history and latest status.
 

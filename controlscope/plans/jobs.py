@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -76,7 +77,7 @@ class ReportJobs:
     """What a run reads. Each public method other than ``named`` is a job, named like its folder.
 
     ``requests`` are for extracts from the fiscal years' ``databases``. Everything is written in
-    ``dialect``, and the findings' hashes are made in its encoding.
+    ``dialect``, and the findings' hashes are made in ``hash_charset``.
     """
 
     tables: TableSource
@@ -86,6 +87,7 @@ class ReportJobs:
     clock24: bool = False
     warehouse: Database | None = None
     dialect: Csv = CSV
+    hash_charset: str = "UTF-8"
     databases: Sequence[Database] = ()
     requests: Sequence[Request] = ()
 
@@ -97,7 +99,7 @@ class ReportJobs:
 
     def fiscal_year_reports(self, folder: str) -> list[Output]:
         """The three reports of every fiscal year, from the source tables that are valid."""
-        settings = (self.scope, self.clock24, self.dialect)
+        settings = (self.scope, self.clock24, self.dialect, self.hash_charset)
         return [
             Output(f"{output.report}_{output.fiscal_year}", output.row_count, output.status)
             for output in write_fiscal_year_reports(self.tables, folder, *settings)
@@ -109,7 +111,8 @@ class ReportJobs:
 
     def latest_status(self, folder: str) -> list[Output]:
         """The latest-status report alone and unvalidated. No part of a full run."""
-        return self._yearly(folder, "latest_status", latest_status)
+        report = partial(latest_status, hash_charset=self.hash_charset)
+        return self._yearly(folder, "latest_status", report)
 
     def report_configuration(self, folder: str) -> list[Output]:
         """The report catalogue."""

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # repeated; the command line passes the current time instead.
 REPORTING_TIME = datetime(2024, 3, 31, 10)
 
+# For sessions that this package starts. Noting the Python line of every column for error messages
+# takes several calls into the JVM each, which is a good part of a small job's time.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Scope:

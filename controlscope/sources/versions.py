@@ -112,6 +112,9 @@ def find_leftovers(spark: SparkSession, folder: str) -> list[str]:
     names = files.list_names(spark, folder, folders_only=True)
     if posixpath.basename(folder.rstrip("/")) in (EARLIER, DRAFTS):
         return [posixpath.join(folder, name) for name in names]
+    own = []
     if INDEX in names:
-        return VersionedFolder(spark, folder).leftovers()
-    return [path for name in names for path in find_leftovers(spark, posixpath.join(folder, name))]
+        own = VersionedFolder(spark, folder).leftovers()
+        names = [name for name in names if not name.startswith((INDEX, f"{DRAFT_PREFIX}-"))]
+    below = (find_leftovers(spark, posixpath.join(folder, name)) for name in names)
+    return own + [path for paths in below for path in paths]
