@@ -126,7 +126,8 @@ def simhash_components(
 
     Fingerprints link when they differ in ``max_distance`` bits or fewer. Equal ones are merged
     first, so a mass of copies costs as much as one document. Null and empty texts share
-    fingerprint 0 and link like any other. Ids follow ``one_row_per_id``; other columns are ignored.
+    fingerprint 0 and link like any other, and a very long text votes with all its shingles. An
+    empty table gives no rows. Ids follow ``one_row_per_id``; other columns are ignored.
     """
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     prints = materialize(
