@@ -5,8 +5,10 @@ The weights are learned by follow-the-regularised-leader with elastic-net penalt
 temperature (Guo et al., "On Calibration of Modern Neural Networks", 2017).
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from controlscope.llm.batches import (
     as_lists,
     code_points,
     map_texts,
-    offsets_of,
+    release_memory,
     text_chunks,
 )
 from controlscope.llm.corpus import draw_examples
@@ -90,6 +92,7 @@ def fit_classifier(
     """Learns ``label`` from ``text``, as ``draw_examples`` pairs them; None if no text has one."""
     sample, counts = draw_examples(texts, label.cast("string"), training.max_examples, labels)
     given, ngrams = _collect_examples(sample, training)
+    release_memory()
     if not given:
         return None
     frequencies, total = np.split(_document_frequencies(texts, training.ngram_sizes), [FEATURES])
@@ -114,6 +117,8 @@ def fit_classifier(
         log_priors=np.log([counts[name] for name in names] / drawn),
     )
     temperature = best_temperature(model.logits(rows)[held_back], classes[held_back])
+    del ngrams, rows, weights
+    release_memory()
     return replace(model, temperature=temperature)
 
 
@@ -212,20 +217,35 @@ def _document_frequencies(rows: DataFrame, sizes: tuple[int, ...]) -> np.ndarray
 def _collect_examples(examples: DataFrame, training: Training) -> tuple[list[str], SparseRows]:
     """The sample's labels and n-gram counts, which are bounded however long a text is."""
 
-    def ngram_counts(texts: pa.Array) -> pa.Array:
-        offsets, features, values = count_ngrams(texts, training.ngram_sizes)
-        columns = [pa.ListArray.from_arrays(offsets, column) for column in (features, values)]
-        return pa.StructArray.from_arrays(columns, ["features", "counts"])
+    def packed_counts(texts: pa.Array) -> pa.Array:
+        return _pack(count_ngrams(texts, training.ngram_sizes))
 
-    kind = "struct<features: array<int>, counts: array<float>>"
-    ngrams = map_texts("text", lambda: ngram_counts, kind, CHUNK_BYTES)
+    ngrams = map_texts("text", lambda: packed_counts, "binary", CHUNK_BYTES)
     sample = (
         examples.select("label", F.xxhash64("text").alias("place"), ngrams.alias("ngrams"))
-        .select("label", "place", "ngrams.*")
         .toArrow()
         .sort_by([("place", "ascending"), ("label", "ascending")])
     )
-    features, values = (sample[name].combine_chunks() for name in ("features", "counts"))
-    offsets = offsets_of(features.value_lengths().to_numpy())
-    rows = SparseRows(offsets, features.flatten().to_numpy(), values.flatten().to_numpy())
-    return sample["label"].to_pylist(), rows
+    return sample["label"].to_pylist(), _unpack(sample["ngrams"].to_pylist())
+
+
+def _pack(counts: SparseRows) -> pa.Array:
+    """Each row compressed. As steps between features, and byte by byte, most of it is zeros."""
+
+    def packed(first: int, end: int) -> bytes:
+        steps = np.diff(counts.features[first:end], prepend=0)
+        entries = np.column_stack([steps, counts.values[first:end]]).astype("<i4")
+        return zlib.compress(entries.view(np.uint8).T.tobytes())
+
+    return pa.array(starmap(packed, pairwise(counts.offsets)), pa.binary())
+
+
+def _unpack(rows: list[bytes]) -> SparseRows:
+    features, values = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+    for row in rows:
+        planes = np.frombuffer(zlib.decompress(row), np.uint8).reshape(8, -1)
+        steps, counts = planes.T.copy().view("<i4").T
+        features.append(steps.cumsum(dtype=np.int32))
+        values.append(counts.astype(np.float32))
+    offsets = np.cumsum(list(map(len, features)))
+    return SparseRows(offsets, np.concatenate(features), np.concatenate(values))

@@ -18,6 +18,7 @@ from controlscope.llm.batches import (
     as_binary,
     map_texts,
     offsets_of,
+    release_memory,
     text_chunks,
 )
 
@@ -47,6 +48,7 @@ class Vocabulary:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         definition = file.read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        release_memory()
         return cls(definition, 2 if largest < 1 << 16 else 4, end_id)
 
     @property
