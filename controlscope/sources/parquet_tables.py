@@ -1,7 +1,11 @@
 """Parquet tables that others wrote: their columns and their size, both from the files' footers."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -9,7 +13,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
+
+from controlscope.functions.text import quote_name
 
 # Only Spark's second file reader answers a count from the footers.
 FOOTER_SETTINGS = {
@@ -19,6 +25,15 @@ FOOTER_SETTINGS = {
 # A file without rows is only its footer, which stays below this even with thousands of columns.
 EMPTY_FILE_BYTES = 1 << 20
 NO_COLUMNS = "unread int"
+# Within each of these, a union finds a type that holds the values of all its sides.
+TYPE_FAMILIES = (
+    T.IntegralType | T.DecimalType,
+    T.ByteType | T.ShortType | T.IntegerType | T.FloatType | T.DoubleType,
+    T.DateType | T.TimestampNTZType,
+    T.ArrayType,
+    T.MapType,
+    T.StructType,
+)
 
 
 class Size(NamedTuple):
@@ -45,25 +60,17 @@ class FolderTable:
 
 
 def read_all_columns(spark: SparkSession, path: str, texts: tuple[str, ...] = ()) -> DataFrame:
-    """A table whose columns may have changed from file to file, in one scan.
+    """A table whose columns may have changed from file to file.
 
     It has every column of any file, null in the rows of the others. A column that was widened, as
-    from int to bigint, has the wider type, and spellings of one name in different case are one
+    from int to bigint, has the wider type. One that was retyped, as from int to string or from
+    bigint to double, is text, which loses no value. Spellings of one name in different case are one
     column. ``texts`` names folder levels whose values stay text even if they look like numbers.
     """
-    try:
-        table = spark.read.parquet(path, mergeSchema=True)
-        schema = table.schema
-    except (Py4JJavaError, PySparkException) as error:
-        if not _is_conflict(error):
-            raise
-        table = spark.read.parquet(path)
-        widest = _widest(spark, _oldest_first(spark, path))
-        schema = widest.unionByName(table, allowMissingColumns=True).schema
-    columns = [StructField(c.name, StringType()) if c.name in texts else c for c in schema]
-    if columns == table.schema.fields:
-        return table
-    return spark.read.schema(StructType(columns)).parquet(path)
+    if (table := _merged(spark, path)) is None:
+        return _read_by_types(spark, path, texts)
+    schema = _with_texts(table.schema, texts)
+    return table if schema == table.schema else spark.read.schema(schema).parquet(path)
 
 
 def footer_session(spark: SparkSession) -> SparkSession:
@@ -112,8 +119,19 @@ def _no_pattern(path: str) -> str:
     return re.sub(r"[][\\*?{}]", r"\\\g<0>", path)
 
 
-def _is_conflict(error: Exception) -> bool:
-    return "CANNOT_MERGE" in str(error)
+def _merged(spark: SparkSession, *paths: str) -> DataFrame | None:
+    """The files in one scan with all their columns, or None if they differ in a column's type."""
+    try:
+        return spark.read.parquet(*paths, mergeSchema=True)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
+
+
+def _with_texts(schema: T.StructType, texts: tuple[str, ...]) -> T.StructType:
+    text = T.StringType()
+    return T.StructType([T.StructField(c.name, text) if c.name in texts else c for c in schema])
 
 
 def _oldest_first(spark: SparkSession, folder: str) -> list[str]:
@@ -121,18 +139,44 @@ def _oldest_first(spark: SparkSession, folder: str) -> list[str]:
     return [_no_pattern(path) for _, path in sorted(listing.collect())]
 
 
-def _widest(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """A relation whose types hold those of all the files.
+def _mergeable_runs(spark: SparkSession, paths: list[str]) -> Iterator[tuple[T.StructType, list]]:
+    """Cuts files that do not merge into runs that do, each with its schema.
 
-    Spark merges only equal types but widens in a union. Types change at few moments of a table's
-    life, so halving the files by age soon leaves runs that merge.
+    Types change at few moments of a table's life, so halving the files by age soon ends.
     """
-    half, parts = len(paths) // 2, []
+    half = len(paths) // 2
     for run in (paths[:half], paths[half:]):
-        try:
-            parts.append(spark.read.parquet(*run, mergeSchema=True))
-        except (Py4JJavaError, PySparkException) as error:
-            if not _is_conflict(error):
-                raise
-            parts.append(_widest(spark, run))
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+        if (table := _merged(spark, *run)) is None:
+            yield from _mergeable_runs(spark, run)
+        else:
+            yield table.schema, run
+
+
+def _read_by_types(spark: SparkSession, folder: str, texts: tuple[str, ...]) -> DataFrame:
+    """The union of one scan for each schema that the files have, with the folder levels last."""
+    levels = _with_texts(spark.read.schema(NO_COLUMNS).parquet(folder).schema[1:], texts)
+    alike = defaultdict(list)
+    for schema, paths in _mergeable_runs(spark, _oldest_first(spark, folder)):
+        in_files = (column for column in schema if column.name not in levels.names)
+        alike[T.StructType([*in_files, *levels])] += paths
+    retyped = _retyped_names(alike)
+
+    def scan(schema: T.StructType) -> DataFrame:
+        rows = spark.read.schema(schema).option("basePath", folder).parquet(*alike[schema])
+        own = (name for name in schema.names if name.lower() in retyped)
+        return rows.withColumns({name: F.col(quote_name(name)).cast("string") for name in own})
+
+    table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(scan, alike))
+    return table.select(*map(quote_name, sorted(table.columns, key=levels.names.count)))
+
+
+def _retyped_names(schemas: Iterable[T.StructType]) -> set[str]:
+    """In lower case, the columns that have types of different families."""
+    types = defaultdict(set)
+    for column in chain.from_iterable(schemas):
+        types[column.name.lower()] |= {column.dataType} - {T.NullType()}
+
+    def are_related(own: set[T.DataType]) -> bool:
+        return any(all(isinstance(kind, family) for kind in own) for family in TYPE_FAMILIES)
+
+    return {name for name, own in types.items() if len(own) > 1 and not are_related(own)}

@@ -1,6 +1,7 @@
 """Tables whose files differ in their columns, and counts that come from the footers."""
 
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from controlscope.exports.dumps import Bundle
 from controlscope.sources.databases import Database
 from controlscope.sources.parquet_tables import EMPTY_FILE_BYTES, FOOTER_SETTINGS, read_all_columns
 from controlscope.sources.tables import Tables
-from tests.support import bag, plan_of, rows_of, watched
+from tests.support import at, bag, plan_of, rows_of, values, watched
 
 
 def write_files(folder, *tables):
@@ -41,8 +42,30 @@ def test_widened_and_respelled_columns_are_one_column(spark, tmp_path):
     assert bag(rows) == {(1, 0.5, None, 2022): 3, (2**40, 0.1, "x", 2022): 1}
 
 
+def test_a_retyped_column_keeps_every_value_as_text(spark, tmp_path):
+    old = {"code": [42], "a.b": [2**53 + 1], "sent": [True], "day": [date(2024, 3, 31)]}
+    new = {"CODE": ["0042"], "a.b": [0.5], "sent": [2], "day": [at("2024-03-31 02:30")]}
+    write_files(tmp_path / "t" / "company=0007", old, new, old, new)
+    write_files(tmp_path / "t" / "company=0042", old)
+    rows = read_all_columns(spark, f"{tmp_path}/t", texts=("company",))
+    assert rows.columns == ["code", "a.b", "sent", "day", "company"]
+    assert plan_of(rows).count("FileScan") == 2
+    assert bag(rows) == {
+        ("42", str(2**53 + 1), "true", at("2024-03-31"), "0007"): 2,
+        ("42", str(2**53 + 1), "true", at("2024-03-31"), "0042"): 1,
+        ("0042", "0.5", "2", at("2024-03-31 02:30"), "0007"): 2,
+    }
+
+
+def test_a_table_with_a_retyped_column_is_dumped_whole(spark, tmp_path):
+    write_files(tmp_path / "db" / "dbo" / "recoded", {"id": [1]}, {"id": ["one"]})
+    bundle = Bundle(spark, f"{tmp_path}/out")
+    bundle.replace(Database.from_folder("db", spark, f"{tmp_path}/db"))
+    assert values(bundle.read("db-dbo-recoded"), "id") == ["1", "one"]
+
+
 def test_a_column_whose_types_cannot_be_reconciled_fails_its_dump(spark, tmp_path):
-    write_files(tmp_path / "db" / "dbo" / "torn", {"id": [1]}, {"id": ["one"]})
+    write_files(tmp_path / "db" / "dbo" / "torn", {"ids": [[1]]}, {"ids": [[{"id": 1}]]})
     bundle = Bundle(spark, f"{tmp_path}/out")
     bundle.replace(Database.from_folder("db", spark, f"{tmp_path}/db"))
     assert list(bundle.errors()) == ["db-dbo-torn"]
