@@ -1,6 +1,9 @@
 """Finding and spreading the keys that are too frequent for one task."""
 
 import math
+from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ SAMPLE_RATE = 0.01
 # Fewer sightings than this say too little about a key's share to act on.
 MIN_SIGHTINGS = 20
 MERGE_LANES = 256
+COUNTERS_PER_SLICE = 2
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -40,3 +44,31 @@ def hot_values(rows: DataFrame, value: Column) -> dict:
     sightings = dict(counts.orderBy(F.desc("count")).take(slices + 1))
     per_slice = sightings.pop(None, 0) / slices
     return {key: math.ceil(seen / per_slice) for key, seen in sightings.items() if seen > per_slice}
+
+
+class Tally(NamedTuple):
+    """The frequent values of a growing table, kept up from its new rows alone.
+
+    ``counts`` pairs values with their rows, most first. It is a Misra-Gries summary: it stays
+    small, and a count falls short by about one slice of the ``row_count`` at most, in whatever
+    batches the rows came. Like ``hot_values`` it serves to spread work only.
+    """
+
+    row_count: int = 0
+    counts: Sequence[Sequence] = ()
+
+    def adding(self, rows: DataFrame, value: Column, row_count: int) -> "Tally":
+        """The tally after ``row_count`` more rows. Few are all counted, and many by a sample."""
+        counters = COUNTERS_PER_SLICE * slice_count(rows.sparkSession)
+        rate = min(1.0, counters * MIN_SIGHTINGS / max(row_count, 1))
+        sightings = rows.sample(rate, SAMPLE_SEED).groupBy(value).count()
+        frequent = sightings.orderBy(F.desc("count")).take(counters + 1)
+        totals = Counter(dict(self.counts)) + Counter({key: round(n / rate) for key, n in frequent})
+        ranked = totals.most_common(counters + 1)
+        toll = sum(n for _, n in ranked[counters:])
+        return Tally(self.row_count + row_count, [(key, n - toll) for key, n in ranked if n > toll])
+
+    def hot_values(self, spark: SparkSession) -> list:
+        """The values that fill more than one slice and are many for a task, largest first."""
+        least = max(self.row_count / slice_count(spark), MIN_SIGHTINGS / SAMPLE_RATE)
+        return [key for key, n in self.counts if n > least]

@@ -17,6 +17,7 @@ from controlscope.operators.quantiles import exact_quantiles
 from controlscope.operators.ranking import newest_rows
 from controlscope.operators.responses import first_responses
 from controlscope.operators.sequences import Sequences
+from controlscope.operators.skew import COUNTERS_PER_SLICE, Tally, slice_count
 from controlscope.operators.tasks import attempt_all
 from controlscope.sources.tables import small_table
 from controlscope.sources.workspace import Scratch
@@ -248,3 +249,15 @@ def test_a_failed_step_stops_no_other(spark):
         ("ok", 3),
     ]
     assert "ZeroDivisionError" in outcomes["bad"].error
+
+
+def test_a_tally_stays_small_and_finds_a_value_that_is_frequent_only_in_late_batches(spark):
+    number, tally, slices = F.col("id"), Tally(), slice_count(spark)
+    tally = tally.adding(spark.range(40_000), number % 200, 40_000)
+    for start in range(40_000, 60_000, 5000):
+        value = F.when(number % 2 == 0, -1).otherwise(number)
+        tally = tally.adding(spark.range(start, start + 5000), value, 5000)
+    assert tally.row_count == 60_000 and len(tally.counts) <= COUNTERS_PER_SLICE * slices
+    assert tally.hot_values(spark) == [-1]
+    assert abs(dict(tally.counts)[-1] - 10_000) < 60_000 / slices
+    assert tally.adding(spark.range(0), number, 0) == tally
