@@ -86,6 +86,12 @@ def create_atomically(spark: SparkSession, path: str, text: str) -> None:
         discard(spark, pending)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates a folder and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, path: str, destination: str) -> None:
     """Gives a file or folder a new path, which must be free."""
     file_system, location = _locate(spark, path)

@@ -2,17 +2,20 @@
 
 Spark cannot use Parquet's statistics for a timestamp without a zone, so sorting alone would spare
 it no row. It does skip files by their paths, such as ``month_of_log_date=202403/part-0.parquet``.
+To a catalog's table such folders would add a column, so there the month is in the files' names, as
+in ``part-0.month_of_log_date=202403.parquet``.
 """
 
 import re
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.functions.text import quote_name
 from controlscope.functions.times import wall_clock, year_month
+from controlscope.sources import files
 
 
 def folder_level(column: str) -> str:
@@ -25,12 +28,24 @@ def month_folder(time: Column) -> Column:
     return F.coalesce(year_month(time), F.lit("undated"))
 
 
+def name_files_by_month(spark: SparkSession, folder: str, level: str, destination: str) -> None:
+    """Moves a tree of files, whose lowest folder ``level`` goes into their names."""
+    files.make_folder(spark, destination)
+    for name in files.list_names(spark, folder, folders_only=True):
+        if not name.startswith(f"{level}="):
+            name_files_by_month(spark, f"{folder}/{name}", level, f"{destination}/{name}")
+            continue
+        for file in files.list_names(spark, f"{folder}/{name}"):
+            stem, _, ending = file.partition(".")
+            files.move(spark, f"{folder}/{name}/{file}", f"{destination}/{stem}.{name}.{ending}")
+
+
 def later_than(rows: DataFrame, column: str, moment: datetime) -> DataFrame:
-    """Any table's rows that are dated after ``moment``. Folders of earlier months stay shut."""
+    """Any table's rows that are dated after ``moment``. Files of earlier months stay shut."""
     later = F.col(quote_name(column)) > wall_clock(moment)
     try:
         path = rows.metadataColumn("_metadata").file_path
     except AnalysisException:
         return rows.where(later)
-    month = F.regexp_extract(path, rf"/{folder_level(column)}=(\d{{6}})/", 1)
+    month = F.regexp_extract(path, rf"[/.]{folder_level(column)}=(\d{{6}})[/.]", 1)
     return rows.where(later & ((month == "") | (month >= f"{moment.year:04}{moment.month:02}")))
