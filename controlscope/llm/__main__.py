@@ -1,23 +1,32 @@
 """Runs one corpus operator, with its standard settings, on a folder of tables."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from controlscope.llm.batches import limit_text_batches
+from controlscope.llm.corpus import read_table
 from controlscope.llm.embedding_dedup import run_embedding_dedup
 from controlscope.llm.hard_negatives import run_hard_negatives
 from controlscope.llm.language import run_language_id
 from controlscope.llm.licenses import run_license_scan
 from controlscope.llm.line_dedup import run_line_dedup
-from controlscope.llm.lm_scoring import run_lm_scoring
+from controlscope.llm.lm_scoring import fit_language_model, run_lm_scoring, score_texts
 from controlscope.llm.mixing import run_domain_mixing
+from controlscope.llm.model_store import (
+    load_language_model,
+    load_whitening,
+    save_language_model,
+    save_whitening,
+)
 from controlscope.llm.neighbours import run_nearest_neighbours
 from controlscope.llm.packing import run_packing
 from controlscope.llm.quotations import run_chat_formatting
 from controlscope.llm.simhash import run_simhash_dedup
 from controlscope.llm.toxicity import run_toxicity
-from controlscope.llm.whitening import run_whitening
+from controlscope.llm.whitening import fit_whitening, run_whitening, whiten
 
 OPERATORS = {
     "chat_formatting": run_chat_formatting,
@@ -36,15 +45,48 @@ OPERATORS = {
 }
 
 
+class Reusable(NamedTuple):
+    """An operator whose model can be fitted on one ``table`` and applied to another."""
+
+    table: str
+    fit: Callable
+    save: Callable
+    load: Callable
+    apply: Callable
+
+
+REUSABLE = {
+    "lm_scoring": Reusable(
+        "documents", fit_language_model, save_language_model, load_language_model, score_texts
+    ),
+    "whitening": Reusable("embeddings", fit_whitening, save_whitening, load_whitening, whiten),
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Writes the operator's result as Parquet."""
+    """Writes the operator's result as Parquet, or its model."""
     parser = argparse.ArgumentParser(prog="controlscope.llm", description=__doc__)
     parser.add_argument("operator", choices=OPERATORS)
     parser.add_argument("--data", required=True, help="folder with <table>.parquet for each table")
     parser.add_argument("--out", required=True, help="new folder to write to")
+    modes = parser.add_mutually_exclusive_group()
+    modes.add_argument("--fit", action="store_true", help="only learn a model from all rows")
+    modes.add_argument("--model", help="apply the model that --fit wrote to this folder")
     options = parser.parse_args(arguments)
+    reuses = options.fit or options.model is not None
+    if reuses and options.operator not in REUSABLE:
+        parser.error(f"--fit and --model go with {' or '.join(REUSABLE)}")
     spark = SparkSession.builder.appName(options.operator).getOrCreate()
-    OPERATORS[options.operator](spark, options.data).write.parquet(options.out)
+    if not reuses:
+        OPERATORS[options.operator](spark, options.data).write.parquet(options.out)
+        return
+    limit_text_batches(spark)
+    steps = REUSABLE[options.operator]
+    rows = read_table(spark, options.data, steps.table)
+    if options.fit:
+        steps.save(spark, steps.fit(rows), options.out)
+    else:
+        steps.apply(rows, steps.load(spark, options.model)).write.parquet(options.out)
 
 
 if __name__ == "__main__":
