@@ -1,14 +1,18 @@
 """Mining hard negatives for contrastive training, by exact scores of anchors against all rows.
 
 Vectors are put on a grid of integers and stored once as packed bit planes. Candidates are dealt by
-id into *shards* and anchors into *blocks*, both of bounded size however large a label is. A task
-scores one block against one shard by table lookups. A first pass within each label finds the
-positives. A second over all labels finds, for each positive, the rows that score a little lower. A
-task hands on only its best few rows per anchor or positive.
+id into *lanes* and anchors into *blocks*, both of bounded size however large a label is. A task
+holds one block while a lane streams past it, a *shard* at a time, to be scored by table lookups. A
+first pass within each label finds the positives. A second over all labels finds, for each positive,
+the rows that score a little lower. Only the best few rows of a whole lane are handed on.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from controlscope.llm.batches import run_bounds
 from controlscope.llm.bit_planes import entries_of, inner_products, pack_planes, stack_planes
 from controlscope.llm.corpus import read_table
 from controlscope.llm.vectors import Grid, embedding_rows
@@ -27,9 +32,9 @@ POSITIVES = ("anchor_id", "positive_id", "positive_score")
 NEGATIVES = (*POSITIVES, "negative_id", "negative_score")
 # So many anchors share one set of tables.
 ANCHORS_AT_ONCE = 128
-
-# What is found for an anchor, given it, its scores and the candidates' ids and labels.
-Choice = Callable[[dict, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple]]
+# One block and one lane among the rows that share their keys, which are numbered as a space.
+MEETING = ("space", "block", "lane")
+ANY_SCORE = (-(1 << 63), (1 << 63) - 1)
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,8 @@ class Mining:
 
     A negative has from ``least_percent`` to ``most_percent`` of its positive's score: with less it
     teaches nothing, and with more it is likely a positive with a wrong label. A task holds about
-    ``block_anchors`` anchors and ``shard_rows`` candidates at most; these affect only the cost.
+    ``block_anchors`` anchors and ``shard_rows`` candidates at most, and about ``lane_rows`` pass a
+    block in one go; these affect only the cost.
     """
 
     positives: int = 5
@@ -48,11 +54,47 @@ class Mining:
     scale: int = 256
     block_anchors: int = 4096
     shard_rows: int = 16_384
+    lane_rows: int = 1 << 20
 
-    def are_hard(self, scores: np.ndarray, positive_score: int) -> np.ndarray:
-        """Which scores lie within the percentages, both included."""
+    def band(self, positive_score: int) -> tuple[int, int]:
+        """The least and the most that a negative may score."""
         least = -(-self.least_percent * positive_score // 100)
-        return (scores >= least) & (scores <= self.most_percent * positive_score // 100)
+        return least, self.most_percent * positive_score // 100
+
+
+class Search:
+    """The ``count`` best candidates so far whose scores lie in ``band``, both ends included.
+
+    ``subject`` has the values that say whose search it is. Once it is full, the band's lower end
+    rises above its worst score, so that most later shards have nothing to sort.
+    """
+
+    def __init__(self, subject: tuple[int, ...], count: int, band: tuple[int, int] = ANY_SCORE):
+        self.subject, self._count, (self._least, self._most) = subject, count, band
+        self.ids = self.scores = np.empty(0, np.int64)
+
+    def offer(self, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
+        """Takes in the allowed candidates of a shard. Of equal scores, the first offered wins."""
+        places = np.flatnonzero(allowed & (scores >= self._least) & (scores <= self._most))
+        if not (len(places) and self._count):
+            return
+        scores = np.concatenate([self.scores, scores[places]])
+        best = _highest(scores, self._count)
+        self.ids, self.scores = np.concatenate([self.ids, ids[places]])[best], scores[best]
+        if len(best) == self._count:
+            self._least = int(self.scores[-1]) + 1
+
+
+class Pass(NamedTuple):
+    """Anchors meet the candidates that equal them in the columns ``alike`` but not in ``apart``.
+
+    The result's ``columns`` name a search's subject, and then a candidate's id and score.
+    """
+
+    alike: list[str]
+    apart: str
+    searches: Callable[[dict], list[Search]]
+    columns: tuple[str, ...]
 
 
 def mine_hard_negatives(
@@ -70,27 +112,26 @@ def mine_hard_negatives(
     empty, so is the result. Ids follow ``one_row_per_id``; other columns are ignored.
     """
 
-    def positives(anchor: dict, scores: np.ndarray, ids: np.ndarray, _) -> Iterator[tuple]:
-        best = _highest(scores, ids != anchor["vec_id"], mining.positives)
-        yield anchor["vec_id"], ids[best], scores[best]
+    def positives(anchor: dict) -> list[Search]:
+        return [Search((anchor["vec_id"],), mining.positives)]
 
-    def negatives(
-        anchor: dict, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray
-    ) -> Iterator[tuple]:
-        is_other = labels != anchor["label"]
-        for positive_id, score in map(dict.values, anchor["positives"]):
-            best = _highest(scores, is_other & mining.are_hard(scores, score), mining.negatives)
-            yield anchor["vec_id"], positive_id, score, ids[best], scores[best]
+    def negatives(anchor: dict) -> list[Search]:
+        return [
+            Search((anchor["vec_id"], positive_id, score), mining.negatives, mining.band(score))
+            for positive_id, score in map(dict.values, anchor["positives"])
+        ]
 
+    within_labels = Pass(["length", "label"], "vec_id", positives, POSITIVES)
+    across_labels = Pass(["length"], "label", negatives, NEGATIVES)
     candidates, anchors = (materialize(_packed(rows, mining)) for rows in (embeddings, anchors))
-    alike = _score_all(anchors, candidates, ["length", "label"], positives, POSITIVES, mining)
+    alike = _score_all(anchors, candidates, within_labels, mining)
     chosen = (
         _first(alike, ["anchor_id"], "positive", mining.positives)
         .groupBy(F.col("anchor_id").alias("vec_id"))
         .agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
     )
     paired = materialize(anchors.join(chosen, "vec_id"))
-    unlike = _score_all(paired, candidates, ["length"], negatives, NEGATIVES, mining)
+    unlike = _score_all(paired, candidates, across_labels, mining)
     return _first(unlike, ["anchor_id", "positive_id"], "negative", mining.negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )
@@ -125,60 +166,87 @@ def _first(found: DataFrame, keys: list[str], role: str, count: int) -> DataFram
     return first_rows(found, keys, [F.desc(f"{role}_score"), f"{role}_id"], count, "rank")
 
 
-def _highest(scores: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
-    """The places of the highest allowed scores, the earlier place first on a tie."""
-    places = np.flatnonzero(allowed)
-    if len(places) > count:
-        places = places[scores[places] >= np.partition(scores[places], -count)[-count]]
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the highest scores, the earlier place first on a tie."""
+    last = max(len(scores) - count, 0)
+    places = np.flatnonzero(scores >= np.partition(scores, last)[last])
     return places[np.argsort(-scores[places], kind="stable")[:count]]
 
 
-def _score_all(
-    anchors: DataFrame,
-    candidates: DataFrame,
-    keys: list[str],
-    choose: Choice,
-    columns: tuple[str, ...],
-    mining: Mining,
-) -> DataFrame:
-    """What ``choose`` finds for each anchor in each shard of the candidates that share its keys."""
-
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy(keys).agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
+def _score_all(anchors: DataFrame, candidates: DataFrame, task: Pass, mining: Mining) -> DataFrame:
+    """What the anchors' searches find in each lane of their candidates."""
+    layout = materialize(_layout(anchors, candidates, task.alike, mining))
+    small = fits_broadcast(layout)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, layout, keys, "inner", small=small).select(
+        return lookup(rows, layout, task.alike, "inner", small=small).select(
             *rows.columns,
+            "space",
             (1 + F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s"))).alias(own),
             F.explode(F.sequence(F.lit(1), f"{other}s")).alias(other),
+            F.lit(own == "lane").alias("is_candidate"),
         )
 
-    def compare(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.empty((len(columns), 0), np.int64)]
-        if len(block) and len(shard):
-            found += (np.broadcast_arrays(*rows) for rows in _choices(block, shard, choose))
-        return pa.table(list(np.hstack(found)), list(columns))
-
-    blocks = parts(anchors, mining.block_anchors, "block")
-    layout = materialize(blocks.join(parts(candidates, mining.shard_rows, "shard"), keys))
-    small, tile = fits_broadcast(layout), [*keys, "block", "shard"]
+    schema = ", ".join(f"{name} long" for name in task.columns)
     return (
-        dealt(anchors, "block", "shard")
-        .groupBy(tile)
-        .cogroup(dealt(candidates, "shard", "block").groupBy(tile))
-        .applyInArrow(compare, ", ".join(f"{name} long" for name in columns))
+        dealt(anchors, "block", "lane")
+        .unionByName(dealt(candidates, "lane", "block"), allowMissingColumns=True)
+        .repartition(*MEETING)
+        .sortWithinPartitions(*MEETING, "is_candidate", "vec_id")
+        .mapInArrow(partial(_hold_meetings, task, mining.shard_rows), schema)
     )
 
 
-def _choices(block: pa.Table, shard: pa.Table, choose: Choice) -> Iterator[tuple]:
-    shard, length = shard.sort_by("vec_id"), shard["length"][0].as_py()
-    names = pc.unique(shard["label"])
-    ids, labels = shard["vec_id"].to_numpy(), pc.index_in(shard["label"], names).to_numpy()
-    own_labels = pc.index_in(block["label"], names).fill_null(-1)
-    block = block.drop_columns("label").append_column("label", own_labels)
-    planes = stack_planes(shard["planes"], length)
-    for start in range(0, len(block), ANCHORS_AT_ONCE):
-        some = block[start : start + ANCHORS_AT_ONCE]
-        scores = inner_products(entries_of(stack_planes(some["planes"], length)), planes)
-        for anchor, own in zip(some.to_pylist(), scores):
-            yield from choose(anchor, own, ids, labels)
+def _layout(anchors: DataFrame, rows: DataFrame, keys: list[str], mining: Mining) -> DataFrame:
+    """Each ``space`` with its ``blocks``, and with as few ``lanes`` as keep every core busy."""
+    count, cores = F.col("count"), rows.sparkSession.sparkContext.defaultParallelism
+    blocks = anchors.groupBy(keys).agg(F.ceil(F.count("*") / mining.block_anchors).alias("blocks"))
+    busy = F.least(F.ceil(cores / F.col("blocks")), F.ceil(count / mining.shard_rows))
+    lanes = F.greatest(F.ceil(count / mining.lane_rows), busy).alias("lanes")
+    space = F.monotonically_increasing_id().alias("space")
+    return blocks.join(rows.groupBy(keys).count(), keys).select(*keys, space, "blocks", lanes)
+
+
+def _hold_meetings(
+    task: Pass, shard_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Reads rows that are sorted by meeting, with the anchors first and the candidates by id."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            roles = np.rec.fromarrays([batch[name] for name in (*MEETING, "is_candidate")])
+            for first, end in pairwise(run_bounds(roles)):
+                yield from ((roles[first].item(), s) for s in _slices(batch[first:end], shard_rows))
+
+    waiting, block = None, None
+    for (*meeting, is_candidate), run in groupby(pieces(), itemgetter(0)):
+        shards = map(itemgetter(1), run)
+        if not is_candidate:
+            waiting, block = meeting, pa.Table.from_batches(list(shards))
+        elif meeting == waiting:
+            yield _search_lane(block, shards, task)
+
+
+def _search_lane(block: pa.Table, shards: Iterable[pa.RecordBatch], task: Pass) -> pa.RecordBatch:
+    length, values = block["length"][0].as_py(), pc.unique(block[task.apart])
+
+    def marks(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return pc.index_in(rows[task.apart], values).fill_null(-1).to_numpy()
+
+    groups = _slices(block["planes"], ANCHORS_AT_ONCE)
+    vectors = [entries_of(stack_planes(some, length)) for some in groups]
+    searches, own_marks = list(map(task.searches, block.to_pylist())), marks(block)
+    for shard in shards:
+        ids, planes = shard["vec_id"].to_numpy(), stack_planes(shard["planes"], length)
+        others, scores = marks(shard), (inner_products(some, planes) for some in vectors)
+        for own, mark, own_scores in zip(searches, own_marks, chain.from_iterable(scores)):
+            allowed = others != mark
+            for search in own:
+                search.offer(ids, own_scores, allowed)
+    subjects, ids, scores = zip(*((s.subject, s.ids, s.scores) for own in searches for s in own))
+    repeated = np.repeat(subjects, list(map(len, ids)), axis=0).T
+    return pa.record_batch([*repeated, *map(np.concatenate, (ids, scores))], list(task.columns))
+
+
+def _slices(rows: pa.RecordBatch | pa.ChunkedArray, size: int) -> Iterator:
+    return (rows[start : start + size] for start in range(0, len(rows), size))

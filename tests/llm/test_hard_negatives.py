@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from controlscope.llm.bit_planes import entries_of, inner_products, pack_planes, stack_planes
-from controlscope.llm.hard_negatives import Mining, mine_hard_negatives, run_hard_negatives
+from controlscope.llm.hard_negatives import Mining, Search, mine_hard_negatives, run_hard_negatives
 from tests.llm.support import UNUSABLE_VECTORS, embeddings
-from tests.support import assert_matches_sql, rows_of, without_broadcasts
+from tests.support import assert_matches_sql, configured, rows_of, watched, without_broadcasts
 
 
 def mined_plainly(vectors, labels, anchors):
@@ -39,6 +39,41 @@ def test_lookups_give_the_exact_products(dimensions, bits, seed):
     assert np.array_equal(inner_products(entries_of(planes[:9]), planes), matrix[:9] @ matrix.T)
 
 
+@settings(deadline=None)
+@given(
+    scores=st.lists(st.integers(-5, 5), max_size=40),
+    count=st.integers(0, 6),
+    shards=st.integers(1, 9),
+)
+def test_a_search_keeps_the_best_of_all_shards_and_the_first_of_equals(scores, count, shards):
+    search, table = Search((), count, (-2, 3)), np.array(scores, np.int32)
+    for ids in np.array_split(np.arange(len(scores)), shards):
+        search.offer(ids, table[ids], ids % 5 > 0)
+    ranked = sorted((-score, n) for n, score in enumerate(scores) if n % 5 and -2 <= score <= 3)
+    assert list(zip(-search.scores, search.ids)) == ranked[:count]
+
+
+def test_more_shards_move_no_more_rows_wherever_the_batches_end(spark):
+    chance, shuffled = np.random.default_rng(2), []
+    vectors, labels = chance.integers(-9, 10, (600, 9)) / 256, chance.integers(0, 3, 600).tolist()
+    table = embeddings(spark, vectors, labels)
+    for shard_rows in (40, 4):
+        batches = configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 23})
+        with batches, watched(spark) as work:
+            mining = Mining(shard_rows=shard_rows, lane_rows=100)
+            found = rows_of(mine_hard_negatives(table, table.where("vec_id % 20 = 0"), mining))
+        assert sorted(found) == sorted(mined_plainly(vectors, labels, range(0, 600, 20)))
+        shuffled.append(work["rows shuffled"])
+    assert shuffled[1] < 1.1 * shuffled[0]
+
+
+def test_blocks_and_lanes_that_draw_no_row_change_nothing(spark):
+    vectors, labels = np.random.default_rng(3).integers(1, 9, (12, 3)) / 256, [0, 1] * 6
+    table = embeddings(spark, vectors, labels)
+    found = rows_of(mine_hard_negatives(table, table, Mining(block_anchors=1, lane_rows=1)))
+    assert found and sorted(found) == sorted(mined_plainly(vectors, labels, range(12)))
+
+
 def test_shards_and_blocks_change_nothing_with_ties_copies_and_a_hot_label(spark):
     chance = np.random.default_rng(1)
     vectors = chance.integers(-3, 4, (450, 9)) / 256
