@@ -383,7 +383,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stage = command("stage", _stage, "store the actions by finding", output, years, source)
     stage.add_argument("--append", action="store_true", help="add them to the stored ones")
-    stage.add_argument("--buckets", type=int, help="the tasks that later reports run in")
+    stage.add_argument("--buckets", type=int, help="the tasks of later reports; default: by size")
 
     extract = command("extract", _extract, "dump any tables or views to CSV", output, live, dialect)
     extract.add_argument("requests", nargs="+", type=_request, metavar=REQUEST_FORM)
