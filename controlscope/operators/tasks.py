@@ -1,7 +1,7 @@
 """Independent steps of a job, run side by side so that one failure does not stop the rest."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -49,6 +49,27 @@ def attempt_all(
     return side_by_side(spark, attempts, workers)
 
 
+def attempt_in_groups(
+    spark: SparkSession, items: Sequence, size: int, step: Callable[[tuple], Any]
+) -> tuple[list, dict[Any, str]]:
+    """Attempts ``step`` on ``size`` items at a time. Gives its results, and why any item failed.
+
+    A group that fails is halved until the item at fault stands alone.
+    """
+    groups = [tuple(items[start : start + size]) for start in range(0, len(items), size)]
+    results, failures = [], {}
+    while groups:
+        outcomes, groups = attempt_all(spark, {group: partial(step, group) for group in groups}), []
+        for group, outcome in outcomes.items():
+            if outcome.status == OK:
+                results.append(outcome.value)
+            elif half := len(group) // 2:
+                groups += [group[:half], group[half:]]
+            else:
+                failures[group[0]] = outcome.error
+    return results, failures
+
+
 def side_by_side(
     spark: SparkSession, steps: Mapping[Any, Callable[[], Any]], workers: int = DEFAULT_WORKERS
 ) -> dict:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.settings import DEFAULT_SCOPE, Scope
+from controlscope.sources.parquet_tables import NO_COLUMNS, filled_files, footer_session
 from controlscope.sources.schemas import (
     ACTION_COLUMNS,
     SCHEMAS,
@@ -15,6 +16,7 @@ from controlscope.sources.schemas import (
     SOURCE_TABLE_SCHEMA,
     TABLE_TYPE,
 )
+from controlscope.sources.workspace import materialize
 
 
 def write_table_folders(actions: DataFrame, root: str) -> None:
@@ -39,22 +41,23 @@ def describe_table_folders(spark: SparkSession, root: str) -> DataFrame:
     """A ``table_files`` catalog of any tables in a tree, with a row per file that holds rows.
 
     With it, discovery, inventory and import coverage work where no catalog is kept. The tables may
-    have any columns, since none is read.
+    have any columns, since none is read. Rows are counted from the footers, which Spark totals by
+    table only: the count stands with the table's first file and is null for the others.
     """
-    tree = spark.read.schema(SOURCE_TABLE_SCHEMA).parquet(root)
-    file = [f"_metadata.{fact}" for fact in ("file_path", "file_size", "file_modification_time")]
-    return (
-        tree.groupBy(*_place(), *file)
-        .count()
-        .select(
-            F.xxhash64("file_path").alias("file_id"),
-            *SOURCE_TABLE,
-            F.lit(TABLE_TYPE).alias("object_type"),
-            F.lit(False).alias("is_system"),
-            F.col("count").alias("row_count"),
-            F.col("file_size").alias("size_bytes"),
-            F.col("file_modification_time").cast("timestamp_ntz").alias("written_at"),
-        )
+    tree = footer_session(spark).read.schema(f"{NO_COLUMNS}, {SOURCE_TABLE_SCHEMA}").parquet(root)
+    counts = materialize(tree.groupBy(*SOURCE_TABLE).count()).select(*_place(), "count")
+    listed = filled_files(spark, [root], SOURCE_TABLE)
+    listed = materialize(listed.select(*_place(), *listed.drop(*SOURCE_TABLE).columns))
+    firsts = listed.groupBy(*SOURCE_TABLE).agg(F.min("file_path").alias("file_path"))
+    counted = firsts.join(counts, list(SOURCE_TABLE)).select("file_path", "count")
+    return listed.join(counted, "file_path", "left").select(
+        F.xxhash64("file_path").alias("file_id"),
+        *SOURCE_TABLE,
+        F.lit(TABLE_TYPE).alias("object_type"),
+        F.lit(False).alias("is_system"),
+        F.col("count").alias("row_count"),
+        F.col("file_size").alias("size_bytes"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("written_at"),
     )
 
 

@@ -56,7 +56,7 @@ class Bucketed(Parquet):
         """Writes ``rows`` to a new folder."""
         spark, column = rows.sparkSession, self.column
         writer = self._writer(rows, partition_by).bucketBy(self.buckets, column).sortBy(column)
-        with _passing_table(spark) as name:
+        with passing_table(spark) as name:
             writer.saveAsTable(name, path=files.qualified(spark, path))
 
     def load(self, spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -66,7 +66,7 @@ class Bucketed(Parquet):
         paths = [files.qualified(spark, folder) for folder in folders]
         parent = posixpath.commonprefix(paths).rpartition("/")[0]
         pattern = parent + "/{" + ",".join(path[len(parent) + 1 :] for path in paths) + "}"
-        with _passing_table(spark) as name:
+        with passing_table(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
                 f"OPTIONS (path {quote_text(pattern)}, recursiveFileLookup true) "
@@ -149,13 +149,9 @@ def fitting_buckets(rows: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _writer(rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.format(kind)
-    return writer.partitionBy(*partition_by) if partition_by else writer
-
-
 @contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
+def passing_table(spark: SparkSession) -> Iterator[str]:
+    """Yields a free name for an external table, which is dropped afterwards. Its files stay."""
     name = f"spark_catalog.default.buckets_{uuid.uuid4().hex}"
     try:
         yield name
@@ -163,6 +159,11 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _writer(rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.format(kind)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
 def _respelled(
     rows: DataFrame, of_value: Callable[[Column], Column], of_name: Callable[[str], str]
 ) -> DataFrame:

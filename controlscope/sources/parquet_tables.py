@@ -2,12 +2,12 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from controlscope.functions.text import quote_name
+from controlscope.sources import files
 
 # Only Spark's second file reader answers a count from the footers.
 FOOTER_SETTINGS = {
@@ -24,7 +25,11 @@ FOOTER_SETTINGS = {
 }
 # A file without rows is only its footer, which stays below this even with thousands of columns.
 EMPTY_FILE_BYTES = 1 << 20
+# Stepping through the rows of a file below this size costs less than a job for its table alone.
+SMALL_FILE_BYTES = 8 << 20
 NO_COLUMNS = "unread int"
+# The columns of Spark's reader of whole files, which opens none unless the content is asked for.
+LISTING_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 # Within each of these, a union finds a type that holds the values of all its sides.
 TYPE_FAMILIES = (
     T.IntegralType | T.DecimalType,
@@ -45,18 +50,22 @@ class Size(NamedTuple):
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A table that is a Parquet file or a folder of them."""
+    """A table that is a Parquet file or a folder of them. Its ``path`` is never a pattern."""
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
         """The rows, with every column of any file."""
-        return read_all_columns(self.spark, self.path)
+        return read_all_columns(self.spark, _no_pattern(self.path))
 
     def size(self) -> Size:
         """The rows and bytes."""
-        return size_of_files(self.spark, self.path)
+        return size_of_files(self.spark, _no_pattern(self.path))
+
+    def parquet_files(self) -> list[str]:
+        """The addresses of the files, none of which is opened."""
+        return _blank_rows(self.spark, [_no_pattern(self.path)]).inputFiles()
 
 
 def read_all_columns(spark: SparkSession, path: str, texts: tuple[str, ...] = ()) -> DataFrame:
@@ -81,22 +90,26 @@ def footer_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def filled_files(spark: SparkSession, paths: list[str], texts: tuple[str, ...] = ()) -> DataFrame:
+    """Each file with rows: its folder levels ``texts``, and its path, size and time of writing.
+
+    These come from the listing. Only files small enough to be empty are opened to see if they are.
+    """
+    levels = [f"{name} string" for name in texts]
+    listed = spark.read.schema(", ".join([LISTING_COLUMNS, *levels])).load(paths, "binaryFile")
+    is_small = F.col("_metadata.file_size") < EMPTY_FILE_BYTES
+    small = _blank_rows(spark, paths, *levels).where(is_small & (F.col("_metadata.row_index") == 0))
+    facts = [*texts, *(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))]
+    return listed.where(~is_small).select(facts).union(small.select(facts))
+
+
 def measure_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row: ``row_count``, and the ``file_count`` and ``size_bytes`` of the files with rows.
+    """One row: ``row_count``, and the ``file_count`` and ``size_bytes`` of the ``filled_files``.
 
-    In a ``footer_session`` the count visits no row. Sizes come from the listing of the files, and
-    only those small enough to be empty are opened to see whether they are.
+    In a ``footer_session`` the count visits no row.
     """
     counted = spark.read.schema(NO_COLUMNS).parquet(*paths).agg(F.count("*").alias("row_count"))
-    listed = spark.read.format("binaryFile").load(list(paths)).select("length")
-    # The first reader, named by its class, is the one that says which file a row is from.
-    by_file = spark.read.schema(NO_COLUMNS).load(
-        list(paths), "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
-    )
-    is_small = F.col("_metadata.file_size") < EMPTY_FILE_BYTES
-    small = by_file.where(is_small & (F.col("_metadata.row_index") == 0))
-    large = listed.where(F.col("length") >= EMPTY_FILE_BYTES)
-    filled = large.union(small.select("_metadata.file_size"))
+    filled = filled_files(spark, list(paths)).select(F.col("file_size").alias("length"))
     return counted.unionByName(filled, allowMissingColumns=True).agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         F.count("length").alias("file_count"),
@@ -110,11 +123,41 @@ def size_of_files(spark: SparkSession, *paths: str) -> Size:
     return Size(figures.row_count, figures.size_bytes)
 
 
+def size_of_small_tables(
+    spark: SparkSession, tables: Mapping[Hashable, list[str]]
+) -> dict[Hashable, Size]:
+    """Measures many tables, each given by its files' addresses, in one scan that reads no column.
+
+    A table with a file of ``SMALL_FILE_BYTES`` or more is left out, and that file stays shut.
+    """
+    known = {urlsplit(unquote(address)): address for own in tables.values() for address in own}
+    rows = _blank_rows(spark, (_no_pattern(unquote(address)) for address in known.values()))
+    small = rows.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+    counted = small.groupBy("_metadata.file_path", "_metadata.file_size").count().collect()
+    filled = {known[urlsplit(unquote(path))]: Size(count, size) for path, size, count in counted}
+
+    def is_small(address: str) -> bool:
+        return address in filled or files.size_of(spark, unquote(address)) < SMALL_FILE_BYTES
+
+    def total(addresses: list[str]) -> Size:
+        own = [filled[address] for address in addresses if address in filled]
+        return Size(sum(file.row_count for file in own), sum(file.size_bytes for file in own))
+
+    return {name: total(own) for name, own in tables.items() if all(map(is_small, own))}
+
+
 def input_paths(rows: DataFrame) -> list[str]:
     """The files that ``rows`` come from, spelled as a reader takes them."""
     return [_no_pattern(unquote(address)) for address in rows.inputFiles()]
 
 
+def _blank_rows(spark: SparkSession, paths: Iterable[str], *levels: str) -> DataFrame:
+    # The first reader, named by its class, is the one that says which file a row is from.
+    return spark.read.schema(", ".join([NO_COLUMNS, *levels])).load(
+        list(paths), "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat"
+    )
+
+
 def _no_pattern(path: str) -> str:
     return re.sub(r"[][\\*?{}]", r"\\\g<0>", path)
 
@@ -159,10 +202,11 @@ def _read_by_types(spark: SparkSession, folder: str, texts: tuple[str, ...]) ->
     for schema, paths in _mergeable_runs(spark, _oldest_first(spark, folder)):
         in_files = (column for column in schema if column.name not in levels.names)
         alike[T.StructType([*in_files, *levels])] += paths
-    retyped = _retyped_names(alike)
+    # Unlike the paths to read, their base is taken as it is spelled.
+    retyped, base = _retyped_names(alike), re.sub(r"\\(.)", r"\1", folder)
 
     def scan(schema: T.StructType) -> DataFrame:
-        rows = spark.read.schema(schema).option("basePath", folder).parquet(*alike[schema])
+        rows = spark.read.schema(schema).option("basePath", base).parquet(*alike[schema])
         own = (name for name in schema.names if name.lower() in retyped)
         return rows.withColumns({name: F.col(quote_name(name)).cast("string") for name in own})
 
