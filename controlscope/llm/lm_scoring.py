@@ -38,7 +38,7 @@ from controlscope.operators.joins import lookup
 from controlscope.sources.workspace import Scratch, materialize
 
 SYMBOL_TYPE = np.dtype("<u2")
-# So many tasks add up the trained weights of all others, and the driver adds up theirs.
+# So many tasks add up the trained weights of all others, and Spark's driver adds up theirs.
 MERGING_TASKS = 8
 WEIGHT_SUMS = "tokens long, weighted binary"
 READING = """struct<

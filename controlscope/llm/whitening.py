@@ -31,6 +31,8 @@ ROWS_AT_ONCE = 1024
 LIMB_BITS = 25
 # Totals travel as digits of so many bits, which Spark can add over two billion tasks.
 DIGIT_BITS = 32
+# The most digits that a number can have in Spark.
+DECIMAL_DIGITS = 38
 STANDARD_GRID = Grid(scale=1024, zero=100_000)
 
 
@@ -111,11 +113,12 @@ def fit_whitening(embeddings: DataFrame, grid: Grid = STANDARD_GRID) -> Whitenin
 def whiten(embeddings: DataFrame, whitening: Whitening, components: int | None = None) -> DataFrame:
     """Adds ``whitened``, the first ``components`` coordinates or all, and ``deviation``.
 
-    ``deviation`` is the exact squared distance from the mean times the squared count, or null where
-    that exceeds a long. An axis without variance gives the coordinate 0. Rows are dropped if their
-    vector is null or empty, has an entry that is null or off the grid, or is of a length that was
-    not fitted. Each row is transformed alone, so repeated rows and rows without an id all stay, and
-    an empty table gives no rows. Columns of these two names are replaced; all others pass through.
+    ``deviation`` is the exact squared distance from the mean times the squared count. Its 38 digits
+    suffice for a quadrillion unit vectors; beyond them it is null. An axis without variance gives
+    the coordinate 0. Rows are dropped if their vector is null or empty, has an entry that is null
+    or off the grid, or is of a length that was not fitted. Each row is transformed alone, so
+    repeated rows and rows without an id all stay, and an empty table gives no rows. Columns of
+    these two names are replaced; all others pass through.
     """
 
     def transform(matrix: np.ndarray) -> pa.Array:
@@ -124,7 +127,8 @@ def whiten(embeddings: DataFrame, whitening: Whitening, components: int | None =
         columns = [as_lists(axes.whitened(matrix, components)), _deviations(axes.mean, matrix)]
         return pa.StructArray.from_arrays(columns, ["whitened", "deviation"])
 
-    both = whitening.grid.map(transform, "struct<whitened: array<double>, deviation: long>")
+    kind = f"struct<whitened: array<double>, deviation: decimal({DECIMAL_DIGITS})>"
+    both = whitening.grid.map(transform, kind)
     found = embeddings.withColumn("whitened", both).dropna(subset="whitened")
     return found.withColumns({name: F.col("whitened")[name] for name in ("whitened", "deviation")})
 
@@ -135,6 +139,8 @@ def whitening_report(embeddings: DataFrame, whitening: Whitening, components: in
     ``n`` vectors were fitted and a component has the part ``explained`` of their variance.
     ``identity_error`` is how far the covariance of the whitened rows, measured anew, is from the
     identity at most; it is 1 where too few different vectors leave an axis without variance.
+    ``deviation`` is a long here, and so null from a few million vectors on; ``wide_deviation``
+    keeps all its digits.
     """
     length = F.array_size("embedding").alias("length")
     rows = materialize(
@@ -159,10 +165,11 @@ def whitening_report(embeddings: DataFrame, whitening: Whitening, components: in
         "vec_id",
         (F.col("place") + 1).alias("component"),
         "n",
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         F.col("value").alias("whitened"),
         "explained",
         "identity_error",
+        F.col("deviation").alias("wide_deviation"),
     )
 
 
@@ -232,6 +239,5 @@ def _deviations(mean: Mean, matrix: np.ndarray) -> pa.Array:
     centred = mean.centred(matrix)
     if int(np.abs(centred).max()) ** 2 * centred.shape[1] >> 63:
         centred = centred.astype(object)
-    squares = (centred * centred).sum(axis=1)
-    too_large = squares > np.iinfo(np.int64).max
-    return pa.array(np.where(too_large, 0, squares).astype(np.int64), mask=too_large)
+    squares, limit = (centred * centred).sum(axis=1).tolist(), 10**DECIMAL_DIGITS
+    return pa.array([n if n < limit else None for n in squares], pa.decimal128(DECIMAL_DIGITS))
