@@ -13,11 +13,12 @@ shuffled: a task hands on one number per pair of dimensions.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.llm.batches import as_lists, grouped
@@ -146,12 +147,7 @@ def whitening_report(embeddings: DataFrame, whitening: Whitening, components: in
     rows = materialize(
         whiten(embeddings, whitening, components).select("vec_id", length, "deviation", "whitened")
     )
-    misses = (
-        F.abs(F.covar_pop(F.get("whitened", a), F.get("whitened", b)) - int(a == b))
-        for a in range(components)
-        for b in range(a + 1)
-    )
-    errors = dict(rows.groupBy("length").agg(F.array_max(F.array(*misses))).collect())
+    errors = _identity_errors(rows, components)
     facts = [
         (length, place, axes.mean.count, part, errors.get(length))
         for length, axes in whitening.axes.items()
@@ -235,6 +231,24 @@ def _exact_totals(
     return found
 
 
+def _identity_errors(rows: DataFrame, components: int) -> dict[int, float]:
+    """For each ``length``, how far the covariance of ``whitened`` is from the identity at most.
+
+    The values are centred already, so plain sums lose nothing. Unlike as many ``covar_pop``, their
+    state is small enough for Spark to compile the aggregation into its scan.
+    """
+
+    def mean(value: Column) -> Column:
+        return F.sum(value) / F.count("*")
+
+    values = [F.get("whitened", place) for place in range(components)]
+    misses = (
+        F.abs(mean(a * b) - mean(a) * mean(b) - int(a is b))
+        for a, b in combinations_with_replacement(values, 2)
+    )
+    return dict(rows.groupBy("length").agg(F.array_max(F.array(*misses))).collect())
+
+
 def _deviations(mean: Mean, matrix: np.ndarray) -> pa.Array:
     centred = mean.centred(matrix)
     if int(np.abs(centred).max()) ** 2 * centred.shape[1] >> 63:
