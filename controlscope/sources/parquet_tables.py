@@ -85,6 +85,8 @@ def read_all_columns(spark: SparkSession, path: str, texts: tuple[str, ...] = ()
 def footer_session(spark: SparkSession) -> SparkSession:
     """A session like ``spark`` that counts rows from footers. ``spark`` itself stays as it is."""
     session = spark.newSession()
+    # A builder can give a running session settings such as the shared folder, which need this flag.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for name, value in (spark.conf.getAll | FOOTER_SETTINGS).items() - session.conf.getAll.items():
         session.conf.set(name, value)
     return session

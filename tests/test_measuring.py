@@ -1,8 +1,12 @@
 """Many live tables measured together, against their files as the operating system sees them."""
 
+from pyspark.sql import SparkSession
+
 from controlscope.catalog.inventory import FEW_FILES, measure_tables, table_inventory
 from controlscope.sources import folder_tree
 from controlscope.sources.databases import Database, Relation, tables_by_place
+from controlscope.sources.parquet_tables import footer_session
+from controlscope.sources.workspace import SETTING, shared_folder
 from tests.support import frame, plan_of, rows_of, write_table
 
 # The rows in each file of each table.
@@ -74,3 +78,12 @@ def test_a_tree_of_tables_is_counted_from_its_footers(spark, tmp_path, monkeypat
     found = rows_of(inventory.select("schema_name", "table_name", "file_count", "row_count"))
     assert sorted(found) == [("0042", "", 1, 2), ("0042", "A", 2, 20_003)]
     assert "PushedAggregation: [COUNT(*)]" in plans[0]
+
+
+def test_a_shared_folder_given_to_a_running_session_is_passed_on(spark, tmp_path):
+    before = shared_folder(spark)
+    session = SparkSession.builder.config(SETTING, str(tmp_path)).getOrCreate()
+    try:
+        assert shared_folder(footer_session(session)) == str(tmp_path)
+    finally:
+        SparkSession.builder.config(SETTING, before).getOrCreate()
