@@ -299,3 +299,14 @@ def test_a_missing_database_fails_clearly_and_writes_nothing(spark, tmp_path):
     with pytest.raises(ConnectionError, match="cannot open"):
         copy_database_table(spark, absent, "runs", "id", str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_small_action_tables_are_gathered_by_one_task(spark, tmp_path):
+    for number in range(6):
+        path = tmp_path / "0042" / f"T_{number // 2} é_CCS" / f"part-{number}.parquet"
+        write_table(path, "ccs_actions", [{"ccs_id": number}])
+    database = Database.from_folder("fy2022", spark, str(tmp_path))
+    actions, failures = gather_action_tables(spark, [database])
+    assert not failures and len(actions.inputFiles()) == 1
+    expected = Counter((f"T_{number // 2} é_CCS", number) for number in range(6))
+    assert bag(actions, "table_name", "ccs_id") == expected
