@@ -1,9 +1,10 @@
 """Ordered work within groups that are too large for one task.
 
-A window sends each group to one task. Here a sample of bounded size picks *cuts* in the large
+A window sends each group to one task. Here a few sampled rows per task pick *cuts* in the large
 groups, and the windows run per slice between two cuts. A cut is itself a row of its group, so the
 last row of a slice knows its successor without looking at another slice. Running totals add the
-totals of the earlier slices. Small groups have no cuts and are one slice.
+totals of the earlier slices. Small groups have no cuts and are one slice. More rows get more tasks,
+so what a task holds does not grow with them.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from controlscope.operators.skew import MIN_SIGHTINGS, SAMPLE_SEED, slice_count
+from controlscope.operators.skew import MIN_SIGHTINGS, SAMPLE_SEED, slice_count, task_count
 
 
 class Sequences:
@@ -29,9 +30,12 @@ class Sequences:
         # Leading with a hash lets the sort skip comparing long, similar keys.
         self._in_slice = Window.partitionBy("_hash", *keys, "_slice").orderBy(*order)
 
+        spark, size = rows.sparkSession, rows.count()
+        self._tasks = task_count(spark, size)
+
         # The cuts are fixed here, so that every later reading of the rows is sliced alike.
         self._cuts, self._most_cuts, self._has_mass_copies = None, 0, False
-        sample_size, size = slice_count(rows.sparkSession) * MIN_SIGHTINGS, rows.count()
+        sample_size = max(slice_count(spark), 4 * self._tasks) * MIN_SIGHTINGS
         if size > sample_size:
             cuts = self._sample_cuts(sample_size / size)
             chosen = cuts.toArrow()
@@ -64,7 +68,7 @@ class Sequences:
         return totals.drop("_group", "_hash", "_slice", "_carried")
 
     def _sample_cuts(self, rate: float) -> DataFrame:
-        """Each large group's sorted cuts, about ``slice_count`` in all whatever the data.
+        """Each large group's sorted cuts, about four per task in all whatever the data.
 
         ``repeats`` says that one row was picked twice: its copies alone would fill a slice.
         """
@@ -84,14 +88,22 @@ class Sequences:
         rows = self._assign_slices(how)
         if not self._has_mass_copies:
             # One shuffle then serves both the counting of copies and the windows.
-            rows = rows.repartition("_hash")
+            rows = self._dealt(rows)
+        steps = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+        if self._has_mass_copies:
+            steps = self._dealt(steps)
         following = F.lead(self._position).over(self._in_slice)
-        return (
-            rows.groupBy(rows.columns)
-            .agg(F.count("*").alias("copies"))
-            .withColumn("next", F.coalesce(following, "_next_cut"))
-            .drop("_next_cut")
-        )
+        return steps.withColumn("next", F.coalesce(following, "_next_cut")).drop("_next_cut")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Brings each slice into one task.
+
+        Left to itself, Spark sizes tasks by compressed bytes, a small part of what a sort holds.
+        """
+        if self._tasks == 1:
+            return rows.repartition("_hash")
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(max(self._tasks, partitions), "_hash")
 
     def _assign_slices(self, how: str) -> DataFrame:
         """Adds ``_slice``, the number of cuts at or before the row, and the cut after it.

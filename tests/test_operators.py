@@ -17,7 +17,7 @@ from controlscope.operators.quantiles import exact_quantiles
 from controlscope.operators.ranking import newest_rows
 from controlscope.operators.responses import first_responses
 from controlscope.operators.sequences import Sequences
-from controlscope.operators.skew import COUNTERS_PER_SLICE, Tally, slice_count
+from controlscope.operators.skew import COUNTERS_PER_SLICE, TASK_ROWS_SETTING, Tally, slice_count
 from controlscope.operators.tasks import attempt_all
 from controlscope.sources.tables import small_table
 from controlscope.sources.workspace import Scratch
@@ -139,6 +139,17 @@ def test_sequences_split_the_hot_group_with_one_shuffle(spark, many_tasks):
     assert largest_task_share(steps.select("next.id")) < 0.15
 
 
+@pytest.mark.parametrize("distinct", [20_000, 10_000])
+def test_sequences_take_more_tasks_for_more_rows(spark, distinct):
+    number = F.least("id", F.lit(distinct - 1))
+    rows = spark.range(20_000).select((number % 2 * number).alias("key"), number.alias("id"))
+    with configured(spark, {TASK_ROWS_SETTING: 1000}):
+        totals = Sequences(rows, ["key"], ["id"]).running_totals(place=F.col("copies"))
+    found = rows_of(totals.select(F.spark_partition_id(), "key", "id", "place"))
+    assert len(found) == distinct and max(Counter(row[0] for row in found).values()) < 2500
+    assert all(place == number // 2 + 1 for _, key, number, place in found if key == 0)
+
+
 def test_sequences_keep_a_small_plan_with_thousands_of_cuts(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": 4000}):
         sequences = Sequences(skewed(spark, 200_000), ["key"], ["id"])
