@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -158,6 +159,25 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def planned(spark):
+    """Yields a list that, after the block, describes each step of every plan that it ran."""
+    steps, start = [], event_log(spark).stat().st_size
+    yield steps
+    with event_log(spark).open("rb") as log:
+        log.seek(start)
+        nodes = [json.loads(line)["sparkPlanInfo"] for line in log if b'"sparkPlanInfo"' in line]
+    while nodes:
+        node = nodes.pop()
+        steps.append(node["simpleString"])
+        nodes += node["children"]
+
+
+def sorts_by_year(steps):
+    """Those of the ``planned`` steps that sort rows by nothing but their fiscal year."""
+    return [step for step in steps if re.match(r"Sort \[fiscal_year#\d+ ASC NULLS FIRST\]", step)]
+
+
 def without_broadcasts(spark):
     """Makes every lookup take the way it takes for a table too large to broadcast."""
     limits = {"spark.controlscope.broadcastBytes": -1, "spark.sql.autoBroadcastJoinThreshold": -1}

@@ -21,8 +21,10 @@ from tests.support import (
     data_files,
     frame,
     plan_of,
+    planned,
     records,
     rows_of,
+    sorts_by_year,
     values,
     write_table,
     write_tables,
@@ -178,3 +180,15 @@ def test_an_extracts_filters_reach_the_scan_and_lose_no_spelling(spark, tmp_path
 def test_every_spelling_passes_the_pushed_filter(spark, text):
     rows = small_table(spark, [(text,), (None,), ("other",)], "name string")
     assert values(matching_rows(rows, "name", text.lower() + " "), "name") == [text]
+
+
+def test_shared_reports_reach_their_years_files_without_a_sort(spark, tmp_path):
+    rows = [action(ccs_id=n, ccs_key=str(n), database_name=f"fy{2021 + n % 3}") for n in range(9)]
+    tables = Tables(spark, write_tables(tmp_path, ccs_actions=rows))
+    with planned(spark) as steps:
+        publish_shared_folder(tables, f"{tmp_path}/out")
+    assert steps and not sorts_by_year(steps)
+    for name in ("all_input", "last_status"):
+        written = records(tmp_path / "out" / f"report_ccm_{name}_2022.csv")
+        assert sorted(record["ccs_id"] for record in written) == ["1", "4", "7"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
