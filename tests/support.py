@@ -141,6 +141,8 @@ def watched(spark):
             work["rows read"] += metrics["Input Metrics"]["Records Read"]
             work["rows shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["bytes shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            work["most rows in a task"] = max(work["most rows in a task"], received)
 
 
 @contextmanager
