@@ -22,7 +22,7 @@ from controlscope.operators.tasks import attempt_all
 from controlscope.sources.tables import small_table
 from controlscope.sources.workspace import Scratch
 from tests import brute_force
-from tests.support import bag, configured, plan_of, rows_of, without_broadcasts
+from tests.support import bag, configured, plan_of, planned, rows_of, without_broadcasts
 
 EDGES = "source int, target int"
 
@@ -272,3 +272,13 @@ def test_a_tally_stays_small_and_finds_a_value_that_is_frequent_only_in_late_bat
     assert tally.hot_values(spark) == [-1]
     assert abs(dict(tally.counts)[-1] - 10_000) < 60_000 / slices
     assert tally.adding(spark.range(0), number, 0) == tally
+
+
+def test_links_that_fit_one_broadcast_are_not_sent_on_every_pass(spark):
+    edges = small_table(spark, [(n, n + 1) for n in range(400) if n % 4 < 3], EDGES)
+    with configured(spark, {BROADCAST_SETTING: 20_000}):
+        assert fits_broadcast(edges)
+        with planned(spark) as steps:
+            components = dict(rows_of(connected_components(edges)))
+    assert components == {n: n - n % 4 for n in range(400) if n % 4}
+    assert steps and not any(step.startswith("BroadcastExchange") for step in steps)
