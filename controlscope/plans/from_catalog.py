@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from controlscope.operators.tasks import FAILED, side_by_side
 from controlscope.reports.actions import all_actions, latest_status
-from controlscope.reports.publishing import yearly_report
+from controlscope.reports.publishing import yearly_report, years_at_once
 from controlscope.settings import DEFAULT_SCOPE, Scope
 from controlscope.sources.databases import Database
 from controlscope.sources.datasets import Dataset
@@ -50,7 +50,8 @@ def report_from_catalog(
 
     def write(name: str) -> None:
         rows = REPORTS[name](staged, dimensions["ccm_rules"], dimensions["ccm_statuses"])
-        yearly_report(spark, posixpath.join(folder, name)).replace_partitions(rows, scope.years)
+        output = yearly_report(spark, posixpath.join(folder, name))
+        output.replace_partitions(years_at_once(rows), scope.years)
 
     side_by_side(spark, {name: partial(write, name) for name in REPORTS})
     return CatalogRun(staged.drop("fiscal_year"), failed.read())

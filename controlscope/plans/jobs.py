@@ -18,7 +18,7 @@ from controlscope.plans.fiscal_year import write_fiscal_year_reports
 from controlscope.reports.actions import all_actions, latest_status
 from controlscope.reports.configuration import in_code_order
 from controlscope.reports.errors import recent_errors
-from controlscope.reports.publishing import yearly_report
+from controlscope.reports.publishing import yearly_report, years_at_once
 from controlscope.reports.user_access import user_access_of
 from controlscope.settings import DEFAULT_SCOPE, REPORTING_TIME, Scope
 from controlscope.sources.databases import Database
@@ -170,7 +170,7 @@ class ReportJobs:
         staged = stage_actions(tables["ccs_actions"], tables["companies"], self.scope)
         rows = report(staged, tables["ccm_rules"], tables["ccm_statuses"], self.clock24)
         output = yearly_report(tables.spark, posixpath.join(folder, name), self.dialect)
-        output.replace_partitions(rows, years)
+        output.replace_partitions(years_at_once(rows), years)
         counts = dict(output.read(years).groupBy("fiscal_year").count().collect())
         return [Output(f"{name}_{year}", counts.get(year, 0)) for year in years]
 

@@ -22,10 +22,13 @@ from tests.support import (
     at,
     data_files,
     duck,
+    planned,
     rows_of,
+    sorts_by_year,
     values,
     without_broadcasts,
     write_table,
+    write_tables,
 )
 
 NOW = ("--now", "2024-03-31T10:00")
@@ -153,6 +156,15 @@ def test_the_yearly_job_scans_its_source_once_and_leaves_no_table(
     assert scanned.value == actions.count() and data_files(shared) == before
 
 
+def test_yearly_reports_reach_their_years_files_without_a_sort(spark, tmp_path):
+    rows = [action(ccs_id=n, ccs_key=str(n), database_name=f"fy{2021 + n % 2}") for n in range(5)]
+    tables = Tables(spark, write_tables(tmp_path, ccs_actions=rows))
+    with planned(spark) as steps:
+        outputs = write_fiscal_year_reports(tables, f"{tmp_path}/out")
+    assert steps and not sorts_by_year(steps)
+    assert [output.row_count for output in outputs] == [3, 2, 0, 3, 2, 0, 0, 0, 0]
+
+
 def test_a_dump_without_its_database_is_recorded_as_failed(spark, odd_dir, tmp_path):
     command = ["report", "explicit", "--switches", "master", "--data", odd_dir]
     assert main([*command, "--out", str(tmp_path)]) == 1
