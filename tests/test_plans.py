@@ -255,3 +255,12 @@ def test_the_list_command_describes_every_query(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(find_queries())
+
+
+def test_upkeep_sorts_no_report_by_year(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "data", ccs_actions=[action()]))
+    with planned(spark) as steps:
+        summary = daily_upkeep(tables, f"{tmp_path}/out", policies=[])
+    assert steps and not sorts_by_year(steps)
+    counts = dict(rows_of(summary.select("target", "rows_after")))
+    assert counts["all_actions_2022"] == counts["latest_status_2022"] == 1
