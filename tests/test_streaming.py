@@ -150,6 +150,16 @@ def test_a_timely_review_that_arrives_late_withdraws_the_entry(spark, tmp_path):
     )
 
 
+def test_reviews_wait_for_their_flag_in_saved_state_and_not_in_the_list(spark, tmp_path):
+    harness = Harness(spark, tmp_path, OverdueReviews, "ccs_actions")
+    job = harness.deliver(action(ccs_key="timely"), action(ccs_key="late")).run()
+    assert KeyedTable(spark, str(tmp_path / "job"), []).dataset.read().isEmpty()
+    assert not list(tmp_path.rglob("*.changelog"))
+    harness.deliver(flag("2022-04-20", ccs_key="timely"), flag("2022-01-01", ccs_key="late")).run()
+    overdue = job.read(REPORTING_TIME).select("ccs_key", "reviewed_at")
+    assert rows_of(overdue) == [("late", at("2022-05-01 09:00"))]
+
+
 def test_a_late_action_joins_two_sessions(spark, tmp_path):
     def acted(time, **changes):
         return action(ccs_date=at(f"2023-03-26 {time}"), **changes)
