@@ -83,7 +83,7 @@ class LiveStaging:
             _cached(staged.withColumn("_identity", identity)) as batch,
             _cached(self.index.unseen(batch)) as unseen,
         ):
-            self._table.append(unseen, batch_id)
+            self._table.append(unseen, batch_id, balanced=True)
             self.index.add(unseen, batch_id)
 
     def read(self) -> DataFrame:

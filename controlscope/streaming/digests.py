@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.operators.joins import lookup
+from controlscope.operators.joins import fits_broadcast, lookup
+from controlscope.operators.skew import hot_values, task_count
 from controlscope.sources.datasets import Dataset
 from controlscope.sources.month_folders import month_folder
 
@@ -51,12 +52,20 @@ class DigestIndex:
         return stored.select(self._digest)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct ``rows`` whose digest is not stored. Only matching digests are shuffled."""
-        if not self.dataset.partitions():
-            return rows.distinct()
-        arrived = rows.select(self._digest).distinct()
-        seen = lookup(self.within_reach(rows), arrived, [self._digest], "left_semi")
-        return rows.distinct().join(seen, self._digest, "left_anti").select(rows.columns)
+        """The distinct ``rows`` whose digest is not stored, in even partitions of bounded size.
+
+        Rows are shuffled once, by digest, which brings them to both their copies and the stored
+        digests. For a small batch only the matching ones of those are shuffled.
+        """
+        tasks = task_count(rows.sparkSession, rows.count())
+        fresh = self._without_mass_copies(rows) if tasks > 1 else rows
+        fresh = fresh.repartition(tasks, self._digest).distinct()
+        if self.dataset.partitions():
+            seen, arrived = self.within_reach(rows), rows.select(self._digest)
+            if fits_broadcast(arrived):
+                seen = lookup(seen, arrived, [self._digest], "left_semi", small=True)
+            fresh = fresh.join(seen, self._digest, "left_anti")
+        return fresh.select(rows.columns).coalesce(tasks)
 
     def add(self, unseen: DataFrame, batch_id: int) -> None:
         """Stores the digests of a batch's unseen rows, in one step with the batch's number."""
@@ -77,6 +86,14 @@ class DigestIndex:
         self.dataset.replace_partitions(dealt, outgrown, batch=batch_id, sizes=sizes, widths=widths)
         self.dataset.merge_small_appends(MERGE_AFTER)
 
+    def _without_mass_copies(self, rows: DataFrame) -> DataFrame:
+        """Copies that would overload their digest's task are merged where they lie."""
+        digest = F.xxhash64(self._digest)
+        if not (hot := hot_values(rows, digest)):
+            return rows
+        is_hot = digest.isin(list(hot))
+        return rows.where(~is_hot).union(rows.where(is_hot).distinct())
+
     def _widths(self) -> dict[str, int]:
         return self.dataset.notes().get("widths", {})
 

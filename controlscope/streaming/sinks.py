@@ -43,10 +43,14 @@ class AppendedTable:
         """The number of the latest batch that was appended; -1 if there was none."""
         return self.dataset.notes().get("batch", -1)
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Adds a batch. It is noted in one step with its rows, so a replay adds nothing."""
+    def append(self, batch: DataFrame, batch_id: int, balanced: bool = False) -> None:
+        """Adds a batch. It is noted in one step with its rows, so a replay adds nothing.
+
+        A batch whose tasks are ``balanced`` already is written as it lies, without a shuffle.
+        """
         if self.last_batch() < batch_id:
-            self.dataset.append(batch.hint("rebalance", self.dataset.partition_by), batch=batch_id)
+            rows = batch if balanced else batch.hint("rebalance", self.dataset.partition_by)
+            self.dataset.append(rows, batch=batch_id)
         self.dataset.merge_small_appends(self._compact_after)
 
     def read(self) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from controlscope.operators.skew import TASK_ROWS_SETTING
 from controlscope.settings import REPORTING_TIME
 from controlscope.sources.tables import small_table
 from controlscope.staging.consolidation import stage_actions
@@ -20,6 +21,7 @@ from tests.support import (
     action,
     at,
     bag,
+    configured,
     data_files,
     frame,
     rows_of,
@@ -104,6 +106,19 @@ def test_late_and_undated_rows_are_known_again_from_a_bounded_read(spark, tmp_pa
     assert values(job.read(), "ccs_id") == list(range(12_002))
 
 
+def test_a_large_batch_is_shuffled_once_even_with_a_mass_of_copies(spark, tmp_path):
+    job = LiveStaging(spark, str(tmp_path))
+    job.take_batch(numbered_actions(spark, 0, 99), 0)
+    copies = numbered_actions(spark, 100, 100).withColumn("copy", F.array_repeat(F.lit(0), 6000))
+    copies = copies.withColumn("copy", F.explode("copy")).drop("copy")
+    small_tasks = configured(spark, {TASK_ROWS_SETTING: 2000})
+    with without_broadcasts(spark), small_tasks, watched(spark) as work:
+        job.take_batch(numbered_actions(spark, 0, 5999).union(copies), 1)
+    # Each action travels once, and then its digest.
+    assert work["rows shuffled"] < 2.2 * 6000
+    assert values(job.read(), "ccs_id") == list(range(6000))
+
+
 @pytest.mark.parametrize("stopped_batch", [0, 1])
 def test_a_stop_between_the_rows_and_their_digests_doubles_nothing(
     spark, tmp_path, monkeypatch, stopped_batch
