@@ -34,14 +34,14 @@ class Sequences:
         self._tasks = task_count(spark, size)
 
         # The cuts are fixed here, so that every later reading of the rows is sliced alike.
-        self._cuts, self._most_cuts, self._has_mass_copies = None, 0, False
+        self._cuts, self._most_cuts, self._masses = None, 0, []
         sample_size = max(slice_count(spark), 4 * self._tasks) * MIN_SIGHTINGS
         if size > sample_size:
             cuts = self._sample_cuts(sample_size / size)
             chosen = cuts.toArrow()
-            self._cuts = rows.sparkSession.createDataFrame(chosen, cuts.schema).drop("repeats")
+            self._cuts = rows.sparkSession.createDataFrame(chosen, cuts.schema).drop("masses")
             self._most_cuts = max((len(group) for group in chosen["_cuts"]), default=0)
-            self._has_mass_copies = any(chosen["repeats"].to_pylist())
+            self._masses = [mass for group in chosen["masses"].to_pylist() for mass in group]
 
     def steps(self) -> DataFrame:
         """One row per distinct value of keys and order, with two more columns.
@@ -70,31 +70,43 @@ class Sequences:
     def _sample_cuts(self, rate: float) -> DataFrame:
         """Each large group's sorted cuts, about four per task in all whatever the data.
 
-        ``repeats`` says that one row was picked twice: its copies alone would fill a slice.
+        ``masses`` has the hash of each row picked twice: its copies alone would fill a slice.
         """
         place = F.row_number().over(Window.partitionBy("_group").orderBy("position"))
         cuts = F.sort_array(F.collect_set("position"))
+        mass = F.when(F.col("count") > 1, F.xxhash64("_group", "position"))
         return (
             self._rows.sample(rate, SAMPLE_SEED)
             .select(self._group.alias("_group"), self._position.alias("position"))
             .withColumn("place", place)
             .where(F.col("place") % MIN_SIGHTINGS == 0)
+            .groupBy("_group", "position")
+            .count()
             .groupBy("_group")
-            .agg(cuts.alias("_cuts"), (F.count("*") > F.size(cuts)).alias("repeats"))
+            .agg(cuts.alias("_cuts"), F.collect_list(mass).alias("masses"))
         )
 
     def _sliced_steps(self, how: str) -> DataFrame:
         """The steps of all groups (``left``), or only of those that were cut (``inner``)."""
-        rows = self._assign_slices(how)
-        if not self._has_mass_copies:
-            # One shuffle then serves both the counting of copies and the windows.
-            rows = self._dealt(rows)
-        steps = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-        if self._has_mass_copies:
-            steps = self._dealt(steps)
+        # One shuffle serves both the counting of copies and the windows.
+        rows = self._dealt(self._assign_slices(how))
+        steps = rows.groupBy(rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
         following = F.lead(self._position).over(self._in_slice)
         return steps.withColumn("next", F.coalesce(following, "_next_cut")).drop("_next_cut")
 
+    def _thinned(self) -> DataFrame:
+        """The rows with the ``copies`` that each stands for. A mass of copies becomes one row.
+
+        Only the masses are counted where they lie: to count all rows there, a task would have to
+        hold its whole input.
+        """
+        rows, once = self._rows, F.lit(1).cast("long")
+        if not self._masses:
+            return rows.withColumn("copies", once)
+        in_mass = F.xxhash64(self._group, self._position).isin(self._masses)
+        counted = rows.where(in_mass).groupBy(rows.columns).agg(F.count("*").alias("copies"))
+        return rows.where(~in_mass).withColumn("copies", once).unionByName(counted)
+
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """Brings each slice into one task.
 
@@ -111,7 +123,7 @@ class Sequences:
         The binary search is unrolled into projections, which keeps it in generated code. Never
         filter on ``_slice``: pushing that filter down would inline every step into the next.
         """
-        rows = self._rows.withColumns({"_group": self._group, "_slice": F.lit(0)})
+        rows = self._thinned().withColumns({"_group": self._group, "_slice": F.lit(0)})
         if not self._most_cuts:
             rows = rows.withColumn("_cuts", F.array())
         elif self._is_grouped:
