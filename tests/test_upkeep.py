@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from controlscope.functions.times import wall_clock
+from controlscope.operators.skew import TASK_ROWS_SETTING
 from controlscope.reports.errors import recent_errors
 from controlscope.settings import REPORTING_TIME
 from controlscope.sources.datasets import Dataset
@@ -160,3 +161,14 @@ def test_expiring_again_expires_nothing(spark, odd_dir, tmp_path):
     second = run_expire_archives(spark, odd_dir, str(tmp_path)).collect()
     assert any(month.expired for month in first)
     assert sorted(second) == sorted(month for month in first if not month.expired)
+
+
+def test_a_large_table_is_trimmed_in_tasks_of_bounded_size(spark, tmp_path):
+    age = F.timestamp_add("DAY", -(F.col("id") % 500), wall_clock(REPORTING_TIME))
+    tables = Tables(spark, f"{tmp_path}/data")
+    spark.range(20_000).withColumn("log_date", age).write.parquet(tables.path("build_log"))
+    with configured(spark, {TASK_ROWS_SETTING: 1000}), watched(spark) as work:
+        trimmed, trim = trim_table(tables, LOG_POLICY, REPORTING_TIME, f"{tmp_path}/out")
+    assert (trim.rows_before, trim.rows_removed, trim.rows_kept) == (20_000, 4080, 15_920)
+    assert values(trimmed, "id") == [n for n in range(20_000) if n % 500 < 398]
+    assert work["most rows in a task"] < 1500
